@@ -14,6 +14,7 @@ from typing import get_args
 from gaugeway.delays import jobs as delays
 from gaugeway.pumps import jobs as pumps
 from gaugeway.pumps import streams
+from gaugeway.queries import run_query
 from gaugeway.ratings import jobs as ratings
 from gaugeway.routes import jobs as routes
 from gaugeway.session import build_session
@@ -54,6 +55,7 @@ JOBS: dict[str, Callable] = {
     "evaluate-tree": delays.evaluate_tree,
     "tune-tree": delays.tune_tree,
     "stream-delay-scores": delays.score_stream,
+    "query": run_query,
     "sql": catalog.run_sql,
     "stream-sql": catalog.run_stream_sql,
 }

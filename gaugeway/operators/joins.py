@@ -24,14 +24,6 @@ MAX_HOT_KEYS = 10_000
 STREAM_SHARDS = 16
 
 
-def pick_shard(columns: Sequence[str], shards: Column) -> Column:
-    """A shard number below ``shards`` that a retried task computes again exactly.
-
-    The input partition is hashed along with the row, so that identical rows spread too.
-    """
-    return F.pmod(F.xxhash64(F.spark_partition_id(), *columns), shards).cast("int")
-
-
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -42,7 +34,7 @@ def lookup_join(
     if fits_broadcast(lookup):
         return rows.join(lookup, keys, how)
     if rows.isStreaming:
-        dealt = rows.withColumn("_shard", pick_shard(rows.columns, F.lit(STREAM_SHARDS)))
+        dealt = rows.withColumn("_shard", _pick_shard(rows.columns, F.lit(STREAM_SHARDS)))
         copied = lookup.withColumn("_shard", _every_shard(F.lit(STREAM_SHARDS)))
     else:
         hot = _hot_keys(_key_counts(rows, keys, "_load"), keys)
@@ -128,12 +120,20 @@ def _with_shard_count(rows: DataFrame, hot: DataFrame, keys: list[str], shard: s
 
 def _deal(rows: DataFrame, hot: DataFrame, keys: list[str], shard: str) -> DataFrame:
     counted = _with_shard_count(rows, hot, keys, shard)
-    return counted.withColumn(shard, pick_shard(rows.columns, F.col(shard)))
+    return counted.withColumn(shard, _pick_shard(rows.columns, F.col(shard)))
 
 
 def _copy(rows: DataFrame, hot: DataFrame, keys: list[str], shard: str) -> DataFrame:
     return _with_shard_count(rows, hot, keys, shard).withColumn(shard, _every_shard(F.col(shard)))
 
 
+def _pick_shard(columns: Sequence[str], shards: Column) -> Column:
+    """A shard number below ``shards`` that a retried task computes again exactly.
+
+    The input partition is hashed along with the row, so that identical rows spread too.
+    """
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *columns), shards).cast("int")
+
+
 def _every_shard(shards: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), shards - 1))

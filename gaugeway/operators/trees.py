@@ -29,7 +29,8 @@ class Node(NamedTuple):
     prediction: int | None
 
 
-def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+def with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add the features as the vector column ``_vector``."""
     return rows.withColumn("_vector", array_to_vector(F.array(*features).cast("array<double>")))
 
 
@@ -41,28 +42,16 @@ class Tree:
     model: DecisionTreeClassificationModel | None
 
     @classmethod
-    def fit(
-        cls,
-        examples: DataFrame,
-        features: Sequence[str],
-        depth: int,
-        bins: int,
-        least_leaf_share: float = 0.0,
-    ) -> "Tree":
+    def fit(cls, examples: DataFrame, features: Sequence[str], depth: int, bins: int) -> "Tree":
         """Fit a Gini tree to a ``label`` of 0 or 1, on the rows whose features are all finite."""
         examples = examples.where(reduce(operator.and_, map(is_finite, map(F.col, features))))
         if examples.isEmpty():
             return cls(features, None)
         label = F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES)
         learner = DecisionTreeClassifier(
-            featuresCol="_vector",
-            impurity="gini",
-            maxDepth=depth,
-            maxBins=bins,
-            minWeightFractionPerNode=least_leaf_share,
-            seed=0,
+            featuresCol="_vector", impurity="gini", maxDepth=depth, maxBins=bins, seed=0
         )
-        return cls(features, learner.fit(_with_vector(examples, features).select(label, "_vector")))
+        return cls(features, learner.fit(with_vector(examples, features).select(label, "_vector")))
 
     def save(self, spark: SparkSession, location: str) -> None:
         if self.model is not None:
@@ -85,13 +74,6 @@ class Tree:
         scored = self._apply(rows, "predictionCol")
         return scored.select(*rows.columns, F.col("_result").cast("int").alias("prediction"))
 
-    def with_risk(self, rows: DataFrame) -> DataFrame:
-        """Add ``risk``, the probability of label 1; null if the tree saw no examples."""
-        if self.model is None:
-            return rows.withColumn("risk", F.lit(None).cast("double"))
-        risk = vector_to_array(F.col("_result"))[1]
-        return self._apply(rows, "probabilityCol").select(*rows.columns, risk.alias("risk"))
-
     def with_leaf(self, rows: DataFrame) -> DataFrame:
         """Add ``leaf_id``, the number of the node in which each row ends."""
         if self.model is None:
@@ -126,7 +108,7 @@ class Tree:
         """Have the model compute just one of its outputs, as ``_result``."""
         outputs = ("predictionCol", "rawPredictionCol", "probabilityCol", "leafCol")
         names = {self.model.getParam(name): "_result" if name == wanted else "" for name in outputs}
-        return self.model.transform(_with_vector(rows, self.features), names)
+        return self.model.transform(with_vector(rows, self.features), names)
 
 
 def path_to(leaf_id: str) -> Column:

@@ -1,12 +1,13 @@
 """Predicting from one day's statistics which pumps will raise an alert on the next."""
 
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeway.functions.clock import parse_day
 from gaugeway.functions.numbers import is_finite
 from gaugeway.operators.measures import extremes_and_mean
-from gaugeway.operators.trees import Tree
+from gaugeway.operators.trees import with_vector
 from gaugeway.plans.reuse import materialize_with, with_column_once
 from gaugeway.pumps.alerts import is_low
 from gaugeway.pumps.readings import MEASURES
@@ -42,12 +43,27 @@ def daily_examples(readings: DataFrame) -> DataFrame:
 def next_day_risk(readings: DataFrame, depth: int = 5, least_leaf_share: float = 0.02) -> DataFrame:
     """Fit on all example days but the latest, and score that one.
 
-    Leaves hold a minimum share of the examples, so that their frequencies serve as risks.
+    The tree is a regression tree on the labels, which splits as a Gini tree does. Spark's
+    classifier would merge all leaves in which alerts are the minority, and lose their risks.
     """
-    examples, found = materialize_with(daily_examples(readings), latest=F.max("stats_date"))
+    examples, found = materialize_with(
+        daily_examples(readings), earliest=F.min("stats_date"), latest=F.max("stats_date")
+    )
+    examples = with_vector(examples, FEATURES)
     is_held_out = F.col("stats_date") == F.lit(found["latest"])
-    tree = Tree.fit(examples.where(~is_held_out), FEATURES, depth, 64, least_leaf_share)
-    return tree.with_risk(examples.where(is_held_out)).select("resid", "stats_date", "label", "risk")
+    if found["earliest"] == found["latest"]:
+        scored = examples.withColumn("risk", F.lit(None).cast("double"))
+    else:
+        learner = DecisionTreeRegressor(
+            featuresCol="_vector",
+            predictionCol="risk",
+            maxDepth=depth,
+            maxBins=64,
+            minWeightFractionPerNode=least_leaf_share,
+            seed=0,
+        )
+        scored = learner.fit(examples.where(~is_held_out)).transform(examples.where(is_held_out))
+    return scored.select("resid", "stats_date", "label", "risk")
 
 
 def _or_missing(name: str) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gaugeway.functions.numbers import is_finite
 from gaugeway.functions.vectors import dot, mean_arrays
-from gaugeway.operators.joins import lookup_join, pick_shard
+from gaugeway.operators.joins import lookup_join
 from gaugeway.operators.ranking import number_rows
 from gaugeway.plans.reuse import materialize_with
 from gaugeway.sinks.output import JobOutput
@@ -140,7 +140,10 @@ def _under_numbers(ratings: DataFrame, numbers: DataFrame) -> DataFrame:
         firsts = numbers.where((F.col("kind") == kind) & (F.col("shard") == 0))
         firsts = firsts.select("entity_id", "number", "shards").toDF(key, number, shards)
         rows = lookup_join(rows, firsts, [key])
-        rows = rows.withColumn(number, F.col(number) + pick_shard(rows.columns, F.col(shards)))
+    # Any shard will do for a rating, so it does not matter that a retried task draws anew.
     return rows.selectExpr(
-        "user_number", "movie_number", "rating", "user_shards + movie_shards > 2 AS split"
+        "user_number + floor(rand(0) * user_shards) AS user_number",
+        "movie_number + floor(rand(1) * movie_shards) AS movie_number",
+        "rating",
+        "user_shards + movie_shards > 2 AS split",
     )

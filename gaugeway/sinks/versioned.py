@@ -36,7 +36,7 @@ class VersionedTable:
 
     Writers must always give the same ``partition``, which depends on a row's key alone.
     A change then costs as much as the partitions it touches, not as the whole table. With
-    ``order``, the files of a partition hold their rows in that order.
+    ``order``, rows are stored and read in that order.
     """
 
     def __init__(
@@ -67,7 +67,8 @@ class VersionedTable:
         """The current rows. ``schema`` gives the columns of a table that has no version yet."""
         if self._schema is None and schema is None:
             raise FileNotFoundError(f"no table has been committed at {self._location}")
-        return self._read_parts(sorted(self._parts), self._schema or schema)
+        rows = self._read_parts(sorted(self._parts), self._schema or schema)
+        return rows.orderBy(*self._order) if self._order else rows
 
     def merge(
         self, version: int, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]

@@ -4,6 +4,7 @@ import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -78,18 +79,12 @@ class StreamJob:
     ) -> None:
         """Keep a table complete and current by merging in the groups that each batch changed."""
         table = self.table(name, partition, order)
-        self._writers[name] = aggregate.writeStream.outputMode("update").foreachBatch(
-            lambda changed, batch_id: table.upsert(batch_id, changed, keys)
-        )
-        self._readers[name] = lambda: _in_order(table.read(aggregate.schema), order)
+        self._keep(name, aggregate, "update", table, partial(table.upsert, keys=keys))
 
     def republish(self, name: str, aggregate: DataFrame, order: Sequence[str] = ()) -> None:
         """Write the whole aggregate anew after every batch; for results that stay small."""
         table = self.table(name, order=order)
-        self._writers[name] = aggregate.writeStream.outputMode("complete").foreachBatch(
-            lambda everything, batch_id: table.replace(batch_id, everything)
-        )
-        self._readers[name] = lambda: _in_order(table.read(aggregate.schema), order)
+        self._keep(name, aggregate, "complete", table, table.replace)
 
     def each_batch(
         self, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], None]
@@ -111,9 +106,24 @@ class StreamJob:
             _await_all(queries, self._pace.run_seconds)
         return {name: read() for name, read in self._readers.items()}
 
-
-def _in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    return rows.orderBy(*order) if order else rows
+    def _keep(
+        self,
+        name: str,
+        aggregate: DataFrame,
+        mode: str,
+        table: VersionedTable,
+        change: Callable[[int, DataFrame], None],
+    ) -> None:
+        def handle(rows, batch_id):
+            if table.has(batch_id):
+                # The table got this batch before a crash. The state has yet to, and Spark
+                # stores state only as the rows are computed.
+                rows.write.format("noop").mode("append").save()
+            else:
+                change(batch_id, rows)
+
+        self._writers[name] = aggregate.writeStream.outputMode(mode).foreachBatch(handle)
+        self._readers[name] = partial(table.read, aggregate.schema)
 
 
 @contextmanager
