@@ -18,11 +18,14 @@ from gaugeway.queries import run_query
 from gaugeway.ratings import jobs as ratings
 from gaugeway.routes import jobs as routes
 from gaugeway.session import build_session
+from gaugeway.storage import scratch_scope
 from gaugeway.workbench import catalog
 
 JOBS: dict[str, Callable] = {
     "load-readings": pumps.load_readings,
     "load-register": pumps.load_register,
+    "time-readings": pumps.time_readings,
+    "merge-deliveries": pumps.merge_deliveries,
     "alert-report": pumps.alert_report,
     "stream-ingest": streams.ingest,
     "stream-monitor": streams.monitor,
@@ -40,8 +43,14 @@ JOBS: dict[str, Callable] = {
     "stream-late": streams.separate_late,
     "airfield-report": routes.airfield_report,
     "flight-network": routes.flight_network_report,
+    "load-export": ratings.load_export,
     "validate-export": ratings.validate_export,
     "export-report": ratings.export_report,
+    "movie-report": ratings.movie_report,
+    "upsert-ratings": ratings.upsert_ratings,
+    "baseline-report": ratings.baseline_report,
+    "compare-predictions": ratings.compare_predictions,
+    "train-recommender": ratings.train_recommender,
     "score-held-out": ratings.score_held_out,
     "rank-held-out": ratings.rank_held_out,
     "tune-recommender": ratings.tune_recommender,
@@ -106,4 +115,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("gaugeway").setLevel(logging.INFO)
     job = JOBS[given.job]
-    job(build_session(f"gaugeway {given.job}", given.master), **_arguments(job, given))
+    spark = build_session(f"gaugeway {given.job}", given.master)
+    with scratch_scope():
+        job(spark, **_arguments(job, given))

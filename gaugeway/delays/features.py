@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeway.functions.numbers import parse_number
-from gaugeway.operators.dictionaries import encode
+from gaugeway.operators.dictionaries import build_dictionaries, encode
 from gaugeway.operators.sampling import rebalance, train_test_split, with_identity
 
 # A flight is delayed if it leaves more than this many minutes late.
@@ -36,6 +36,14 @@ def usable(flights: DataFrame) -> DataFrame:
     return labelled(flights).withColumns(days).dropna()
 
 
+def code_dictionaries(flights: DataFrame, shared_airports: bool = False) -> DataFrame:
+    """Dictionaries of the codes. With ``shared_airports``, an airport has one index at both ends."""
+    codes = flights.select(*CODES)
+    if shared_airports:
+        codes = codes.unionByName(codes.selectExpr("carrier", "dest AS origin", "origin AS dest"))
+    return build_dictionaries(codes, CODES)
+
+
 def numeric(schedules: DataFrame, dictionaries: DataFrame) -> DataFrame:
     """The schedule as numbers: days from 0, whole clock times, and codes as their indexes."""
     days = {name: F.col(name) - 1.0 for name in ("dofm", "dofw")}

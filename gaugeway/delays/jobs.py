@@ -5,15 +5,18 @@ typed Parquet table or headerless CSV. Examples are stored before a tree is fitt
 fitting reads them several times.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeway.delays import features
 from gaugeway.delays.lines import EXAMPLE, FLOWN, SCHEDULED
 from gaugeway.delays.model import DEPTH, DelayModel, cross_validate, fit_tree, rules_with_counts
-from gaugeway.operators.dictionaries import build_dictionaries
+from gaugeway.operators.dictionaries import dictionary_sizes
 from gaugeway.operators.sampling import assign, rebalance, train_test_split
 from gaugeway.operators.trees import error_figures
+from gaugeway.plans.concurrency import side_by_side
 from gaugeway.plans.reuse import materialize
 from gaugeway.sinks.output import JobOutput
 from gaugeway.sinks.quarantine import store_records
@@ -44,23 +47,28 @@ def delay_report(
     """From raw lines to ``features``, a stored ``model``, and its held-out ``predictions``."""
     out = JobOutput(spark, output)
     flights = _store_flights(out, lines, EXAMPLE, strict)
-    dictionaries = build_dictionaries(flights, features.CODES)
+    dictionaries = features.code_dictionaries(flights)
     labelled = features.labelled(flights, "line_id")
     examples = out.write("features", features.numeric(labelled, dictionaries))
     kept = rebalance(examples, "line_id", features.PUNCTUAL_SHARE, seed)
     split = train_test_split(kept, "line_id", features.TEST_SHARE, seed)
     tree = fit_tree(split.where("subset = 'train'"), depth)
-    DelayModel(tree, dictionaries).save(out.location("model"))
-    scored = tree.predict(split.where("subset = 'test'"))
-    out.write("predictions", scored.select("line_id", "label", "prediction"), **error_figures())
+    scored = tree.predict(split.where("subset = 'test'")).select("line_id", "label", "prediction")
+    outputs = [
+        partial(DelayModel(tree, dictionaries).save, out.location("model")),
+        partial(out.write, "predictions", scored, **error_figures()),
+    ]
+    side_by_side(spark, outputs)
     return out.report()
 
 
-def encode_flights(spark: SparkSession, flights: str, output: str) -> JobOutput:
+def encode_flights(
+    spark: SparkSession, flights: str, output: str, shared_airports: bool = False
+) -> JobOutput:
     """Write each usable flight's label and ``features``, and report how many are unusable."""
     rows = read_list(spark, flights, FLIGHT)
     out = JobOutput(spark, output)
-    encoded = features.feature_rows(rows, build_dictionaries(rows, features.CODES))
+    encoded = features.feature_rows(rows, features.code_dictionaries(rows, shared_airports))
     out.write("features", encoded, usable_rows=F.count("*"))
     return out.report(unusable_rows=rows.count() - out.figures["usable_rows"])
 
@@ -89,13 +97,23 @@ def explain_tree(
 
 
 def evaluate_tree(
-    spark: SparkSession, flights: str, output: str, depth: int = DEPTH, seed: int = 0
+    spark: SparkSession,
+    flights: str,
+    output: str,
+    depth: int = DEPTH,
+    seed: int = 0,
+    as_categories: bool = False,
 ) -> JobOutput:
-    """Fit on a part of the balanced flights, and write the ``errors`` on the rest as one row."""
+    """Fit on a part of the balanced flights, and write the ``errors`` on the rest as one row.
+
+    With ``as_categories`` the tree may group any carriers or airports, not only those that
+    follow each other in the alphabet.
+    """
     usable, dictionaries = _usable_flights(spark, flights)
     split = materialize(features.numeric(features.balanced_split(usable, seed), dictionaries))
     train = split.where("subset = 'train'")
-    scored = fit_tree(train, depth).predict(split.where("subset = 'test'"))
+    categories = dictionary_sizes(dictionaries, features.CODES) if as_categories else None
+    scored = fit_tree(train, depth, categories).predict(split.where("subset = 'test'"))
     counted = {
         "usable_rows": "subset IS NULL",
         "delayed_rows": "subset IS NULL AND label = 1",
@@ -159,4 +177,4 @@ def _store_flights(out: JobOutput, lines: str, layout: Layout, strict: bool) ->
 def _usable_flights(spark: SparkSession, flights: str) -> tuple[DataFrame, DataFrame]:
     """The usable flights, and dictionaries of the codes of all flights."""
     rows = read_list(spark, flights, FLIGHT)
-    return features.usable(rows), build_dictionaries(rows, features.CODES)
+    return features.usable(rows), features.code_dictionaries(rows)

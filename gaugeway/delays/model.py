@@ -1,6 +1,6 @@
 """The delay tree with the dictionaries it was fitted on; its rules; the choice of its depth."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -19,9 +19,11 @@ DEPTH = 9
 BINS = 7000
 
 
-def fit_tree(examples: DataFrame, depth: int = DEPTH) -> Tree:
+def fit_tree(
+    examples: DataFrame, depth: int = DEPTH, categories: Mapping[str, int] | None = None
+) -> Tree:
     """Fit the delay tree on examples whose schedule is `numeric`."""
-    return Tree.fit(examples, SCHEDULE, depth, BINS)
+    return Tree.fit(examples, SCHEDULE, depth, BINS, categories)
 
 
 @dataclass(frozen=True)

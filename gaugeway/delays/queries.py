@@ -6,8 +6,8 @@ Those that write do so in a new scratch folder and return what they stored.
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeway.delays import features, jobs, statistics
-from gaugeway.operators.dictionaries import build_dictionaries
 from gaugeway.sources.inference import infer_types
+from gaugeway.sources.lines import read_lines
 from gaugeway.sources.schemas import FLIGHT
 from gaugeway.sources.tables import read_table, run_on_tables, table_location
 from gaugeway.storage import scratch
@@ -24,7 +24,7 @@ def flight_delay_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flight_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The types that the raw flight lines show, and whether they fit the flight record."""
-    return infer_types(read_table(spark, data_dir, "flight_lines"), FLIGHT)
+    return infer_types(read_lines(spark, table_location(data_dir, "flight_lines")), FLIGHT)
 
 
 def flight_lines_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def flight_lines_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flight_category_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dictionaries that number carriers, origins and destinations."""
-    return build_dictionaries(_flights(spark, data_dir), features.CODES)
+    return features.code_dictionaries(_flights(spark, data_dir))
 
 
 def flight_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +57,12 @@ def delay_tree_test_error(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_on_tables(jobs.evaluate_tree, spark, data_dir, "flights")["errors"]
 
 
+def delay_tree_category_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`delay_tree_test_error` for a tree that takes carriers and airports as unordered."""
+    out = run_on_tables(jobs.evaluate_tree, spark, data_dir, "flights", as_categories=True)
+    return out["errors"]
+
+
 def delay_tree_depth_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated errors of five tree depths, with the best one marked."""
     return run_on_tables(jobs.tune_tree, spark, data_dir, "flights")["depths"]

@@ -1,16 +1,29 @@
-"""Connected and strongly connected components."""
+"""Connected and strongly connected components.
 
-from functools import reduce
+While they are searched, a group of ids goes by a ``label``, which is one of its ids. Ids draw
+lots to be that one, anew in every step, so no numbering of the vertices makes a search slow.
+"""
+
+from functools import partial, reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeway.graph.model import edge_ends, pairs_of, reverse, undirected
+from gaugeway.graph import in_task
+from gaugeway.graph.model import (
+    edge_ends,
+    lot,
+    reverse,
+    undirected,
+    with_both_ends,
+    with_group_size,
+)
 from gaugeway.graph.paths import relax
 from gaugeway.operators.joins import lookup_join
 from gaugeway.plans.concurrency import side_by_side
-from gaugeway.plans.reuse import StateTrail, materialize
+from gaugeway.plans.reuse import StateTrail, materialize, materialize_with
+from gaugeway.plans.sizing import task_edges
 
 
 def connected_components(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
@@ -19,7 +32,7 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None) ->
     ``vertices`` adds ids that may have no edge.
     """
     ids = edge_ends(edges) if vertices is None else edge_ends(edges).union(vertices.select("id"))
-    return _described(_relabel(ids.distinct().withColumn("label", F.col("id")), _contract(edges)))
+    return _described(_relabel(_each_alone(ids), _contract(edges)))
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
@@ -28,27 +41,25 @@ def strong_components(edges: DataFrame) -> DataFrame:
     Ids with edges both ways are merged first, which leaves little of a route network for the
     slower search of one-way cycles.
     """
-    forward = F.col("src") < F.col("dst")
     two_way = (
-        edges.groupBy(F.least("src", "dst").alias("low"), F.greatest("src", "dst").alias("high"))
-        .agg((F.min(forward) != F.max(forward)).alias("both"))
-        .where("both")
-        .selectExpr("low AS src", "high AS dst")
+        edges.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst", "src < dst AS up")
+        .groupBy("src", "dst")
+        .agg((F.min("up") != F.max("up")).alias("both_ways"))
+        .where("both_ways")
     )
-    merged = _contract(two_way)
-    members = _relabel(edge_ends(edges).distinct().withColumn("label", F.col("id")), merged)
-    between = _relabel_edges(edges, merged).where(F.col("src") != F.col("dst")).distinct()
+    merged = materialize(_contract(two_way))
+    between = _relabel_edges(edges, merged).where("src != dst").distinct()
+    members = _relabel(_each_alone(edge_ends(edges)), merged)
     return _described(_relabel(members, _one_way_cycles(between)))
 
 
 def _contract(edges: DataFrame) -> DataFrame:
-    """A ``label`` per ``id`` that is shared by exactly the ids connected to it, and is one of them.
+    """A ``label`` per ``id`` that is shared by exactly the ids connected to it.
 
-    In each step every vertex takes the name of whichever among itself and its neighbours
-    drew the lowest lot, and the edges are rewritten between the new names. A constant share
-    of the vertices goes in every step whatever the graph's shape, so the steps are
-    logarithmic in number and ever cheaper (Bögeholz, Brand and Todor, "In-database
-    connected component analysis", 2020).
+    In each step every vertex takes the name of the lowest lot that it finds nearby, and the
+    edges are rewritten between the new names. Looking at its neighbours is enough to remove a
+    constant share of the vertices whatever the graph's shape, so the steps are logarithmic in
+    number (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     trail, renamings = StateTrail(), []
     links, found = trail.advance(undirected(edges), links=F.count("*"))
@@ -63,39 +74,57 @@ def _contract(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_lot_nearby(links: DataFrame, step: int) -> DataFrame:
-    def lot(name):
-        return F.xxhash64(F.lit(step), name)
-
-    nearest = (
-        pairs_of(links, ("src", "dst"), ("dst", "src"))
-        .groupBy(F.col("src").alias("id"))
-        .agg(F.min_by("dst", lot("dst")).alias("label"))
+    """Tasks follow whichever edges they happen to read as far as those lead, hubs or not."""
+    search = partial(in_task.lowest_connected, limit=task_edges(links.sparkSession))
+    return (
+        _with_long_ids(links)
+        .withColumns({"src_lot": lot("src", step), "dst_lot": lot("dst", step)})
+        .mapInArrow(search, in_task.LABELS)
+        .groupBy("id")
+        .agg(F.min_by("label", lot("label", step)).alias("label"))
     )
-    label = F.when(lot("label") < lot("id"), F.col("label")).otherwise(F.col("id"))
-    return nearest.withColumn("label", label)
 
 
 def _one_way_cycles(edges: DataFrame) -> DataFrame:
     """A ``label`` per ``id``, shared within a strong component. Ids left out are on no cycle.
 
+    No cycle leaves its connected piece of the graph. Pieces are measured: those within the
+    edge limit of a task are searched there, and the others are cut up for another pass.
+    """
+    is_large = F.col("piece_edges") > task_edges(edges.sparkSession)
+    settled = []
+    for attempt in count():
+        pieces, found = materialize_with(_in_pieces(edges), large=F.count_if(is_large))
+        small = pieces.where(~is_large).groupBy("piece")
+        settled.append(small.applyInArrow(in_task.label_cycles, in_task.LABELS))
+        if not found["large"]:
+            return materialize(reduce(DataFrame.unionByName, settled))
+        members, edges = _cut_up(pieces.where(is_large).select("src", "dst"), attempt)
+        settled.append(members)
+
+
+def _in_pieces(edges: DataFrame) -> DataFrame:
+    """Each edge with the connected ``piece`` it lies in, and the number of ``piece_edges``."""
+    links = materialize(_with_long_ids(edges))
+    placed = lookup_join(links, _contract(links).toDF("src", "piece"), ["src"])
+    return with_group_size(placed, "piece", "piece_edges")
+
+
+def _cut_up(edges: DataFrame, attempt: int) -> tuple[DataFrame, DataFrame]:
+    """The labels of some strong components, and the edges that may still lie in others.
+
     Every vertex learns the lowest lot that reaches it and the lowest that it reaches. If the
     two agree, it is in the component of that lot's owner. An edge whose ends learnt
-    different things is on no cycle and is dropped, which splits the rest for the next pass.
+    different things is on no cycle.
     """
-    trail, settled = StateTrail(), []
-    for attempt in count():
-        links, found = trail.advance(_trimmed(edges), links=F.count("*"))
-        if not found["links"]:
-            return reduce(DataFrame.unionByName, settled, links.toDF("id", "label"))
-        marks = materialize(_lowest_lots(links, attempt))
-        is_settled = F.col("upstream") == F.col("downstream")
-        owners = marks.where(F.col("upstream") == F.col("lot")).selectExpr("upstream", "id AS label")
-        members = lookup_join(marks.where(is_settled), owners, ["upstream"])
-        settled.append(members.select("id", "label"))
-        open_marks = marks.where(~is_settled).select("id", F.struct("upstream", "downstream"))
-        for end in ("src", "dst"):
-            links = lookup_join(links, open_marks.toDF(end, f"{end}_mark"), [end])
-        edges = materialize(links.where("src_mark = dst_mark").select("src", "dst"))
+    links = materialize(_trimmed(edges))
+    marks = materialize(_lowest_lots(links, attempt))
+    owners = marks.where("upstream = lot").selectExpr("upstream", "id AS label")
+    members = lookup_join(marks.where("upstream = downstream"), owners, ["upstream"])
+    still_open = with_both_ends(links, marks.where("upstream != downstream")).where(
+        "src_upstream = dst_upstream AND src_downstream = dst_downstream"
+    )
+    return members.select("id", "label"), still_open.select("src", "dst")
 
 
 def _trimmed(edges: DataFrame) -> DataFrame:
@@ -103,43 +132,44 @@ def _trimmed(edges: DataFrame) -> DataFrame:
     through = (
         edges.select(F.posexplode(F.array("src", "dst")).alias("end", "id"))
         .groupBy("id")
-        .agg((F.min("end") != F.max("end")).alias("both"))
-        .where("both")
-        .select("id")
+        .agg((F.min("end") != F.max("end")).alias("at_both_ends"))
+        .where("at_both_ends")
     )
-    for end in ("src", "dst"):
-        edges = lookup_join(edges, through.toDF(end), [end])
-    return edges.select("src", "dst")
+    return with_both_ends(edges, through.select("id"))
 
 
 def _lowest_lots(links: DataFrame, attempt: int) -> DataFrame:
     """Each id with its own ``lot`` and the lowest found ``upstream`` and ``downstream`` of it."""
-    # xxhash64 of a single integer is one-to-one, so no two ids draw the same lot.
-    lot = F.xxhash64(F.lit(attempt), "id")
-    seeds = edge_ends(links).distinct().select("id", F.lit(0).alias("origin"), lot.alias("cost"))
+    seeds = edge_ends(links).distinct().withColumns({"origin": F.lit(0), "cost": lot("id", attempt)})
     free = links.withColumn("weight", F.lit(0))
     upstream, downstream = side_by_side(
-        links.sparkSession, [lambda: relax(seeds, free), lambda: relax(seeds, reverse(free))]
+        links.sparkSession, [partial(relax, seeds, free), partial(relax, seeds, reverse(free))]
     )
     return (
         upstream.selectExpr("id", "cost AS upstream")
         .join(downstream.selectExpr("id", "cost AS downstream"), "id")
-        .withColumn("lot", lot)
+        .withColumn("lot", lot("id", attempt))
     )
 
 
-def _rename(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the ids in ``column`` by their labels; ids without one stay."""
-    joined = lookup_join(rows, labels.select("id", "label").toDF(column, "_new"), [column], "left")
-    return joined.withColumn(column, F.coalesce("_new", column)).select(*rows.columns)
+def _with_long_ids(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("bigint(src) AS src", "bigint(dst) AS dst")
+
+
+def _each_alone(ids: DataFrame) -> DataFrame:
+    return ids.distinct().selectExpr("id", "id AS label")
 
 
 def _relabel(members: DataFrame, labels: DataFrame) -> DataFrame:
-    return _rename(members, "label", labels)
+    """Replace each member's label by that id's own in ``labels``, if it has one."""
+    joined = lookup_join(members, labels.toDF("label", "new_label"), ["label"], "left")
+    return joined.selectExpr("id", "coalesce(new_label, label) AS label")
 
 
 def _relabel_edges(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    return _rename(_rename(edges.select("src", "dst"), "src", labels), "dst", labels)
+    return with_both_ends(edges.select("src", "dst"), labels, "left").selectExpr(
+        "coalesce(src_label, src) AS src", "coalesce(dst_label, dst) AS dst"
+    )
 
 
 def _described(members: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeway.operators.joins import fanout_join, lookup_join
@@ -39,12 +39,13 @@ class PropertyGraph:
         """
         triplets, ends = self.edges, []
         for end in ("src", "dst"):
-            names = [end if name == "id" else f"{end}_{name}" for name in self.vertices.columns]
-            triplets = fanout_join(triplets, self.vertices.toDF(*names), [end])
-            ends += names
+            vertices = _as_end(self.vertices, end)
+            triplets = fanout_join(triplets, vertices, [end])
+            ends += vertices.columns
         return triplets.select(*ends, *(name for name in self.edges.columns if name not in ends))
 
     def degrees(self) -> DataFrame:
+        """The `degrees` of the ids in the edges, listed as vertices or not."""
         return degrees(self.edges)
 
     def integrity_findings(self) -> DataFrame:
@@ -121,7 +122,24 @@ def undirected(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("src") != F.col("dst")).select(lower, upper).distinct()
 
 
+def with_both_ends(edges: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the columns of ``facts``, which has one row per ``id``, as ``src_*`` and ``dst_*``."""
+    joined = edges
+    for end in ("src", "dst"):
+        joined = lookup_join(joined, _as_end(facts, end), [end], how, counted_on=edges)
+    return joined
+
+
+def lot(column: str, draw: int) -> Column:
+    """A random rank for an id. xxhash64 of one integer is one-to-one, so no two ids tie."""
+    return F.xxhash64(F.lit(draw), column)
+
+
 def with_group_size(members: DataFrame, group: str, size: str) -> DataFrame:
     """Add the number of rows that share each row's ``group``, which may be most of them."""
     sizes = members.groupBy(group).agg(F.count("*").alias(size))
     return lookup_join(members, sizes, [group]).select(*members.columns, size)
+
+
+def _as_end(vertices: DataFrame, end: str) -> DataFrame:
+    return vertices.toDF(*(end if name == "id" else f"{end}_{name}" for name in vertices.columns))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeway.graph.model import degrees, edge_ends, pairs_of, undirected
+from gaugeway.graph.model import degrees, edge_ends, pairs_of, undirected, with_both_ends
 from gaugeway.operators.joins import lookup_join
 from gaugeway.plans.reuse import materialize
 
@@ -17,18 +17,19 @@ def triangles(edges: DataFrame) -> DataFrame:
     """
     links = materialize(undirected(edges))
     counts = materialize(degrees(links).select("id", F.col("degree").alias("neighbours")))
-    ranked = links
-    for end in ("src", "dst"):
-        ranked = lookup_join(ranked, counts.toDF(end, f"{end}_count"), [end])
     upward = materialize(
-        ranked.selectExpr(
-            "if(src_count <= dst_count, src, dst) AS low",
-            "if(src_count <= dst_count, dst, src) AS middle",
+        with_both_ends(links, counts).selectExpr(
+            "if(src_neighbours <= dst_neighbours, src, dst) AS low",
+            "if(src_neighbours <= dst_neighbours, dst, src) AS middle",
         )
     )
     targets = upward.groupBy("low").agg(F.collect_list("middle"))
-    with_both = upward.join(targets.toDF("low", "low_targets"), "low")
-    with_both = lookup_join(with_both, targets.toDF("middle", "middle_targets"), ["middle"])
+    with_both = lookup_join(
+        upward.join(targets.toDF("low", "low_targets"), "low"),
+        targets.toDF("middle", "middle_targets"),
+        ["middle"],
+        counted_on=upward,
+    )
     corners = (
         with_both.withColumn("tops", F.array_intersect("low_targets", "middle_targets"))
         .select(

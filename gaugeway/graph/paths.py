@@ -1,55 +1,62 @@
 """Cheapest paths over any number of edges."""
 
+from collections.abc import Callable
 from contextlib import ExitStack
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeway.graph.model import reverse
-from gaugeway.operators.joins import fanout_join, lookup_join, prepared_join
-from gaugeway.plans.reuse import StateTrail, materialize, materialize_with
+from gaugeway.graph.model import lot, reverse
+from gaugeway.operators.joins import fanout_join, prepared_join
+from gaugeway.plans.reuse import STEPS_PER_STATE, StateTrail, materialize, materialize_with
 
-# A search that is still going after this many steps is crawling along long chains.
-STEPS_BEFORE_SHORTCUTS = 20
+# A search that is still going after this many stored states is crawling along long chains.
+STATES_BEFORE_SHORTCUTS = 8
 
 
 def relax(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """The least ``cost``, and then fewest ``legs``, at which each ``origin`` reaches each ``id``.
 
     ``seeds`` has ``id``, ``origin`` and a starting ``cost``. ``edges`` is a stored table of
-    distinct ``src`` and ``dst`` with a ``weight`` that is not negative. In each step only the
-    vertices that just improved make offers to their neighbours.
+    distinct ``src`` and ``dst`` with a ``weight`` that is not negative. The search ends when a
+    step improves nothing, however many steps that takes.
     """
-    state = seeds.select(
-        "id",
-        "origin",
-        F.col("cost").cast("bigint"),
-        F.lit(0).alias("legs"),
-        F.lit(True).alias("improved"),
-    )
-    hops = edges.select("src", "dst", F.col("weight").cast("bigint"), F.lit(1).alias("hops"))
+
+    def prepare(hops):
+        # Joining on the flag as well keeps vertices that did not improve away from the edges.
+        return prepared_join(hops.withColumn("improved", F.lit(True)), ["src", "improved"], "left")
+
+    state = seeds.selectExpr("id", "origin", "bigint(cost) AS cost", "0 AS legs", "true AS improved")
+    hops = edges.selectExpr("src", "dst", "bigint(weight) AS weight", "1 AS hops")
     trail = StateTrail()
     with ExitStack() as prepared:
-        follow = prepared.enter_context(prepared_join(hops, ["src"]))
-        for step in count(1):
-            offers = follow(state.where("improved").withColumnRenamed("id", "src")).selectExpr(
-                "dst AS id", "origin", "cost + weight AS cost", "legs + hops AS legs", "improved"
-            )
-            # False sorts first, so an offer that only equals the known path is no improvement.
-            best = (
-                state.withColumn("improved", F.lit(False))
-                .unionByName(offers)
-                .groupBy("id", "origin")
-                .agg(F.min(F.struct("cost", "legs", "improved")).alias("best"))
-                .select("id", "origin", "best.*")
-            )
-            state, found = trail.advance(best, improved=F.count_if("improved"))
+        follow = prepared.enter_context(prepare(hops))
+        for stored_states in count(1):
+            for _ in range(STEPS_PER_STATE):
+                state = _one_hop_further(state, follow)
+            state, found = trail.advance(state, improved=F.count_if("improved"))
             if not found["improved"]:
                 return state.drop("improved")
-            if step == STEPS_BEFORE_SHORTCUTS:
+            if stored_states == STATES_BEFORE_SHORTCUTS:
                 prepared.close()
-                follow = prepared.enter_context(prepared_join(with_shortcuts(hops), ["src"]))
+                follow = prepared.enter_context(prepare(with_shortcuts(hops)))
+
+
+def _one_hop_further(state: DataFrame, follow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Let each known path compete with the offers of the vertices that just improved.
+
+    False sorts first, so an offer that only equals the known path is no improvement.
+    """
+    known, offer = "src, cost, legs, false", "dst, cost + weight, legs + hops, true"
+    return (
+        follow(state.withColumnRenamed("id", "src"))
+        .selectExpr("origin", f"stack(2, {known}, {offer}) AS (id, cost, legs, improved)")
+        .where("id IS NOT NULL")
+        .groupBy("id", "origin")
+        .agg(F.min(F.struct("cost", "legs", "improved")).alias("best"))
+        .select("id", "origin", "best.*")
+    )
 
 
 def with_shortcuts(hops: DataFrame) -> DataFrame:
@@ -86,14 +93,10 @@ def with_shortcuts(hops: DataFrame) -> DataFrame:
 def _passable(edges: DataFrame, level: int) -> DataFrame:
     """Vertices (``via``) with exactly two neighbours, of which no two are adjacent."""
     adjacent = edges.select("src", "dst").union(edges.select("dst", "src")).distinct()
-
-    def lot(name):
-        return F.xxhash64(F.lit(level), name)
-
     return (
         adjacent.groupBy("src")
-        .agg(F.count("*").alias("neighbours"), F.min(lot("dst")).alias("rival"))
-        .where((F.col("neighbours") == 2) & (lot("src") < F.col("rival")))
+        .agg(F.count("*").alias("neighbours"), F.min(lot("dst", level)).alias("rival"))
+        .where((F.col("neighbours") == 2) & (lot("src", level) < F.col("rival")))
         .select(F.col("src").alias("via"))
     )
 

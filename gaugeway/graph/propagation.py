@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugeway.graph.model import degrees, pairs_of, with_group_size
 from gaugeway.operators.joins import prepared_join
-from gaugeway.plans.reuse import StateTrail, materialize
+from gaugeway.plans.reuse import STEPS_PER_STATE, StateTrail, materialize
 
 
 def pagerank(edges: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
@@ -52,13 +52,15 @@ def communities(edges: DataFrame, iterations: int = 5) -> DataFrame:
     labels = links.where("src = dst").selectExpr("src AS id", "src AS community_id")
     trail = StateTrail()
     with prepared_join(links, ["src"]) as follow:
-        for _ in range(iterations):
-            labels, _ = trail.advance(
+        for steps_left in reversed(range(iterations)):
+            labels = (
                 follow(labels.withColumnRenamed("id", "src"))
-                .groupBy(F.col("dst").alias("id"), "community_id")
-                .agg((-F.count("*")).alias("lack"))
-                .groupBy("id")
-                .agg(F.min(F.struct("lack", "community_id")).alias("winner"))
-                .select("id", "winner.community_id")
+                .groupBy("dst", "community_id")
+                .agg((-F.count("*")).alias("minus_votes"))
+                .groupBy("dst")
+                .agg(F.min(F.struct("minus_votes", "community_id")).alias("winner"))
+                .selectExpr("dst AS id", "winner.community_id")
             )
+            if steps_left % STEPS_PER_STATE == 0:
+                labels, _ = trail.advance(labels)
     return with_group_size(labels, "community_id", "community_size")

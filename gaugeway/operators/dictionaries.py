@@ -27,6 +27,12 @@ def build_dictionaries(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return numbered.select("feature", "category", index.alias("category_index"))
 
 
+def dictionary_sizes(dictionaries: DataFrame, features: Sequence[str]) -> dict[str, int]:
+    """How many categories each of the features has, if any."""
+    sizes = dictionaries.where(F.col("feature").isin(*features)).groupBy("feature").count()
+    return dict(sizes.take(len(features)))
+
+
 def encode(rows: DataFrame, dictionaries: DataFrame, features: Sequence[str]) -> DataFrame:
     """Replace each feature's text by its index; null and unknown texts become `UNSEEN`."""
     encoded = rows
@@ -35,7 +41,7 @@ def encode(rows: DataFrame, dictionaries: DataFrame, features: Sequence[str]) ->
             F.col("category").alias(feature), "category_index"
         )
         encoded = (
-            lookup_join(encoded, entries, [feature], "left")
+            lookup_join(encoded, entries, [feature], "left", counted_on=rows)
             .withColumn(feature, F.coalesce("category_index", F.lit(UNSEEN)))
             .select(*rows.columns)
         )

@@ -20,25 +20,26 @@ from gaugeway.plans.sizing import fits_broadcast, shard_rows, shuffle_partitions
 # work and is joined, unsplit, like every other.
 MAX_HOT_KEYS = 10_000
 
-# A stream's hot keys are not known in advance, so each of its keys gets this many shards.
-STREAM_SHARDS = 16
-
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    counted_on: DataFrame | None = None,
 ) -> DataFrame:
-    """Inner or left join of a table or stream with a table that has few rows per key."""
-    if how not in ("inner", "left"):
-        raise ValueError(f"a lookup join is 'inner' or 'left', not {how!r}")
+    """Inner or left join with a table that has few rows per key.
+
+    If ``rows`` come out of an earlier lookup, give that one's input as ``counted_on``: hot keys
+    are then counted there, without running the earlier join twice. A stream's keys cannot be
+    counted ahead, so it gets a plain join; to shard it, join it batch by batch.
+    """
+    _check_kind(how)
     keys = list(keys)
-    if fits_broadcast(lookup):
+    if rows.isStreaming or fits_broadcast(lookup) or fits_broadcast(rows):
         return rows.join(lookup, keys, how)
-    if rows.isStreaming:
-        dealt = rows.withColumn("_shard", _pick_shard(rows.columns, F.lit(STREAM_SHARDS)))
-        copied = lookup.withColumn("_shard", _every_shard(F.lit(STREAM_SHARDS)))
-    else:
-        hot = _hot_keys(_key_counts(rows, keys, "_load"), keys)
-        dealt, copied = _deal(rows, hot, keys, "_shard"), _copy(lookup, hot, keys, "_shard")
+    hot = _hot_keys(_key_counts(rows if counted_on is None else counted_on, keys, "_load"), keys)
+    dealt, copied = _deal(rows, hot, keys, "_shard"), _copy(lookup, hot, keys, "_shard")
     return dealt.join(copied, [*keys, "_shard"], how).drop("_shard")
 
 
@@ -49,7 +50,7 @@ def fanout_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     """
     keys = list(keys)
     if left.isStreaming or fits_broadcast(right):
-        return lookup_join(left, right, keys)
+        return left.join(right, keys)
     sizes = _key_counts(left, keys, "_left").join(_key_counts(right, keys, "_right"), keys)
     cells = F.col("_shard")
     across = F.least(F.ceil(F.sqrt(cells * F.col("_left") / F.col("_right"))), cells)
@@ -60,30 +61,35 @@ def fanout_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     )
     left = _copy(_deal(left, hot, keys, "_across"), hot, keys, "_down")
     right = _copy(_deal(right, hot, keys, "_down"), hot, keys, "_across")
-    return left.join(right, [*keys, "_across", "_down"]).drop("_across", "_down")
+    # A fixed number of partitions, or Spark would merge the grid's cells by their small input.
+    on, tasks = [*keys, "_across", "_down"], shuffle_partitions(left.sparkSession)
+    joined = left.repartition(tasks, *on).join(right.repartition(tasks, *on), on)
+    return joined.drop("_across", "_down")
 
 
 @contextmanager
 def prepared_join(
-    rows: DataFrame, keys: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Lay a stored table out once for the many inner joins of a loop.
+    """Lay a stored table out once for the many joins of a loop.
 
-    Yields a function that joins a table with few rows per key to ``rows``. Only that table
-    is shuffled each time: ``rows`` stay sharded, partitioned and sorted on the executors,
-    and lost pieces are rebuilt from storage.
+    Yields a function that joins a table with few rows per key, on the left, to ``rows``. Only
+    that table is shuffled each time: ``rows`` stay sharded, partitioned and sorted on the
+    executors, and lost pieces are rebuilt from storage. A left join gives an unmatched row of a
+    hot key for each shard that happens to be empty, so it suits loops that ignore repeats.
     """
+    _check_kind(how)
     keys = list(keys)
     if fits_broadcast(rows):
-        yield lambda lookup: lookup.join(rows, keys)
+        yield lambda lookup: lookup.join(F.broadcast(rows), keys, how)
         return
     on = [*keys, "_shard"]
     hot = materialize(_hot_keys(_key_counts(rows, keys, "_load"), keys))
     dealt = _deal(rows, hot, keys, "_shard").repartition(shuffle_partitions(rows.sparkSession), *on)
-    with cached(dealt.sortWithinPartitions(*on)) as laid_out:
+    with cached(dealt.sortWithinPartitions(*on)) as shards:
         # Spark plans with a cache's partitioning only once the cache is filled.
-        laid_out.count()
-        yield lambda lookup: _copy(lookup, hot, keys, "_shard").join(laid_out, on).drop("_shard")
+        shards.count()
+        yield lambda lookup: _copy(lookup, hot, keys, "_shard").join(shards, on, how).drop("_shard")
 
 
 def without_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -93,6 +99,11 @@ def without_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Data
     return rows.join(theirs, same, "left_anti")
 
 
+def _check_kind(how: str) -> None:
+    if how not in ("inner", "left"):
+        raise ValueError(f"a sharded join is 'inner' or 'left', not {how!r}")
+
+
 def _key_counts(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").cast("double").alias(name))
 

@@ -1,6 +1,6 @@
 """Statistics of several measures by key and by event-time window, for tables and streams."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 _GUARD_DIGITS = 7
 
+# Columns of partial results, each with the aggregate that combines two of its values.
+Totals = Mapping[str, Callable[[str], Column]]
+
 
 class Windows(NamedTuple):
     """Event-time windows, aligned with midnight UTC. Without a slide they do not overlap."""
@@ -16,6 +19,23 @@ class Windows(NamedTuple):
     slide: str | None = None
 
 
+class Summary(NamedTuple):
+    """An aggregate that can be built up batch by batch.
+
+    ``summarise`` turns rows into partial results, ``combine`` merges partial results of the
+    same key, and ``finish`` turns them into the report.
+    """
+
+    summarise: Callable[[DataFrame], DataFrame]
+    combine: Callable[[DataFrame], DataFrame]
+    finish: Callable[[DataFrame], DataFrame]
+
+
+def combine_totals(partials: DataFrame, keys: Sequence[str], totals: Totals) -> DataFrame:
+    """One row of ``totals`` per key, out of any number of them."""
+    return partials.groupBy(*keys).agg(*(fold(name).alias(name) for name, fold in totals.items()))
+
+
 def extremes_and_mean(measures: Sequence[str], decimals: int | None = None) -> list[Column]:
     """Aggregates ``max_x``, ``min_x`` and ``avg_x`` for each measure; nulls are skipped."""
     aggregates = []

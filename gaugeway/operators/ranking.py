@@ -7,7 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeway.plans.reuse import materialize
+from gaugeway.plans.reuse import materialize_with
 
 Order = Sequence[str | Column]
 
@@ -37,9 +37,10 @@ def number_rows(rows: DataFrame, order: Order, name: str = "place", start: int =
     per partition then tells how many rows lie before it. Storing fixes the sampled range
     bounds, so the numbers hold when a task is retried.
     """
-    stored = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    positioned = rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id())
     partition = F.shiftright(name, _ROW_BITS).cast("int")
-    sizes = dict(stored.groupBy(partition).count().collect())
+    stored, found = materialize_with(positioned, last_partition=F.max(partition))
+    sizes = dict(stored.groupBy(partition).count().collect()) if found["last_partition"] else {}
     firsts = accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=start)
     first = F.from_json(F.lit(json.dumps(list(firsts))), "array<bigint>")[partition]
     return stored.withColumn(name, first + F.col(name).bitwiseAND((1 << _ROW_BITS) - 1))

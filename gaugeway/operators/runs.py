@@ -1,12 +1,13 @@
 """Merging a key's time spans into runs, in two steps so that no task sorts a whole key."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugeway.functions.clock import DAY_SECONDS, utc_day
+from gaugeway.operators.measures import Totals
 
 
 @dataclass(frozen=True)
@@ -19,7 +20,7 @@ class RunRule:
 
     key: str
     gap_seconds: int
-    totals: Mapping[str, Callable[[str], Column]]
+    totals: Totals
     state: tuple[str, ...] = ()
 
     def within_days(self, spans: DataFrame) -> DataFrame:

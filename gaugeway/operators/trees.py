@@ -2,7 +2,7 @@
 
 import json
 import operator
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -42,16 +42,33 @@ class Tree:
     model: DecisionTreeClassificationModel | None
 
     @classmethod
-    def fit(cls, examples: DataFrame, features: Sequence[str], depth: int, bins: int) -> "Tree":
-        """Fit a Gini tree to a ``label`` of 0 or 1, on the rows whose features are all finite."""
+    def fit(
+        cls,
+        examples: DataFrame,
+        features: Sequence[str],
+        depth: int,
+        bins: int,
+        categories: Mapping[str, int] | None = None,
+    ) -> "Tree":
+        """Fit a Gini tree to a ``label`` of 0 or 1, on the rows whose features are all finite.
+
+        ``categories`` gives the number of values of features that are indexes without an
+        order. Those are split into subsets, unless they have more values than there are bins
+        or examples.
+        """
         examples = examples.where(reduce(operator.and_, map(is_finite, map(F.col, features))))
         if examples.isEmpty():
             return cls(features, None)
         label = F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES)
+        training = with_vector(examples, features).select(label, "_vector")
+        if categories:
+            most = examples.limit(bins).count()
+            sizes = {features.index(name): n for name, n in categories.items() if 1 < n <= most}
+            training = training.withMetadata("_vector", _vector_metadata(len(features), sizes))
         learner = DecisionTreeClassifier(
             featuresCol="_vector", impurity="gini", maxDepth=depth, maxBins=bins, seed=0
         )
-        return cls(features, learner.fit(with_vector(examples, features).select(label, "_vector")))
+        return cls(features, learner.fit(training))
 
     def save(self, spark: SparkSession, location: str) -> None:
         if self.model is not None:
@@ -93,6 +110,8 @@ class Tree:
                     node_id = waiting.pop()
                     nodes.append(Node(node_id, self.features[int(place)], float(threshold), None))
                     waiting += [2 * node_id + 1, 2 * node_id]
+                case ["If", "feature", _, "in", *_]:
+                    raise ValueError("a tree that splits categories has no thresholds to list")
                 case ["Predict:", label]:
                     nodes.append(Node(waiting.pop(), None, None, int(float(label))))
         return nodes
@@ -130,3 +149,9 @@ def error_figures() -> dict[str, Column]:
         "wrong_predictions": wrong,
         "error_ratio": F.try_divide(wrong, F.count("*")),
     }
+
+
+def _vector_metadata(length: int, category_sizes: Mapping[int, int]) -> dict:
+    """Tells Spark ML which places of a vector hold categories, and how many."""
+    nominal = [{"idx": place, "num_vals": size} for place, size in category_sizes.items()]
+    return {"ml_attr": {"num_attrs": length, "attrs": {"nominal": nominal} if nominal else {}}}

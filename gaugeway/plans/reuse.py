@@ -1,7 +1,7 @@
 """Computing something once and using it several times, in ways that survive executor loss."""
 
 from collections import deque
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
@@ -10,15 +10,23 @@ from pyspark.sql import functions as F
 
 from gaugeway.storage import ScratchFolder, scratch
 
+# A loop whose step reads its state only once can run this many steps as one plan.
+STEPS_PER_STATE = 4
+
 
 def store(
-    rows: DataFrame, location: str, metrics: Mapping[str, Column], mode: str = "error"
+    rows: DataFrame,
+    location: str,
+    metrics: Mapping[str, Column],
+    mode: str = "error",
+    partition_by: Sequence[str] = (),
 ) -> tuple[DataFrame, dict]:
     """Write a Parquet table. Return it as stored, and aggregates computed during the write."""
     observation = Observation()
     if metrics:
         rows = rows.observe(observation, *(value.alias(name) for name, value in metrics.items()))
-    rows.write.mode(mode).parquet(location)
+    writer = rows.write.option("partitionOverwriteMode", "static")
+    writer.parquet(location, mode, list(partition_by) or None)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(location)
     return stored, observation.get if metrics else {}
 

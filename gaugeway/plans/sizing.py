@@ -1,16 +1,43 @@
-"""Size checks that decide between a broadcast and a sharded shuffle."""
+"""Size checks that decide between a broadcast and a sharded shuffle, and how much a task gets."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARD_ROWS_SETTING = "spark.gaugeway.shardRows"
 DEFAULT_SHARD_ROWS = 100_000
 
+TASK_EDGES_SETTING = "spark.gaugeway.taskEdges"
+DEFAULT_TASK_EDGES = 500_000
+
+# The least compressed input that is worth a task, and the usual size of a Parquet row group.
+_LEAST_TASK_BYTES = 1 << 20
+_ROW_GROUP_BYTES = 128 << 20
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's size estimate, which for a stored table comes from the size of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate of ``rows`` is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= threshold
+    """Whether ``rows`` are within the session's broadcast threshold."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Deal a small Parquet table out over the cores, by a unique key, before costly row work.
+
+    A scan cannot split a row group, so such a table would keep all cores but one idle.
+    Larger tables are returned as they are.
+    """
+    size = estimated_bytes(rows)
+    tasks = min(size // _LEAST_TASK_BYTES, cores(rows.sparkSession))
+    return rows.repartition(tasks, key) if tasks > 1 and size <= _ROW_GROUP_BYTES else rows
+
+
+def cores(spark: SparkSession) -> int:
+    """How many tasks can run at once."""
+    return spark.sparkContext.defaultParallelism
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -21,3 +48,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def shard_rows(spark: SparkSession) -> int:
     """How many joined rows one key may give before it is split into shards."""
     return int(spark.conf.get(SHARD_ROWS_SETTING, str(DEFAULT_SHARD_ROWS)))
+
+
+def task_edges(spark: SparkSession) -> int:
+    """How many edges of a graph a task may hold in memory at once."""
+    return int(spark.conf.get(TASK_EDGES_SETTING, str(DEFAULT_TASK_EDGES)))

@@ -1,9 +1,12 @@
 """A stored table of daily pressure statistics that takes in one delivery after another."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeway.functions.clock import parse_day
+from gaugeway.operators.measures import combine_totals
 from gaugeway.sinks.versioned import VersionedTable, by_day
 
 _KEYS = ["resid", "read_date"]
@@ -21,10 +24,6 @@ _TOTALS = {
 }
 
 
-def _combined(summaries: DataFrame) -> DataFrame:
-    return summaries.groupBy(*_KEYS).agg(*(fold(c).alias(c) for c, fold in _TOTALS.items()))
-
-
 class DailyPressureTable:
     """Statistics per pump and date text, stored by day. Its version is the last delivery in it."""
 
@@ -50,11 +49,8 @@ class DailyPressureTable:
                 for name in ("first_merge", "last_merge")
             ),
         )
-        self._table.merge(
-            through_delivery,
-            _combined(singles),
-            lambda stored, added: _combined(stored.unionByName(added)),
-        )
+        combine = partial(combine_totals, keys=_KEYS, totals=_TOTALS)
+        self._table.accumulate(through_delivery, combine(singles), combine)
 
     def read(self) -> DataFrame:
         """The statistics, and whether the last merge inserted, updated or kept each row."""

@@ -1,14 +1,16 @@
-"""Batch jobs on pump data. Inputs are CSV files, or Parquet if their name ends that way."""
+"""Batch jobs on pump data. Inputs are headerless CSV files or Parquet tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeway.pumps import alerts, fleet, statistics
-from gaugeway.pumps.readings import parse_readings
+from gaugeway.pumps.daily_table import DailyPressureTable
+from gaugeway.pumps.readings import event_time, parse_readings
 from gaugeway.sinks.output import JobOutput, preview
 from gaugeway.sources.csv_files import read_list
 from gaugeway.sources.lines import read_lines
-from gaugeway.sources.schemas import VENDOR, VISIT
+from gaugeway.sources.schemas import READING, TABLES, VENDOR, VISIT
+from gaugeway.sources.tables import read_parquet
 
 
 def load_readings(spark: SparkSession, lines: str, output: str) -> JobOutput:
@@ -31,6 +33,29 @@ def load_register(spark: SparkSession, vendors: str, output: str) -> JobOutput:
     return out.report()
 
 
+def time_readings(spark: SparkSession, readings: str, output: str) -> JobOutput:
+    """Write each reading's time to ``event_times``, and report how many readings have none."""
+    times = read_list(spark, readings, READING).select(
+        "resid", "read_date", "read_time", event_time().alias("event_time")
+    )
+    out = JobOutput(spark, output)
+    out.write("event_times", times, without_event_time=F.count_if(F.isnull("event_time")))
+    return out.report()
+
+
+def merge_deliveries(
+    spark: SparkSession, deliveries: str, table: str, through_delivery: int
+) -> DataFrame:
+    """Bring the stored ``table`` of daily pressure up to a delivery, reading only newer ones.
+
+    ``deliveries`` holds typed Parquet readings with a ``delivery`` number. Late rows correct
+    their own days. Repeating a merge, finished or not, leaves the table right.
+    """
+    stored = DailyPressureTable(spark, table)
+    stored.merge(read_parquet(spark, deliveries, TABLES["sensor_readings"]), through_delivery)
+    return stored.read()
+
+
 def alert_report(
     spark: SparkSession,
     lines: str,

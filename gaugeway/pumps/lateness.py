@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from gaugeway.functions.clock import utc_day
 from gaugeway.operators.joins import lookup_join
-from gaugeway.operators.measures import by_window
+from gaugeway.operators.measures import by_window, combine_totals
 from gaugeway.plans.concurrency import side_by_side
 from gaugeway.pumps.readings import timed
 from gaugeway.pumps.statistics import HALF_DAYS
+from gaugeway.sinks.batches import BatchTable
 from gaugeway.sinks.versioned import VersionedTable, by_day
 from gaugeway.sources.schemas import TABLES, ddl
 from gaugeway.storage import child
@@ -33,7 +34,7 @@ class LateReadingLedger:
         self._spark = spark
         self._lateness = lateness_seconds
         self._newest = VersionedTable(spark, child(folder, "newest_by_delivery"))
-        self._late = VersionedTable(spark, child(folder, "late_readings"))
+        self._late = BatchTable(spark, child(folder, "late_readings"))
         self._counts = VersionedTable(
             spark, child(folder, "window_counts"), by_day(utc_day("window_start"))
         )
@@ -42,7 +43,7 @@ class LateReadingLedger:
         """Take in a batch. Repeating it after a failure completes the tables that lack it."""
         rows = timed(readings).withColumn("second", F.unix_seconds("event_time"))
         newest = rows.groupBy("delivery").agg(F.max("second").alias("newest"))
-        self._newest.merge(batch_id, newest, _newest_of_both)
+        self._newest.accumulate(batch_id, newest, _keep_newest)
 
         # One row per delivery, so a window over all of them stays small.
         earlier = Window.orderBy("delivery").rowsBetween(Window.unboundedPreceding, -1)
@@ -57,8 +58,8 @@ class LateReadingLedger:
         side_by_side(
             self._spark,
             [
-                lambda: self._late.append(batch_id, judged.where(is_late).select(*_DELIVERED)),
-                lambda: self._counts.merge(batch_id, counts, _sum_of_both),
+                lambda: self._late.write(batch_id, judged.where(is_late).select(*_DELIVERED)),
+                lambda: self._counts.accumulate(batch_id, counts, _add_counts),
             ],
         )
 
@@ -71,9 +72,9 @@ class LateReadingLedger:
         return self._late.read(ddl(_DELIVERED))
 
 
-def _newest_of_both(stored: DataFrame, new: DataFrame) -> DataFrame:
-    return stored.unionByName(new).groupBy("delivery").agg(F.max("newest").alias("newest"))
+def _keep_newest(partials: DataFrame) -> DataFrame:
+    return combine_totals(partials, ["delivery"], {"newest": F.max})
 
 
-def _sum_of_both(stored: DataFrame, new: DataFrame) -> DataFrame:
-    return stored.unionByName(new).groupBy(*_WINDOW).agg(*(F.sum(c).alias(c) for c in _COUNTS))
+def _add_counts(partials: DataFrame) -> DataFrame:
+    return combine_totals(partials, list(_WINDOW), dict.fromkeys(_COUNTS, F.sum))

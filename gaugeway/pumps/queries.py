@@ -7,10 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeway.pumps import alerts, fleet, forecast, jobs, statistics, streams, timeline
-from gaugeway.pumps.daily_table import DailyPressureTable
-from gaugeway.pumps.readings import event_time, quality_by_delivery
-from gaugeway.sinks.output import log
-from gaugeway.sources.tables import read_table, run_on_tables
+from gaugeway.pumps.readings import quality_by_delivery
+from gaugeway.sources.tables import read_table, run_on_tables, table_location
 from gaugeway.storage import scratch
 
 
@@ -47,12 +45,8 @@ def pump_register_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reading's event time. Logs how many readings have none."""
-    times = _readings(spark, data_dir).select(
-        "resid", "read_date", "read_time", event_time().alias("event_time")
-    )
-    log.info("readings without an event time: %d", times.where(F.isnull("event_time")).count())
-    return times
+    """Every reading's event time. Reports how many readings have none."""
+    return run_on_tables(jobs.time_readings, spark, data_dir, "sensor_readings")["event_times"]
 
 
 def sensor_quality_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,6 +123,11 @@ def low_psi_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.low_episodes(_readings(spark, data_dir))
 
 
+def pump_run_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pump's working runs over the stored history."""
+    return timeline.whole_runs(timeline.day_runs(_readings(spark, data_dir)))
+
+
 def psi_rolling_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings whose pressure departs sharply from their pump's previous hour."""
     return timeline.pressure_anomalies(_readings(spark, data_dir))
@@ -141,12 +140,10 @@ def pump_next_day_alert_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_stats_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the daily pressure of all deliveries but the newest, then merge that one in."""
-    readings = _readings(spark, data_dir)
-    newest = readings.agg(F.max("delivery")).first()[0] or 0
-    table = DailyPressureTable(spark, scratch(spark, "daily_pressure"))
-    table.merge(readings, newest - 1)
-    table.merge(readings, newest)
-    return table.read()
+    newest = _readings(spark, data_dir).agg(F.max("delivery")).first()[0] or 0
+    deliveries, table = table_location(data_dir, "sensor_readings"), scratch(spark, "daily")
+    jobs.merge_deliveries(spark, deliveries, table, newest - 1)
+    return jobs.merge_deliveries(spark, deliveries, table, newest)
 
 
 def pump_monitor_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,7 +180,8 @@ def stream_low_psi_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_alerts_with_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed alerts joined with the register and the visit log."""
     inputs = ("sensor_readings", "pump_vendors", "pump_maintenance")
-    return run_on_tables(streams.append_alert_history, spark, data_dir, *inputs)["alerts_with_history"]
+    tables = run_on_tables(streams.append_alert_history, spark, data_dir, *inputs)
+    return tables["alerts_with_history"]
 
 
 def stream_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gaugeway.functions.clock import parse_instant
 from gaugeway.operators.joins import lookup_join
 from gaugeway.plans.reuse import with_column_once
-from gaugeway.sources.lines import stream_lines
+from gaugeway.sources.csv_files import stream_csv
 from gaugeway.sources.records import parse_csv
 from gaugeway.sources.schemas import READING
 from gaugeway.sources.tables import is_parquet, stream_files
@@ -24,9 +24,9 @@ def stream_readings(
     spark: SparkSession, location: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Readings as they arrive, as typed Parquet files or as CSV files."""
-    if is_parquet(location):
+    if is_parquet(spark, location):
         return stream_files(spark, location, "parquet", READING, files_per_batch)
-    return parse_readings(stream_lines(spark, location, files_per_batch)).select(*READING)
+    return stream_csv(spark, location, READING, files_per_batch)
 
 
 def event_time() -> Column:

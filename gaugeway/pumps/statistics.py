@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeway.operators.measures import Windows, by_window, extremes_and_mean
+from gaugeway.operators.measures import (
+    Summary,
+    Windows,
+    by_window,
+    combine_totals,
+    extremes_and_mean,
+)
 from gaugeway.pumps.alerts import is_low
 from gaugeway.pumps.readings import MEASURES, pressure_timeline, timed
 
@@ -55,6 +61,23 @@ def window_psi_stats(readings: DataFrame, windows: Windows = TEN_MINUTES) -> Dat
     return by_window(timed(readings), ["resid", "read_date"], windows, extremes_and_mean(["psi"]))
 
 
+def window_psi_summary(windows: Windows = TEN_MINUTES) -> Summary:
+    """`window_psi_stats` in a form that further readings can be added to."""
+    pump_day = ["resid", "read_date"]
+    keys = [*pump_day, "window_start", "window_end"]
+    totals = {"max_psi": F.max, "min_psi": F.min, "psi_sum": F.sum, "psi_values": F.sum}
+
+    def summarise(readings):
+        terms = [F.sum("psi").alias("psi_sum"), F.count("psi").alias("psi_values")]
+        return by_window(timed(readings), pump_day, windows, extremes_and_mean(["psi"]) + terms)
+
+    def combine(partials):
+        mean = F.try_divide("psi_sum", "psi_values")
+        return combine_totals(partials, keys, totals).withColumn("avg_psi", mean)
+
+    return Summary(summarise, combine, lambda stats: stats.drop("psi_sum", "psi_values"))
+
+
 def window_measure_stats(readings: DataFrame, windows: Windows = TEN_MINUTES) -> DataFrame:
     """The number of readings and statistics of every measure per pump and window."""
     aggregates = [F.count("*").alias("readings"), *extremes_and_mean(MEASURES)]

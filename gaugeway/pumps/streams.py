@@ -5,15 +5,18 @@ where it stopped when it is run again on the same folder. A ``lines`` location h
 files or a Parquet table of raw lines; a ``readings`` location CSV files or typed Parquet.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeway.functions.clock import parse_day, utc_day
 from gaugeway.plans.reuse import with_column_once
+from gaugeway.plans.sizing import fits_broadcast
 from gaugeway.pumps import alerts, statistics, timeline
 from gaugeway.pumps.lateness import LATENESS_SECONDS, LateReadingLedger
 from gaugeway.pumps.readings import MEASURES, event_time, parse_readings, stream_readings
-from gaugeway.sinks.versioned import by_bucket, by_day
+from gaugeway.sinks.versioned import BUCKETS, by_bucket, by_day
 from gaugeway.sources.csv_files import read_list
 from gaugeway.sources.lines import stream_lines
 from gaugeway.sources.records import parse_csv
@@ -55,7 +58,7 @@ def monitor(
     job = StreamJob(spark, output, pace)
     _add_daily_stats(job, readings)
     job.append_csv("alerts", low)
-    job.append_table("alerts_with_history", _with_history(low, vendors, maintenance))
+    _add_alert_history(job, low, vendors, maintenance)
     return job.run()
 
 
@@ -126,7 +129,7 @@ def append_alert_history(
     """Append alerts, with their pump's vendor and visits, to ``alerts_with_history``."""
     low = alerts.low_pressure(stream_readings(spark, readings, pace.files_per_batch), threshold)
     job = StreamJob(spark, output, pace)
-    job.append_table("alerts_with_history", _with_history(low, vendors, maintenance))
+    _add_alert_history(job, low, vendors, maintenance)
     return job.run()
 
 
@@ -154,7 +157,7 @@ def keep_psi_stats(spark: SparkSession, readings: str, output: str, pace: Pace =
 
 
 def keep_latest_state(
-    spark: SparkSession, readings: str, output: str, buckets: int = 8, pace: Pace = Pace()
+    spark: SparkSession, readings: str, output: str, buckets: int = BUCKETS, pace: Pace = Pace()
 ) -> Tables:
     """Keep each pump's newest pressure and alert state in ``latest_state``."""
     state = statistics.latest_state(stream_readings(spark, readings, pace.files_per_batch))
@@ -182,30 +185,16 @@ def keep_runs(spark: SparkSession, readings: str, output: str, pace: Pace = Pace
     """
     stream = stream_readings(spark, readings, pace.files_per_batch)
     job = StreamJob(spark, output, pace)
-    table = job.table("day_runs", by_day(utc_day("first_time")))
-
-    def unite(stored, new):
-        return timeline.WORKING_RUN.within_days(stored.unionByName(new))
-
-    job.each_batch(
-        "day_runs", stream, lambda rows, batch: table.merge(batch, timeline.day_runs(rows), unite)
-    )
-    job.run()
-    return {"runs": timeline.whole_runs(table.read(timeline.day_runs(stream).schema))}
+    job.accumulate("runs", stream, timeline.WORKING_RUNS, by_day(utc_day("first_time")))
+    return job.run()
 
 
 def drop_resent(spark: SparkSession, readings: str, output: str, pace: Pace = Pace()) -> Tables:
-    """Append each reading to ``distinct_readings`` once, however late a copy of it comes.
-
-    Remembering every reading in streaming state would duplicate the whole table there. The
-    table itself is the memory: a batch is checked against the days it has readings for.
-    """
+    """Append each reading to ``distinct_readings`` once, however late a copy of it comes."""
     stream = stream_readings(spark, readings, pace.files_per_batch)
     job = StreamJob(spark, output, pace)
-    table = job.table("distinct_readings", by_day(parse_day("read_date")))
-    job.each_batch("distinct_readings", stream, lambda rows, batch: table.append_unseen(batch, rows))
-    job.run()
-    return {"distinct_readings": table.read(stream.schema)}
+    job.append_unseen("distinct_readings", stream, by_day(parse_day("read_date")))
+    return job.run()
 
 
 def separate_late(
@@ -229,11 +218,15 @@ def separate_late(
     return {"window_counts": ledger.window_counts(), "late_readings": ledger.late_readings()}
 
 
-def _with_history(low: DataFrame, vendors: str, maintenance: str) -> DataFrame:
-    spark = low.sparkSession
-    return alerts.with_history(
-        low, read_list(spark, vendors, VENDOR), read_list(spark, maintenance, VISIT)
-    )
+def _add_alert_history(job: StreamJob, low: DataFrame, vendors: str, maintenance: str) -> None:
+    """Join small lists to the stream itself, and large ones to each batch with its hot pumps."""
+    makes = read_list(low.sparkSession, vendors, VENDOR)
+    visits = read_list(low.sparkSession, maintenance, VISIT)
+    enrich = partial(alerts.with_history, vendors=makes, visits=visits)
+    if fits_broadcast(makes) and fits_broadcast(visits):
+        job.append_batches("alerts_with_history", enrich(low), lambda enriched: enriched)
+    else:
+        job.append_batches("alerts_with_history", low, enrich)
 
 
 def _add_daily_stats(job: StreamJob, readings: DataFrame) -> None:
@@ -248,6 +241,5 @@ def _add_event_counts(job: StreamJob, readings: DataFrame) -> None:
 
 
 def _add_psi_stats(job: StreamJob, readings: DataFrame) -> None:
-    keys = ["window_start", "resid", "read_date"]
-    stats = statistics.window_psi_stats(readings)
-    job.upsert("psi_stats", stats, keys, by_day(utc_day("window_start")), order=keys)
+    summary, order = statistics.window_psi_summary(), ["window_start", "resid", "read_date"]
+    job.accumulate("psi_stats", readings, summary, by_day(utc_day("window_start")), order)

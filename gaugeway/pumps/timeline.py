@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeway.operators.joins import lookup_join
+from gaugeway.operators.measures import Summary
 from gaugeway.operators.runs import RunRule
 from gaugeway.plans.reuse import materialize
 from gaugeway.pumps.alerts import LOW_PSI, is_low
@@ -18,7 +19,7 @@ SILENCE_SECONDS = 600
 
 _DAY_MINUTES = 1440
 
-WORKING_RUN = RunRule(
+_WORKING_RUN = RunRule(
     "resid",
     SILENCE_SECONDS,
     totals={"readings": F.sum, "alerts": F.sum, "psi_values": F.sum, "psi_sum": F.sum},
@@ -51,16 +52,19 @@ def day_runs(readings: DataFrame) -> DataFrame:
         F.count("psi").alias("psi_values"),
         F.sum("psi").alias("psi_sum"),
     )
-    return WORKING_RUN.within_days(minutes)
+    return _WORKING_RUN.within_days(minutes)
 
 
 def whole_runs(runs_by_day: DataFrame) -> DataFrame:
     """Each pump's working runs, with alerts and mean pressure, from its `day_runs`."""
     avg_psi = F.try_divide("psi_sum", "psi_values").alias("avg_psi")
-    runs = WORKING_RUN.across_days(runs_by_day)
+    runs = _WORKING_RUN.across_days(runs_by_day)
     return runs.select("resid", "first_time", "last_time", "readings", "alerts", avg_psi)
 
 
+WORKING_RUNS = Summary(day_runs, _WORKING_RUN.within_days, whole_runs)
+
+
 def pressure_anomalies(
     readings: DataFrame, history_minutes: int = 60, least_history: int = 10, deviations: float = 3.0
 ) -> DataFrame:

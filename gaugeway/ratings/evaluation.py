@@ -6,6 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeway.functions.numbers import is_finite
 from gaugeway.operators.joins import lookup_join
 from gaugeway.operators.ranking import top_per_group
 from gaugeway.operators.sampling import train_test_split, with_identity
@@ -34,14 +35,27 @@ def with_errors(predicted: DataFrame) -> DataFrame:
     )
 
 
-def error_figures(is_counted: Column) -> dict[str, Column]:
+def error_figures(counted_rows: str = "true") -> dict[str, Column]:
     """Aggregates over `with_errors`: false positives and, apart, rows without a prediction."""
+    is_counted = F.expr(counted_rows)
     return {
         "false_positives": F.count_if(is_counted & F.col("false_positive")),
         "without_prediction": F.count_if(is_counted & F.isnull("prediction")),
     }
 
 
+def compare(ratings: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Each rating `with_errors` against the prediction for its user and movie, made elsewhere.
+
+    A pair that is predicted several times counts with its mean, so no rating is multiplied.
+    A prediction of NaN, which many recommenders give for unknown ids, counts as none.
+    """
+    pair = ["user_id", "movie_id"]
+    usable = predictions.where(is_finite(F.col("prediction")))
+    per_pair = usable.groupBy(*pair).agg(F.avg("prediction").alias("prediction"))
+    return with_errors(lookup_join(ratings.select(*pair, "rating"), per_pair, pair, "left"))
+
+
 def others_mean(ratings: DataFrame) -> DataFrame:
     """Each rating with a ``prediction``: the mean of other users' ratings of the movie.
 
@@ -62,7 +76,8 @@ def others_mean(ratings: DataFrame) -> DataFrame:
             partial(materialize, totals("movie", "movie_id")),
         ],
     )
-    joined = lookup_join(lookup_join(rows, repeated, pair, "left"), per_movie, ["movie_id"])
+    with_own = lookup_join(rows, repeated, pair, "left")
+    joined = lookup_join(with_own, per_movie, ["movie_id"], counted_on=rows)
     prediction = F.try_divide(
         F.col("movie_sum") - F.coalesce("own_sum", F.col("rating").cast("double")),
         F.col("movie_count") - F.coalesce("own_count", F.lit(1)),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeway.plans.reuse import with_column_once
+from gaugeway.plans.sizing import spread
 from gaugeway.sinks.output import JobOutput
 from gaugeway.sinks.quarantine import store_records
 from gaugeway.sources.lines import read_lines
@@ -29,8 +30,8 @@ LAYOUTS = {
 
 def read_export(spark: SparkSession, location: str) -> DataFrame:
     """``line_id``, ``file_name`` and ``line`` of a folder of export files or a table of them."""
-    if is_parquet(location):
-        return read_parquet(spark, location, TABLES["export_lines"])
+    if is_parquet(spark, location):
+        return spread(read_parquet(spark, location, TABLES["export_lines"]), "line_id")
     return spark.read.text(location).select(
         F.monotonically_increasing_id().alias("line_id"),
         "_metadata.file_name",
@@ -40,7 +41,7 @@ def read_export(spark: SparkSession, location: str) -> DataFrame:
 
 def load_file(out: JobOutput, export: str, name: str, strict: bool = False) -> DataFrame:
     """Parse the export's 'ratings', 'movies' or 'users' into a table of that name."""
-    if is_parquet(export):
+    if is_parquet(out.spark, export):
         lines = read_export(out.spark, export).where(F.col("file_name") == f"{name}.dat")
     else:
         lines = read_lines(out.spark, child(export, f"{name}.dat"))
@@ -53,6 +54,7 @@ def with_reason(export_lines: DataFrame) -> DataFrame:
     file_name, fields = F.col("file_name"), F.col("_fields")
     reason = F.when(~file_name.isin([f"{name}.dat" for name in LAYOUTS]), "unknown_file")
     for name, layout in LAYOUTS.items():
-        reason = reason.when(file_name == f"{name}.dat", layout.fault(fields))
+        fault = layout.fault(fields, layout.values(fields).values())
+        reason = reason.when(file_name == f"{name}.dat", fault)
     split = with_column_once(export_lines, "_fields", F.split("line", SEPARATOR))
     return split.select(*export_lines.columns, reason.alias("reason"))

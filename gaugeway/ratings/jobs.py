@@ -9,18 +9,30 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeway.operators.sampling import train_test_split
+from gaugeway.operators.sampling import assign, train_test_split
 from gaugeway.plans.concurrency import side_by_side
 from gaugeway.plans.reuse import materialize
 from gaugeway.ratings import evaluation, raters, reports
+from gaugeway.ratings.current import CurrentRatings
 from gaugeway.ratings.export import LAYOUTS, load_file, read_export, with_reason
-from gaugeway.ratings.recommender import Settings, TrainingSet
+from gaugeway.ratings.recommender import Recommender, Settings, TrainingSet
 from gaugeway.ratings.unseen import recommend_unseen
-from gaugeway.sinks.output import JobOutput
+from gaugeway.sinks.output import JobOutput, preview
+from gaugeway.sinks.versioned import BUCKETS
 from gaugeway.sources.schemas import TABLES
 from gaugeway.sources.tables import read_parquet
 
 
+def load_export(spark: SparkSession, export: str, output: str, strict: bool = False) -> JobOutput:
+    """Parse an export into ``ratings``, ``movies`` and ``users``, setting bad lines aside.
+
+    With ``strict``, a bad line stops the job instead.
+    """
+    out = JobOutput(spark, output)
+    _load_files(out, export, strict)
+    return out.report()
+
+
 def validate_export(spark: SparkSession, export: str, output: str) -> JobOutput:
     """Write every line that would stop a strict load to ``quarantine``, with the reason.
 
@@ -54,7 +66,7 @@ def export_report(
     ``top_predictions`` are about ``user_id``. With ``strict``, a bad line stops the job.
     """
     out = JobOutput(spark, output)
-    side_by_side(spark, [partial(load_file, out, export, name, strict) for name in LAYOUTS])
+    _load_files(out, export, strict)
     ratings, movies = out["ratings"], out["movies"]
 
     def describe():
@@ -68,7 +80,7 @@ def export_report(
         split = train_test_split(ratings, "line_id", evaluation.TEST_SHARE, settings.seed)
         model = TrainingSet(split.where("subset = 'train'")).fit(out.location("model"), settings)
         scored = evaluation.with_errors(model.predict(split.where("subset = 'test'")))
-        figures = evaluation.error_figures(F.lit(True))
+        figures = evaluation.error_figures()
         predictions = out.write("predictions", scored.drop("subset"), **figures)
         featured = predictions.where(F.col("user_id") == user_id)
         out.write("top_predictions", evaluation.best_predictions(featured))
@@ -77,13 +89,62 @@ def export_report(
     return out.report()
 
 
+def movie_report(spark: SparkSession, ratings: str, movies: str, output: str) -> JobOutput:
+    """Write every movie's extreme ratings and raters as ``movie_stats``; report the most rated."""
+    rated, catalog = _read_ratings(spark, ratings), read_parquet(spark, movies, TABLES["movies"])
+    out = JobOutput(spark, output)
+    stats = out.write("movie_stats", reports.movie_stats(rated, catalog))
+    return out.report(most_rated=preview(stats, "place"))
+
+
+def upsert_ratings(
+    spark: SparkSession, ratings: str, table: str, batches: int = 1, buckets: int = BUCKETS
+) -> DataFrame:
+    """Merge ratings into the stored ``table`` of each user's current rating of each movie.
+
+    A large backlog can go in as several ``batches``, each of which is committed on its own.
+    """
+    rows = _read_ratings(spark, ratings)
+    identified = rows.withColumn("row_id", F.xxhash64(*rows.columns))
+    batch_of_row = assign("row_id", dict.fromkeys(range(batches), 1))
+    current = CurrentRatings(spark, table, buckets)
+    for batch in range(batches):
+        current.upsert(identified.where(batch_of_row == batch))
+    return current.read()
+
+
+def baseline_report(spark: SparkSession, ratings: str, output: str) -> JobOutput:
+    """Write the ``errors`` of predicting each rating by other users' mean for the movie."""
+    errors = evaluation.with_errors(evaluation.others_mean(_read_ratings(spark, ratings)))
+    out = JobOutput(spark, output)
+    out.write("errors", errors, **evaluation.error_figures())
+    return out.report()
+
+
+def compare_predictions(
+    spark: SparkSession, ratings: str, predictions: str, output: str
+) -> JobOutput:
+    """Write the ``errors`` of a table with ``user_id``, ``movie_id`` and ``prediction``."""
+    errors = evaluation.compare(_read_ratings(spark, ratings), spark.read.parquet(predictions))
+    out = JobOutput(spark, output)
+    out.write("errors", errors, **evaluation.error_figures())
+    return out.report()
+
+
+def train_recommender(
+    spark: SparkSession, ratings: str, model: str, settings: Settings = Settings()
+) -> Recommender:
+    """Fit the recommender on all ratings and store its factors at ``model``."""
+    return TrainingSet(_read_ratings(spark, ratings)).fit(model, settings)
+
+
 def score_held_out(
     spark: SparkSession, ratings: str, output: str, settings: Settings = Settings()
 ) -> JobOutput:
     """Fit on the training ratings and write ``predictions`` for all, to show fit and overfit."""
     out = JobOutput(spark, output)
     scored = _fit_and_score(out, ratings, settings)
-    out.write("predictions", scored, **evaluation.error_figures(F.col("subset") == "test"))
+    out.write("predictions", scored, **evaluation.error_figures("subset = 'test'"))
     return out.report()
 
 
@@ -93,7 +154,7 @@ def rank_held_out(
     """Write the scored ``test_predictions``, and each user's best as ``top_predictions``."""
     out = JobOutput(spark, output)
     held_out = _fit_and_score(out, ratings, settings, "subset = 'test'")
-    predictions = out.write("test_predictions", held_out, **evaluation.error_figures(F.lit(True)))
+    predictions = out.write("test_predictions", held_out, **evaluation.error_figures())
     out.write("top_predictions", evaluation.best_predictions(predictions, count))
     return out.report()
 
@@ -136,6 +197,10 @@ def summarise_raters(
     return out.report()
 
 
+def _load_files(out: JobOutput, export: str, strict: bool) -> None:
+    side_by_side(out.spark, [partial(load_file, out, export, name, strict) for name in LAYOUTS])
+
+
 def _read_ratings(spark: SparkSession, location: str) -> DataFrame:
     return read_parquet(spark, location, TABLES["ratings"])
 

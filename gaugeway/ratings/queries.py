@@ -4,15 +4,11 @@ Those that write do so in a new scratch folder and return what they stored.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from gaugeway.operators.sampling import assign
 from gaugeway.ratings import evaluation, jobs, raters, reports
-from gaugeway.ratings.current import CurrentRatings
 from gaugeway.ratings.export import load_file
-from gaugeway.ratings.recommender import TrainingSet
 from gaugeway.ratings.similarity import most_similar
-from gaugeway.sinks.output import JobOutput, log, preview
+from gaugeway.sinks.output import JobOutput
 from gaugeway.sources.tables import read_table, run_on_tables, table_location
 from gaugeway.storage import scratch
 
@@ -57,10 +53,8 @@ def export_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extreme ratings and raters of every movie, most rated first. Logs the first places."""
-    stats = reports.movie_stats(_ratings(spark, data_dir), _movies(spark, data_dir))
-    log.info("most rated movies: %s", preview(stats, "place"))
-    return stats
+    """Extreme ratings and raters of every movie, most rated first. Reports the first places."""
+    return run_on_tables(jobs.movie_report, spark, data_dir, "ratings", "movies")["movie_stats"]
 
 
 def most_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,15 +73,10 @@ def genre_ratings_by_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.genres_by_audience(_ratings(spark, data_dir), _movies(spark, data_dir), viewers)
 
 
-def ratings_latest_upsert(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """Each user's current rating of each movie, after upserting all ratings in batches."""
-    ratings = _ratings(spark, data_dir)
-    numbered = ratings.withColumn("row_id", F.xxhash64(*ratings.columns))
-    batch_of_row = assign("row_id", dict.fromkeys(range(batches), 1))
-    table = CurrentRatings(spark, scratch(spark, "current_ratings"))
-    for batch in range(batches):
-        table.upsert(numbered.where(batch_of_row == batch))
-    return table.read()
+def ratings_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's current rating of each movie, after upserting all ratings in three batches."""
+    ratings, table = table_location(data_dir, "ratings"), scratch(spark, "current_ratings")
+    return jobs.upsert_ratings(spark, ratings, table, batches=3)
 
 
 def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,10 +86,7 @@ def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_rating_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rating against other users' mean for the movie. Reports the false positives."""
-    out = JobOutput(spark, scratch(spark, "baseline"))
-    errors = evaluation.with_errors(evaluation.others_mean(_ratings(spark, data_dir)))
-    out.write("errors", errors, **evaluation.error_figures(F.lit(True)))
-    return out.report()["errors"]
+    return run_on_tables(jobs.baseline_report, spark, data_dir, "ratings")["errors"]
 
 
 def approx_movie_raters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +102,7 @@ def ratings_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_model_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored user and movie factors of a recommender fitted on all ratings."""
-    return TrainingSet(_ratings(spark, data_dir)).fit(scratch(spark, "model")).factors()
+    return run_on_tables(jobs.train_recommender, spark, data_dir, "ratings").factors()
 
 
 def rating_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from gaugeway.functions.vectors import dot, mean_arrays
 from gaugeway.operators.joins import lookup_join
 from gaugeway.operators.ranking import number_rows
 from gaugeway.plans.reuse import materialize_with
+from gaugeway.plans.sizing import cores
 from gaugeway.sinks.output import JobOutput
 from gaugeway.storage import child, read_text, write_text
 
@@ -73,7 +74,8 @@ class Recommender:
         scored = pairs
         for kind, vectors in zip(_KINDS, (self.users, self.movies)):
             key = f"{kind}_id"
-            scored = lookup_join(scored, vectors.toDF(key, f"_{kind}"), [key], "left")
+            factors = vectors.toDF(key, f"_{kind}")
+            scored = lookup_join(scored, factors, [key], "left", counted_on=pairs)
         prediction = dot("_user", "_movie", self.settings.rank)
         return scored.select(*pairs.columns, prediction.alias("prediction"))
 
@@ -88,10 +90,9 @@ class TrainingSet:
             _under_numbers(rows, self._numbers), ratings=F.count("*"), split=F.max("split")
         )
         self._is_split = bool(found["split"])
-        cores = ratings.sparkSession.sparkContext.defaultParallelism
         self._blocks = max(
             math.ceil(found["ratings"] / block_ratings),
-            min(math.ceil(found["ratings"] / _LEAST_BLOCK_RATINGS), cores),
+            min(math.ceil(found["ratings"] / _LEAST_BLOCK_RATINGS), cores(ratings.sparkSession)),
         )
 
     def fit(self, location: str, settings: Settings = Settings()) -> Recommender:
@@ -139,7 +140,7 @@ def _under_numbers(ratings: DataFrame, numbers: DataFrame) -> DataFrame:
         key, number, shards = f"{kind}_id", f"{kind}_number", f"{kind}_shards"
         firsts = numbers.where((F.col("kind") == kind) & (F.col("shard") == 0))
         firsts = firsts.select("entity_id", "number", "shards").toDF(key, number, shards)
-        rows = lookup_join(rows, firsts, [key])
+        rows = lookup_join(rows, firsts, [key], counted_on=ratings)
     # Any shard will do for a rating, so it does not matter that a retried task draws anew.
     return rows.selectExpr(
         "user_number + floor(rand(0) * user_shards) AS user_number",

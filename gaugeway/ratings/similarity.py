@@ -16,7 +16,11 @@ from pyspark.sql import functions as F
 from gaugeway.functions.vectors import sum_arrays
 from gaugeway.operators.joins import lookup_join
 from gaugeway.operators.ranking import number_rows, top_per_group
-from gaugeway.plans.reuse import materialize_with
+from gaugeway.plans.reuse import materialize
+from gaugeway.plans.sizing import shuffle_partitions
+from gaugeway.plans.tasks import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 # Similarities that agree to this many decimals are tied.
 _DECIMALS = 9
@@ -25,35 +29,27 @@ _NOISE = 1e-14
 # Users whose ratings are laid out as a dense matrix at once.
 _CHUNK_USERS = 2048
 
+_TILE_ROWS = "number bigint, first_other bigint, cosines array<double>, raters array<double>"
+
 
 def most_similar(
-    ratings: DataFrame, count: int = 4, tile_side: int = 2048, shard_cells: int = 2_000_000
+    ratings: DataFrame, count: int = 4, tile_side: int = 512, shard_cells: int = 1_000_000
 ) -> DataFrame:
     """Each movie's ``count`` most similar others with a positive cosine, and their common raters.
 
-    A user's repeated ratings of a movie count as their mean.
+    A user's repeated ratings of a movie count as their mean, one cell of the matrix. A task gets
+    about ``shard_cells`` at most from each of its tile's two blocks of ``tile_side`` movies.
     """
-    cells, found = materialize_with(
-        ratings.groupBy("user_id", "movie_id").agg(F.avg("rating").alias("stars")),
-        cells=F.count("*"),
-    )
-    lengths = cells.groupBy("movie_id").agg(F.sqrt(F.sum(F.pow("stars", 2))).alias("length"))
-    movies = number_rows(lengths.where("length > 0"), ["movie_id"], "number", start=0)
-    side = max(min(tile_side, movies.count()), 1)
-    shards = max(math.ceil(found["cells"] / shard_cells), 1)
-
-    tile = ["block", "other_block", "shard"]
-    products = (
-        _paired_segments(lookup_join(cells, movies, ["movie_id"]), side)
-        .withColumn("shard", F.pmod(F.xxhash64("user_id"), F.lit(shards)))
-        .groupBy(*tile)
-        .applyInArrow(
-            _tile_multiplier(side),
-            "number bigint, first_other bigint, cosines array<double>, raters array<double>",
-        )
-        .groupBy("number", "first_other")
-        .agg(sum_arrays("cosines").alias("cosines"), sum_arrays("raters").alias("raters"))
+    cells = materialize(ratings.groupBy("user_id", "movie_id").agg(F.avg("rating").alias("stars")))
+    vectors = cells.groupBy("movie_id").agg(
+        F.sqrt(F.sum(F.pow("stars", 2))).alias("length"), F.count("*").alias("cells")
     )
+    movies = number_rows(vectors.where("length > 0"), ["movie_id"], "number", start=0)
+    movies = movies.withColumn("block", F.floor(F.col("number") / tile_side))
+    blocks = movies.groupBy("block").agg(F.sum("cells").alias("cells"))
+    shards = math.ceil((blocks.agg(F.max("cells")).first()[0] or 1) / shard_cells)
+
+    products = _products(lookup_join(cells, movies, ["movie_id"]), tile_side, shards)
     # Numbers ascend with the ids, so they settle ties as the ids would.
     order = [F.desc(F.round("similarity", _DECIMALS)), "other"]
     best = top_per_group(_contenders(products, count), ["number"], order, count)
@@ -62,60 +58,87 @@ def most_similar(
     return named.select("movie_id", "place", "similar_id", "similarity", "common_raters")
 
 
+def _products(cells: DataFrame, side: int, shards: int) -> DataFrame:
+    """Each movie's cosines and common raters with the block of movies from ``first_other`` on."""
+    task = ["block", "other_block", "shard"]
+    return (
+        _paired_segments(cells, side)
+        .withColumn("shard", F.pmod(F.xxhash64("user_id"), F.lit(shards)))
+        # A fixed number of partitions, or Spark would merge the tiles by their small input.
+        .repartition(shuffle_partitions(cells.sparkSession), *task)
+        .groupBy(*task)
+        .applyInArrow(lambda users: _multiply_tile(users, side), _TILE_ROWS)
+        .groupBy("number", "first_other")
+        .agg(sum_arrays("cosines").alias("cosines"), sum_arrays("raters").alias("raters"))
+    )
+
+
 def _paired_segments(cells: DataFrame, side: int) -> DataFrame:
-    """Per user and tile, the user's normalised ratings in the tile's two blocks of movies."""
+    """Per user and tile, the user's normalised ratings in the tile's two blocks of movies.
+
+    The product is symmetric, so tiles below the diagonal are left out.
+    """
     entry = F.struct(
         (F.col("number") % side).cast("int").alias("place"),
         (F.col("stars") / F.col("length")).alias("value"),
     )
-    block = F.floor(F.col("number") / side).alias("block")
-    segments = cells.groupBy("user_id", block).agg(F.collect_list(entry).alias("segment"))
-    return segments.join(segments.toDF("user_id", "other_block", "other_segment"), "user_id")
+    segments = cells.groupBy("user_id", "block").agg(F.collect_list(entry).alias("segment"))
+    return (
+        segments.join(segments.toDF("user_id", "other_block", "other_segment"), "user_id")
+        .where("block <= other_block")
+        .withColumn("other_segment", F.expr("if(block < other_block, other_segment, NULL)"))
+    )
 
 
 def _contenders(products: DataFrame, count: int) -> DataFrame:
     """As rows, those entries of a movie's cosines that can be among its best, ties included."""
     # One more than ``count``, since the movie's cosine with itself may be among them.
     weakest_winner = F.get(F.sort_array("cosines", asc=False), count)
+    common_raters = F.round(F.get("raters", "position")).cast("bigint").alias("common_raters")
     return (
         products.withColumn("bar", F.greatest(weakest_winner - 10**-_DECIMALS, F.lit(_NOISE)))
         .select("*", F.posexplode("cosines").alias("position", "similarity"))
         .withColumn("other", F.col("first_other") + F.col("position"))
         .where("similarity >= bar AND other != number")
-        .selectExpr("number", "other", "similarity", "bigint(round(raters[position])) common_raters")
+        .select("number", "other", "similarity", common_raters)
     )
 
 
-def _tile_multiplier(side: int):
-    """The function run on a tile. As a closure it needs no copy of this package on executors."""
-
-    def dense(segments):
-        segments = segments.combine_chunks()
-        entries = segments.flatten()
-        at = segments.value_parent_indices().to_numpy(), entries.field("place").to_numpy()
-        values = np.zeros((len(segments), side))
-        rated = np.zeros(values.shape, np.float32)
-        values[at], rated[at] = entries.field("value").to_numpy(), 1
-        return values, rated
-
-    def rows_of(matrix):
-        return pa.ListArray.from_arrays(np.arange(side + 1, dtype=np.int32) * side, matrix.ravel())
-
-    def multiply(key, users):
-        block, other_block = key[0].as_py(), key[1].as_py()
-        cosines, raters = np.zeros((side, side)), np.zeros((side, side))
-        for start in range(0, len(users), _CHUNK_USERS):
-            chunk = users.slice(start, _CHUNK_USERS)
-            left = dense(chunk["segment"])
-            right = left if block == other_block else dense(chunk["other_segment"])
-            cosines += left[0].T @ right[0]
-            raters += left[1].T @ right[1]
-        product = {
-            "number": block * side + np.arange(side),
-            "first_other": np.full(side, other_block * side),
-            "cosines": rows_of(cosines),
-            "raters": rows_of(raters),
-        }
-        return pa.table(product).filter(raters.any(axis=1))
-
-    return multiply
+def _multiply_tile(users: pa.Table, side: int) -> pa.Table:
+    """One shard's share of one tile and of its mirror image."""
+    block, other_block = users["block"][0].as_py(), users["other_block"][0].as_py()
+    cosines, raters = np.zeros((side, side)), np.zeros((side, side))
+    for start in range(0, len(users), _CHUNK_USERS):
+        chunk = users.slice(start, _CHUNK_USERS)
+        values, rated = other_values, other_rated = _dense(chunk["segment"], side)
+        if block != other_block:
+            other_values, other_rated = _dense(chunk["other_segment"], side)
+        cosines += values.T @ other_values
+        raters += rated.T @ other_rated
+    tile = _tile_rows(block, other_block, cosines, raters)
+    if block == other_block:
+        return tile
+    return pa.concat_tables([tile, _tile_rows(other_block, block, cosines.T, raters.T)])
+
+
+def _dense(segments: pa.ChunkedArray, side: int) -> tuple[np.ndarray, np.ndarray]:
+    """Matrices with a row per user: of their values, and of ones where they rated."""
+    segments = segments.combine_chunks()
+    entries = segments.flatten()
+    at = segments.value_parent_indices().to_numpy(), entries.field("place").to_numpy()
+    values = np.zeros((len(segments), side))
+    rated = np.zeros(values.shape, np.float32)
+    values[at], rated[at] = entries.field("value").to_numpy(), 1
+    return values, rated
+
+
+def _tile_rows(block: int, other_block: int, cosines: np.ndarray, raters: np.ndarray) -> pa.Table:
+    side = len(cosines)
+    row_starts = np.arange(side + 1, dtype=np.int32) * side
+    rows = {
+        "number": block * side + np.arange(side),
+        "first_other": np.full(side, other_block * side),
+        "cosines": pa.ListArray.from_arrays(row_starts, cosines.ravel()),
+        "raters": pa.ListArray.from_arrays(row_starts, raters.ravel()),
+    }
+    return pa.table(rows).filter(raters.any(axis=1))

@@ -1,6 +1,7 @@
 """Each user's best movies among those they have not rated, found exactly."""
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -9,18 +10,24 @@ from pyspark.sql import functions as F
 
 from gaugeway.operators.joins import lookup_join
 from gaugeway.operators.ranking import top_per_group
+from gaugeway.plans.sizing import shuffle_partitions
+from gaugeway.plans.tasks import ship_with_tasks
 from gaugeway.ratings.recommender import Recommender
 
+ship_with_tasks(__name__)
+
 # Users whose scores are in memory at once.
 _CHUNK_USERS = 512
 
+_FINALISTS = "user_id bigint, movie_id bigint, prediction double"
+
 
 def recommend_unseen(
     model: Recommender,
     ratings: DataFrame,
     catalog: DataFrame,
     count: int = 4,
-    tile_side: int = 20_000,
+    tile_side: int = 5_000,
 ) -> DataFrame:
     """For every user of the model, the ``count`` unrated catalog movies that score highest.
 
@@ -44,11 +51,13 @@ def recommend_unseen(
         .withColumn("user_block", _every_block(user_blocks))
         .withColumn("movie_block", _block_of("movie_id", movie_blocks))
     )
-    tile = ["user_block", "movie_block"]
+    # A fixed number of partitions, or Spark would merge the tiles by their small input.
+    tile, tasks = ["user_block", "movie_block"], shuffle_partitions(ratings.sparkSession)
     finalists = (
-        users.groupBy(*tile)
-        .cogroup(movies.groupBy(*tile))
-        .applyInArrow(_tile_scorer(count), "user_id bigint, movie_id bigint, prediction double")
+        users.repartition(tasks, *tile)
+        .groupBy(*tile)
+        .cogroup(movies.repartition(tasks, *tile).groupBy(*tile))
+        .applyInArrow(lambda rows, columns: _score_tile(rows, columns, count), _FINALISTS)
     )
     best = top_per_group(finalists, ["user_id"], [F.desc("prediction"), "movie_id"], count)
     titled = lookup_join(best, catalog.select("movie_id", "title"), ["movie_id"])
@@ -63,37 +72,43 @@ def _every_block(blocks: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
 
-def _tile_scorer(count: int):
-    """The function run on a tile. As a closure it needs no copy of this package on executors."""
-
-    def matrix(table):
-        values = table["factors"].combine_chunks().flatten().to_numpy()
-        return values.reshape(len(table), -1).astype(np.float64)
-
-    def best_of(users, movie_ids, movie_factors):
-        scores = matrix(users) @ movie_factors.T
-        seen = users["seen"].combine_chunks()
-        seen_ids, seen_by = seen.flatten().to_numpy(), seen.value_parent_indices().to_numpy()
-        places = np.searchsorted(movie_ids, seen_ids).clip(max=len(movie_ids) - 1)
-        listed = movie_ids[places] == seen_ids
-        scores[seen_by[listed], places[listed]] = -np.inf
-        everyone = np.arange(len(users))
-        for _ in range(count):
-            # Movies are sorted by id and argmax takes the first, which settles ties.
-            picks = scores.argmax(axis=1)
-            best = scores[everyone, picks]
-            scores[everyone, picks] = -np.inf
-            found = {"user_id": users["user_id"], "movie_id": movie_ids[picks], "prediction": best}
-            yield pa.table(found).filter(best > -np.inf)
-
-    def score_tile(users, movies):
-        no_ids = np.empty(0, np.int64)
-        found = [pa.table({"user_id": no_ids, "movie_id": no_ids, "prediction": np.empty(0)})]
-        if len(movies):
-            movies = movies.sort_by("movie_id")
-            movie_ids, movie_factors = movies["movie_id"].to_numpy(), matrix(movies)
-            for start in range(0, len(users), _CHUNK_USERS):
-                found += best_of(users.slice(start, _CHUNK_USERS), movie_ids, movie_factors)
-        return pa.concat_tables(found)
-
-    return score_tile
+def _score_tile(users: pa.Table, movies: pa.Table, count: int) -> pa.Table:
+    """Each of a tile's users with their ``count`` best among its movies."""
+    no_ids = np.empty(0, np.int64)
+    found = [pa.table({"user_id": no_ids, "movie_id": no_ids, "prediction": np.empty(0)})]
+    if len(movies):
+        movies = movies.sort_by("movie_id")
+        movie_ids, movie_factors = movies["movie_id"].to_numpy(), _factor_matrix(movies)
+        for start in range(0, len(users), _CHUNK_USERS):
+            chunk = users.slice(start, _CHUNK_USERS)
+            scores = _factor_matrix(chunk) @ movie_factors.T
+            scores[_seen_cells(chunk, movie_ids)] = -np.inf
+            found += _take_best(scores, chunk["user_id"], movie_ids, count)
+    return pa.concat_tables(found)
+
+
+def _factor_matrix(table: pa.Table) -> np.ndarray:
+    values = table["factors"].combine_chunks().flatten().to_numpy()
+    return values.reshape(len(table), -1).astype(np.float64)
+
+
+def _seen_cells(users: pa.Table, movie_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of the movies that the users have rated."""
+    seen = users["seen"].combine_chunks()
+    seen_ids, seen_by = seen.flatten().to_numpy(), seen.value_parent_indices().to_numpy()
+    places = np.searchsorted(movie_ids, seen_ids).clip(max=len(movie_ids) - 1)
+    listed = movie_ids[places] == seen_ids
+    return seen_by[listed], places[listed]
+
+
+def _take_best(
+    scores: np.ndarray, user_ids: pa.ChunkedArray, movie_ids: np.ndarray, count: int
+) -> Iterator[pa.Table]:
+    everyone = np.arange(len(scores))
+    for _ in range(count):
+        # Movies are sorted by id and argmax takes the first, which settles ties.
+        picks = scores.argmax(axis=1)
+        best = scores[everyone, picks]
+        scores[everyone, picks] = -np.inf
+        found = {"user_id": user_ids, "movie_id": movie_ids[picks], "prediction": best}
+        yield pa.table(found).filter(best > -np.inf)

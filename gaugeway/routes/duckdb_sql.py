@@ -97,6 +97,8 @@ AIRFIELD_TRIPLETS = """
 SELECT src, s.airfield_name AS src_name, dst, d.airfield_name AS dst_name, distance
 FROM air_routes JOIN airfields s ON s.airfield_id = src JOIN airfields d ON d.airfield_id = dst"""
 
+LONG_AIR_ROUTES = "FROM air_routes WHERE distance > 1000"
+
 AIRFIELD_SUMMARY = f"""
 SELECT (SELECT count(*) FROM airfields) AS vertex_count, count(*) AS edge_count,
        count(*) FILTER (distance > 1000) AS long_route_count,

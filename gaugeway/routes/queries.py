@@ -91,6 +91,11 @@ def route_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
     return _airfield_graph(spark, data_dir).triplets()
 
 
+def airfield_long_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The air routes above 1000 miles, as they are listed."""
+    return network.longer_than(_air_routes(spark, data_dir))
+
+
 def airfield_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airfield's incoming, outgoing and total routes."""
     return _by_airfield(_airfield_graph(spark, data_dir).degrees())

@@ -1,9 +1,19 @@
 """A Spark session for the command line. Library functions take the caller's session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Recording the Python line of every column costs about twenty calls into the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job with several outputs generates more classes than the 100 that Spark keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(
     name: str = "gaugeway", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -15,5 +25,20 @@ def build_session(
     builder = SparkSession.builder.appName(name)
     if master:
         builder = builder.master(master)
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    return builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give the session these settings for the length of the block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -2,6 +2,7 @@
 
 import json
 import logging
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,11 +41,14 @@ class JobOutput:
     def location(self, name: str) -> str:
         return child(self.folder, name)
 
-    def write(self, name: str, rows: DataFrame, **figures: Column) -> DataFrame:
+    def write(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **figures: Column
+    ) -> DataFrame:
         """Write a table and return it as stored. ``figures`` are aggregated in the same pass."""
-        self.tables[name], found = store(rows, self.location(name), figures, "overwrite")
+        stored, found = store(rows, self.location(name), figures, "overwrite", partition_by)
+        self.tables[name] = stored
         self.figures.update(found)
-        return self.tables[name]
+        return stored
 
     def write_all(self, **tables: DataFrame) -> None:
         """Write tables that do not depend on each other, side by side."""

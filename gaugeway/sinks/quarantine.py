@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeway.plans.reuse import cached
 from gaugeway.sinks.output import JobOutput
 
 
@@ -16,18 +15,26 @@ class BadLineError(ValueError):
 def store_records(
     parsed: DataFrame, columns: Sequence[str], output: JobOutput, name: str, strict: bool = False
 ) -> DataFrame:
-    """Write good records as table ``name`` and bad lines as ``rejected_<name>``.
+    """Write records to ``<name>/outcome=accepted`` and bad lines to ``<name>/outcome=rejected``.
 
     ``parsed`` has ``line_id``, ``line``, the record's ``columns`` and a ``reason`` that is
-    null for good lines. With ``strict``, a bad line raises before any record is written.
-    Both tables come from one parse, and their row counts go into the report.
+    null for good lines. One pass fills both folders and counts their rows for the report;
+    ``output`` then knows them as ``<name>`` and ``rejected_<name>``. With ``strict``, a bad
+    line raises before anything is written.
     """
-    is_bad = F.col("reason").isNotNull()
-    bad_line = F.when(is_bad, F.col("line")).alias("line")
-    with cached(parsed.select("line_id", *columns, bad_line, "reason")) as checked:
-        rejected = checked.where(is_bad).select("line_id", "line", "reason")
-        if strict and (bad := rejected.first()):
-            raise BadLineError(f"{name}: {bad.reason} in line {bad.line_id}: {bad.line!r}")
-        output.write(f"rejected_{name}", rejected, **{f"rejected_{name}": F.count("*")})
-        accepted = checked.where(~is_bad).select("line_id", *columns)
-        return output.write(name, accepted, **{f"accepted_{name}": F.count("*")})
+    is_bad = F.isnotnull("reason")
+    if strict and (bad := parsed.where(is_bad).select("line_id", "line", "reason").first()):
+        raise BadLineError(f"{name}: {bad.reason} in line {bad.line_id}: {bad.line!r}")
+    sorted_out = parsed.select(
+        "line_id",
+        *columns,
+        F.when(is_bad, F.col("line")).alias("line"),
+        "reason",
+        F.when(is_bad, "rejected").otherwise("accepted").alias("outcome"),
+    )
+    counts = {f"accepted_{name}": F.count_if(~is_bad), f"rejected_{name}": F.count_if(is_bad)}
+    stored = output.write(name, sorted_out, partition_by=["outcome"], **counts)
+    rejected = stored.where("outcome = 'rejected'").select("line_id", "line", "reason")
+    accepted = stored.where("outcome = 'accepted'").select("line_id", *columns)
+    output.tables.update({name: accepted, f"rejected_{name}": rejected})
+    return accepted

@@ -9,6 +9,7 @@ One writer at a time is assumed.
 
 import json
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from gaugeway.operators.joins import without_keys
 from gaugeway.plans.reuse import cached
 from gaugeway.storage import child, list_names, publish_text, read_text
 
+BUCKETS = 8
+
 _PART = "part"
 
 
@@ -26,7 +29,7 @@ def by_day(day: Column) -> Column:
     return F.coalesce(day.cast("string"), F.lit("undated"))
 
 
-def by_bucket(keys: Sequence[str], buckets: int) -> Column:
+def by_bucket(keys: Sequence[str], buckets: int = BUCKETS) -> Column:
     """Partitioning into a fixed number of hash buckets of the keys."""
     return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("string")
 
@@ -36,7 +39,7 @@ class VersionedTable:
 
     Writers must always give the same ``partition``, which depends on a row's key alone.
     A change then costs as much as the partitions it touches, not as the whole table. With
-    ``order``, rows are stored and read in that order.
+    ``order``, rows are stored in that order, and every reader gets them in it.
     """
 
     def __init__(
@@ -58,6 +61,12 @@ class VersionedTable:
         if self.version is not None:
             commit = json.loads(read_text(spark, self._commit_file(self.version)))
             self._schema, self._parts = StructType.fromJson(commit["schema"]), commit["parts"]
+            self._order = order or commit["order"]
+
+    @property
+    def layers(self) -> int:
+        """The most folders that any partition consists of. Appends add one; merges leave one."""
+        return max(map(len, self._parts.values()), default=0)
 
     def has(self, version: int) -> bool:
         """Whether this change is in the table already. Changes come in ascending order."""
@@ -76,12 +85,20 @@ class VersionedTable:
         """Replace the partitions that ``rows`` touch by ``combine(their stored rows, rows)``."""
         if self.has(version):
             return
+        if not self._parts:
+            self.replace(version, rows)
+            return
         with cached(rows.withColumn(_PART, self._partition)) as placed:
             new = placed.drop(_PART)
-            stored = self._stored_beside(new)
-            written = self._write(version, new if stored is None else combine(stored, new))
+            written = self._write(version, combine(self._stored_beside(new), new))
         self._commit(version, rows.schema, self._parts | {part: [version] for part in written})
 
+    def accumulate(
+        self, version: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """`merge` by an aggregate that treats stored and new rows alike."""
+        self.merge(version, rows, lambda stored, new: combine(stored.unionByName(new)))
+
     def upsert(self, version: int, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert ``rows``, one per key, in place of stored rows with the same key."""
         self.merge(
@@ -90,9 +107,12 @@ class VersionedTable:
 
     def replace(self, version: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole content."""
-        if not self.has(version):
-            written = self._write(version, rows)
-            self._commit(version, rows.schema, {part: [version] for part in written})
+        if self.has(version):
+            return
+        # A sort samples its input first, and a stream's batch must be computed only once.
+        with cached(rows) if self._order else nullcontext(rows) as new:
+            written = self._write(version, new)
+        self._commit(version, rows.schema, {part: [version] for part in written})
 
     def append(self, version: int, rows: DataFrame) -> None:
         """Add ``rows`` without rewriting anything."""
@@ -105,9 +125,10 @@ class VersionedTable:
         """Add one copy of each of ``rows`` that the table does not hold yet."""
         if self.has(version):
             return
-        stored = self._stored_beside(rows)
-        new = rows.distinct()
-        self.append(version, new if stored is None else without_keys(new, stored, new.columns))
+        stored = self._stored_beside(rows).withColumn("_is_new", F.lit(False))
+        sightings = rows.withColumn("_is_new", F.lit(True)).unionByName(stored)
+        distinct = sightings.groupBy(*rows.columns).agg(F.bool_and("_is_new").alias("_is_new"))
+        self.append(version, distinct.where("_is_new").drop("_is_new"))
 
     def superseded(self) -> list[str]:
         """Version folders that the current rows no longer use, for a retention job to expire."""
@@ -115,10 +136,10 @@ class VersionedTable:
         present = map(int, self._values_of("version", self._location))
         return [self._folder(old) for old in sorted(present) if self.has(old) and old not in used]
 
-    def _stored_beside(self, rows: DataFrame) -> DataFrame | None:
+    def _stored_beside(self, rows: DataFrame) -> DataFrame:
         """Stored rows of the partitions that ``rows`` fall in: calendar days or buckets."""
         if not self._parts:
-            return None
+            return self._read_parts([], rows.schema)
         touched = [part for (part,) in rows.select(self._partition).distinct().collect()]
         return self._read_parts(touched, self._schema)
 
@@ -132,13 +153,13 @@ class VersionedTable:
 
     def _write(self, version: int, rows: DataFrame) -> list[str]:
         rows = rows.withColumn(_PART, self._partition)
-        laid_out = rows.orderBy(_PART, *self._order) if self._order else rows.hint("rebalance", _PART)
-        writer = laid_out.write.partitionBy(_PART).option("partitionOverwriteMode", "static")
+        rows = rows.orderBy(_PART, *self._order) if self._order else rows.hint("rebalance", _PART)
+        writer = rows.write.partitionBy(_PART).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").parquet(self._folder(version))
         return self._values_of(_PART, self._folder(version))
 
     def _commit(self, version: int, schema: StructType, parts: dict[str, list[int]]) -> None:
-        commit = json.dumps({"schema": schema.jsonValue(), "parts": parts})
+        commit = json.dumps({"schema": schema.jsonValue(), "order": self._order, "parts": parts})
         publish_text(self._spark, self._commit_file(version), commit)
         self.version, self._schema, self._parts = version, schema, parts
 

@@ -45,5 +45,5 @@ def read_export(spark: SparkSession, location: str, schema: StructType | str) ->
 
 def read_list(spark: SparkSession, location: str, columns: Columns) -> DataFrame:
     """A list that is kept either as a Parquet table or as headerless CSV."""
-    read = read_parquet if is_parquet(location) else read_csv
+    read = read_parquet if is_parquet(spark, location) else read_csv
     return read(spark, location, columns)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeway.plans.sizing import spread
 from gaugeway.sources.schemas import LINE
 from gaugeway.sources.tables import is_parquet, read_parquet, stream_files
 
@@ -13,8 +14,8 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
     A table brings its own ids. Lines of text files are numbered by their place in the scan,
     which is unique and stays the same while the files and the session's settings do.
     """
-    if is_parquet(location):
-        return read_parquet(spark, location, LINE)
+    if is_parquet(spark, location):
+        return spread(read_parquet(spark, location, LINE), "line_id")
     return spark.read.text(location).select(
         F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line")
     )
@@ -28,7 +29,7 @@ def stream_lines(
     A stream cannot number the lines of text files, so their id is a fingerprint of file and
     content: equal lines of one file all stay, and share it.
     """
-    if is_parquet(location):
+    if is_parquet(spark, location):
         return stream_files(spark, location, "parquet", LINE, files_per_batch)
     text = stream_files(spark, location, "text", {"line": "string"}, files_per_batch)
     return text.select(F.xxhash64("_metadata.file_path", "line").alias("line_id"), "line")

@@ -2,6 +2,7 @@
 
 import operator
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -39,9 +40,9 @@ class Layout:
             if type_name
         }
 
-    def fault(self, fields: Column) -> Column:
-        """Why the fields make no record: 'field_count' or 'bad_number'. Null if they do."""
-        unreadable = reduce(operator.or_, map(F.isnull, self.values(fields).values()))
+    def fault(self, fields: Column, values: Iterable[Column | str]) -> Column:
+        """Why fields with these `values` make no record: 'field_count', 'bad_number' or null."""
+        unreadable = reduce(operator.or_, map(F.isnull, values))
         return F.when(~self._count_fits(fields), "field_count").when(unreadable, "bad_number")
 
     def _count_fits(self, fields: Column) -> Column:
@@ -58,7 +59,8 @@ def parse_delimited(lines: DataFrame, layout: Layout) -> DataFrame:
     fields = F.col("_fields")
     return (
         with_column_once(lines, "_fields", F.split("line", re.escape(layout.separator)))
-        .withColumns({**layout.values(fields), "reason": layout.fault(fields)})
+        .withColumns(layout.values(fields))
+        .withColumn("reason", layout.fault(fields, layout.columns))
         .drop("_fields")
     )
 

@@ -6,14 +6,19 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeway.sources.schemas import TABLES, Columns, ddl
-from gaugeway.storage import child, is_file, scratch
+from gaugeway.storage import child, has_match, is_file, scratch
 
 T = TypeVar("T")
 
 
-def is_parquet(location: str) -> bool:
-    """Locations that end in ``.parquet`` are Parquet; all others are text files."""
-    return str(location).rstrip("/").endswith(".parquet")
+def is_parquet(spark: SparkSession, location: str) -> bool:
+    """Whether the location's name, or that of a file in it, ends in ``.parquet``.
+
+    Everything else is read as text, so an inbox that starts empty needs the ending itself.
+    """
+    if str(location).rstrip("/").endswith(".parquet"):
+        return True
+    return has_match(spark, child(location, "*.parquet"))
 
 
 def table_location(data_dir: str, name: str) -> str:
@@ -31,10 +36,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_location(data_dir, name), TABLES[name])
 
 
-def run_on_tables(job: Callable[..., T], spark: SparkSession, data_dir: str, *names: str) -> T:
+def run_on_tables(
+    job: Callable[..., T], spark: SparkSession, data_dir: str, *names: str, **options
+) -> T:
     """Run ``job(spark, *inputs, output)`` on tables of a data folder, with a scratch output."""
     inputs = [table_location(data_dir, name) for name in names]
-    return job(spark, *inputs, scratch(spark, job.__name__))
+    return job(spark, *inputs, scratch(spark, job.__name__), **options)
 
 
 def stream_files(

@@ -6,6 +6,8 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +15,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _RUN_FOLDER = f"gaugeway-{uuid.uuid4().hex}"
 _setup_lock = threading.Lock()
+_open_scopes: list[set["ScratchFolder"]] = []
 
 
 def child(folder: str, *names: str) -> str:
@@ -31,6 +34,12 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return files.isFile(path)
 
 
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder has this location, in which ``*`` stands for any text."""
+    files, path = _locate(spark, pattern)
+    return bool(files.globStatus(path))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names directly inside ``folder``; none if it does not exist."""
     files, path = _locate(spark, folder)
@@ -101,6 +110,8 @@ class ScratchFolder:
     def __init__(self, spark: SparkSession, label: str):
         self._spark = spark
         self._location = child(checkpoint_root(spark), _RUN_FOLDER, f"{label}-{uuid.uuid4().hex}")
+        self._scope = _open_scopes[-1] if _open_scopes else set()
+        self._scope.add(self)
 
     @property
     def location(self) -> str:
@@ -109,8 +120,23 @@ class ScratchFolder:
     def discard(self) -> None:
         files, path = _locate(self._spark, self._location)
         files.delete(path, True)
+        self._scope.discard(self)
 
 
 def scratch(spark: SparkSession, label: str) -> str:
     """A new shared location for results whose caller named no place of its own."""
     return ScratchFolder(spark, label).location
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard the scratch folders that this process makes during the block, when it ends.
+
+    Results that still read from them must be written elsewhere before then.
+    """
+    _open_scopes.append(set())
+    try:
+        yield
+    finally:
+        for folder in list(_open_scopes.pop()):
+            folder.discard()

@@ -1,14 +1,17 @@
 """A streaming job: several outputs that run side by side and resume from their checkpoints."""
 
 import time
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from gaugeway.operators.measures import Summary
+from gaugeway.session import configured
+from gaugeway.sinks.batches import BatchTable
 from gaugeway.sinks.versioned import VersionedTable
 from gaugeway.sources.csv_files import EXPORT_OPTIONS, read_export
 from gaugeway.storage import child
@@ -48,12 +51,6 @@ class StreamJob:
         self._writers: dict[str, DataStreamWriter] = {}
         self._readers: dict[str, Callable[[], DataFrame]] = {}
 
-    def table(
-        self, name: str, partition: Column | None = None, order: Sequence[str] = ()
-    ) -> VersionedTable:
-        """A table in the job's folder whose versions are the numbers of the batches."""
-        return VersionedTable(self._spark, child(self._folder, name), partition, order)
-
     def append_csv(self, name: str, stream: DataFrame) -> None:
         """Append the stream's rows to a folder of headerless CSV files."""
         location = child(self._folder, name)
@@ -69,6 +66,45 @@ class StreamJob:
         reader = self._spark.read.schema(stream.schema)
         self._readers[name] = lambda: reader.parquet(location).select(*stream.columns)
 
+    def append_batches(
+        self, name: str, stream: DataFrame, transform: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Append what ``transform`` makes of each batch; for work that must measure its input."""
+        table = BatchTable(self._spark, child(self._folder, name))
+        self.each_batch(name, stream, lambda rows, batch_id: table.write(batch_id, transform(rows)))
+        self._readers[name] = partial(table.read, transform(stream).schema)
+
+    def append_unseen(self, name: str, stream: DataFrame, partition: Column) -> None:
+        """Append each distinct row once, however late a copy of it comes.
+
+        Remembering every row in streaming state would duplicate the whole table there. The
+        table itself is the memory: a batch is checked against the partitions it has rows for.
+        """
+        table = self._table(name, partition)
+        self.each_batch(name, stream, lambda rows, batch_id: table.append_unseen(batch_id, rows))
+        self._readers[name] = partial(table.read, stream.schema)
+
+    def accumulate(
+        self,
+        name: str,
+        stream: DataFrame,
+        summary: Summary,
+        partition: Column,
+        order: Sequence[str] = (),
+    ) -> None:
+        """Keep a table complete and current by adding each batch's partial results to it.
+
+        For groups that never expire and are nearly as many as the rows. They need no streaming
+        state, and a batch costs as much as the partitions it has rows for.
+        """
+        table = self._table(name, partition, order)
+
+        def handle(rows, batch_id):
+            table.accumulate(batch_id, summary.summarise(rows), summary.combine)
+
+        self.each_batch(name, stream, handle)
+        self._readers[name] = lambda: summary.finish(table.read(summary.summarise(stream).schema))
+
     def upsert(
         self,
         name: str,
@@ -78,12 +114,12 @@ class StreamJob:
         order: Sequence[str] = (),
     ) -> None:
         """Keep a table complete and current by merging in the groups that each batch changed."""
-        table = self.table(name, partition, order)
+        table = self._table(name, partition, order)
         self._keep(name, aggregate, "update", table, partial(table.upsert, keys=keys))
 
     def republish(self, name: str, aggregate: DataFrame, order: Sequence[str] = ()) -> None:
         """Write the whole aggregate anew after every batch; for results that stay small."""
-        table = self.table(name, order=order)
+        table = self._table(name, order=order)
         self._keep(name, aggregate, "complete", table, table.replace)
 
     def each_batch(
@@ -98,7 +134,8 @@ class StreamJob:
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         with ExitStack() as running:
             queries = []
-            with _defaults(self._spark, _STATE_SETTINGS):
+            # A query keeps the settings that it was started with.
+            with configured(self._spark, _unset(self._spark, _STATE_SETTINGS)):
                 for name, writer in self._writers.items():
                     checkpoint = child(self._folder, "_checkpoints", name)
                     queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
@@ -106,6 +143,12 @@ class StreamJob:
             _await_all(queries, self._pace.run_seconds)
         return {name: read() for name, read in self._readers.items()}
 
+    def _table(
+        self, name: str, partition: Column | None = None, order: Sequence[str] = ()
+    ) -> VersionedTable:
+        """A table in the job's folder whose versions are the numbers of the batches."""
+        return VersionedTable(self._spark, child(self._folder, name), partition, order)
+
     def _keep(
         self,
         name: str,
@@ -119,24 +162,18 @@ class StreamJob:
                 # The table got this batch before a crash. The state has yet to, and Spark
                 # stores state only as the rows are computed.
                 rows.write.format("noop").mode("append").save()
-            else:
+                return
+            # Spark turns adaptive execution off for a stateful query. The rows have left the
+            # state by now, and without it every task would write a file to every partition.
+            with configured(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
                 change(batch_id, rows)
 
         self._writers[name] = aggregate.writeStream.outputMode(mode).foreachBatch(handle)
         self._readers[name] = partial(table.read, aggregate.schema)
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in unset settings during the block. A query keeps those it was started with."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _unset(spark: SparkSession, settings: dict[str, str]) -> dict[str, str]:
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
 
 
 def _await_all(queries: list[StreamingQuery], seconds: float | None) -> None:

@@ -6,9 +6,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugeway.functions.clock import utc_day
 from gaugeway.pumps.alerts import is_low
 from gaugeway.pumps.readings import event_time
 from gaugeway.sinks.output import JobOutput, preview
+from gaugeway.sinks.versioned import by_bucket, by_day
 from gaugeway.sources.schemas import TABLES
 from gaugeway.sources.tables import read_table, stream_files, table_location
 from gaugeway.streaming.job import Pace, StreamJob
@@ -79,13 +81,24 @@ def run_stream_sql(
     statement: str,
     output: str,
     aggregates: bool = False,
+    keys: str | None = None,
     pace: Pace = Pace(),
 ) -> dict[str, DataFrame]:
     """Run a query on the reading stream, appending to ``result``.
 
-    If the query ``aggregates``, its whole result is published after every batch instead.
+    If the query ``aggregates``, its whole result is published after every batch instead. For
+    a large one, name its ``keys`` with commas between them, a time first if there is one: the
+    result is then stored by day, and only the days that a batch changes are rewritten.
     """
+    result = Catalog(spark, data_dir, pace).sql(statement)
     job = StreamJob(spark, output, pace)
-    add = job.republish if aggregates else job.append_table
-    add("result", Catalog(spark, data_dir, pace).sql(statement))
+    if keys:
+        names = [name.strip() for name in keys.split(",")]
+        is_timed = dict(result.dtypes)[names[0]] == "timestamp"
+        partition = by_day(utc_day(names[0])) if is_timed else by_bucket(names)
+        job.upsert("result", result, names, partition)
+    elif aggregates:
+        job.republish("result", result)
+    else:
+        job.append_table("result", result)
     return job.run()

@@ -43,6 +43,13 @@ FROM alerts
 GROUP BY resid, window(event_time, '10 minutes', '5 minutes')
 """
 
+PSI_WINDOWS = """
+SELECT resid, read_date, window.start AS window_start, window.end AS window_end,
+       max(psi) AS max_psi, min(psi) AS min_psi, avg(psi) AS avg_psi
+FROM readings
+GROUP BY resid, read_date, window(event_time, '10 minutes', '5 minutes')
+"""
+
 
 def sql_over_named_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """A digest of pressure, alerts, routes and ratings: a count and a mean per subject and label."""
@@ -51,5 +58,11 @@ def sql_over_named_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sql_alert_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pump's alerts per sliding 10-minute window, by SQL on the reading stream."""
-    output = scratch(spark, "alert_windows")
-    return run_stream_sql(spark, data_dir, ALERT_WINDOWS, output, aggregates=True)["result"]
+    output, keys = scratch(spark, "alert_windows"), "window_start, resid"
+    return run_stream_sql(spark, data_dir, ALERT_WINDOWS, output, keys=keys)["result"]
+
+
+def stream_sql_psi_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pump's pressure per date and sliding 10-minute window, by SQL on the reading stream."""
+    output, keys = scratch(spark, "psi_windows"), "window_start, resid, read_date"
+    return run_stream_sql(spark, data_dir, PSI_WINDOWS, output, keys=keys)["result"]

@@ -29,6 +29,7 @@ QUERIES_WITH_SQL = [
     (pumps.maintenance_psi_effect, pumps_sql.MAINTENANCE_EFFECT),
     (pumps.pump_health_summary, pumps_sql.HEALTH_SUMMARY),
     (pumps.low_psi_episodes, pumps_sql.LOW_EPISODES),
+    (pumps.pump_run_backfill, pumps_sql.WORKING_RUNS),
     (pumps.psi_rolling_anomalies, pumps_sql.PRESSURE_ANOMALIES),
     (pumps.daily_stats_incremental_merge, pumps_sql.MERGED_DAILY_PRESSURE),
     (pumps.pump_monitor_stream_job, pumps_sql.MONITOR_OVERVIEW),
@@ -57,6 +58,7 @@ QUERIES_WITH_SQL = [
     (routes.longest_route_sentences, routes_sql.LONGEST_SENTENCES),
     (routes.one_stop_connections, routes_sql.ONE_STOP_CONNECTIONS),
     (routes.route_triplets, routes_sql.AIRFIELD_TRIPLETS),
+    (routes.airfield_long_routes, routes_sql.LONG_AIR_ROUTES),
     (routes.airfield_degrees, routes_sql.AIRFIELD_DEGREES),
     (routes.graph_integrity_findings, routes_sql.INTEGRITY_FINDINGS),
     (routes.airfield_pagerank, routes_sql.PAGERANK),
@@ -82,4 +84,5 @@ QUERIES_WITH_SQL = [
     (delays.aircraft_knock_on_delays, delays_sql.KNOCK_ON_DELAYS),
     (workbench.sql_over_named_tables, workbench_sql.ACTIVITY_DIGEST),
     (workbench.stream_sql_alert_windows, workbench_sql.ALERT_WINDOWS),
+    (workbench.stream_sql_psi_windows, pumps_sql.WINDOW_PSI_STATS),
 ]

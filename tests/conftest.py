@@ -3,25 +3,15 @@ from pathlib import Path
 
 import pytest
 
-from gaugeway.plans.sizing import SHARD_ROWS_SETTING
-from gaugeway.session import build_session
+from gaugeway.session import configured
 from gaugeway.sources.schemas import TABLES
 from tests.awkward import AWKWARD_TABLES
-from tests.support import settings, write_tables
+from tests.support import AS_IF_LARGE, start_spark, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "gaugeway tests",
-        "local[*]",
-        {
-            "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
-    session.sparkContext.setLogLevel("ERROR")
+    session = start_spark()
     yield session
     session.stop()
 
@@ -53,6 +43,5 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Take the paths meant for large data: nothing fits a broadcast and many keys are hot."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", SHARD_ROWS_SETTING: "5"}):
+    with configured(spark, AS_IF_LARGE):
         yield

@@ -1,17 +1,25 @@
 """Building small inputs and comparing results."""
 
 import math
-from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from gaugeway.plans.sizing import SHARD_ROWS_SETTING, TASK_EDGES_SETTING
+from gaugeway.session import build_session
 from gaugeway.sources.schemas import TABLES
 
+# Takes the paths meant for large data: nothing fits a broadcast or a task, and many keys are hot.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    SHARD_ROWS_SETTING: "5",
+    TASK_EDGES_SETTING: "8",
+}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -21,6 +29,22 @@ _ARROW_TYPES = {
 }
 
 
+def start_spark() -> SparkSession:
+    """A local session for small inputs, whose JVM favours a quick start over peak speed."""
+    settings = {
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": (
+            "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+        ),
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("gaugeway tests", "local[*]", settings)
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
 def arrow_table(name: str, rows: list[tuple]) -> pa.Table:
     schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in TABLES[name].items()])
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
@@ -75,21 +99,6 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def settings(spark, values: dict[str, str]):
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def _column_types(table: pa.Table) -> list[tuple[str, int]]:
     return [(field.name, field.type.id) for field in table.schema]
 

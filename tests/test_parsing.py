@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from gaugeway.functions.clock import parse_day, parse_instant, utc_day
 from gaugeway.functions.numbers import parse_number
 from gaugeway.pumps.readings import parse_readings
+from gaugeway.session import configured
 from gaugeway.sources.csv_files import read_csv, read_csv_inferred, stream_csv
 from gaugeway.sources.inference import infer_types
 from gaugeway.sources.lines import read_lines
 from gaugeway.sources.records import Layout, parse_delimited
 from gaugeway.sources.schemas import bind
 from gaugeway.streaming.job import StreamJob
-from tests.support import rows_of, settings, write_lines
+from tests.support import rows_of, write_lines
 
 
 def lines_frame(spark, lines):
@@ -37,7 +38,7 @@ def evaluate(spark, texts, expression):
     ],
 )
 def test_numbers_are_read_strictly(spark, ansi, type_name, expected):
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with configured(spark, {"spark.sql.ansi.enabled": ansi}):
         found = evaluate(spark, expected, parse_number(F.col("line"), type_name))
     assert found == list(expected.values())
 
@@ -62,7 +63,7 @@ def test_the_clock_has_24_hours_in_utc(spark, zone):
         "23:59": datetime(2024, 3, 10, 23, 59),
         **dict.fromkeys(["24:00", "7:5", "7:60", " 7:05", None]),
     }
-    with settings(spark, {"spark.sql.session.timeZone": zone}):
+    with configured(spark, {"spark.sql.session.timeZone": zone}):
         rows = lines_frame(spark, expected).withColumn("day", F.lit("3/10/24"))
         instant = parse_instant("day", "line")
         found = rows_of(rows.select("line", instant, utc_day(instant)))

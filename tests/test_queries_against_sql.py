@@ -1,23 +1,41 @@
 """Every query that SQL can state must give exactly that SQL's columns, types and rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.cases import QUERIES_WITH_SQL
-from tests.support import assert_matches_sql, settings
-
-pytestmark = pytest.mark.parametrize(
+from tests.support import AS_IF_LARGE, assert_matches_sql
+
+
+def compare(query, sql, spark, data_dir):
+    assert_matches_sql(query(spark, data_dir), data_dir, sql)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
+    """The selected comparisons, running a few at a time because each leaves most cores idle."""
+    sharding = spark.newSession()
+    for name, value in {**AS_IF_LARGE, "spark.sql.session.timeZone": "Asia/Kathmandu"}.items():
+        sharding.conf.set(name, value)
+    inputs = {
+        "sample": (spark, sample_dir),
+        "awkward_and_sharded": (sharding, awkward_dir),
+        "empty": (spark, empty_dir),
+    }
+    selected = [item for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        running = {}
+        for item in selected:
+            query, sql, tables = map(item.callspec.params.get, ("query", "sql", "tables"))
+            running[item.nodeid] = pool.submit(compare, query, sql, *inputs[tables])
+        yield running
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward_and_sharded", "empty"])
+@pytest.mark.parametrize(
     ("query", "sql"), QUERIES_WITH_SQL, ids=[query.__name__ for query, _ in QUERIES_WITH_SQL]
 )
-
-
-def test_on_sample_tables(spark, sample_dir, query, sql):
-    assert_matches_sql(query(spark, sample_dir), sample_dir, sql)
-
-
-def test_on_awkward_tables_with_sharded_joins(spark, awkward_dir, as_if_large, query, sql):
-    with settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
-        assert_matches_sql(query(spark, awkward_dir), awkward_dir, sql)
-
-
-def test_on_empty_tables(spark, empty_dir, query, sql):
-    assert_matches_sql(query(spark, empty_dir), empty_dir, sql)
+def test_query_equals_its_sql(request, comparisons, query, sql, tables):
+    comparisons[request.node.nodeid].result()
