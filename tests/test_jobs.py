@@ -52,6 +52,21 @@ def test_the_alert_report_reads_csv_and_a_rerun_replaces_only_its_outputs(spark,
     assert (output / "notes.txt").exists()
 
 
+def test_one_jobs_table_is_the_next_ones_input(spark, tmp_path):
+    lines = write_lines(tmp_path / "sensors.csv", [*SENSOR_LINES, "C,2/30/24,0:00"])
+    loaded = pumps.load_readings(spark, lines, str(tmp_path / "loaded"))
+    out = pumps.time_readings(spark, loaded.location("readings"), str(tmp_path / "timed"))
+    assert (out["event_times"].count(), out.figures) == (4, {"without_event_time": 1})
+
+
+def test_records_and_bad_lines_lie_in_separate_folders(spark, tmp_path):
+    lines = write_lines(tmp_path / "flights.csv", [flight_line(1, "A", 2, 10), "cut,off"])
+    folder = delays.load_flights(spark, lines, str(tmp_path / "out")).location("flights")
+    assert rows_of(spark.read.parquet(f"{folder}/outcome=accepted").select("origin")) == [("A",)]
+    rejected = spark.read.parquet(f"{folder}/outcome=rejected")
+    assert rows_of(rejected.select("line", "reason")) == [("cut,off", "field_count")]
+
+
 def test_the_register_loads_from_csv(spark, tmp_path):
     lines = ["A,JET,1/1/10,unknown,Zem,29.5,-91.5", "A,JET,1/1/10,2/1/10,Zem,-91.5,29.5"]
     out = pumps.load_register(spark, write_lines(tmp_path / "v.csv", lines), str(tmp_path / "out"))

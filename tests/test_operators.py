@@ -11,12 +11,13 @@ from gaugeway.operators.measures import Windows, by_window, extremes_and_mean
 from gaugeway.operators.ranking import number_rows, top, top_per_group
 from gaugeway.operators.sampling import assign, train_test_split, with_identity
 from gaugeway.plans.reuse import materialize
-from tests.support import assert_same_rows, executed_plan, rows_of, settings
+from gaugeway.session import configured
+from tests.support import assert_same_rows, executed_plan, rows_of
 
 
 @pytest.fixture
 def no_coalescing(spark):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 
 
@@ -60,6 +61,13 @@ def test_a_prepared_table_is_not_shuffled_again(spark, as_if_large):
     assert above_the_cache.count("Exchange hashpartitioning") == 1
 
 
+def test_a_prepared_table_is_rebuilt_when_its_cache_is_lost(spark, as_if_large):
+    rows, lookup = materialize(keyed(spark, [1] * 50 + [2, 3], "a")), keyed(spark, [1, 2], "b")
+    with prepared_join(rows, ["key"]) as join:
+        spark.catalog.clearCache()
+        assert_same_rows(join(lookup), lookup.join(rows, "key"))
+
+
 def test_numbering_runs_through_all_partitions(spark, no_coalescing):
     values = random.Random(1).sample(range(10_000), 500)
     numbered = number_rows(keyed(spark, values, "a"), [F.desc("key")])

@@ -7,11 +7,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gaugeway.ratings import duckdb_sql, jobs, queries, raters
+from gaugeway.ratings import current, duckdb_sql, jobs, queries, raters
 from gaugeway.ratings.current import CurrentRatings
 from gaugeway.ratings.recommender import Recommender, Settings, TrainingSet
 from gaugeway.ratings.similarity import most_similar
 from gaugeway.ratings.unseen import recommend_unseen
+from gaugeway.sinks.versioned import VersionedTable
 from gaugeway.sources.tables import read_table, run_on_tables
 from tests.awkward import AWKWARD_TABLES
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_duckdb, write_tables
@@ -172,8 +173,37 @@ def test_upserts_in_any_order_and_repeated(spark, awkward_dir, tmp_path):
     ratings = read_table(spark, awkward_dir, "ratings")
     for batch in ("rated_at >= 3", "rated_at IS NULL", "rated_at < 3", "rated_at IS NULL"):
         CurrentRatings(spark, str(tmp_path)).upsert(ratings.where(batch))
-    current = CurrentRatings(spark, str(tmp_path)).read()
-    assert_matches_sql(current, awkward_dir, duckdb_sql.CURRENT_RATINGS)
+    stored = CurrentRatings(spark, str(tmp_path)).read()
+    assert_matches_sql(stored, awkward_dir, duckdb_sql.CURRENT_RATINGS)
+
+
+def test_small_batches_wait_in_layers_until_they_are_merged(
+    spark, sample_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(current, "MOST_LAYERS", 3)
+    ratings, table = rows_of(run_duckdb(sample_dir, "FROM ratings")), str(tmp_path / "table")
+    jobs.upsert_ratings(spark, f"{sample_dir}/ratings.parquet", table)
+    pair, layers = ratings[0][:2], []
+    for number, rating in enumerate([(*pair, 1.5, 2**40), (*pair, 5.0, None), (*pair, 2.0, 2**40)]):
+        batch = write_tables(tmp_path / f"batch{number}", ratings=[rating])
+        stored = jobs.upsert_ratings(spark, f"{batch}/ratings.parquet", table)
+        ratings.append(rating)
+        so_far = write_tables(tmp_path / f"all{number}", ratings=ratings)
+        assert_matches_sql(stored, so_far, duckdb_sql.CURRENT_RATINGS)
+        layers.append(VersionedTable(spark, table).layers)
+    assert layers == [2, 3, 1]
+
+
+def test_outside_predictions_never_multiply_ratings(spark, tmp_path):
+    folder = write_tables(tmp_path, ratings=[(1, 1, 5.0, 0)] * 2 + [(1, 2, 5.0, 0), (2, 1, 1.0, 0)])
+    predicted = [(1, 1, 1.0), (1, 1, 3.0), (1, 2, float("nan")), (9, 9, 4.0)]
+    predictions = spark.createDataFrame(predicted, ["user_id", "movie_id", "prediction"])
+    predictions.write.parquet(f"{folder}/predictions")
+    inputs = f"{folder}/ratings.parquet", f"{folder}/predictions"
+    out = jobs.compare_predictions(spark, *inputs, f"{folder}/out")
+    unscored = [(1, 2, 5.0, None, None, False), (2, 1, 1.0, None, None, False)]
+    assert rows_of(out["errors"]) == [(1, 1, 5.0, 2.0, 3.0, True)] * 2 + unscored
+    assert out.figures == {"false_positives": 2, "without_prediction": 2}
 
 
 def test_rater_summaries_can_be_added_to(spark, large_dir, tmp_path):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugeway import storage
-from gaugeway.plans.reuse import StateTrail, cached
+from gaugeway.plans.reuse import StateTrail, cached, materialize
 from gaugeway.sinks import versioned
 from gaugeway.sinks.versioned import VersionedTable
 from tests.support import rows_of
@@ -45,6 +45,14 @@ def test_a_loop_keeps_only_its_newest_states(spark):
     assert [storage.is_file(spark, name) for name in files] == [False, False, True, True]
 
 
+def test_a_scope_discards_only_the_scratch_made_in_it(spark):
+    before = materialize(spark.range(3)).inputFiles()[0]
+    with storage.scratch_scope():
+        inside = materialize(spark.range(3)).inputFiles()[0]
+        assert storage.is_file(spark, inside)
+    assert [storage.is_file(spark, name) for name in (before, inside)] == [True, False]
+
+
 def test_a_cache_ends_with_its_block(spark):
     with pytest.raises(ZeroDivisionError), cached(spark.range(3)) as rows:
         assert rows.storageLevel.useDisk

@@ -11,9 +11,18 @@ from pyspark.errors import StreamingQueryException
 from gaugeway.pumps import duckdb_sql as sql
 from gaugeway.pumps import queries, streams
 from gaugeway.pumps.readings import stream_readings
+from gaugeway.session import configured
+from gaugeway.sinks.versioned import VersionedTable
 from gaugeway.streaming.job import Pace, StreamJob
 from tests.awkward import AWKWARD_TABLES
-from tests.support import arrow_table, assert_matches_sql, rows_of, run_duckdb, write_lines
+from tests.support import (
+    AS_IF_LARGE,
+    arrow_table,
+    assert_matches_sql,
+    rows_of,
+    run_duckdb,
+    write_lines,
+)
 
 ONE_BY_ONE = Pace(files_per_batch=1)
 LINES = [line for _, line in AWKWARD_TABLES["sensor_lines"]]
@@ -78,8 +87,11 @@ def test_reading_streams_resume(spark, tmp_path, awkward_dir, job, table, statem
     assert_matches_sql(tables[table], awkward_dir, statement)
 
 
-def test_alert_history_resumes(spark, tmp_path, awkward_dir, lists):
-    tables = run_interrupted(spark, tmp_path, deliver_readings, streams.append_alert_history, *lists)
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["small_lists", "large_lists"])
+def test_alert_history_resumes(spark, tmp_path, awkward_dir, lists, settings):
+    job = streams.append_alert_history
+    with configured(spark, settings):
+        tables = run_interrupted(spark, tmp_path, deliver_readings, job, *lists)
     assert_matches_sql(tables["alerts_with_history"], awkward_dir, sql.ALERT_HISTORY)
 
 
@@ -114,6 +126,8 @@ def test_window_reports_resume_and_come_in_window_order(spark, tmp_path, awkward
         assert_matches_sql(rows, awkward_dir, statement)
         starts = [row.window_start for row in rows.collect()]
         assert starts == sorted(starts)
+    reopened = VersionedTable(spark, str(tmp_path / "out" / "psi_stats")).read()
+    assert [row.window_start for row in reopened.collect()] == starts
 
 
 def assert_close_estimates(estimates, data_dir):

@@ -58,8 +58,9 @@ def test_following_the_rules_by_hand_gives_the_node_counts(spark, request, folde
         assert (node.feature is None) == (node.prediction is not None) == (2 * number not in nodes)
 
 
-def test_held_out_error(spark, large_dir):
-    found = queries.delay_tree_test_error(spark, large_dir).first()
+@pytest.mark.parametrize("query", [queries.delay_tree_test_error, queries.delay_tree_category_error])
+def test_held_out_error(spark, large_dir, query):
+    found = query(spark, large_dir).first()
     statement = f"SELECT count(*), count(*) FILTER (label = 1) FROM ({duckdb_sql.FEATURES})"
     assert [found[:2]] == rows_of(run_duckdb(large_dir, statement))
     kept = found.train_rows + found.test_rows
@@ -148,6 +149,23 @@ def test_one_finite_example_is_enough(spark, label):
     assert [row.prediction for row in tree.predict(rows).collect()] == [label, label]
 
 
+def test_one_split_separates_categories_that_no_threshold_does(spark):
+    rows = spark.range(60).selectExpr("id % 6 AS code", "id % 2 AS label")
+    tree = Tree.fit(rows, ["code"], depth=1, bins=8, categories={"code": 6})
+    assert tree.predict(rows).where("label != prediction").isEmpty()
+    with pytest.raises(ValueError, match="no thresholds"):
+        tree.nodes()
+    too_many = Tree.fit(rows, ["code"], depth=1, bins=4, categories={"code": 6})
+    assert not too_many.predict(rows).where("label != prediction").isEmpty()
+
+
+def test_a_shared_dictionary_numbers_an_airport_alike_at_both_ends(spark):
+    flights = spark.createDataFrame([("Q", "B", "A"), ("Q", "B", "C")], features.CODES)
+    airports = [(end, code, n) for end in ("dest", "origin") for n, code in enumerate("ABC")]
+    shared = features.code_dictionaries(flights, shared_airports=True)
+    assert rows_of(shared) == [("carrier", "Q", 0), *airports]
+
+
 def test_pumps_at_risk_alert_more_often(spark, large_dir):
     rows = pumps.pump_next_day_alert_model(spark, large_dir).toPandas()
     alerting = rows.label.sum()
