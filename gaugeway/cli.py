@@ -27,6 +27,7 @@ JOBS: dict[str, Callable] = {
     "time-readings": pumps.time_readings,
     "merge-deliveries": pumps.merge_deliveries,
     "alert-report": pumps.alert_report,
+    "fleet-report": pumps.fleet_report,
     "stream-ingest": streams.ingest,
     "stream-monitor": streams.monitor,
     "stream-windows": streams.window_reports,
@@ -42,6 +43,7 @@ JOBS: dict[str, Callable] = {
     "stream-distinct": streams.drop_resent,
     "stream-late": streams.separate_late,
     "airfield-report": routes.airfield_report,
+    "analyse-network": routes.analyse_network,
     "flight-network": routes.flight_network_report,
     "load-export": ratings.load_export,
     "validate-export": ratings.validate_export,
@@ -55,9 +57,11 @@ JOBS: dict[str, Callable] = {
     "rank-held-out": ratings.rank_held_out,
     "tune-recommender": ratings.tune_recommender,
     "recommend": ratings.recommend,
+    "find-similar": ratings.find_similar,
     "summarise-raters": ratings.summarise_raters,
     "load-flights": delays.load_flights,
     "delay-report": delays.delay_report,
+    "delay-statistics": delays.delay_statistics,
     "encode-flights": delays.encode_flights,
     "train-tree": delays.train_tree,
     "explain-tree": delays.explain_tree,

@@ -14,7 +14,8 @@ WITH fields AS (
     SELECT unnest(range(1, 18))::INT AS field_no, unnest({list(FLIGHT)}) AS column_name,
            unnest({list(FLIGHT.values())}) AS column_type
 ), texts AS (
-    SELECT *, regexp_full_match(text, '{WHOLE}') AS whole, regexp_full_match(text, '{DECIMAL}') AS number
+    SELECT *, regexp_full_match(text, '{WHOLE}') AS whole,
+           regexp_full_match(text, '{DECIMAL}') AS number
     FROM (SELECT unnest(range(1, 18))::INT AS field_no, unnest(f) AS text
           FROM (SELECT {CSV_FIELDS} AS f FROM flight_lines) WHERE len(f) = 17)
 ), counted AS (

@@ -15,7 +15,16 @@ PUNCTUAL_SHARE = 0.15
 TEST_SHARE = 0.3
 
 # The features, in the order of the feature vector, and those of them that are codes.
-SCHEDULE = ["dofm", "dofw", "crsdeptime", "crsarrtime", "carrier", "crselapsedtime", "origin", "dest"]
+SCHEDULE = [
+    "dofm",
+    "dofw",
+    "crsdeptime",
+    "crsarrtime",
+    "carrier",
+    "crselapsedtime",
+    "origin",
+    "dest",
+]
 CODES = ["carrier", "origin", "dest"]
 
 
@@ -37,7 +46,7 @@ def usable(flights: DataFrame) -> DataFrame:
 
 
 def code_dictionaries(flights: DataFrame, shared_airports: bool = False) -> DataFrame:
-    """Dictionaries of the codes. With ``shared_airports``, an airport has one index at both ends."""
+    """Dictionaries of the codes. ``shared_airports`` gives an airport one index at both ends."""
     codes = flights.select(*CODES)
     if shared_airports:
         codes = codes.unionByName(codes.selectExpr("carrier", "dest AS origin", "origin AS dest"))

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeway.delays import features
+from gaugeway.delays import features, statistics
 from gaugeway.delays.lines import EXAMPLE, FLOWN, SCHEDULED
 from gaugeway.delays.model import DEPTH, DelayModel, cross_validate, fit_tree, rules_with_counts
 from gaugeway.operators.dictionaries import dictionary_sizes
@@ -62,6 +62,18 @@ def delay_report(
     return out.report()
 
 
+def delay_statistics(spark: SparkSession, flights: str, output: str) -> JobOutput:
+    """Write delay rates ``by_route`` and ``by_feature``, and the ``knock_on`` of late arrivals."""
+    rows = read_list(spark, flights, FLIGHT)
+    out = JobOutput(spark, output)
+    out.write_all(
+        by_route=statistics.by_route(rows),
+        by_feature=statistics.by_feature(rows),
+        knock_on=statistics.knock_on(rows),
+    )
+    return out.report()
+
+
 def encode_flights(
     spark: SparkSession, flights: str, output: str, shared_airports: bool = False
 ) -> JobOutput:
@@ -159,7 +171,7 @@ def tune_tree(
 def score_stream(
     spark: SparkSession, lines: str, model: str, output: str, pace: Pace = Pace()
 ) -> dict[str, DataFrame]:
-    """Append the stored model's ``predictions`` for arriving lines, and ``unscored`` lines apart."""
+    """Append a stored model's ``predictions`` for arriving lines, and ``unscored`` ones apart."""
     parsed = parse_delimited(stream_lines(spark, lines, pace.files_per_batch), SCHEDULED)
     schedules = parsed.where(F.isnull("reason")).select("line_id", *features.SCHEDULE)
     unscored = parsed.where(F.isnotnull("reason")).select("line_id", "line", "reason")

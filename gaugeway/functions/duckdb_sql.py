@@ -19,7 +19,8 @@ def number(text: str, type_name: str) -> str:
 
 def day(text: str) -> str:
     iso = rf"regexp_replace({text}, '(\d+)/(\d+)/(\d+)', '20\3-\1-\2')"
-    return rf"CASE WHEN regexp_full_match({text}, '\d\d?/\d\d?/\d\d') THEN try_cast({iso} AS DATE) END"
+    well_formed = rf"regexp_full_match({text}, '\d\d?/\d\d?/\d\d')"
+    return f"CASE WHEN {well_formed} THEN try_cast({iso} AS DATE) END"
 
 
 def instant(date: str, time: str) -> str:

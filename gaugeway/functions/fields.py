@@ -11,12 +11,15 @@ _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 
 def csv_fields(line: Column) -> Column:
-    """The line's fields, still in their quotes. Commas inside double quotes do not split."""
+    """The line's fields without their double quotes. Commas inside quotes do not split.
+
+    Quotes are removed here, for the few lines that have any. Doing it column by column makes
+    the generated code of a wide record too long for the JVM to compile.
+    """
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
 
 
-def unquote(field: Column) -> Column:
-    """A field without its surrounding double quotes, and with doubled quotes made single."""
+def _unquote(field: Column) -> Column:
     inner = F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)

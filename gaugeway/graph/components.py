@@ -140,7 +140,8 @@ def _trimmed(edges: DataFrame) -> DataFrame:
 
 def _lowest_lots(links: DataFrame, attempt: int) -> DataFrame:
     """Each id with its own ``lot`` and the lowest found ``upstream`` and ``downstream`` of it."""
-    seeds = edge_ends(links).distinct().withColumns({"origin": F.lit(0), "cost": lot("id", attempt)})
+    ids = edge_ends(links).distinct()
+    seeds = ids.withColumns({"origin": F.lit(0), "cost": lot("id", attempt)})
     free = links.withColumn("weight", F.lit(0))
     upstream, downstream = side_by_side(
         links.sparkSession, [partial(relax, seeds, free), partial(relax, seeds, reverse(free))]

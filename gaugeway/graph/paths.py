@@ -27,7 +27,9 @@ def relax(seeds: DataFrame, edges: DataFrame) -> DataFrame:
         # Joining on the flag as well keeps vertices that did not improve away from the edges.
         return prepared_join(hops.withColumn("improved", F.lit(True)), ["src", "improved"], "left")
 
-    state = seeds.selectExpr("id", "origin", "bigint(cost) AS cost", "0 AS legs", "true AS improved")
+    state = seeds.selectExpr(
+        "id", "origin", "bigint(cost) AS cost", "0 AS legs", "true AS improved"
+    )
     hops = edges.selectExpr("src", "dst", "bigint(weight) AS weight", "1 AS hops")
     trail = StateTrail()
     with ExitStack() as prepared:

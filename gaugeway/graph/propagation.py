@@ -16,6 +16,7 @@ def pagerank(edges: DataFrame, iterations: int = 10, damping: float = 0.85) -> D
     """
     links = materialize(edges.select("src", "dst").distinct())
     is_dead_end = F.col("out_degree") == 0
+    into_dead_ends = F.sum(F.when(is_dead_end, F.col("inflow")))
     trail = StateTrail()
     state, sizes = trail.advance(
         degrees(links).select("id", "out_degree"),
@@ -34,7 +35,7 @@ def pagerank(edges: DataFrame, iterations: int = 10, damping: float = 0.85) -> D
                 .groupBy("id")
                 .agg(F.max("out_degree").alias("out_degree"), F.sum("inflow").alias("inflow"))
             )
-            state, totals = trail.advance(received, lost=F.sum(F.when(is_dead_end, F.col("inflow"))))
+            state, totals = trail.advance(received, lost=into_dead_ends)
             base = (1 - damping + damping * stranded) / vertices
             score = base + damping * F.col("inflow")
             stranded = base * sizes["dead_ends"] + damping * (totals["lost"] or 0.0)

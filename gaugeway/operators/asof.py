@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeway.operators.joins import lookup_join
-from gaugeway.plans.reuse import materialize
+from gaugeway.plans.reuse import materialize, materialize_if_large
 
 
 def join_latest(rows: DataFrame, events: DataFrame, key: str, day: str) -> DataFrame:
@@ -14,6 +14,7 @@ def join_latest(rows: DataFrame, events: DataFrame, key: str, day: str) -> DataF
     Rows are never paired with all events of their key: the search runs over one entry per
     key and calendar day, and its answers are joined back.
     """
+    rows = materialize_if_large(rows)
     details = [name for name in events.columns if name not in (key, day)]
     asked = rows.select(key, day).distinct()
     happened = events.select(key, day, F.struct(*details).alias("_event"))

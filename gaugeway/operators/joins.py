@@ -1,8 +1,8 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
-If the other side passes the session's broadcast size check, a plain join is left to Spark:
-no row is shuffled, so no key is hot. Otherwise each hot key is cut into shards. Its rows on
-one side are dealt out over the shards, and its partners on the other are copied to each.
+If a side passes the session's broadcast size check, a plain join is left to Spark. Otherwise
+each hot key is cut into shards. Its rows on one side are dealt out over the shards, and its
+partners on the other are copied to each. The result is always that of the plain join.
 Adaptive execution alone is not enough: it cannot split a join that reads from an aggregate,
 and it measures a join's input, not how far the output fans out.
 """
@@ -13,13 +13,16 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeway.plans.reuse import cached, materialize
+from gaugeway.plans.reuse import cached, materialize_with
 from gaugeway.plans.sizing import fits_broadcast, shard_rows, shuffle_partitions
 
 # Bounds the broadcast list of hot keys. Any further key has under a ten-thousandth of the
 # work and is joined, unsplit, like every other.
 MAX_HOT_KEYS = 10_000
 
+# To estimate how hot a key is, it is enough to see this many of each shard's rows.
+_SEEN_PER_SHARD = 100
+
 
 def lookup_join(
     rows: DataFrame,
@@ -38,7 +41,9 @@ def lookup_join(
     keys = list(keys)
     if rows.isStreaming or fits_broadcast(lookup) or fits_broadcast(rows):
         return rows.join(lookup, keys, how)
-    hot = _hot_keys(_key_counts(rows if counted_on is None else counted_on, keys, "_load"), keys)
+    hot, any_hot = _hot_keys(_loads(rows if counted_on is None else counted_on, keys), keys)
+    if not any_hot:
+        return rows.join(lookup, keys, how)
     dealt, copied = _deal(rows, hot, keys, "_shard"), _copy(lookup, hot, keys, "_shard")
     return dealt.join(copied, [*keys, "_shard"], how).drop("_shard")
 
@@ -52,13 +57,12 @@ def fanout_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     if left.isStreaming or fits_broadcast(right):
         return left.join(right, keys)
     sizes = _key_counts(left, keys, "_left").join(_key_counts(right, keys, "_right"), keys)
+    hot, any_hot = _hot_keys(sizes.withColumn("_load", F.col("_left") * F.col("_right")), keys)
+    if not any_hot:
+        return left.join(right, keys)
     cells = F.col("_shard")
     across = F.least(F.ceil(F.sqrt(cells * F.col("_left") / F.col("_right"))), cells)
-    hot = materialize(
-        _hot_keys(sizes.withColumn("_load", F.col("_left") * F.col("_right")), keys).select(
-            *keys, across.alias("_across"), F.ceil(cells / across).alias("_down")
-        )
-    )
+    hot = hot.withColumns({"_across": across, "_down": F.ceil(cells / across)})
     left = _copy(_deal(left, hot, keys, "_across"), hot, keys, "_down")
     right = _copy(_deal(right, hot, keys, "_down"), hot, keys, "_across")
     # A fixed number of partitions, or Spark would merge the grid's cells by their small input.
@@ -84,7 +88,7 @@ def prepared_join(
         yield lambda lookup: lookup.join(F.broadcast(rows), keys, how)
         return
     on = [*keys, "_shard"]
-    hot = materialize(_hot_keys(_key_counts(rows, keys, "_load"), keys))
+    hot, _ = _hot_keys(_loads(rows, keys), keys)
     dealt = _deal(rows, hot, keys, "_shard").repartition(shuffle_partitions(rows.sparkSession), *on)
     with cached(dealt.sortWithinPartitions(*on)) as shards:
         # Spark plans with a cache's partitioning only once the cache is filled.
@@ -108,16 +112,23 @@ def _key_counts(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").cast("double").alias(name))
 
 
-def _hot_keys(loads: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys with the greatest ``_load``, with the number of shards for each in ``_shard``."""
+def _loads(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """About how many rows each frequent key has. It steers the sharding, never the result."""
+    share = min(_SEEN_PER_SHARD / shard_rows(rows.sparkSession), 1.0)
+    return rows.sample(share, seed=0).groupBy(*keys).agg((F.count("*") / share).alias("_load"))
+
+
+def _hot_keys(loads: DataFrame, keys: list[str]) -> tuple[DataFrame, bool]:
+    """The keys whose ``_load`` calls for several shards (``_shard``), and whether there are any.
+
+    They are stored, so that both sides of the join and all retried tasks see the same ones.
+    """
     spark = loads.sparkSession
     wanted = F.ceil(F.col("_load") / shard_rows(spark))
-    return (
-        loads.where(wanted > 1)
-        .orderBy(F.desc("_load"), *keys)
-        .limit(MAX_HOT_KEYS)
-        .withColumn("_shard", F.least(wanted, F.lit(4 * shuffle_partitions(spark))))
-    )
+    hottest = loads.where(wanted > 1).orderBy(F.desc("_load"), *keys).limit(MAX_HOT_KEYS)
+    shards = F.least(wanted, F.lit(4 * shuffle_partitions(spark)))
+    hot, found = materialize_with(hottest.withColumn("_shard", shards), keys=F.count("*"))
+    return hot, found["keys"] > 0
 
 
 def _with_shard_count(rows: DataFrame, hot: DataFrame, keys: list[str], shard: str) -> DataFrame:

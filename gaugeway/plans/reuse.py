@@ -8,6 +8,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from gaugeway.plans.sizing import fits_broadcast
 from gaugeway.storage import ScratchFolder, scratch
 
 # A loop whose step reads its state only once can run this many steps as one plan.
@@ -45,6 +46,11 @@ def materialize_with(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dic
     return store(rows, scratch(rows.sparkSession, "table"), metrics)
 
 
+def materialize_if_large(rows: DataFrame) -> DataFrame:
+    """For rows that are about to be read several times. Small ones are cheaper to recompute."""
+    return rows if rows.isStreaming or fits_broadcast(rows) else materialize(rows)
+
+
 class StateTrail:
     """Stores the successive states of a loop, keeping only the newest two on disk."""
 

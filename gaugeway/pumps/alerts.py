@@ -7,6 +7,8 @@ from gaugeway.functions.clock import parse_day
 from gaugeway.operators.asof import join_latest
 from gaugeway.operators.joins import fanout_join
 from gaugeway.operators.ranking import top_per_group
+from gaugeway.plans.reuse import materialize_if_large
+from gaugeway.plans.sizing import fits_broadcast
 from gaugeway.pumps.readings import listed_pumps
 from gaugeway.sources.schemas import READING
 
@@ -32,8 +34,13 @@ def with_history(alerts: DataFrame, vendors: DataFrame, visits: DataFrame) -> Da
     """
     makes = vendors.select("resid", "pump_type", "vendor")
     history = visits.select("resid", F.col("event_date").alias("maintenance_date"), "technician")
-    registered = fanout_join(alerts.select("resid", "read_date", "psi"), makes, ["resid"])
-    return fanout_join(registered, history, ["resid"])
+    enriched = alerts.select("resid", "read_date", "psi")
+    for details in (makes, history):
+        # A join with a large list reads its input twice: to find hot pumps, and to join.
+        if not fits_broadcast(details):
+            enriched = materialize_if_large(enriched)
+        enriched = fanout_join(enriched, details, ["resid"])
+    return enriched
 
 
 def unmatched(alerts: DataFrame, vendors: DataFrame, visits: DataFrame) -> DataFrame:

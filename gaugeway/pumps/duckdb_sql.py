@@ -59,7 +59,8 @@ INGESTED_READINGS = f"""
 SELECT line_id, resid, event_time::DATE AS event_date, event_time, {", ".join(MEASURES)}
 FROM {_timed(_PARSED)} WHERE NOT malformed"""
 
-EVENT_TIMES = f"SELECT resid, read_date, read_time, {_EVENT_TIME} AS event_time FROM sensor_readings"
+EVENT_TIMES = f"""
+SELECT resid, read_date, read_time, {_EVENT_TIME} AS event_time FROM sensor_readings"""
 
 DISTINCT_READINGS = f"SELECT DISTINCT {_READING} FROM sensor_readings"
 
@@ -104,7 +105,8 @@ SELECT a.resid, read_date, read_time, psi, visit_date, technician, description,
        (day - visit_date)::INT AS days_since
 FROM alerts a LEFT JOIN visits v ON a.resid = v.resid AND visit_date <= day
 QUALIFY row_number() OVER (
-    PARTITION BY alert ORDER BY visit_date DESC, technician NULLS LAST, description NULLS LAST) = 1"""
+    PARTITION BY alert
+    ORDER BY visit_date DESC, technician NULLS LAST, description NULLS LAST) = 1"""
 
 MEAN_PSI = "SELECT resid, avg(psi) AS avg_psi FROM sensor_readings GROUP BY resid"
 
@@ -162,7 +164,8 @@ SELECT window_start, window_end, count(*) AS readings, count(DISTINCT resid) AS
        count(DISTINCT resid) FILTER (psi < 5) AS alerting_pumps
 FROM {in_windows(360)} WHERE resid NOT NULL GROUP BY ALL"""
 
-_PRESSURES = f"(SELECT resid, event_time, psi FROM {_timed()} WHERE resid NOT NULL AND psi NOT NULL)"
+_PRESSURES = f"""(
+    SELECT resid, event_time, psi FROM {_timed()} WHERE resid NOT NULL AND psi NOT NULL)"""
 
 LATEST_STATE = f"""
 SELECT resid, event_time, psi, psi < 5 AS in_alert,
@@ -176,7 +179,8 @@ WITH minutes AS (
     FROM {_PRESSURES} GROUP BY ALL
 ), marked AS (
     SELECT *, (lag(alerts) OVER pump > 0
-               AND event_time <= lag(event_time) OVER pump + INTERVAL 10 MINUTE) IS NOT TRUE AS opens
+               AND event_time <= lag(event_time) OVER pump + INTERVAL 10 MINUTE)
+              IS NOT TRUE AS opens
     FROM minutes WINDOW pump AS (PARTITION BY resid ORDER BY event_time)
 )
 SELECT resid, min(event_time) AS first_time, max(event_time) AS last_time,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gaugeway.functions.clock import parse_day
 from gaugeway.operators.joins import lookup_join
-from gaugeway.pumps.alerts import is_low
+from gaugeway.pumps.alerts import LOW_PSI, is_low
 from gaugeway.pumps.readings import listed_pumps
 
 
@@ -28,10 +28,12 @@ def typed_register(vendors: DataFrame) -> DataFrame:
     )
 
 
-def vendor_alert_rates(readings: DataFrame, vendors: DataFrame) -> DataFrame:
+def vendor_alert_rates(
+    readings: DataFrame, vendors: DataFrame, threshold: float = LOW_PSI
+) -> DataFrame:
     """Per vendor and pump type, the share of pressure readings that are alerts."""
     per_pump = readings.groupBy("resid").agg(
-        F.count("psi").alias("readings"), F.count_if(is_low()).alias("alerts")
+        F.count("psi").alias("readings"), F.count_if(is_low(threshold)).alias("alerts")
     )
     members = vendors.where(F.isnotnull("resid")).select("resid", "vendor", "pump_type").distinct()
     return (
@@ -48,7 +50,9 @@ def vendor_alert_rates(readings: DataFrame, vendors: DataFrame) -> DataFrame:
     )
 
 
-def maintenance_effect(readings: DataFrame, visits: DataFrame, days: int = 2) -> DataFrame:
+def maintenance_effect(
+    readings: DataFrame, visits: DataFrame, days: int = 2, threshold: float = LOW_PSI
+) -> DataFrame:
     """Pressure and alerts in the ``days`` before and after each day on which a pump was visited.
 
     Each pump-day is offered to the few visit days it could serve, which makes the date range
@@ -60,7 +64,7 @@ def maintenance_effect(readings: DataFrame, visits: DataFrame, days: int = 2) ->
         .groupBy("resid", "read_date")
         .agg(
             F.count("*").alias("readings"),
-            F.count_if(is_low()).alias("alerts"),
+            F.count_if(is_low(threshold)).alias("alerts"),
             F.sum("psi").alias("psi_sum"),
         )
         .withColumn("offset", F.explode(F.lit(offsets)))
@@ -85,7 +89,9 @@ def maintenance_effect(readings: DataFrame, visits: DataFrame, days: int = 2) ->
     )
 
 
-def health_summary(readings: DataFrame, vendors: DataFrame, visits: DataFrame) -> DataFrame:
+def health_summary(
+    readings: DataFrame, vendors: DataFrame, visits: DataFrame, threshold: float = LOW_PSI
+) -> DataFrame:
     """One overview row for each pump named anywhere, silent and unregistered ones included."""
     activity = (
         readings.where(F.isnotnull("resid"))
@@ -93,10 +99,10 @@ def health_summary(readings: DataFrame, vendors: DataFrame, visits: DataFrame) -
         .groupBy("resid")
         .agg(
             F.count("*").alias("readings"),
-            F.count_if(is_low()).alias("alerts"),
+            F.count_if(is_low(threshold)).alias("alerts"),
             F.avg("psi").alias("avg_psi"),
             F.max("day").alias("last_reading_date"),
-            F.max(F.when(is_low(), F.col("day"))).alias("last_alert_date"),
+            F.max(F.when(is_low(threshold), F.col("day"))).alias("last_alert_date"),
         )
     )
     upkeep = (

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeway.pumps import alerts, fleet, statistics
+from gaugeway.plans.concurrency import side_by_side
+from gaugeway.plans.reuse import materialize_with
+from gaugeway.pumps import alerts, fleet, statistics, timeline
 from gaugeway.pumps.daily_table import DailyPressureTable
 from gaugeway.pumps.readings import event_time, parse_readings
 from gaugeway.sinks.output import JobOutput, preview
@@ -16,7 +18,8 @@ from gaugeway.sources.tables import read_parquet
 def load_readings(spark: SparkSession, lines: str, output: str) -> JobOutput:
     """Load raw pump lines into the typed table ``readings``, marking malformed records."""
     out = JobOutput(spark, output)
-    _store_readings(out, read_lines(spark, lines))
+    readings = parse_readings(read_lines(spark, lines))
+    out.write("readings", readings, records=F.count("*"), malformed=F.count_if("malformed"))
     return out.report()
 
 
@@ -66,24 +69,55 @@ def alert_report(
 ) -> JobOutput:
     """From raw pump lines to statistics, alerts, and alerts with their maintenance history.
 
-    The lines are parsed once, into ``readings``. The tables ``alerts``, ``mean_psi``,
-    ``daily_stats`` and ``alerts_with_history`` each read only the columns they need of it.
+    The lines are read for ``alerts`` and for ``daily_stats``, and are never copied.
+    ``alerts_with_history`` and ``mean_psi`` are made from those two.
     """
     out = JobOutput(spark, output)
-    readings = _store_readings(out, read_lines(spark, lines))
-    low = out.write("alerts", alerts.low_pressure(readings, threshold), alerts=F.count("*"))
+    readings = parse_readings(read_lines(spark, lines))
+
+    def write_alerts():
+        low = out.write("alerts", alerts.low_pressure(readings, threshold), alerts=F.count("*"))
+        lists = read_list(spark, vendors, VENDOR), read_list(spark, maintenance, VISIT)
+        out.write("alerts_with_history", alerts.with_history(low, *lists))
+        out.figures.update(alert_schema=dict(low.dtypes), alert_preview=preview(low))
+
+    def write_statistics():
+        totals = {
+            "records": F.count("*"),
+            "malformed": F.count_if("malformed"),
+            "psi_values": F.count("psi"),
+            "psi_sum": F.sum("psi"),
+        }
+        counts = {name: F.zeroifnull(F.sum(name)) for name in ("records", "malformed")}
+        days, found = materialize_with(statistics.daily_stats(readings, 3, **totals), **counts)
+        mean = F.try_divide(F.sum("psi_sum"), F.sum("psi_values")).alias("avg_psi")
+        out.write_all(daily_stats=days.drop(*totals), mean_psi=days.groupBy("resid").agg(mean))
+        out.figures.update(found)
+
+    side_by_side(spark, [write_alerts, write_statistics])
+    return out.report(reading_preview=preview(readings))
+
+
+def fleet_report(
+    spark: SparkSession,
+    readings: str,
+    vendors: str,
+    maintenance: str,
+    output: str,
+    threshold: float = alerts.LOW_PSI,
+) -> JobOutput:
+    """Write the fleet's health, incidents and anomalies, and the effect of vendors and visits."""
+    rows = read_list(spark, readings, READING)
+    register, visits = read_list(spark, vendors, VENDOR), read_list(spark, maintenance, VISIT)
+    out = JobOutput(spark, output)
+    low = out.write("alerts", alerts.low_pressure(rows, threshold), alerts=F.count("*"))
     out.write_all(
-        mean_psi=statistics.mean_psi(readings),
-        daily_stats=statistics.daily_stats(readings, decimals=3),
-        alerts_with_history=alerts.with_history(
-            low, read_list(spark, vendors, VENDOR), read_list(spark, maintenance, VISIT)
-        ),
-    )
-    return out.report(
-        alert_schema=dict(low.dtypes), reading_preview=preview(readings), alert_preview=preview(low)
+        health=fleet.health_summary(rows, register, visits, threshold),
+        vendor_rates=fleet.vendor_alert_rates(rows, register, threshold),
+        visit_effects=fleet.maintenance_effect(rows, visits, threshold=threshold),
+        episodes=timeline.low_episodes(rows, threshold),
+        anomalies=timeline.pressure_anomalies(rows),
+        last_visits=alerts.with_last_visit(low, visits),
+        unmatched_alerts=alerts.unmatched(low, register, visits),
     )
-
-
-def _store_readings(out: JobOutput, lines: DataFrame) -> DataFrame:
-    readings = parse_readings(lines)
-    return out.write("readings", readings, records=F.count("*"), malformed=F.count_if("malformed"))
+    return out.report()

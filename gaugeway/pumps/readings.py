@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeway.functions.clock import parse_instant
-from gaugeway.operators.joins import lookup_join
 from gaugeway.plans.reuse import with_column_once
 from gaugeway.sources.csv_files import stream_csv
 from gaugeway.sources.records import parse_csv
@@ -66,7 +65,7 @@ def quality_by_delivery(readings: DataFrame, vendors: DataFrame) -> DataFrame:
         return F.sum(F.when(condition, F.col("readings")).otherwise(0))
 
     counts = (
-        lookup_join(per_pump, listed_pumps(vendors, "registered"), ["resid"], "left")
+        per_pump.join(listed_pumps(vendors, "registered"), "resid", "left")
         .groupBy("delivery")
         .agg(
             F.sum("readings").alias("readings"),

@@ -1,6 +1,6 @@
 """Aggregates of readings. The same functions serve stored tables and streams."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeway.operators.measures import (
@@ -25,9 +25,11 @@ def mean_psi(readings: DataFrame) -> DataFrame:
     return readings.groupBy("resid").agg(F.avg("psi").alias("avg_psi"))
 
 
-def daily_stats(readings: DataFrame, decimals: int | None = None) -> DataFrame:
-    """Maximum, minimum and mean of every measure per pump and date text."""
-    return readings.groupBy("resid", "read_date").agg(*extremes_and_mean(MEASURES, decimals))
+def daily_stats(readings: DataFrame, decimals: int | None = None, **further: Column) -> DataFrame:
+    """Maximum, minimum and mean of every measure, and ``further`` aggregates, per pump and date."""
+    aggregates = extremes_and_mean(MEASURES, decimals)
+    aggregates += [aggregate.alias(name) for name, aggregate in further.items()]
+    return readings.groupBy("resid", "read_date").agg(*aggregates)
 
 
 def psi_quantiles(readings: DataFrame, accuracy: int = 1000) -> DataFrame:

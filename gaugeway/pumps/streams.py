@@ -63,7 +63,7 @@ def monitor(
 
 
 def monitor_overview(tables: Tables) -> DataFrame:
-    """Per pump and day, the pressure statistics of `monitor` and its rows in the two alert outputs."""
+    """Per pump and day, the pressure statistics of `monitor` and its alerts in both outputs."""
     keys, pressure = ["resid", "read_date"], ["max_psi", "min_psi", "avg_psi"]
     rows = tables["daily_stats"].select(*keys, *pressure)
     counted = {"alert_rows": tables["alerts"], "enriched_rows": tables["alerts_with_history"]}
@@ -133,7 +133,9 @@ def append_alert_history(
     return job.run()
 
 
-def keep_daily_stats(spark: SparkSession, readings: str, output: str, pace: Pace = Pace()) -> Tables:
+def keep_daily_stats(
+    spark: SparkSession, readings: str, output: str, pace: Pace = Pace()
+) -> Tables:
     """Keep ``daily_stats`` of all measures current. Readings count however late they come."""
     job = StreamJob(spark, output, pace)
     _add_daily_stats(job, stream_readings(spark, readings, pace.files_per_batch))

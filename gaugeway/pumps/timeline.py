@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gaugeway.operators.joins import lookup_join
 from gaugeway.operators.measures import Summary
 from gaugeway.operators.runs import RunRule
-from gaugeway.plans.reuse import materialize
+from gaugeway.plans.reuse import materialize, materialize_if_large
 from gaugeway.pumps.alerts import LOW_PSI, is_low
 from gaugeway.pumps.readings import pressure_timeline, timed
 
@@ -78,14 +78,20 @@ def pressure_anomalies(
         return F.abs(F.col(psi) - F.col("history_mean")) > deviations * F.col("history_sd")
 
     timeline = pressure_timeline(readings)
-    suspect_minutes = (
+    minute = ["resid", "event_time"]
+    history = ["history_rows", "history_mean", "history_sd"]
+    suspects = materialize(
         _minute_histories(timeline, history_minutes)
         .where((F.col("history_rows") >= least_history) & F.col("history_varies"))
         .where(departs("lowest") | departs("highest"))
-        .select("resid", "event_time", "history_rows", "history_mean", "history_sd")
+        .select(*minute, *history, "rows", "lowest", "highest")
     )
-    candidates = lookup_join(timeline, materialize(suspect_minutes), ["resid", "event_time"])
-    return candidates.where(departs("psi"))
+    # The extremes of a minute with up to two readings are those readings. Only the rare
+    # crowded minutes have to be looked up in the timeline again.
+    extremes = F.explode(F.slice(F.array("lowest", "highest"), 1, F.col("rows").cast("int")))
+    sparse = suspects.where("rows <= 2").select(*minute, extremes.alias("psi"), *history)
+    crowded = materialize_if_large(suspects.where("rows > 2").select(*minute, *history))
+    return sparse.unionByName(lookup_join(timeline, crowded, minute)).where(departs("psi"))
 
 
 def _minute_histories(timeline: DataFrame, length: int) -> DataFrame:

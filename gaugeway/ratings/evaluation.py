@@ -1,7 +1,7 @@
 """Measuring rating predictions, and choosing the recommender's settings by them."""
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from gaugeway.operators.ranking import top_per_group
 from gaugeway.operators.sampling import train_test_split, with_identity
 from gaugeway.plans.concurrency import side_by_side
 from gaugeway.plans.reuse import materialize, materialize_with
-from gaugeway.ratings.recommender import Recommender, Settings, TrainingSet
+from gaugeway.ratings.recommender import Recommender, Settings, TrainingSet, predict_each
 from gaugeway.storage import scratch
 
 # The share of ratings held out, and the error in stars from which a positive prediction
@@ -114,27 +114,32 @@ def tune(
         for rank, penalty in grid
     ]
     models = dict(zip(grid, side_by_side(spark, fits)))
-    errors = [_errors(model, split, found["mean"]) for model in models.values()]
-    table = materialize(reduce(DataFrame.unionByName, errors))
+    table = materialize(_errors(list(models.values()), split, found["mean"]))
     best = table.orderBy(F.asc_nulls_last("test_rmse"), "factor_rank", F.desc("regularisation"))
     rank, penalty = best.select("factor_rank", "regularisation").first()
     is_best = (F.col("factor_rank") == rank) & (F.col("regularisation") == penalty)
     return table.withColumn("best", is_best), models[rank, penalty]
 
 
-def _errors(model: Recommender, split: DataFrame, training_mean: float | None) -> DataFrame:
-    is_scored = (F.col("subset") == "test") & F.isnotnull("prediction")
+def _errors(models: list[Recommender], split: DataFrame, training_mean: float | None) -> DataFrame:
+    """A row of errors for each of the models, which share a training set, from one pass."""
+    named = {f"model_{number}": model for number, model in enumerate(models)}
+    is_train = F.col("subset") == "train"
+    is_scored = ~is_train & F.isnotnull("model_0")
 
     def rmse(prediction, is_counted):
-        error = F.col("rating").cast("double") - prediction
-        return F.sqrt(F.avg(F.when(is_counted, error * error)))
-
-    return model.predict(split).agg(
-        F.lit(model.settings.rank).alias("factor_rank"),
-        F.lit(model.settings.regularisation).alias("regularisation"),
-        F.count("*").alias("rating_count"),
-        F.count_if(is_scored).alias("scored_rows"),
-        rmse(F.col("prediction"), F.col("subset") == "train").alias("train_rmse"),
-        rmse(F.col("prediction"), is_scored).alias("test_rmse"),
-        rmse(F.lit(training_mean), is_scored).alias("baseline_rmse"),
-    )
+        return F.sqrt(F.avg(F.when(is_counted, F.pow(prediction - F.col("rating"), 2))))
+
+    rows = [
+        F.struct(
+            F.lit(model.settings.rank).alias("factor_rank"),
+            F.lit(model.settings.regularisation).alias("regularisation"),
+            F.count("*").alias("rating_count"),
+            F.count_if(is_scored).alias("scored_rows"),
+            rmse(F.col(name), is_train).alias("train_rmse"),
+            rmse(F.col(name), is_scored).alias("test_rmse"),
+            rmse(F.lit(training_mean), is_scored).alias("baseline_rmse"),
+        )
+        for name, model in named.items()
+    ]
+    return predict_each(named, split).agg(F.array(*rows).alias("rows")).select(F.inline("rows"))

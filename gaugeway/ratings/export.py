@@ -23,7 +23,13 @@ LAYOUTS = {
     "movies": Layout(SEPARATOR, {"movie_id": "bigint", "title": "string", "genres": None}),
     "users": Layout(
         SEPARATOR,
-        {"user_id": "bigint", "gender": "string", "age": "int", "occupation": "int", "zip": "string"},
+        {
+            "user_id": "bigint",
+            "gender": "string",
+            "age": "int",
+            "occupation": "int",
+            "zip": "string",
+        },
     ),
 }
 

@@ -16,6 +16,7 @@ from gaugeway.ratings import evaluation, raters, reports
 from gaugeway.ratings.current import CurrentRatings
 from gaugeway.ratings.export import LAYOUTS, load_file, read_export, with_reason
 from gaugeway.ratings.recommender import Recommender, Settings, TrainingSet
+from gaugeway.ratings.similarity import most_similar
 from gaugeway.ratings.unseen import recommend_unseen
 from gaugeway.sinks.output import JobOutput, preview
 from gaugeway.sinks.versioned import BUCKETS
@@ -185,10 +186,18 @@ def recommend(
     return out.report()
 
 
+def find_similar(spark: SparkSession, ratings: str, output: str, count: int = 4) -> JobOutput:
+    """Write for each movie the ``count`` that users rated most alike, as ``similar_movies``."""
+    out = JobOutput(spark, output)
+    similar = most_similar(_read_ratings(spark, ratings), count)
+    out.write("similar_movies", similar, movies=F.count_if(F.col("place") == 1))
+    return out.report()
+
+
 def summarise_raters(
     spark: SparkSession, ratings: str, output: str, earlier: str | None = None
 ) -> JobOutput:
-    """Write per-movie rater ``summaries``, adding to the ``earlier`` ones of another run if given."""
+    """Write per-movie rater ``summaries``, adding to the ``earlier`` ones of another run."""
     summaries = raters.summarise(_read_ratings(spark, ratings))
     if earlier:
         summaries = raters.combine(summaries.unionByName(spark.read.parquet(earlier)))

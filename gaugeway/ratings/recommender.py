@@ -8,7 +8,9 @@ nearly equal vectors are averaged afterwards.
 
 import json
 import math
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass
+from functools import reduce
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +20,7 @@ from gaugeway.functions.numbers import is_finite
 from gaugeway.functions.vectors import dot, mean_arrays
 from gaugeway.operators.joins import lookup_join
 from gaugeway.operators.ranking import number_rows
-from gaugeway.plans.reuse import materialize_with
+from gaugeway.plans.reuse import materialize, materialize_with
 from gaugeway.plans.sizing import cores
 from gaugeway.sinks.output import JobOutput
 from gaugeway.storage import child, read_text, write_text
@@ -42,7 +44,7 @@ class Settings:
 
 @dataclass(frozen=True)
 class Recommender:
-    """Stored ``factors`` by ``user_id`` and by ``movie_id``; their dot product predicts a rating."""
+    """Stored ``factors`` by ``user_id`` and ``movie_id``; their dot product predicts a rating."""
 
     settings: Settings
     users: DataFrame
@@ -71,13 +73,27 @@ class Recommender:
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add the unclipped ``prediction``; null if the model lacks the user or the movie."""
-        scored = pairs
-        for kind, vectors in zip(_KINDS, (self.users, self.movies)):
-            key = f"{kind}_id"
-            factors = vectors.toDF(key, f"_{kind}")
-            scored = lookup_join(scored, factors, [key], "left", counted_on=pairs)
-        prediction = dot("_user", "_movie", self.settings.rank)
-        return scored.select(*pairs.columns, prediction.alias("prediction"))
+        return predict_each({"prediction": self}, pairs)
+
+
+def predict_each(models: Mapping[str, Recommender], pairs: DataFrame) -> DataFrame:
+    """Add each model's prediction under its name, joining ``pairs`` just once per kind of id."""
+    scored = pairs
+    for kind in _KINDS:
+        key = f"{kind}_id"
+        tables = [
+            (model.users if kind == "user" else model.movies).toDF(key, f"_{kind}_{name}")
+            for name, model in models.items()
+        ]
+        factors = reduce(lambda wide, table: wide.join(table, key, "full"), tables)
+        if len(tables) > 1:
+            factors = materialize(factors)
+        scored = lookup_join(scored, factors, [key], "left", counted_on=pairs)
+    predictions = [
+        dot(f"_user_{name}", f"_movie_{name}", model.settings.rank).alias(name)
+        for name, model in models.items()
+    ]
+    return scored.select(*pairs.columns, *predictions)
 
 
 class TrainingSet:

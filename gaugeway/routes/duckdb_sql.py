@@ -85,7 +85,8 @@ SELECT direction,
 FROM codes WHERE airport_id NOT NULL GROUP BY direction, airport_id QUALIFY place <= 3"""
 
 ONE_STOP_CONNECTIONS = f"""{_GRAPH},
-links AS (SELECT src, dst, min(distance)::BIGINT AS length FROM routes WHERE src <> dst GROUP BY ALL)
+links AS (
+    SELECT src, dst, min(distance)::BIGINT AS length FROM routes WHERE src <> dst GROUP BY ALL)
 SELECT a.src, b.dst, count(*) AS stop_count,
        first(a.dst ORDER BY a.length + b.length, a.dst) AS best_stop,
        min(a.length + b.length) AS miles

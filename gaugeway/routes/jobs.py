@@ -1,8 +1,11 @@
 """Batch jobs that build a route graph and write its reports."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeway.graph import components, neighbourhoods, paths, propagation
 from gaugeway.graph.model import PropertyGraph
 from gaugeway.routes import network
 from gaugeway.sinks.output import JobOutput
@@ -13,6 +16,19 @@ from gaugeway.sources.schemas import FLIGHT
 
 _AIRFIELD_COLUMNS = {"airfield_id": "id", "airfield_name": "name"}
 
+ANALYSES: dict[str, Callable[[PropertyGraph], DataFrame]] = {
+    "findings": PropertyGraph.integrity_findings,
+    "degrees": PropertyGraph.degrees,
+    "pagerank": lambda graph: propagation.pagerank(graph.edges),
+    "communities": lambda graph: propagation.communities(graph.edges),
+    "components": lambda graph: components.connected_components(graph.edges, graph.vertices),
+    "strong_components": lambda graph: components.strong_components(graph.edges),
+    "triangles": lambda graph: neighbourhoods.triangles(graph.edges),
+    "reach": lambda graph: neighbourhoods.two_step_reach(graph.edges),
+    "miles_from_hub": lambda graph: paths.miles_from_hub(graph.edges),
+    "legs_to_hubs": lambda graph: paths.legs_to_hubs(graph.edges),
+}
+
 
 def airfield_graph(airfields: DataFrame, routes: DataFrame) -> PropertyGraph:
     """The graph of an airfield list and a route list. Raises if an id column is missing."""
@@ -48,6 +64,24 @@ def airfield_report(
     return describe_graph(graph, output, long_miles)
 
 
+def analyse_network(
+    spark: SparkSession,
+    airfields: str,
+    routes: str,
+    output: str,
+    analyses: str = ", ".join(ANALYSES),
+) -> JobOutput:
+    """Write a table for each of the ``analyses``, named with commas between them, of a graph."""
+    names = [name.strip() for name in analyses.split(",")]
+    if unknown := [name for name in names if name not in ANALYSES]:
+        raise ValueError(f"unknown analyses {unknown}; choose from: {', '.join(ANALYSES)}")
+    graph = airfield_graph(spark.read.parquet(airfields), spark.read.parquet(routes))
+    out = JobOutput(spark, output)
+    for name in names:
+        out.write(name, ANALYSES[name](graph), **{f"{name}_rows": F.count("*")})
+    return out.report()
+
+
 def flight_network_report(
     spark: SparkSession,
     lines: str,
@@ -58,7 +92,7 @@ def flight_network_report(
     """From raw flight CSV to the route graph, its long routes, hubs and greatest distances.
 
     A line is rejected only if it lacks the origin's code, an airport id or the distance.
-    The flights are read once for airports and once for routes; all reports use those two.
+    All reports are made from the stored ``airports`` and ``routes``, not from the flights.
     """
     out = JobOutput(spark, output)
     is_incomplete = F.greatest(*map(F.isnull, network.ROUTE_FIELDS))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gaugeway.graph.model import PropertyGraph, degrees
 from gaugeway.operators.joins import lookup_join
 from gaugeway.operators.ranking import number_rows, top, top_per_group
+from gaugeway.plans.reuse import materialize_if_large
 
 # A route is long above this many miles.
 LONG_MILES = 1000
@@ -18,9 +19,11 @@ def flight_graph(flights: DataFrame, both_ends: bool = False) -> PropertyGraph:
     """Airports (``id``, ``name``) and routes (``src``, ``dst``, ``distance``), each distinct.
 
     Airports are taken from origins, so one that is only flown to is no vertex and its routes
-    have no triplets. ``both_ends`` takes them from destinations too.
+    have no triplets. ``both_ends`` takes them from destinations too. A large table of flights
+    is read just once, here, however many questions the graph is asked.
     """
-    flown = flights.dropna(subset=ROUTE_FIELDS)
+    fields = [*ROUTE_FIELDS, "dest"] if both_ends else ROUTE_FIELDS
+    flown = materialize_if_large(flights.select(*fields).dropna(subset=ROUTE_FIELDS).distinct())
     airports = flown.selectExpr("org_id AS id", "origin AS name")
     if both_ends:
         airports = airports.union(flown.select("dest_id", "dest").dropna())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeway.functions.fields import csv_fields, unquote
+from gaugeway.functions.fields import csv_fields
 from gaugeway.functions.numbers import DECIMAL, WHOLE, matches
 from gaugeway.plans.reuse import with_column_once
 from gaugeway.sources.schemas import Columns
@@ -33,8 +33,7 @@ def infer_types(lines: DataFrame, expected: Columns) -> DataFrame:
     kinds = (
         with_column_once(lines, "fields", csv_fields(F.col("line")))
         .where(F.size("fields") == len(expected))
-        .select(F.posexplode("fields").alias("place", "field"))
-        .select("place", unquote(F.col("field")).alias("value"))
+        .select(F.posexplode("fields").alias("place", "value"))
         .select("place", value_kind.alias("kind"))
     )
     every_place = lines.sparkSession.range(0, len(expected), numPartitions=1).select(

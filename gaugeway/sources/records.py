@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeway.functions.fields import csv_fields, unquote
+from gaugeway.functions.fields import csv_fields
 from gaugeway.functions.numbers import parse_number, parse_value
 from gaugeway.plans.reuse import with_column_once
 from gaugeway.sources.schemas import Columns
@@ -71,11 +71,11 @@ def parse_csv(lines: DataFrame, columns: Columns) -> DataFrame:
     Empty and absent fields and unreadable numbers are null, and extra fields are ignored.
     A record is malformed if its field count is wrong or a non-empty number is unreadable.
     """
-    texts = {f"_{name}": unquote(F.get("_fields", place)) for place, name in enumerate(columns)}
+    fields = F.col("_fields")
     values = {}
-    malformed = F.size("_fields") != len(columns)
-    for name, type_name in columns.items():
-        text = F.col(f"_{name}")
+    malformed = F.size(fields) != len(columns)
+    for place, (name, type_name) in enumerate(columns.items()):
+        text = F.get(fields, place)
         if type_name == "string":
             values[name] = F.when(text != "", text)
         else:
@@ -83,7 +83,6 @@ def parse_csv(lines: DataFrame, columns: Columns) -> DataFrame:
             malformed |= (text != "") & F.isnull(name)
     return (
         with_column_once(lines, "_fields", csv_fields(F.col("line")))
-        .withColumns(texts)
         .withColumns(values)
         .select(*lines.columns, *columns, malformed.alias("malformed"))
     )

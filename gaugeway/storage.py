@@ -1,7 +1,6 @@
 """Small files and scratch folders, on any file system that Spark can reach."""
 
 import atexit
-import re
 import shutil
 import tempfile
 import threading
@@ -11,6 +10,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from gaugeway.session import is_local
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _RUN_FOLDER = f"gaugeway-{uuid.uuid4().hex}"
@@ -87,7 +88,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     with _setup_lock:
         root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
         if not root:
-            if not re.fullmatch(r"local(\[.*\])?", context.master):
+            if not is_local(spark):
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder all executors share")
             root = _temporary_folder()
         if context.getCheckpointDir() is None:

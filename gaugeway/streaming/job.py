@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gaugeway.operators.measures import Summary
-from gaugeway.session import configured
+from gaugeway.plans.sizing import cores
+from gaugeway.session import configured, is_local
 from gaugeway.sinks.batches import BatchTable
 from gaugeway.sinks.versioned import VersionedTable
 from gaugeway.sources.csv_files import EXPORT_OPTIONS, read_export
@@ -135,7 +136,7 @@ class StreamJob:
         with ExitStack() as running:
             queries = []
             # A query keeps the settings that it was started with.
-            with configured(self._spark, _unset(self._spark, _STATE_SETTINGS)):
+            with configured(self._spark, _missing_settings(self._spark)):
                 for name, writer in self._writers.items():
                     checkpoint = child(self._folder, "_checkpoints", name)
                     queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
@@ -172,7 +173,11 @@ class StreamJob:
         self._readers[name] = partial(table.read, aggregate.schema)
 
 
-def _unset(spark: SparkSession, settings: dict[str, str]) -> dict[str, str]:
+def _missing_settings(spark: SparkSession) -> dict[str, str]:
+    settings = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # Each partition has a state store, and Spark's usual 200 are too many for one machine.
+        settings["spark.sql.shuffle.partitions"] = str(cores(spark))
     return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
 
 

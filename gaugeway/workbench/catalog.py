@@ -15,7 +15,11 @@ from gaugeway.sources.schemas import TABLES
 from gaugeway.sources.tables import read_table, stream_files, table_location
 from gaugeway.streaming.job import Pace, StreamJob
 
-_SHORT_NAMES = {"vendors": "pump_vendors", "maintenance": "pump_maintenance", "routes": "air_routes"}
+_SHORT_NAMES = {
+    "vendors": "pump_vendors",
+    "maintenance": "pump_maintenance",
+    "routes": "air_routes",
+}
 
 
 class Catalog:

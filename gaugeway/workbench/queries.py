@@ -52,7 +52,7 @@ GROUP BY resid, read_date, window(event_time, '10 minutes', '5 minutes')
 
 
 def sql_over_named_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A digest of pressure, alerts, routes and ratings: a count and a mean per subject and label."""
+    """A digest of pressure, alerts, routes and ratings: count and mean per subject and label."""
     return Catalog(spark, data_dir).sql(ACTIVITY_DIGEST)
 
 

@@ -10,9 +10,11 @@ _pick = _random.choice
 
 _PUMPS = ["HOT"] * 5 + ["A", "a", "A ", " A", "", None, 'Ø, "north"', "#1", "line\nbreak", "back\\"]
 _DATES = ["12/31/23", "1/1/24", "01/01/24", "1/2/24", "1/3/24"] * 4 + ["1/1/00", "2/29/24"]
-_BAD_DATES = ["2/30/24", "2/29/23", "13/1/24", "1/1/2024", " 1/1/24", "1/1/24\n", "١/١/٢٤", "", None]
+_BAD_DATES = ["2/30/24", "2/29/23", "13/1/24", "1/1/2024"]
+_BAD_DATES += [" 1/1/24", "1/1/24\n", "١/١/٢٤", "", None]
 _BAD_TIMES = ["24:00", "7:5", "7:60", "007:05", "7:05 ", "--:--", "", None]
-_NUMBER_TEXTS = ["", " ", " 4 ", "+3", "-0.5", "1.", ".5", "2e0", "1e", "NaN", "1d", "0x1", '"3"', "٣"]
+_NUMBER_TEXTS = ["", " ", " 4 ", "+3", "-0.5", "1.", ".5", "2e0"]
+_NUMBER_TEXTS += ["1e", "NaN", "1d", "0x1", '"3"', "٣"]
 
 
 def _mostly(usual, *rare):
@@ -77,16 +79,19 @@ def _vendor(pump):
 
 def _visit():
     who, what = _pick(["Ö", "Z", "a", "", None]), _pick(['Seal, "big"', "Check", None])
-    return (_pick(["HOT", "HOT", "A", "A ", "", None, "IDLE"]), _pick(_DATES + _BAD_DATES), who, what)
+    pump = _pick(["HOT", "HOT", "A", "A ", "", None, "IDLE"])
+    return (pump, _pick(_DATES + _BAD_DATES), who, what)
 
 
-_AIRPORTS = [(1, "HUB")] * 5 + [(2, "B"), (2, "b"), (3, "Ä"), (4, ""), (5, "B"), (2**40, "𝒵"), (7, "ｚ")]
+_AIRPORTS = [(1, "HUB")] * 5 + [(2, "B"), (2, "b"), (3, "Ä"), (4, ""), (5, "B")]
+_AIRPORTS += [(2**40, "𝒵"), (7, "ｚ")]
 
 
 def _flight():
     late = _pick([0.0, 0.0, 5.0, 40.0, 40.5, 120.0])
     day = _mostly(str(_random.randint(1, 3)), "?", " 2 ", "02", "+3", "1.0", "9999999999")
-    fields = [day, _pick("1234567"), _pick(["Q1", "Q1", "q1", "Z", ""]), _pick(["T1", "T2", "T3"]), 7]
+    fields = [day, _pick("1234567"), _pick(["Q1", "Q1", "q1", "Z", ""])]
+    fields += [_pick(["T1", "T2", "T3"]), 7]
     fields += [*_pick(_AIRPORTS), *_pick([*_AIRPORTS, (9, "END")])]
     fields += [_pick([5.0, 59.9, 600.0, 1405.5, 2359.0, -0.5]), 1.0, late, 1710.9, 2.0]
     fields += [_pick([-5.0, 40.0, 41.0]), _pick([60.0, 75.5]), _pick([0, 999, 1000, 1001, 2500])]
@@ -148,7 +153,9 @@ AWKWARD_TABLES = {
     "pump_maintenance": [_visit() for _ in range(50)],
     "flights": _FLIGHTS,
     "flight_lines": [(i, line) for i, line in enumerate(_FLIGHT_LINES)],
-    "airfields": [(i, _pick(["Strip", "Åir", None])) for i in [1, 1, 2, 2, *range(3, 20), 50, 70, 70]],
+    "airfields": [
+        (i, _pick(["Strip", "Åir", None])) for i in [1, 1, 2, 2, *range(3, 20), 50, 70, 70]
+    ],
     "air_routes": _ROUTES,
     "ratings": _RATINGS,
     "movies": [(i, _pick(["Same", " 霧"]), _pick(_GENRES)) for i in [*range(1, 12), 20, 30, 31, 77]],

@@ -117,7 +117,7 @@ def _sort_key(row: tuple):
 
 def _close(got, wanted, tolerance: float) -> bool:
     if isinstance(got, tuple) and isinstance(wanted, tuple):
-        return len(got) == len(wanted) and all(_close(*pair, tolerance) for pair in zip(got, wanted))
+        return all(_close(*pair, tolerance) for pair in zip(got, wanted, strict=True))
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=tolerance, abs_tol=1e-12)
     return got == wanted

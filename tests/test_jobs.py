@@ -6,17 +6,27 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugeway import cli
+from gaugeway.delays import duckdb_sql as delays_sql
 from gaugeway.delays import jobs as delays
 from gaugeway.graph.model import PropertyGraph
+from gaugeway.pumps import duckdb_sql as pumps_sql
 from gaugeway.pumps import jobs as pumps
+from gaugeway.ratings import duckdb_sql as ratings_sql
 from gaugeway.ratings import jobs as ratings
+from gaugeway.routes import duckdb_sql as routes_sql
 from gaugeway.routes import jobs as routes
 from gaugeway.routes import network
 from gaugeway.sinks.quarantine import BadLineError
+from gaugeway.sources.tables import run_on_tables
 from tests.awkward import EXPORT
-from tests.support import rows_of, write_lines
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_duckdb, write_lines
 
-SENSOR_LINES = ["A,1/1/24,0:00,1,1,1,1,4.5,1", "A,1/1/24,0:01,2,1,1,1,5,1", "B,1/1/24,0:00,,,,,1", ""]
+SENSOR_LINES = [
+    "A,1/1/24,0:00,1,1,1,1,4.5,1",
+    "A,1/1/24,0:01,2,1,1,1,5,1",
+    "B,1/1/24,0:00,,,,,1",
+    "",
+]
 
 
 def flight_line(src, name, dst, miles):
@@ -115,13 +125,51 @@ def test_strict_loads_stop_at_a_bad_line(spark, export, tmp_path):
     with pytest.raises(BadLineError):
         ratings.export_report(spark, export, str(tmp_path / "ratings"), strict=True)
     good = flight_line(1, "A", 2, 10)
-    clean, dirty = write_lines(tmp_path / "a", [good]), write_lines(tmp_path / "b", [good, "cut,off"])
+    clean = write_lines(tmp_path / "a", [good])
+    dirty = write_lines(tmp_path / "b", [good, "cut,off"])
     assert delays.load_flights(spark, clean, str(tmp_path / "clean"), True)["flights"].count() == 1
     with pytest.raises(BadLineError, match="field_count in line .*cut,off"):
         delays.load_flights(spark, dirty, str(tmp_path / "dirty"), strict=True)
     assert not (tmp_path / "dirty" / "flights").exists()
 
 
+def test_the_fleet_report_uses_one_threshold_throughout(spark, awkward_dir):
+    inputs = ("sensor_readings", "pump_vendors", "pump_maintenance")
+    out = run_on_tables(pumps.fleet_report, spark, awkward_dir, *inputs, threshold=49.5)
+    statements = {
+        "health": pumps_sql.HEALTH_SUMMARY,
+        "vendor_rates": pumps_sql.VENDOR_ALERT_RATES,
+        "visit_effects": pumps_sql.MAINTENANCE_EFFECT,
+        "episodes": pumps_sql.LOW_EPISODES,
+        "anomalies": pumps_sql.PRESSURE_ANOMALIES,
+        "last_visits": pumps_sql.ALERT_LAST_VISIT,
+        "unmatched_alerts": pumps_sql.UNMATCHED_ALERTS,
+    }
+    for name, statement in statements.items():
+        assert_matches_sql(out[name], awkward_dir, statement.replace("psi < 5", "psi < 49.5"))
+
+
+def test_only_the_chosen_analyses_run(spark, awkward_dir):
+    def analyse(analyses):
+        inputs = ("airfields", "air_routes")
+        return run_on_tables(routes.analyse_network, spark, awkward_dir, *inputs, analyses=analyses)
+
+    out = analyse("degrees, triangles")
+    assert list(out.figures) == ["degrees_rows", "triangles_rows"]
+    assert_same_rows(out["triangles"], run_duckdb(awkward_dir, routes_sql.TRIANGLES))
+    with pytest.raises(ValueError, match="unknown analyses"):
+        analyse("degrees, diameter")
+
+
+def test_delay_statistics_and_similar_movies_are_stored(spark, awkward_dir):
+    out = run_on_tables(delays.delay_statistics, spark, awkward_dir, "flights")
+    assert_matches_sql(out["by_route"], awkward_dir, delays_sql.ROUTE_DELAYS)
+    assert_matches_sql(out["by_feature"], awkward_dir, delays_sql.DELAYS_BY_FEATURE)
+    assert_matches_sql(out["knock_on"], awkward_dir, delays_sql.KNOCK_ON_DELAYS)
+    out = run_on_tables(ratings.find_similar, spark, awkward_dir, "ratings")
+    assert_matches_sql(out["similar_movies"], awkward_dir, ratings_sql.SIMILAR_MOVIES)
+
+
 def test_the_command_line_runs_a_job_with_its_options(spark, tmp_path):
     write_lines(tmp_path / "inbox" / "a.csv", SENSOR_LINES)
     folders = [str(tmp_path / "inbox"), str(tmp_path / "out")]

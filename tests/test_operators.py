@@ -39,7 +39,8 @@ def test_sharded_lookup_equals_a_plain_join(spark, as_if_large, how):
 
 @pytest.mark.parametrize("hot_key", [1, None])
 def test_a_hot_key_is_spread_over_tasks(spark, as_if_large, no_coalescing, hot_key):
-    joined = lookup_join(keyed(spark, [hot_key] * 900, "a"), keyed(spark, [1], "b"), ["key"], "left")
+    rows = keyed(spark, [hot_key] * 900, "a")
+    joined = lookup_join(rows, keyed(spark, [1], "b"), ["key"], "left")
     assert largest_share(joined) < 0.35
 
 
@@ -47,7 +48,8 @@ def test_a_hot_key_is_spread_over_tasks(spark, as_if_large, no_coalescing, hot_k
 def test_fanout_is_whole_and_spread_whichever_side_is_hot(
     spark, as_if_large, no_coalescing, left, right
 ):
-    one, other = keyed(spark, [1] * left + [2, None], "a"), keyed(spark, [1] * right + [2, None], "b")
+    one = keyed(spark, [1] * left + [2, None], "a")
+    other = keyed(spark, [1] * right + [2, None], "b")
     joined = fanout_join(one, other, ["key"])
     assert_same_rows(joined, one.join(other, "key"))
     assert largest_share(joined) < 0.35

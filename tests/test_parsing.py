@@ -48,7 +48,8 @@ def test_only_real_days_parse(spark):
         "2/29/24": date(2024, 2, 29),
         "01/02/99": date(2099, 1, 2),
         "1/1/00": date(2000, 1, 1),
-        **dict.fromkeys(["2/29/23", "0/0/00", "13/1/24", "1/1/2024", "1/1/24 ", "2024-01-02", None]),
+        **dict.fromkeys(["2/29/23", "0/0/00", "13/1/24"]),
+        **dict.fromkeys(["1/1/2024", "1/1/24 ", "2024-01-02", None]),
     }
     assert evaluate(spark, expected, parse_day("line")) == list(expected.values())
 

@@ -101,8 +101,9 @@ def test_exactly_the_cold_rows_lack_a_prediction(spark, awkward_dir):
     for row in rows:
         assert (row.prediction is not None) == (row.user_id in users and row.movie_id in movies)
     scored = [row for row in rows if row.subset == "test" and row.prediction is not None]
+    gross = [row for row in scored if abs(row.rating - row.prediction) >= 3 and row.prediction > 0]
     assert out.figures == {
-        "false_positives": sum(abs(r.rating - r.prediction) >= 3 and r.prediction > 0 for r in scored),
+        "false_positives": len(gross),
         "without_prediction": len(rows) - len(train) - len(scored),
     }
 

@@ -176,11 +176,12 @@ def test_one_failing_output_stops_the_others(spark, tmp_path):
     assert not spark.streams.active
 
 
-def test_a_timed_run_on_an_empty_folder_ends_and_leaves_the_session_as_it_was(spark, tmp_path, lists):
+def test_a_timed_run_without_files_ends_and_leaves_the_session_as_it_was(spark, tmp_path, lists):
     (tmp_path / "inbox").mkdir()
     before = spark.conf.getAll
     pace = Pace(interval="1 second", run_seconds=2)
-    tables = streams.monitor(spark, str(tmp_path / "inbox"), *lists, str(tmp_path / "out"), pace=pace)
+    inbox, output = str(tmp_path / "inbox"), str(tmp_path / "out")
+    tables = streams.monitor(spark, inbox, *lists, output, pace=pace)
     assert [rows.count() for rows in tables.values()] == [0, 0, 0]
     assert not spark.streams.active
     assert spark.conf.getAll == before

@@ -58,7 +58,9 @@ def test_following_the_rules_by_hand_gives_the_node_counts(spark, request, folde
         assert (node.feature is None) == (node.prediction is not None) == (2 * number not in nodes)
 
 
-@pytest.mark.parametrize("query", [queries.delay_tree_test_error, queries.delay_tree_category_error])
+@pytest.mark.parametrize(
+    "query", [queries.delay_tree_test_error, queries.delay_tree_category_error]
+)
 def test_held_out_error(spark, large_dir, query):
     found = query(spark, large_dir).first()
     statement = f"SELECT count(*), count(*) FILTER (label = 1) FROM ({duckdb_sql.FEATURES})"
