@@ -9,6 +9,12 @@ FROM (SELECT line_id, {typed_fields(FLOWN.fields)}
       FROM (SELECT line_id, string_split(line, ',') AS f FROM flight_lines))
 WHERE COLUMNS(*) NOT NULL"""
 
+LINES_WITH_SCHEDULE = f"""
+SELECT line_id FROM (SELECT line_id, string_split(line, ',') AS f FROM flight_lines)
+WHERE len(f) >= 17
+  AND {" AND ".join(number(f"f[{place}]", "int") + " NOT NULL" for place in (1, 2))}
+  AND {" AND ".join(number(f"f[{place}]", "double") + " NOT NULL" for place in (10, 13, 16))}"""
+
 INFERRED_TYPES = f"""
 WITH fields AS (
     SELECT unnest(range(1, 18))::INT AS field_no, unnest({list(FLIGHT)}) AS column_name,

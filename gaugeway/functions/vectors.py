@@ -5,13 +5,20 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# With more products than this, the generated method is too long for the JVM to compile.
+_MOST_WRITTEN_OUT = 24
 
-def dot(left: str, right: str, length: int) -> Column:
+
+def dot(left: str, right: str, length: int | None = None) -> Column:
     """The dot product of two arrays in double precision; null if either is null.
 
-    The sum is written out because Spark generates code for it, unlike for ``aggregate``.
+    Given a small ``length``, the sum is written out, which runs about three times as fast.
+    Give it for only one product per row.
     """
-    return F.expr(" + ".join(f"double({left}[{i}]) * {right}[{i}]" for i in range(length)))
+    if length and length <= _MOST_WRITTEN_OUT:
+        return F.expr(" + ".join(f"double({left}[{i}]) * {right}[{i}]" for i in range(length)))
+    products = F.zip_with(left, right, lambda x, y: x.cast("double") * y)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
 def sum_arrays(column: str) -> Column:

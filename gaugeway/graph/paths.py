@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gaugeway.graph.model import lot, reverse
 from gaugeway.operators.joins import fanout_join, prepared_join
 from gaugeway.plans.reuse import STEPS_PER_STATE, StateTrail, materialize, materialize_with
+from gaugeway.plans.sizing import shuffle_partitions
 
 # A search that is still going after this many stored states is crawling along long chains.
 STATES_BEFORE_SHORTCUTS = 8
@@ -146,7 +147,8 @@ def one_stop_connections(edges: DataFrame) -> DataFrame:
     links = materialize(
         edges.where(different).groupBy("src", "dst").agg(F.min("distance").alias("distance"))
     )
-    first = links.toDF("src", "stop", "first_leg")
+    tasks = shuffle_partitions(edges.sparkSession)
+    first = links.toDF("src", "stop", "first_leg").repartition(tasks, "src", "stop")
     second = links.toDF("stop", "dst", "second_leg")
     miles = (F.col("first_leg").cast("bigint") + F.col("second_leg")).alias("miles")
     return (

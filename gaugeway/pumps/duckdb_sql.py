@@ -244,3 +244,14 @@ FULL JOIN (SELECT DISTINCT resid, true AS listed FROM pump_vendors) USING (resid
 FULL JOIN (SELECT resid, count(*) AS visits, max({day("event_date")}) AS last_visit_date
            FROM pump_maintenance GROUP BY resid) m USING (resid)
 WHERE resid NOT NULL"""
+
+SORTED_PRESSURES = """
+SELECT resid, list(psi ORDER BY psi) FROM sensor_readings WHERE psi NOT NULL GROUP BY resid"""
+
+LATEST_NEXT_DAY_LABELS = f"""
+WITH days AS (
+    SELECT resid, {day("read_date")} AS day, count(*) FILTER (psi < 5) > 0 AS alerted
+    FROM sensor_readings GROUP BY ALL)
+SELECT today.resid, today.day AS stats_date, tomorrow.alerted::INT AS label
+FROM days today JOIN days tomorrow ON today.resid = tomorrow.resid AND today.day + 1 = tomorrow.day
+QUALIFY today.day = max(today.day) OVER ()"""

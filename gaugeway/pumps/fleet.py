@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from gaugeway.functions.clock import parse_day
 from gaugeway.operators.joins import lookup_join
 from gaugeway.pumps.alerts import LOW_PSI, is_low
-from gaugeway.pumps.readings import listed_pumps
 
 
 def typed_register(vendors: DataFrame) -> DataFrame:
@@ -93,27 +92,35 @@ def health_summary(
     readings: DataFrame, vendors: DataFrame, visits: DataFrame, threshold: float = LOW_PSI
 ) -> DataFrame:
     """One overview row for each pump named anywhere, silent and unregistered ones included."""
+    day = parse_day("read_date")
     activity = (
-        readings.where(F.isnotnull("resid"))
-        .withColumn("day", parse_day("read_date"))
-        .groupBy("resid")
+        readings.groupBy("resid", "read_date")
         .agg(
             F.count("*").alias("readings"),
             F.count_if(is_low(threshold)).alias("alerts"),
-            F.avg("psi").alias("avg_psi"),
-            F.max("day").alias("last_reading_date"),
-            F.max(F.when(is_low(threshold), F.col("day"))).alias("last_alert_date"),
+            F.sum("psi").alias("psi_sum"),
+            F.count("psi").alias("psi_values"),
         )
+        .withColumns({"reading_day": day, "alert_day": F.when(F.col("alerts") > 0, day)})
     )
-    upkeep = (
-        visits.where(F.isnotnull("resid"))
-        .groupBy("resid")
-        .agg(F.count("*").alias("visits"), F.max(parse_day("event_date")).alias("last_visit_date"))
+    upkeep = visits.select(
+        "resid", F.lit(True).alias("is_visit"), parse_day("event_date").alias("visit_day")
     )
+    listings = vendors.select("resid", F.lit(True).alias("is_listing"))
     # A union needs one shuffle, where two full joins would need another in between.
-    facts = activity.unionByName(upkeep, allowMissingColumns=True).unionByName(
-        listed_pumps(vendors, "registered"), allowMissingColumns=True
+    return (
+        activity.unionByName(upkeep, allowMissingColumns=True)
+        .unionByName(listings, allowMissingColumns=True)
+        .where(F.isnotnull("resid"))
+        .groupBy("resid")
+        .agg(
+            (F.count("is_listing") > 0).alias("registered"),
+            F.zeroifnull(F.sum("readings")).alias("readings"),
+            F.zeroifnull(F.sum("alerts")).alias("alerts"),
+            F.count("is_visit").alias("visits"),
+            F.try_divide(F.sum("psi_sum"), F.sum("psi_values")).alias("avg_psi"),
+            F.max("reading_day").alias("last_reading_date"),
+            F.max("alert_day").alias("last_alert_date"),
+            F.max("visit_day").alias("last_visit_date"),
+        )
     )
-    defaults = {"registered": False, "readings": 0, "alerts": 0, "visits": 0}
-    columns = [*defaults, "avg_psi", "last_reading_date", "last_alert_date", "last_visit_date"]
-    return facts.groupBy("resid").agg(*(F.max(c).alias(c) for c in columns)).fillna(defaults)

@@ -42,7 +42,9 @@ class LateReadingLedger:
     def add(self, readings: DataFrame, batch_id: int) -> None:
         """Take in a batch. Repeating it after a failure completes the tables that lack it."""
         rows = timed(readings).withColumn("second", F.unix_seconds("event_time"))
-        newest = rows.groupBy("delivery").agg(F.max("second").alias("newest"))
+        # The same few clock texts recur all over a batch, so each is parsed just once for this.
+        clocks = timed(readings.select("delivery", "read_date", "read_time").distinct())
+        newest = clocks.groupBy("delivery").agg(F.max(F.unix_seconds("event_time")).alias("newest"))
         self._newest.accumulate(batch_id, newest, _keep_newest)
 
         # One row per delivery, so a window over all of them stays small.

@@ -1,10 +1,10 @@
 """Patterns along a pump's timeline: low-pressure episodes, working runs and sudden departures.
 
-Readings are first reduced to one row per pump and minute, and windows cover one pump-day.
-So no task sorts more than about 1,500 rows of a pump, however much that pump reports.
+Readings are first reduced to at most one row per pump and minute, and windows cover one
+pump-day. So no task sorts more than about 1,500 rows of a pump, however much that pump reports.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeway.operators.joins import lookup_join
@@ -27,32 +27,58 @@ _WORKING_RUN = RunRule(
 _EPISODE = RunRule("resid", SILENCE_SECONDS, {"alerts": F.sum, "min_psi": F.min}, state=("low",))
 
 
-def _by_minute(timed_readings: DataFrame, *aggregates) -> DataFrame:
-    minutes = timed_readings.groupBy("resid", F.col("event_time").alias("first_time"))
-    return minutes.agg(*aggregates).withColumn("last_time", F.col("first_time"))
+def _spans(timed_readings: DataFrame, seconds: int, *aggregates: Column) -> DataFrame:
+    """Each pump's readings per slot of ``seconds``, with their ``first_time`` and ``last_time``."""
+    slot = F.floor(F.unix_seconds("event_time") / seconds).alias("slot")
+    ends = F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time")
+    return timed_readings.groupBy("resid", slot).agg(*ends, *aggregates).drop("slot")
 
 
 def low_episodes(readings: DataFrame, threshold: float = LOW_PSI) -> DataFrame:
     """Incidents: a pump's minutes with an alert, unbroken by a normal minute or by silence."""
-    minutes = _by_minute(
-        pressure_timeline(readings),
-        F.count_if(is_low(threshold)).alias("alerts"),
+    low_minutes = _spans(
+        pressure_timeline(readings.where(is_low(threshold))),
+        60,
+        F.count("*").alias("alerts"),
         F.min("psi").alias("min_psi"),
-    ).withColumn("low", F.col("alerts") > 0)
-    stretches = _EPISODE.across_days(_EPISODE.within_days(minutes))
+    )
+    normal_minutes = _interruptions(pressure_timeline(readings), threshold)
+    minutes = low_minutes.unionByName(normal_minutes, allowMissingColumns=True)
+    by_day = _EPISODE.within_days(minutes.withColumn("low", F.isnotnull("alerts")))
+    stretches = _EPISODE.across_days(by_day)
     return stretches.where("low").select("resid", "first_time", "last_time", "alerts", "min_psi")
 
 
+def _interruptions(timeline: DataFrame, threshold: float) -> DataFrame:
+    """The normal minutes of the hours in which a pump alerts. No others can break an episode.
+
+    A pump's hour is shuffled as two sets of minutes, with one bit for each minute.
+    """
+    hour = F.floor(F.unix_seconds("event_time") / 3600).alias("hour")
+    bit = F.expr("shiftleft(1L, int(pmod(unix_seconds(event_time), 3600) / 60))")
+    start = F.timestamp_seconds(F.col("hour") * 3600 + F.col("minute") * 60)
+    return (
+        timeline.groupBy("resid", hour)
+        .agg(F.bit_or(bit).alias("reported"), F.bit_or(F.when(is_low(threshold), bit)).alias("low"))
+        .where("low IS NOT NULL")
+        .withColumn("minute", F.explode(F.sequence(F.lit(0), F.lit(59))))
+        .where("getbit(reported, minute) = 1 AND getbit(low, minute) = 0")
+        .select("resid", start.alias("first_time"), start.alias("last_time"))
+    )
+
+
 def day_runs(readings: DataFrame) -> DataFrame:
     """Working runs cut at midnight, with totals that further readings can be merged into."""
-    minutes = _by_minute(
+    # A slot as long as the allowed silence has no room for a gap, so it is all of one run.
+    slots = _spans(
         timed(readings.where(F.isnotnull("resid"))),
+        SILENCE_SECONDS,
         F.count("*").alias("readings"),
         F.count_if(is_low()).alias("alerts"),
         F.count("psi").alias("psi_values"),
         F.sum("psi").alias("psi_sum"),
     )
-    return _WORKING_RUN.within_days(minutes)
+    return _WORKING_RUN.within_days(slots)
 
 
 def whole_runs(runs_by_day: DataFrame) -> DataFrame:

@@ -16,7 +16,6 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeway.functions.numbers import is_finite
 from gaugeway.functions.vectors import dot, mean_arrays
 from gaugeway.operators.joins import lookup_join
 from gaugeway.operators.ranking import number_rows
@@ -29,6 +28,10 @@ from gaugeway.storage import child, read_text, write_text
 BLOCK_RATINGS = 4_000_000
 _LEAST_BLOCK_RATINGS = 50_000
 
+# A damaged rating beyond this, such as a time in the wrong field, is learnt as this. Taken as
+# it stands, one would be enough to make the solver's equations singular.
+RATING_BOUND = 10_000.0
+
 _KINDS = ("user", "movie")
 
 
@@ -78,7 +81,7 @@ class Recommender:
 
 def predict_each(models: Mapping[str, Recommender], pairs: DataFrame) -> DataFrame:
     """Add each model's prediction under its name, joining ``pairs`` just once per kind of id."""
-    scored = pairs
+    scored, is_single = pairs, len(models) == 1
     for kind in _KINDS:
         key = f"{kind}_id"
         tables = [
@@ -86,21 +89,24 @@ def predict_each(models: Mapping[str, Recommender], pairs: DataFrame) -> DataFra
             for name, model in models.items()
         ]
         factors = reduce(lambda wide, table: wide.join(table, key, "full"), tables)
-        if len(tables) > 1:
+        if not is_single:
             factors = materialize(factors)
         scored = lookup_join(scored, factors, [key], "left", counted_on=pairs)
-    predictions = [
-        dot(f"_user_{name}", f"_movie_{name}", model.settings.rank).alias(name)
+    predictions = {
+        name: dot(f"_user_{name}", f"_movie_{name}", model.settings.rank if is_single else None)
         for name, model in models.items()
-    ]
-    return scored.select(*pairs.columns, *predictions)
+    }
+    return scored.withColumns(predictions).select(*pairs.columns, *predictions)
 
 
 class TrainingSet:
-    """Finite ratings under dense ids, prepared once for any number of fits."""
+    """Ratings other than NaN under dense ids, prepared once for any number of fits."""
 
     def __init__(self, ratings: DataFrame, block_ratings: int = BLOCK_RATINGS):
-        rows = ratings.where(is_finite(F.col("rating"))).select("user_id", "movie_id", "rating")
+        bounded = F.greatest(F.least("rating", F.lit(RATING_BOUND)), F.lit(-RATING_BOUND))
+        rows = ratings.dropna(subset=["rating"]).select(
+            "user_id", "movie_id", bounded.cast("float").alias("rating")
+        )
         self._numbers = _number_entities(rows, block_ratings)
         self._rows, found = materialize_with(
             _under_numbers(rows, self._numbers), ratings=F.count("*"), split=F.max("split")

@@ -62,6 +62,18 @@ def test_the_alert_report_reads_csv_and_a_rerun_replaces_only_its_outputs(spark,
     assert (output / "notes.txt").exists()
 
 
+@pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
+def test_the_alert_reports_statistics_are_those_of_its_lines(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    inputs = ("sensor_lines", "pump_vendors", "pump_maintenance")
+    out = run_on_tables(pumps.alert_report, spark, data_dir, *inputs)
+    statements = {"mean_psi": pumps_sql.MEAN_PSI, "daily_stats": pumps_sql.ROUNDED_DAILY_STATS}
+    for name, statement in statements.items():
+        on_lines = statement.replace("sensor_readings", f"({pumps_sql.PARSED_READINGS})")
+        assert_matches_sql(out[name], data_dir, on_lines)
+    assert out.figures["records"] == len(run_duckdb(data_dir, pumps_sql.PARSED_READINGS))
+
+
 def test_one_jobs_table_is_the_next_ones_input(spark, tmp_path):
     lines = write_lines(tmp_path / "sensors.csv", [*SENSOR_LINES, "C,2/30/24,0:00"])
     loaded = pumps.load_readings(spark, lines, str(tmp_path / "loaded"))

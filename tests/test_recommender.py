@@ -63,6 +63,15 @@ def test_a_user_too_large_for_one_block_is_still_fitted_well(spark, sample_dir,
         assert loss == pytest.approx(least, rel=0.01, abs=1e-3)
 
 
+def test_damaged_ratings_do_not_stop_the_fit(spark, tmp_path):
+    # Made-up damage: a time in the rating's field, an overflow, and no number at all.
+    damaged = [(1, 1, 1.7e9, 0), (500, 2, -math.inf, 0), (501, 2, math.nan, 0)]
+    folder = write_tables(tmp_path, ratings=RATINGS + damaged)
+    users = vectors(run_on_tables(jobs.train_recommender, spark, folder, "ratings").users)
+    assert 500 in users and 501 not in users
+    assert np.isfinite(list(users.values())).all()
+
+
 def test_a_reloaded_model_predicts_dot_products(spark, awkward_model, as_if_large, tmp_path):
     awkward_model.save(str(tmp_path))
     users, movies = vectors(awkward_model.users), vectors(awkward_model.movies)

@@ -12,9 +12,10 @@ from gaugeway.operators.dictionaries import build_dictionaries
 from gaugeway.operators.sampling import assign
 from gaugeway.operators.trees import Tree
 from gaugeway.plans.reuse import materialize
+from gaugeway.pumps import duckdb_sql as pumps_sql
 from gaugeway.pumps import queries as pumps
 from gaugeway.sources.tables import read_table, run_on_tables
-from tests.support import rows_of, run_duckdb, write_lines, write_tables
+from tests.support import assert_matches_sql, rows_of, run_duckdb, write_lines, write_tables
 
 
 def assert_share(part, whole, target):
@@ -79,6 +80,10 @@ def test_the_delay_job_reports_its_error(spark, large_dir):
     wrong = sum(label != prediction for _, label, prediction in rows)
     assert (out.figures["predictions"], out.figures["wrong_predictions"]) == (len(rows), wrong)
     assert out.figures["error_ratio"] == wrong / len(rows) < 0.37
+    examples = Counter(label for (label,) in rows_of(out["features"].select("label")))
+    held_out = Counter(label for _, label, _ in rows)
+    assert_share(held_out[1], examples[1], 0.3)
+    assert_share(held_out[0], examples[0], 0.15 * 0.3)
     assert out.figures["accepted_flights"] + out.figures["rejected_flights"] == len(lateness)
 
 
@@ -115,6 +120,11 @@ def test_lines_predicted_late_are_late_far_more_often(spark, sample_dir):
     assert rates[1] >= 2 * rates[0]
 
 
+def test_exactly_the_lines_with_a_schedule_are_scored(spark, awkward_dir):
+    scored = queries.stream_delay_scoring(spark, awkward_dir)
+    assert_matches_sql(scored.select("line_id"), awkward_dir, duckdb_sql.LINES_WITH_SCHEDULE)
+
+
 def test_a_resumed_stream_scores_as_the_fitted_model_does(spark, sample_dir, tmp_path):
     location, inbox, output = (str(tmp_path / name) for name in ("model", "inbox", "out"))
     model = jobs.train_tree(spark, f"{sample_dir}/flights.parquet", location)
@@ -177,6 +187,14 @@ def test_pumps_at_risk_alert_more_often(spark, large_dir):
     assert area > 0.58
 
 
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+def test_the_forecast_scores_each_pump_of_the_latest_example_day(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    scored = pumps.pump_next_day_alert_model(spark, data_dir)
+    assert_matches_sql(scored.drop("risk"), data_dir, pumps_sql.LATEST_NEXT_DAY_LABELS)
+    assert all(0 <= row.risk <= 1 for row in scored.collect())
+
+
 def test_the_forecast_learns_from_earlier_days_only(spark, tmp_path):
     def forecast(name, *days):
         readings = [(pump, day, None, *[None] * 4, psi, None, 1) for pump, day, psi in days]
