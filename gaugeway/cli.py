@@ -25,9 +25,11 @@ JOBS: dict[str, Callable] = {
     "load-readings": pumps.load_readings,
     "load-register": pumps.load_register,
     "time-readings": pumps.time_readings,
+    "check-deliveries": pumps.check_deliveries,
     "merge-deliveries": pumps.merge_deliveries,
     "alert-report": pumps.alert_report,
     "fleet-report": pumps.fleet_report,
+    "forecast-alerts": pumps.forecast_alerts,
     "stream-ingest": streams.ingest,
     "stream-monitor": streams.monitor,
     "stream-windows": streams.window_reports,
@@ -71,6 +73,7 @@ JOBS: dict[str, Callable] = {
     "query": run_query,
     "sql": catalog.run_sql,
     "stream-sql": catalog.run_stream_sql,
+    "snapshot": catalog.snapshot,
 }
 
 

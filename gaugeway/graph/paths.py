@@ -7,7 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeway.graph.model import lot, reverse
+from gaugeway.graph.model import degrees, lot, reverse, undirected, with_both_ends
 from gaugeway.operators.joins import fanout_join, prepared_join
 from gaugeway.plans.reuse import STEPS_PER_STATE, StateTrail, materialize, materialize_with
 from gaugeway.plans.sizing import shuffle_partitions
@@ -65,43 +65,48 @@ def _one_hop_further(state: DataFrame, follow: Callable[[DataFrame], DataFrame])
 def with_shortcuts(hops: DataFrame) -> DataFrame:
     """Add edges that leap along chains, so that a chain of n vertices takes about log n steps.
 
-    Level by level, a random set of non-adjacent vertices with at most two neighbours is
-    bypassed. A shortcut stands for a real path with its weight and number of hops, so no
-    result changes, and each vertex adds two at most.
+    Level by level, a random set of non-adjacent vertices inside chains is bypassed. A shortcut
+    stands for a real path with its weight and number of hops, so no result changes, and each
+    vertex adds two at most.
     """
-    everything, remaining = hops, hops.where(F.col("src") != F.col("dst"))
+    everything, chains = hops, materialize(_along_chains(hops))
     for level in count():
-        passed = materialize(_passable(remaining, level))
-        into = remaining.selectExpr("src", "dst AS via", "weight", "hops").join(passed, "via")
-        onward = remaining.selectExpr("src AS via", "dst", "weight AS more", "hops AS further")
-        leaps = (
-            into.join(onward.join(passed, "via"), "via")
-            .where(F.col("src") != F.col("dst"))
-            .selectExpr("src", "dst", "weight + more AS weight", "hops + further AS hops")
-        )
-        leaps, found = materialize_with(leaps, leaps=F.count("*"))
+        chains, found = materialize_with(_bypass_some(chains, level), leaps=F.count_if("is_leap"))
         if not found["leaps"]:
             return materialize(everything)
-        everything = everything.unionByName(leaps)
-        for end in ("src", "dst"):
-            remaining = remaining.join(passed.toDF(end), end, "left_anti")
-        remaining = materialize(
-            remaining.unionByName(leaps)
-            .groupBy("src", "dst")
-            .agg(F.min(F.struct("weight", "hops")).alias("best"))
-            .select("src", "dst", "best.*")
-        )
-
-
-def _passable(edges: DataFrame, level: int) -> DataFrame:
-    """Vertices (``via``) with exactly two neighbours, of which no two are adjacent."""
-    adjacent = edges.select("src", "dst").union(edges.select("dst", "src")).distinct()
-    return (
-        adjacent.groupBy("src")
-        .agg(F.count("*").alias("neighbours"), F.min(lot("dst", level)).alias("rival"))
-        .where((F.col("neighbours") == 2) & (lot("src", level) < F.col("rival")))
-        .select(F.col("src").alias("via"))
+        everything = everything.unionByName(chains.where("is_leap").select(*hops.columns))
+
+
+def _along_chains(hops: DataFrame) -> DataFrame:
+    """The edges at vertices with exactly two neighbours, flagged ``src_inner`` or ``dst_inner``."""
+    inner = degrees(undirected(hops)).where("degree = 2").select("id", F.lit(True).alias("inner"))
+    flagged = with_both_ends(hops.where("src != dst"), materialize(inner), "left")
+    return flagged.where("src_inner OR dst_inner")
+
+
+def _bypass_some(chains: DataFrame, level: int) -> DataFrame:
+    """The chains without the inner vertices that drew a lower lot than their inner neighbours."""
+    sides = "stack(2, src, src_inner, dst, dst_inner, dst, dst_inner, src, src_inner)"
+    is_beaten = F.col("rival_inner") & (lot("rival", level) < lot("id", level))
+    passed = (
+        chains.selectExpr(f"{sides} AS (id, is_inner, rival, rival_inner)")
+        .where("is_inner")
+        .groupBy("id")
+        .agg((F.count_if(is_beaten) == 0).alias("passed"))
+        .where("passed")
+    )
+    marked = with_both_ends(chains, materialize(passed), "left")
+    into = marked.where("dst_passed").selectExpr("src", "src_inner", "dst AS via", "weight", "hops")
+    onward = marked.where("src_passed").selectExpr(
+        "src AS via", "dst", "dst_inner", "weight AS more_weight", "hops AS more_hops"
+    )
+    ends = ["src", "dst", "src_inner", "dst_inner"]
+    leaps = into.join(onward, "via").selectExpr(
+        *ends, "weight + more_weight AS weight", "hops + more_hops AS hops", "true AS is_leap"
     )
+    untouched = marked.where("src_passed IS NULL AND dst_passed IS NULL")
+    kept = untouched.selectExpr(*ends, "weight", "hops", "false AS is_leap")
+    return kept.unionByName(leaps.where("src != dst"))
 
 
 def busiest_sources(links: DataFrame, how_many: int) -> DataFrame:

@@ -17,8 +17,8 @@ _ROW_BITS = 33
 
 def top(rows: DataFrame, order: Order, count: int) -> DataFrame:
     """The first ``count`` rows, with ``place`` from 1. Each task passes on only that many."""
-    place = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(count).select(place.alias("place"), "*")
+    winners = rows.orderBy(*order).limit(count).coalesce(1).sortWithinPartitions(*order)
+    return winners.select((F.monotonically_increasing_id() + 1).cast("int").alias("place"), "*")
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, count: int) -> DataFrame:

@@ -9,7 +9,7 @@ TASK_EDGES_SETTING = "spark.gaugeway.taskEdges"
 DEFAULT_TASK_EDGES = 500_000
 
 # The least compressed input that is worth a task, and the usual size of a Parquet row group.
-_LEAST_TASK_BYTES = 1 << 20
+_LEAST_TASK_BYTES = 256 << 10
 _ROW_GROUP_BYTES = 128 << 20
 
 

@@ -9,7 +9,7 @@ from gaugeway.functions.numbers import is_finite
 from gaugeway.operators.measures import extremes_and_mean
 from gaugeway.operators.trees import with_vector
 from gaugeway.plans.reuse import materialize_with, with_column_once
-from gaugeway.pumps.alerts import is_low
+from gaugeway.pumps.alerts import LOW_PSI, is_low
 from gaugeway.pumps.readings import MEASURES
 
 FEATURES = [f"{kind}_{measure}" for measure in MEASURES for kind in ("max", "min", "avg")]
@@ -19,7 +19,7 @@ FEATURES = [f"{kind}_{measure}" for measure in MEASURES for kind in ("max", "min
 _MISSING = -1e30
 
 
-def daily_examples(readings: DataFrame) -> DataFrame:
+def daily_examples(readings: DataFrame, threshold: float = LOW_PSI) -> DataFrame:
     """A pump's statistics for a day, with ``label`` 1 if it alerts on the next calendar day.
 
     A day is an example only if the pump reports on the next one too.
@@ -29,7 +29,7 @@ def daily_examples(readings: DataFrame) -> DataFrame:
         with_column_once(named, "stats_date", parse_day("read_date"))
         .where(F.isnotnull("stats_date"))
         .groupBy("resid", "stats_date")
-        .agg(*extremes_and_mean(MEASURES), F.count_if(is_low()).alias("alerts"))
+        .agg(*extremes_and_mean(MEASURES), F.count_if(is_low(threshold)).alias("alerts"))
     )
     by_date = Window.partitionBy("resid").orderBy("stats_date")
     return (
@@ -40,15 +40,16 @@ def daily_examples(readings: DataFrame) -> DataFrame:
     )
 
 
-def next_day_risk(readings: DataFrame, depth: int = 5, least_leaf_share: float = 0.02) -> DataFrame:
+def next_day_risk(
+    readings: DataFrame, threshold: float = LOW_PSI, depth: int = 5, least_leaf_share: float = 0.02
+) -> DataFrame:
     """Fit on all example days but the latest, and score that one.
 
     The tree is a regression tree on the labels, which splits as a Gini tree does. Spark's
     classifier would merge all leaves in which alerts are the minority, and lose their risks.
     """
-    examples, found = materialize_with(
-        daily_examples(readings), earliest=F.min("stats_date"), latest=F.max("stats_date")
-    )
+    days = {"earliest": F.min("stats_date"), "latest": F.max("stats_date")}
+    examples, found = materialize_with(daily_examples(readings, threshold), **days)
     examples = with_vector(examples, FEATURES)
     is_held_out = F.col("stats_date") == F.lit(found["latest"])
     if found["earliest"] == found["latest"]:

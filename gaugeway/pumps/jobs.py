@@ -1,13 +1,15 @@
 """Batch jobs on pump data. Inputs are headerless CSV files or Parquet tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeway.plans.concurrency import side_by_side
 from gaugeway.plans.reuse import materialize_with
-from gaugeway.pumps import alerts, fleet, statistics, timeline
+from gaugeway.pumps import alerts, fleet, forecast, statistics, timeline
 from gaugeway.pumps.daily_table import DailyPressureTable
-from gaugeway.pumps.readings import event_time, parse_readings
+from gaugeway.pumps.readings import event_time, parse_readings, quality_by_delivery
 from gaugeway.sinks.output import JobOutput, preview
 from gaugeway.sources.csv_files import read_list
 from gaugeway.sources.lines import read_lines
@@ -46,6 +48,19 @@ def time_readings(spark: SparkSession, readings: str, output: str) -> JobOutput:
     return out.report()
 
 
+def check_deliveries(spark: SparkSession, deliveries: str, vendors: str, output: str) -> JobOutput:
+    """Write each delivery's ``quality``: missing values, bad times, unknown pumps, resent rows."""
+    register = read_list(spark, vendors, VENDOR)
+    faults = ("null_resid", "null_psi", "bad_time", "unknown_pump", "resent")
+    out = JobOutput(spark, output)
+    out.write(
+        "quality",
+        quality_by_delivery(_read_deliveries(spark, deliveries), register),
+        **{name: F.zeroifnull(F.sum(name)) for name in ("readings", *faults)},
+    )
+    return out.report()
+
+
 def merge_deliveries(
     spark: SparkSession, deliveries: str, table: str, through_delivery: int
 ) -> DataFrame:
@@ -55,7 +70,7 @@ def merge_deliveries(
     their own days. Repeating a merge, finished or not, leaves the table right.
     """
     stored = DailyPressureTable(spark, table)
-    stored.merge(read_parquet(spark, deliveries, TABLES["sensor_readings"]), through_delivery)
+    stored.merge(_read_deliveries(spark, deliveries), through_delivery)
     return stored.read()
 
 
@@ -94,8 +109,8 @@ def alert_report(
         out.write_all(daily_stats=days.drop(*totals), mean_psi=days.groupBy("resid").agg(mean))
         out.figures.update(found)
 
-    side_by_side(spark, [write_alerts, write_statistics])
-    return out.report(reading_preview=preview(readings))
+    shown, _, _ = side_by_side(spark, [partial(preview, readings), write_alerts, write_statistics])
+    return out.report(reading_preview=shown)
 
 
 def fleet_report(
@@ -121,3 +136,17 @@ def fleet_report(
         unmatched_alerts=alerts.unmatched(low, register, visits),
     )
     return out.report()
+
+
+def forecast_alerts(
+    spark: SparkSession, readings: str, output: str, threshold: float = alerts.LOW_PSI
+) -> JobOutput:
+    """Write each pump's predicted ``risks`` of an alert on the newest day, and what happened."""
+    risks = forecast.next_day_risk(read_list(spark, readings, READING), threshold)
+    out = JobOutput(spark, output)
+    out.write("risks", risks, pumps=F.count("*"), mean_risk=F.avg("risk"), alerted=F.avg("label"))
+    return out.report()
+
+
+def _read_deliveries(spark: SparkSession, location: str) -> DataFrame:
+    return read_parquet(spark, location, TABLES["sensor_readings"])

@@ -34,8 +34,13 @@ def event_time() -> Column:
 
 
 def timed(readings: DataFrame) -> DataFrame:
-    """The readings that have an event time, with it as ``event_time``."""
-    return with_column_once(readings, "event_time", event_time()).where(F.isnotnull("event_time"))
+    """The readings that have an event time, with it as ``event_time``.
+
+    For a feed that writes times in another way, add that column yourself and it is used as given.
+    """
+    if "event_time" not in readings.columns:
+        readings = with_column_once(readings, "event_time", event_time())
+    return readings.where(F.isnotnull("event_time"))
 
 
 def pressure_timeline(readings: DataFrame) -> DataFrame:

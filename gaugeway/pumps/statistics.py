@@ -10,7 +10,7 @@ from gaugeway.operators.measures import (
     combine_totals,
     extremes_and_mean,
 )
-from gaugeway.pumps.alerts import is_low
+from gaugeway.pumps.alerts import LOW_PSI, is_low
 from gaugeway.pumps.readings import MEASURES, pressure_timeline, timed
 
 # The sliding windows of the event counts and of the pressure statistics.
@@ -86,7 +86,9 @@ def window_measure_stats(readings: DataFrame, windows: Windows = TEN_MINUTES) ->
     return by_window(timed(readings), ["resid"], windows, aggregates)
 
 
-def active_pumps(readings: DataFrame, windows: Windows = HALF_DAYS) -> DataFrame:
+def active_pumps(
+    readings: DataFrame, threshold: float = LOW_PSI, windows: Windows = HALF_DAYS
+) -> DataFrame:
     """Per window, estimates of how many pumps report and how many alert.
 
     A window's state is two sketches of a few kilobytes, whatever the size of the fleet.
@@ -99,12 +101,12 @@ def active_pumps(readings: DataFrame, windows: Windows = HALF_DAYS) -> DataFrame
     aggregates = [
         F.count("*").alias("readings"),
         estimate(pump).alias("approx_pumps"),
-        estimate(F.when(is_low(), pump)).alias("approx_alerting_pumps"),
+        estimate(F.when(is_low(threshold), pump)).alias("approx_alerting_pumps"),
     ]
     return by_window(timed(readings.where(F.isnotnull("resid"))), [], windows, aggregates)
 
 
-def latest_state(readings: DataFrame) -> DataFrame:
+def latest_state(readings: DataFrame, threshold: float = LOW_PSI) -> DataFrame:
     """Each pump's newest pressure (the lowest of that minute) and the time of its last alert."""
     newest_first = (-F.unix_seconds("event_time")).alias("age")
     return (
@@ -112,8 +114,9 @@ def latest_state(readings: DataFrame) -> DataFrame:
         .groupBy("resid")
         .agg(
             F.min(F.struct(newest_first, "psi", "event_time")).alias("latest"),
-            F.max(F.when(is_low(), F.col("event_time"))).alias("last_alert_time"),
+            F.max(F.when(is_low(threshold), F.col("event_time"))).alias("last_alert_time"),
         )
         .select("resid", "latest.event_time", "latest.psi", "last_alert_time")
-        .select("resid", "event_time", "psi", is_low().alias("in_alert"), "last_alert_time")
+        .withColumn("in_alert", is_low(threshold))
+        .select("resid", "event_time", "psi", "in_alert", "last_alert_time")
     )

@@ -159,26 +159,42 @@ def keep_psi_stats(spark: SparkSession, readings: str, output: str, pace: Pace =
 
 
 def keep_latest_state(
-    spark: SparkSession, readings: str, output: str, buckets: int = BUCKETS, pace: Pace = Pace()
+    spark: SparkSession,
+    readings: str,
+    output: str,
+    threshold: float = alerts.LOW_PSI,
+    buckets: int = BUCKETS,
+    pace: Pace = Pace(),
 ) -> Tables:
     """Keep each pump's newest pressure and alert state in ``latest_state``."""
-    state = statistics.latest_state(stream_readings(spark, readings, pace.files_per_batch))
+    stream = stream_readings(spark, readings, pace.files_per_batch)
+    state = statistics.latest_state(stream, threshold)
     job = StreamJob(spark, output, pace)
     job.upsert("latest_state", state, ["resid"], by_bucket(["resid"], buckets))
     return job.run()
 
 
 def keep_active_pumps(
-    spark: SparkSession, readings: str, output: str, pace: Pace = Pace()
+    spark: SparkSession,
+    readings: str,
+    output: str,
+    threshold: float = alerts.LOW_PSI,
+    pace: Pace = Pace(),
 ) -> Tables:
     """Keep estimates of reporting and alerting pumps per 12-hour window in ``active_pumps``."""
-    estimates = statistics.active_pumps(stream_readings(spark, readings, pace.files_per_batch))
+    stream = stream_readings(spark, readings, pace.files_per_batch)
     job = StreamJob(spark, output, pace)
-    job.republish("active_pumps", estimates)
+    job.republish("active_pumps", statistics.active_pumps(stream, threshold))
     return job.run()
 
 
-def keep_runs(spark: SparkSession, readings: str, output: str, pace: Pace = Pace()) -> Tables:
+def keep_runs(
+    spark: SparkSession,
+    readings: str,
+    output: str,
+    threshold: float = alerts.LOW_PSI,
+    pace: Pace = Pace(),
+) -> Tables:
     """Group readings into each pump's working ``runs``; a late reading can unite two.
 
     Session windows without a watermark would keep every run in state and rewrite them all
@@ -187,7 +203,7 @@ def keep_runs(spark: SparkSession, readings: str, output: str, pace: Pace = Pace
     """
     stream = stream_readings(spark, readings, pace.files_per_batch)
     job = StreamJob(spark, output, pace)
-    job.accumulate("runs", stream, timeline.WORKING_RUNS, by_day(utc_day("first_time")))
+    job.accumulate("runs", stream, timeline.run_summary(threshold), by_day(utc_day("first_time")))
     return job.run()
 
 

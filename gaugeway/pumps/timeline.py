@@ -4,6 +4,8 @@ Readings are first reduced to at most one row per pump and minute, and windows c
 pump-day. So no task sorts more than about 1,500 rows of a pump, however much that pump reports.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -67,14 +69,14 @@ def _interruptions(timeline: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def day_runs(readings: DataFrame) -> DataFrame:
+def day_runs(readings: DataFrame, threshold: float = LOW_PSI) -> DataFrame:
     """Working runs cut at midnight, with totals that further readings can be merged into."""
     # A slot as long as the allowed silence has no room for a gap, so it is all of one run.
     slots = _spans(
         timed(readings.where(F.isnotnull("resid"))),
         SILENCE_SECONDS,
         F.count("*").alias("readings"),
-        F.count_if(is_low()).alias("alerts"),
+        F.count_if(is_low(threshold)).alias("alerts"),
         F.count("psi").alias("psi_values"),
         F.sum("psi").alias("psi_sum"),
     )
@@ -88,7 +90,9 @@ def whole_runs(runs_by_day: DataFrame) -> DataFrame:
     return runs.select("resid", "first_time", "last_time", "readings", "alerts", avg_psi)
 
 
-WORKING_RUNS = Summary(day_runs, _WORKING_RUN.within_days, whole_runs)
+def run_summary(threshold: float = LOW_PSI) -> Summary:
+    """`whole_runs` in a form that further readings can be added to."""
+    return Summary(partial(day_runs, threshold=threshold), _WORKING_RUN.within_days, whole_runs)
 
 
 def pressure_anomalies(

@@ -10,6 +10,7 @@ One writer at a time is assumed.
 import json
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,34 +25,42 @@ BUCKETS = 8
 _PART = "part"
 
 
-def by_day(day: Column) -> Column:
+class Partitioning(NamedTuple):
+    """How a table is cut up. A row's ``part`` must depend on its key alone."""
+
+    name: str
+    part: Column
+
+
+def by_day(day: Column) -> Partitioning:
     """Partitioning by a date, with one more partition for rows that have none."""
-    return F.coalesce(day.cast("string"), F.lit("undated"))
+    return Partitioning("days", F.coalesce(day.cast("string"), F.lit("undated")))
 
 
-def by_bucket(keys: Sequence[str], buckets: int = BUCKETS) -> Column:
+def by_bucket(keys: Sequence[str], buckets: int = BUCKETS) -> Partitioning:
     """Partitioning into a fixed number of hash buckets of the keys."""
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("string")
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
+    return Partitioning(f"{buckets} buckets of {', '.join(keys)}", bucket.cast("string"))
 
 
 class VersionedTable:
     """The table at ``location``.
 
-    Writers must always give the same ``partition``, which depends on a row's key alone.
-    A change then costs as much as the partitions it touches, not as the whole table. With
-    ``order``, rows are stored in that order, and every reader gets them in it.
+    Writers give its ``partitioning``, so that a change costs as much as the partitions it
+    touches, not as the whole table. With ``order``, rows are stored in that order, and every
+    reader gets them in it.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         location: str,
-        partition: Column | None = None,
+        partitioning: Partitioning | None = None,
         order: Sequence[str] = (),
     ):
         self._spark = spark
         self._location = str(location)
-        self._partition = F.lit("all") if partition is None else partition
+        self._layout, self._partition = partitioning or Partitioning("one piece", F.lit("all"))
         self._order = order
         names = list_names(spark, child(location, "_commits"))
         versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
@@ -60,6 +69,8 @@ class VersionedTable:
         self._parts: dict[str, list[int]] = {}
         if self.version is not None:
             commit = json.loads(read_text(spark, self._commit_file(self.version)))
+            if partitioning and commit["layout"] != self._layout:
+                raise ValueError(f"{location} is stored in {commit['layout']}, not {self._layout}")
             self._schema, self._parts = StructType.fromJson(commit["schema"]), commit["parts"]
             self._order = order or commit["order"]
 
@@ -159,8 +170,8 @@ class VersionedTable:
         return self._values_of(_PART, self._folder(version))
 
     def _commit(self, version: int, schema: StructType, parts: dict[str, list[int]]) -> None:
-        commit = json.dumps({"schema": schema.jsonValue(), "order": self._order, "parts": parts})
-        publish_text(self._spark, self._commit_file(version), commit)
+        shape = {"schema": schema.jsonValue(), "layout": self._layout, "order": self._order}
+        publish_text(self._spark, self._commit_file(version), json.dumps({**shape, "parts": parts}))
         self.version, self._schema, self._parts = version, schema, parts
 
     def _values_of(self, column: str, folder: str) -> list[str]:

@@ -1,19 +1,21 @@
 """A streaming job: several outputs that run side by side and resume from their checkpoints."""
 
+import logging
 import time
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gaugeway.operators.measures import Summary
 from gaugeway.plans.sizing import cores
 from gaugeway.session import configured, is_local
 from gaugeway.sinks.batches import BatchTable
-from gaugeway.sinks.versioned import VersionedTable
+from gaugeway.sinks.output import log
+from gaugeway.sinks.versioned import Partitioning, VersionedTable
 from gaugeway.sources.csv_files import EXPORT_OPTIONS, read_export
 from gaugeway.storage import child
 
@@ -75,13 +77,13 @@ class StreamJob:
         self.each_batch(name, stream, lambda rows, batch_id: table.write(batch_id, transform(rows)))
         self._readers[name] = partial(table.read, transform(stream).schema)
 
-    def append_unseen(self, name: str, stream: DataFrame, partition: Column) -> None:
+    def append_unseen(self, name: str, stream: DataFrame, partitioning: Partitioning) -> None:
         """Append each distinct row once, however late a copy of it comes.
 
         Remembering every row in streaming state would duplicate the whole table there. The
         table itself is the memory: a batch is checked against the partitions it has rows for.
         """
-        table = self._table(name, partition)
+        table = self._table(name, partitioning)
         self.each_batch(name, stream, lambda rows, batch_id: table.append_unseen(batch_id, rows))
         self._readers[name] = partial(table.read, stream.schema)
 
@@ -90,7 +92,7 @@ class StreamJob:
         name: str,
         stream: DataFrame,
         summary: Summary,
-        partition: Column,
+        partitioning: Partitioning,
         order: Sequence[str] = (),
     ) -> None:
         """Keep a table complete and current by adding each batch's partial results to it.
@@ -98,7 +100,7 @@ class StreamJob:
         For groups that never expire and are nearly as many as the rows. They need no streaming
         state, and a batch costs as much as the partitions it has rows for.
         """
-        table = self._table(name, partition, order)
+        table = self._table(name, partitioning, order)
 
         def handle(rows, batch_id):
             table.accumulate(batch_id, summary.summarise(rows), summary.combine)
@@ -111,11 +113,11 @@ class StreamJob:
         name: str,
         aggregate: DataFrame,
         keys: Sequence[str],
-        partition: Column,
+        partitioning: Partitioning,
         order: Sequence[str] = (),
     ) -> None:
         """Keep a table complete and current by merging in the groups that each batch changed."""
-        table = self._table(name, partition, order)
+        table = self._table(name, partitioning, order)
         self._keep(name, aggregate, "update", table, partial(table.upsert, keys=keys))
 
     def republish(self, name: str, aggregate: DataFrame, order: Sequence[str] = ()) -> None:
@@ -142,13 +144,15 @@ class StreamJob:
                     queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
                     running.callback(queries[-1].stop)
             _await_all(queries, self._pace.run_seconds)
+        for name, query in zip(self._writers, queries):
+            _log_progress(name, query)
         return {name: read() for name, read in self._readers.items()}
 
     def _table(
-        self, name: str, partition: Column | None = None, order: Sequence[str] = ()
+        self, name: str, partitioning: Partitioning | None = None, order: Sequence[str] = ()
     ) -> VersionedTable:
         """A table in the job's folder whose versions are the numbers of the batches."""
-        return VersionedTable(self._spark, child(self._folder, name), partition, order)
+        return VersionedTable(self._spark, child(self._folder, name), partitioning, order)
 
     def _keep(
         self,
@@ -186,3 +190,9 @@ def _await_all(queries: list[StreamingQuery], seconds: float | None) -> None:
     deadline = float("inf") if seconds is None else time.monotonic() + seconds
     while queries and time.monotonic() < deadline:
         queries = [query for query in queries if not query.awaitTermination(_POLL_SECONDS)]
+
+
+def _log_progress(name: str, query: StreamingQuery) -> None:
+    if log.isEnabledFor(logging.INFO):
+        sizes = [batch.numInputRows for batch in query.recentProgress if batch.numInputRows]
+        log.info("%s: read %d rows in its last %d batches", name, sum(sizes), len(sizes))

@@ -5,12 +5,13 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugeway.functions.clock import utc_day
 from gaugeway.pumps.alerts import is_low
 from gaugeway.pumps.readings import event_time
 from gaugeway.sinks.output import JobOutput, preview
-from gaugeway.sinks.versioned import by_bucket, by_day
+from gaugeway.sinks.versioned import VersionedTable, by_bucket, by_day
 from gaugeway.sources.schemas import TABLES
 from gaugeway.sources.tables import read_table, stream_files, table_location
 from gaugeway.streaming.job import Pace, StreamJob
@@ -106,3 +107,10 @@ def run_stream_sql(
     else:
         job.append_table("result", result)
     return job.run()
+
+
+def snapshot(spark: SparkSession, table: str, output: str) -> JobOutput:
+    """Write the current rows of a table that is kept in versions as the plain table ``rows``."""
+    stored, out = VersionedTable(spark, table), JobOutput(spark, output)
+    out.write("rows", stored.read(), row_count=F.count("*"))
+    return out.report(version=stored.version, superseded_folders=stored.superseded())

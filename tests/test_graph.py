@@ -94,6 +94,19 @@ def test_paths_leap_along_long_chains(spark, steps, two_way):
     assert len(steps) < 60
 
 
+def test_shortcuts_change_no_path(spark, monkeypatch):
+    monkeypatch.setattr(paths, "STATES_BEFORE_SHORTCUTS", 1)
+    chance, edges = random.Random(5), []
+    for chain in range(1, 30):
+        inside = range(100 * chain, 100 * chain + chance.randint(1, 9))
+        stops = [chance.randrange(8), *inside, chance.randrange(8)]
+        for src, dst in zip(stops, stops[1:]):
+            edges.append((src, dst, chance.randrange(4)))
+            if chance.random() < 0.8:
+                edges.append((dst, src, chance.randrange(4)))
+    assert rows_of(paths.miles_from_hub(edge_frame(spark, edges))) == expected_miles(edges)
+
+
 def test_a_long_ordered_chain_contracts_in_few_steps(spark, steps):
     edges = [(vertex, vertex + 1, 1) for vertex in range(3000)]
     with configured(spark, {TASK_EDGES_SETTING: "1"}):

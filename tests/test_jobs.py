@@ -18,6 +18,7 @@ from gaugeway.routes import jobs as routes
 from gaugeway.routes import network
 from gaugeway.sinks.quarantine import BadLineError
 from gaugeway.sources.tables import run_on_tables
+from gaugeway.workbench.catalog import snapshot
 from tests.awkward import EXPORT
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_duckdb, write_lines
 
@@ -161,6 +162,25 @@ def test_the_fleet_report_uses_one_threshold_throughout(spark, awkward_dir):
         assert_matches_sql(out[name], awkward_dir, statement.replace("psi < 5", "psi < 49.5"))
 
 
+def test_deliveries_are_checked_merged_one_by_one_and_copied_out(spark, awkward_dir, tmp_path):
+    inputs = ("sensor_readings", "pump_vendors")
+    checked = run_on_tables(pumps.check_deliveries, spark, awkward_dir, *inputs)
+    assert_matches_sql(checked["quality"], awkward_dir, pumps_sql.DELIVERY_QUALITY)
+    deliveries, table = f"{awkward_dir}/sensor_readings.parquet", str(tmp_path / "daily")
+    for delivery in (-1, 2, 3, 3, 2):
+        merged = pumps.merge_deliveries(spark, deliveries, table, delivery)
+    assert_matches_sql(merged, awkward_dir, pumps_sql.MERGED_DAILY_PRESSURE)
+    copy = snapshot(spark, table, str(tmp_path / "copy"))
+    assert copy["rows"].agg(F.sum("readings")).first()[0] == checked.figures["readings"]
+    assert copy.figures["version"] == 3
+
+
+def test_a_forecast_under_an_unreachable_threshold_sees_no_risk(spark, awkward_dir):
+    out = run_on_tables(pumps.forecast_alerts, spark, awkward_dir, "sensor_readings", threshold=-9)
+    assert out.figures["pumps"] > 0
+    assert (out.figures["mean_risk"], out.figures["alerted"]) == (0, 0)
+
+
 def test_only_the_chosen_analyses_run(spark, awkward_dir):
     def analyse(analyses):
         inputs = ("airfields", "air_routes")

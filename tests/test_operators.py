@@ -88,6 +88,10 @@ def test_top_lists_cut_before_the_shuffle(spark):
     assert "Partial" in executed_plan(per_key)
 
 
+def test_a_top_list_longer_than_its_table_is_still_numbered_in_order(spark, no_coalescing):
+    assert rows_of(top(spark.range(5), [F.desc("id")], 10)) == [(5 - n, n) for n in range(5)][::-1]
+
+
 def test_halves_go_away_from_zero(spark):
     rows = spark.createDataFrame([(1.668, -1.668), (0.265, -0.265)], "up double, down double")
     stats = rows.agg(*extremes_and_mean(["up", "down"], decimals=3)).first()

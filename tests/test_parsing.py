@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gaugeway.functions.clock import parse_day, parse_instant, utc_day
 from gaugeway.functions.numbers import parse_number
 from gaugeway.pumps.readings import parse_readings
+from gaugeway.pumps.statistics import window_psi_stats
 from gaugeway.session import configured
 from gaugeway.sources.csv_files import read_csv, read_csv_inferred, stream_csv
 from gaugeway.sources.inference import infer_types
@@ -72,6 +73,16 @@ def test_the_clock_has_24_hours_in_utc(spark, zone):
     assert {day for _, _, day in found} == {date(2024, 3, 10), None}
 
 
+def test_an_event_time_of_the_callers_own_is_used_as_given(spark):
+    readings = spark.range(2).selectExpr(
+        "'A' AS resid",
+        "'1 Jan 1970' AS read_date",
+        "4d AS psi",
+        "timestamp_seconds(nullif(id, 0) * 600) AS event_time",
+    )
+    assert [row[2].minute for row in rows_of(window_psi_stats(readings))] == [5, 10]
+
+
 def test_reading_lines_keep_what_can_be_read(spark):
     lines = [
         '"A, ""b""",1/1/24,0:00,1,2,3,4," 5 ",',

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gaugeway import storage
 from gaugeway.plans.reuse import StateTrail, cached, materialize
 from gaugeway.sinks import versioned
-from gaugeway.sinks.versioned import VersionedTable
+from gaugeway.sinks.versioned import VersionedTable, by_bucket, by_day
 from tests.support import rows_of
 
 
@@ -63,7 +63,7 @@ def test_a_cache_ends_with_its_block(spark):
 class TestVersionedTable:
     @pytest.fixture
     def open_table(self, spark, tmp_path):
-        return lambda: VersionedTable(spark, str(tmp_path), F.col("day"))
+        return lambda: VersionedTable(spark, str(tmp_path), by_day(F.col("day")))
 
     @pytest.fixture
     def rows(self, spark):
@@ -103,6 +103,11 @@ class TestVersionedTable:
         assert rows_of(open_table().read()) == [("b", 1, 1)] * 2
         assert open_table().superseded() == [str(tmp_path / "version=0")]
 
+    def test_another_number_of_buckets_is_refused(self, spark, rows, tmp_path):
+        VersionedTable(spark, str(tmp_path), by_bucket(["key"], 2)).append(0, rows(("a", 1, 1)))
+        with pytest.raises(ValueError, match="in 2 buckets of key, not 3"):
+            VersionedTable(spark, str(tmp_path), by_bucket(["key"], 3))
+
     def test_a_table_without_versions_needs_a_schema(self, open_table):
         assert open_table().read("n int").count() == 0
         with pytest.raises(FileNotFoundError):
