@@ -24,15 +24,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Deal a small Parquet table out over the cores, by a unique key, before costly row work.
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal a small Parquet table out over the cores before costly work on each row.
 
     A scan cannot split a row group, so such a table would keep all cores but one idle.
-    Larger tables are returned as they are.
+    Larger tables are returned as they are. Dealing by a unique ``key`` spares Spark a sort.
     """
     size = estimated_bytes(rows)
     tasks = min(size // _LEAST_TASK_BYTES, cores(rows.sparkSession))
-    return rows.repartition(tasks, key) if tasks > 1 and size <= _ROW_GROUP_BYTES else rows
+    return rows.repartition(tasks, *key) if tasks > 1 and size <= _ROW_GROUP_BYTES else rows
 
 
 def cores(spark: SparkSession) -> int:

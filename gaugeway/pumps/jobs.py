@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugeway.plans.concurrency import side_by_side
 from gaugeway.plans.reuse import materialize_with
+from gaugeway.plans.sizing import spread
 from gaugeway.pumps import alerts, fleet, forecast, statistics, timeline
 from gaugeway.pumps.daily_table import DailyPressureTable
 from gaugeway.pumps.readings import event_time, parse_readings, quality_by_delivery
@@ -93,7 +94,7 @@ def alert_report(
     def write_alerts():
         low = out.write("alerts", alerts.low_pressure(readings, threshold), alerts=F.count("*"))
         lists = read_list(spark, vendors, VENDOR), read_list(spark, maintenance, VISIT)
-        out.write("alerts_with_history", alerts.with_history(low, *lists))
+        out.write("alerts_with_history", alerts.with_history(spread(low), *lists))
         out.figures.update(alert_schema=dict(low.dtypes), alert_preview=preview(low))
 
     def write_statistics():
