@@ -17,6 +17,9 @@ from gaugeway.sources.lines import read_lines
 from gaugeway.sources.schemas import READING, TABLES, VENDOR, VISIT
 from gaugeway.sources.tables import read_parquet
 
+# About how many visits a pump has had, which sizes the tasks that join them to its alerts.
+_USUAL_VISITS = 10
+
 
 def load_readings(spark: SparkSession, lines: str, output: str) -> JobOutput:
     """Load raw pump lines into the typed table ``readings``, marking malformed records."""
@@ -94,7 +97,8 @@ def alert_report(
     def write_alerts():
         low = out.write("alerts", alerts.low_pressure(readings, threshold), alerts=F.count("*"))
         lists = read_list(spark, vendors, VENDOR), read_list(spark, maintenance, VISIT)
-        out.write("alerts_with_history", alerts.with_history(spread(low), *lists))
+        enriched = alerts.with_history(spread(low, growth=_USUAL_VISITS), *lists)
+        out.write("alerts_with_history", enriched)
         out.figures.update(alert_schema=dict(low.dtypes), alert_preview=preview(low))
 
     def write_statistics():

@@ -1,8 +1,12 @@
 """The searches that run inside a task, against brute force on random graphs."""
 
+import subprocess
+import sys
+
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from gaugeway.graph import in_task
 from tests.searches import expected_components, expected_strong_components, grouped
@@ -47,3 +51,14 @@ def test_cycles_are_labelled_as_strong_components(edges):
 def test_a_long_ring_needs_no_deep_recursion():
     ring = [(vertex, (vertex + 1) % 50_000, 1) for vertex in range(50_000)]
     assert len(in_task.label_cycles(edge_table(ring))["label"].unique()) == 1
+
+
+def test_a_shipped_search_runs_where_the_package_cannot_be_imported():
+    worker = """
+import pickle, sys
+sys.modules["gaugeway"] = None
+search, edges = pickle.load(sys.stdin.buffer)
+print(len(search(edges)["label"].unique()))
+"""
+    task = cloudpickle.dumps((in_task.label_cycles, edge_table([(1, 2, 1), (2, 1, 1), (2, 3, 1)])))
+    assert int(subprocess.check_output([sys.executable, "-c", worker], input=task)) == 2

@@ -1,13 +1,22 @@
 """What the plans of the queries must look like to hold up on large tables."""
 
 import re
+from functools import partial
 
 import pytest
 
 from gaugeway.delays import queries as delays
+from gaugeway.delays.lines import EXAMPLE
 from gaugeway.pumps import queries as pumps
+from gaugeway.pumps.readings import parse_readings, timed
 from gaugeway.ratings import queries as ratings
 from gaugeway.routes import queries as routes
+from gaugeway.sources.records import parse_csv, parse_delimited
+from gaugeway.sources.schemas import FLIGHT
+from gaugeway.sources.tables import read_table
+
+# The JVM interprets methods with more bytecode than this, at a fraction of the speed.
+LONGEST_COMPILED_METHOD = 8000
 
 
 @pytest.fixture
@@ -85,3 +94,18 @@ def test_aggregates_take_one_scan_and_combine_before_their_one_shuffle(plan_of,
 )
 def test_large_inputs_meet_no_single_task_nested_loop_or_python(plan_of, as_if_large, query):
     assert not re.search("SinglePartition|NestedLoop|CartesianProduct|EvalPython", plan_of(query))
+
+
+@pytest.mark.parametrize(
+    "parse",
+    [
+        partial(parse_csv, columns=FLIGHT),
+        partial(parse_delimited, layout=EXAMPLE),
+        lambda lines: timed(parse_readings(lines)),
+    ],
+    ids=["flight_csv", "flight_lines", "timed_readings"],
+)
+def test_parsing_generates_code_that_the_jvm_compiles(spark, sample_dir, capsys, parse):
+    parse(read_table(spark, sample_dir, "flight_lines")).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD
