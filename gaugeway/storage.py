@@ -29,6 +29,12 @@ def _locate(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location as Spark understands it, with its scheme and its whole path."""
+    files, path = _locate(spark, location)
+    return files.makeQualified(path).toString()
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     """Whether ``location`` is a single file."""
     files, path = _locate(spark, location)
