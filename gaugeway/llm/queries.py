@@ -3,18 +3,63 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeway.llm import bpe, language, likelihood, token_files
+from gaugeway.llm import (
+    bpe,
+    language,
+    likelihood,
+    mixing,
+    near_duplicates,
+    sharding,
+    token_files,
+    top_k,
+    toxicity,
+)
 from gaugeway.llm.inputs import in_fold, read_corpus_table
 from gaugeway.storage import scratch
 
 END_OF_DOCUMENT_ID = 1
 
 
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in eight shards of nearly equal bytes, with equal texts together."""
+    return sharding.shard_documents(_documents(spark, data_dir), shards=8).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def temperature_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The schedule of a mixture with as many tokens as the corpus, but with more even sources."""
+    mixture = mixing.plan_mixture(_documents(spark, data_dir))
+    return mixture.schedule.withColumn("exponent", F.lit(mixture.exponent))
+
+
 def lattice_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability, with a seventh of them held out of the learning."""
     return likelihood.score_documents(_documents(spark, data_dir), held_out=in_fold(2, 7))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, with the labels of a fifth of them held out of the learning."""
+    docs, held_out = _documents(spark, data_dir), in_fold(0, 5)
+    model = toxicity.fit_toxicity(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the greatest quantised inner product."""
+    vectors = top_k.quantize(read_corpus_table(spark, data_dir, "embeddings"), scale=64)
+    return top_k.top_k(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's likeliest language, with a third of them held out of the learning."""
     docs, held_out = _documents(spark, data_dir), in_fold(1, 3)
@@ -40,5 +85,11 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_files.read_token_files(spark, folder, with_ids=False)
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near duplicates, and whether it is the one to ``keep``."""
+    classes = near_duplicates.near_duplicate_classes(_documents(spark, data_dir))
+    return classes.withColumn("keep", F.col("doc_id").eqNullSafe(F.col("class_id")))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
