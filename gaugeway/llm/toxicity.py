@@ -44,7 +44,8 @@ class Training:
     batch_windows: int = 96
     learning_rate: float = 0.02
     weight_decay: float = 0.05
-    dropout: float = 0.15
+    sparsity: float = 4.0
+    dropout: float = 0.05
     seed: int = 0
 
 
@@ -154,6 +155,7 @@ def train(texts: pa.Array, toxic: np.ndarray, training: Training) -> ToxicityMod
     scores = np.concatenate([word_evidence[some].max(axis=0) for some in windows.batches()])
 
     optimiser = recurrent.Adam(weights, training.weight_decay)
+    penalties = training.sparsity / np.sqrt(1 + evidence[:, None])
     clean = np.flatnonzero(~np.repeat(toxic, np.diff(windows.bounds)))
     hardest = np.empty(0, int)
     for number in range(training.rounds):
@@ -166,7 +168,9 @@ def train(texts: pa.Array, toxic: np.ndarray, training: Training) -> ToxicityMod
             rows = windows.rows[windows.words(batch)]
             rows *= random.random(rows.shape, np.float32) >= training.dropout
             progress = (number + step / training.steps_per_round) / training.rounds
-            optimiser.step(_gradients(weights, rows, targets), training.learning_rate * (1 - progress))
+            rate = training.learning_rate * (1 - progress)
+            optimiser.step(_gradients(weights, rows, targets), rate)
+            _shrink_rows(weights["table"], rate * penalties)
     return ToxicityModel(inputs, weights)
 
 
@@ -180,6 +184,12 @@ def _gradients(weights: recurrent.Weights, rows: np.ndarray, targets: np.ndarray
     return gradients | {"table": at_table}
 
 
+def _shrink_rows(table: np.ndarray, amounts: np.ndarray) -> None:
+    """Shorten the rows, so that an input vanishes if better attested ones explain its examples."""
+    lengths = np.linalg.norm(table, axis=1, keepdims=True)
+    table *= (1 - amounts / lengths.clip(min=1e-12)).clip(min=0)
+
+
 def _draw(labelled: DataFrame, training: Training) -> pa.Table:
     """The ``doc_id``, ``lot`` and ``toxic`` of the sample. Copies of a text count once."""
     fitting = labelled.where(F.col("bytes") <= training.sample_bytes)

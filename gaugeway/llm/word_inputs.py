@@ -25,7 +25,7 @@ INPUT_WEIGHTS = np.float32([1] * _FEATURES + [1 / WORD_BYTES] * WORD_BYTES)
 
 _COMMON_WORDS = 100
 _TELLING_PER_KIND = 1000
-_LEAST_EVIDENCE = 16.0
+_LEAST_EVIDENCE = 10.0
 
 
 @dataclass(frozen=True)
@@ -42,13 +42,15 @@ class WordInputs:
     def select(cls, words: texts.Words, labels: np.ndarray) -> tuple["WordInputs", np.ndarray]:
         """Choose from labelled texts. Also returns each row's evidence for the label 1."""
         distinct, places = words.distinct()
-        owners, present = np.divmod(_distinct(words.owners() << 32 | places), 1 << 32)
-        share = max(labels.mean(), labels[owners].mean())
+        owners, present = np.divmod(_at_most(1, words.owners() << 32 | places), 1 << 32)
+        # A feature is telling if it at least doubles the odds. Up to two words of a text count.
+        usual = max(labels.mean(), labels[owners].mean())
+        share = 2 * usual / (1 + usual)
         common = np.argsort(-np.bincount(places), kind="stable")[:_COMMON_WORDS]
         chosen = dict.fromkeys(texts.hash_strings(distinct.take(common)).tolist(), 0.0)
         for hashes in _feature_hashes(distinct):
             numbers, features = pd.factorize(hashes)
-            holders, held = np.divmod(_distinct(owners << 32 | numbers[present]), 1 << 32)
+            holders, held = np.divmod(_at_most(2, owners << 32 | numbers[present]), 1 << 32)
             evidence = _evidence(np.bincount(held, labels[holders]), np.bincount(held), share)
             best = np.argsort(-evidence, kind="stable")[:_TELLING_PER_KIND]
             best = best[(evidence[best] >= _LEAST_EVIDENCE) & (features[best] != 0)]
@@ -114,6 +116,6 @@ def _evidence(positives: np.ndarray, totals: np.ndarray, share: float) -> np.nda
     return 2 * totals * (rate * np.log(rate / share) + against)
 
 
-def _distinct(values: np.ndarray) -> np.ndarray:
+def _at_most(copies: int, values: np.ndarray) -> np.ndarray:
     values.sort()
-    return values[np.append(True, values[1:] != values[:-1])]
+    return np.delete(values, np.flatnonzero(values[copies:] == values[:-copies]))
