@@ -24,8 +24,3 @@ def dot(left: str, right: str, length: int | None = None) -> Column:
 def sum_arrays(column: str) -> Column:
     """Aggregate: the element-wise sum of arrays of one length, combined before the shuffle."""
     return vector_to_array(Summarizer.sum(array_to_vector(F.col(column))))
-
-
-def mean_arrays(column: str) -> Column:
-    """Aggregate: the element-wise mean of arrays of one length."""
-    return vector_to_array(Summarizer.mean(array_to_vector(F.col(column))))

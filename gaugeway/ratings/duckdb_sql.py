@@ -84,3 +84,33 @@ FROM (SELECT user_id, movie_id, rating,
                  / nullif(count(*) OVER movie - count(*) OVER own, 0) AS prediction
       FROM ratings
       WINDOW movie AS (PARTITION BY movie_id), own AS (PARTITION BY movie_id, user_id))"""
+
+_USABLE_PREDICTIONS = """(
+    SELECT user_id, movie_id, CASE WHEN isfinite(prediction) THEN prediction END AS prediction
+    FROM predictions)"""
+
+MATCHED_PREDICTIONS = f"""
+SELECT user_id, movie_id, rating, prediction, abs(rating::DOUBLE - prediction) AS difference,
+       (difference >= 3 AND prediction > 0) IS TRUE AS false_positive
+FROM ratings JOIN {_USABLE_PREDICTIONS} USING (user_id, movie_id)"""
+
+RANKING_QUALITY = f"""
+WITH candidates AS (
+    SELECT user_id, movie_id, max(prediction) AS score,
+           EXISTS (FROM ratings r WHERE r.user_id = p.user_id AND r.movie_id = p.movie_id
+                                    AND rating >= 4) AS is_liked
+    FROM {_USABLE_PREDICTIONS} p GROUP BY user_id, movie_id
+), placed AS (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC NULLS LAST, movie_id)
+                  AS place,
+           score NOT NULL AND place <= 4 AS is_listed
+    FROM candidates
+), counted AS (
+    SELECT user_id, count(*) FILTER (is_listed) AS listed, count(*) FILTER (is_liked) AS liked,
+           count(*) FILTER (is_listed AND is_liked) AS hits,
+           sum((is_listed AND is_liked)::INT / log2(place + 1)) AS gain
+    FROM placed GROUP BY user_id
+)
+SELECT * EXCLUDE (gain), hits / 4 AS precision_at_4, hits / nullif(liked, 0) AS recall_at_4,
+       gain / list_sum([1 / log2(n + 2) FOR n IN range(least(liked, 4))]) AS ndcg_at_4
+FROM counted"""

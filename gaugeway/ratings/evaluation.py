@@ -21,8 +21,17 @@ TEST_SHARE = 0.2
 GROSS_ERROR = 3.0
 
 
+def split_pairs(ratings: DataFrame, test_share: float = TEST_SHARE, seed: int = 0) -> DataFrame:
+    """Add ``subset``, 'train' or 'test', by a hash of user and movie; nothing is shuffled.
+
+    All ratings of one pair fall on the same side.
+    """
+    paired = ratings.withColumn("_pair", F.xxhash64("user_id", "movie_id"))
+    return train_test_split(paired, "_pair", test_share, seed).drop("_pair")
+
+
 def split_ratings(ratings: DataFrame, test_share: float = TEST_SHARE, seed: int = 0) -> DataFrame:
-    """Add ``subset``, 'train' or 'test', drawn alike whatever the order or layout of the rows."""
+    """Like `split_pairs`, but every row draws for itself, so a much repeated one tips nothing."""
     return train_test_split(with_identity(ratings), "row_id", test_share, seed).drop("row_id")
 
 

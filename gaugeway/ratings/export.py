@@ -45,12 +45,17 @@ def read_export(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def load_file(out: JobOutput, export: str, name: str, strict: bool = False) -> DataFrame:
-    """Parse the export's 'ratings', 'movies' or 'users' into a table of that name."""
+def load_file(
+    out: JobOutput, export: str, name: str, strict: bool = False, for_draws: bool = False
+) -> DataFrame:
+    """Parse the export's 'ratings', 'movies' or 'users' into a table of that name.
+
+    ``for_draws`` asks for line ids that a repeatable random split can rest on.
+    """
     if is_parquet(out.spark, export):
         lines = read_export(out.spark, export).where(F.col("file_name") == f"{name}.dat")
     else:
-        lines = read_lines(out.spark, child(export, f"{name}.dat"))
+        lines = read_lines(out.spark, child(export, f"{name}.dat"), for_draws)
     layout = LAYOUTS[name]
     return store_records(parse_delimited(lines, layout), layout.columns, out, name, strict)
 

@@ -4,17 +4,21 @@ An ``export`` is a folder with ratings.dat, movies.dat and users.dat, or a Parqu
 their lines. ``ratings`` and ``movies`` are typed Parquet tables.
 """
 
+from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeway.functions.numbers import is_finite
+from gaugeway.operators.joins import lookup_join
 from gaugeway.operators.sampling import assign, train_test_split
 from gaugeway.plans.concurrency import side_by_side
 from gaugeway.plans.reuse import materialize
 from gaugeway.ratings import evaluation, raters, reports
 from gaugeway.ratings.current import CurrentRatings
 from gaugeway.ratings.export import LAYOUTS, load_file, read_export, with_reason
+from gaugeway.ratings.predictions import match_ratings, ranking_quality
 from gaugeway.ratings.recommender import Recommender, Settings, TrainingSet
 from gaugeway.ratings.similarity import most_similar
 from gaugeway.ratings.unseen import recommend_unseen
@@ -67,7 +71,7 @@ def export_report(
     ``top_predictions`` are about ``user_id``. With ``strict``, a bad line stops the job.
     """
     out = JobOutput(spark, output)
-    _load_files(out, export, strict)
+    _load_files(out, export, strict, for_draws=True)
     ratings, movies = out["ratings"], out["movies"]
 
     def describe():
@@ -132,11 +136,74 @@ def compare_predictions(
     return out.report()
 
 
+def match_predictions(
+    spark: SparkSession,
+    ratings: str,
+    predictions: str,
+    output: str,
+    user_id: int = reports.FEATURED_USER,
+) -> JobOutput:
+    """Write the ``comparison`` of every rating with every prediction for its user and movie.
+
+    Reports the false positives. ``top_predictions`` has the four movies with the highest usable
+    predictions for ``user_id``, rated or not.
+    """
+    predicted = read_parquet(spark, predictions, TABLES["predictions"])
+    featured = predicted.where((F.col("user_id") == user_id) & is_finite(F.col("prediction")))
+    out = JobOutput(spark, output)
+    matched = match_ratings(_read_ratings(spark, ratings), predicted)
+    out.write("comparison", matched, **evaluation.error_figures())
+    out.write("top_predictions", evaluation.best_predictions(featured))
+    return out.report()
+
+
+def judge_ranking(
+    spark: SparkSession, predictions: str, ratings: str, output: str, count: int = 4
+) -> JobOutput:
+    """Write the ``quality`` of each user's top predictions, and report its means."""
+    predicted = read_parquet(spark, predictions, TABLES["predictions"])
+    quality = ranking_quality(predicted, _read_ratings(spark, ratings), count)
+    out = JobOutput(spark, output)
+    out.write("quality", quality, **{f"mean_{name}": F.avg(name) for name in quality.columns[-3:]})
+    return out.report()
+
+
 def train_recommender(
-    spark: SparkSession, ratings: str, model: str, settings: Settings = Settings()
+    spark: SparkSession,
+    ratings: str,
+    model: str,
+    settings: Settings = Settings(),
+    cut_off: int | None = None,
 ) -> Recommender:
-    """Fit the recommender on all ratings and store its factors at ``model``."""
-    return TrainingSet(_read_ratings(spark, ratings)).fit(model, settings)
+    """Fit the recommender on all ratings and store its factors at ``model``.
+
+    With ``cut_off``, in seconds since 1970, ratings from then on are left out.
+    """
+    rows = _read_ratings(spark, ratings)
+    return TrainingSet(rows if cut_off is None else rows.where(~_since(cut_off))).fit(model, settings)
+
+
+def refresh_recommender(
+    spark: SparkSession, ratings: str, model: str, output: str, cut_off: int
+) -> JobOutput:
+    """Refit the users who rated since ``cut_off`` against the movies of a stored ``model``.
+
+    Writes the refreshed ``model``, all ``users`` with their last change, and as ``set_aside``
+    the ratings of movies that the model does not know.
+    """
+    stored, out = Recommender.load(spark, model), JobOutput(spark, output)
+    known = stored.movies.select("movie_id", F.lit(True).alias("known"))
+    rows = lookup_join(_read_ratings(spark, ratings), known, ["movie_id"], "left")
+    unknown = rows.where("known IS NULL").select(*TABLES["ratings"])
+    out.write("set_aside", unknown, ratings_set_aside=F.count("*"))
+
+    active = materialize(rows.where(F.col("known") & _since(cut_off)).select("user_id").distinct())
+    theirs = materialize(lookup_join(_read_ratings(spark, ratings), active, ["user_id"]))
+    changes = ("inserted", "updated", "kept")
+    counts = {f"{name}_users": F.count_if(F.col("last_change") == name) for name in changes}
+    users = out.write("users", stored.refit_users(theirs), **counts)
+    replace(stored, users=users.drop("last_change")).save(out.location("model"))
+    return out.report()
 
 
 def score_held_out(
@@ -149,6 +216,20 @@ def score_held_out(
     return out.report()
 
 
+def compare_held_out(
+    spark: SparkSession, ratings: str, output: str, settings: Settings = Settings()
+) -> JobOutput:
+    """Store ``predictions`` for the held-out pairs, and join the ratings to them as ``errors``."""
+    out = JobOutput(spark, output)
+    split = evaluation.split_pairs(_read_ratings(spark, ratings), seed=settings.seed)
+    model = TrainingSet(split.where("subset = 'train'")).fit(out.location("model"), settings)
+    held_out = split.where("subset = 'test'")
+    pairs = held_out.select("user_id", "movie_id").distinct()
+    errors = evaluation.compare(held_out, out.write("predictions", model.predict(pairs)))
+    out.write("errors", errors, **evaluation.error_figures())
+    return out.report()
+
+
 def rank_held_out(
     spark: SparkSession, ratings: str, output: str, count: int = 4, settings: Settings = Settings()
 ) -> JobOutput:
@@ -206,14 +287,20 @@ def summarise_raters(
     return out.report()
 
 
-def _load_files(out: JobOutput, export: str, strict: bool) -> None:
-    side_by_side(out.spark, [partial(load_file, out, export, name, strict) for name in LAYOUTS])
+def _load_files(out: JobOutput, export: str, strict: bool, for_draws: bool = False) -> None:
+    loads = [partial(load_file, out, export, name, strict, for_draws) for name in LAYOUTS]
+    side_by_side(out.spark, loads)
 
 
 def _read_ratings(spark: SparkSession, location: str) -> DataFrame:
     return read_parquet(spark, location, TABLES["ratings"])
 
 
+def _since(cut_off: int) -> Column:
+    """Whether a rating is from that second or later. One without a time is old."""
+    return (F.col("rated_at") >= cut_off).eqNullSafe(True)
+
+
 def _fit_and_score(
     out: JobOutput, ratings: str, settings: Settings, scored_rows: str = "true"
 ) -> DataFrame:

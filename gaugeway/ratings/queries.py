@@ -7,11 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeway.ratings import evaluation, jobs, raters, reports
 from gaugeway.ratings.export import load_file
+from gaugeway.ratings.predictions import ranking_quality
+from gaugeway.ratings.recommender import Recommender
 from gaugeway.ratings.similarity import most_similar
 from gaugeway.sinks.output import JobOutput
 from gaugeway.sources.tables import read_table, run_on_tables, table_location
 from gaugeway.storage import scratch
 
+# The first second of July 2023, from which ratings count as newer than the stored model.
+REFRESH_CUT_OFF = 1_688_169_600
+
 
 def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ratings")
@@ -97,7 +102,7 @@ def approx_movie_raters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ratings_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings, split repeatably into 80% training and 20% test rows."""
-    return evaluation.split_ratings(_ratings(spark, data_dir))
+    return evaluation.split_pairs(_ratings(spark, data_dir))
 
 
 def rating_model_factors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,3 +129,29 @@ def recommend_unseen_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of six recommender settings, with the best one marked."""
     return run_on_tables(jobs.tune_recommender, spark, data_dir, "ratings")["candidates"]
+
+
+def held_out_prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ratings of held-out pairs, joined to the recommender's stored predictions for them."""
+    return run_on_tables(jobs.compare_held_out, spark, data_dir, "ratings")["errors"]
+
+
+def prediction_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rating against each prediction that another recommender made for its pair."""
+    out = run_on_tables(jobs.match_predictions, spark, data_dir, "ratings", "predictions")
+    return out["comparison"]
+
+
+def prediction_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each user's top four predictions they really liked, and how high those rank."""
+    return ranking_quality(read_table(spark, data_dir, "predictions"), _ratings(spark, data_dir))
+
+
+def recommender_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a model of the old ratings, bring the newer ones in, and return all its vectors."""
+    ratings, model = table_location(data_dir, "ratings"), scratch(spark, "model")
+    jobs.train_recommender(spark, ratings, model, cut_off=REFRESH_CUT_OFF)
+    out = jobs.refresh_recommender(spark, ratings, model, scratch(spark, "fresh"), REFRESH_CUT_OFF)
+    movies = Recommender.load(spark, out.location("model")).movies
+    users = out["users"].selectExpr("'user' kind", "user_id entity_id", "factors", "last_change")
+    return users.union(movies.selectExpr("'movie'", "movie_id", "factors", "'kept'"))

@@ -1,9 +1,8 @@
-"""A matrix-factorisation recommender on Spark ML's alternating least squares (ALS).
+"""A matrix-factorisation recommender, fitted by alternating least squares (ALS).
 
-Spark's ALS takes only 32-bit ids and holds all ratings of one id in one task. So ids are
-mapped to dense numbers, and an id with more ratings than a task should hold gets several.
-Each of those learns from an equal random part of its ratings, millions of them, and their
-nearly equal vectors are averaged afterwards.
+Spark ML's ALS runs the fit while it can. It takes only 32-bit ids, so they are mapped to dense
+numbers, and it holds all ratings of one id in one task. With more ids or hotter ones than that
+allows, `least_squares` takes the same exact steps as joins and sums.
 """
 
 import json
@@ -12,15 +11,18 @@ from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeway.functions.vectors import dot, mean_arrays
+from gaugeway.functions.numbers import is_finite
+from gaugeway.functions.vectors import dot
 from gaugeway.operators.joins import lookup_join
 from gaugeway.operators.ranking import number_rows
 from gaugeway.plans.reuse import materialize, materialize_with
 from gaugeway.plans.sizing import cores
+from gaugeway.ratings import least_squares
 from gaugeway.sinks.output import JobOutput
 from gaugeway.storage import child, read_text, write_text
 
@@ -28,9 +30,7 @@ from gaugeway.storage import child, read_text, write_text
 BLOCK_RATINGS = 4_000_000
 _LEAST_BLOCK_RATINGS = 50_000
 
-# A damaged rating beyond this, such as a time in the wrong field, is learnt as this. Taken as
-# it stands, one would be enough to make the solver's equations singular.
-RATING_BOUND = 10_000.0
+_MOST_NUMBERS = 2**31 - 1
 
 _KINDS = ("user", "movie")
 
@@ -78,6 +78,22 @@ class Recommender:
         """Add the unclipped ``prediction``; null if the model lacks the user or the movie."""
         return predict_each({"prediction": self}, pairs)
 
+    def refit_users(self, ratings: DataFrame) -> DataFrame:
+        """All users, with new ``factors`` for those who have ``ratings`` of known movies.
+
+        Give all ratings of such a user, not just the new ones. The movies stay as they are.
+        ``last_change`` tells whether a user was 'inserted', 'updated' or 'kept'.
+        """
+        penalty = self.settings.regularisation
+        finite = ratings.where(is_finite(F.col("rating")))
+        refitted = least_squares.best_factors(finite, "user_id", self.movies, penalty)
+        change = F.when(F.isnull("new"), "kept").when(F.isnull("factors"), "inserted")
+        return self.users.join(refitted.toDF("user_id", "new"), "user_id", "full").select(
+            "user_id",
+            F.coalesce("new", "factors").alias("factors"),
+            change.otherwise("updated").alias("last_change"),
+        )
+
 
 def predict_each(models: Mapping[str, Recommender], pairs: DataFrame) -> DataFrame:
     """Add each model's prediction under its name, joining ``pairs`` just once per kind of id."""
@@ -100,39 +116,49 @@ def predict_each(models: Mapping[str, Recommender], pairs: DataFrame) -> DataFra
 
 
 class TrainingSet:
-    """Ratings other than NaN under dense ids, prepared once for any number of fits."""
+    """Ratings other than NaN, exactly as given, prepared once for any number of fits."""
 
     def __init__(self, ratings: DataFrame, block_ratings: int = BLOCK_RATINGS):
-        bounded = F.greatest(F.least("rating", F.lit(RATING_BOUND)), F.lit(-RATING_BOUND))
-        rows = ratings.dropna(subset=["rating"]).select(
-            "user_id", "movie_id", bounded.cast("float").alias("rating")
+        rows = ratings.select("user_id", "movie_id", "rating").dropna(subset=["rating"])
+        ids, self._sizes = materialize_with(
+            _ratings_per_id(rows),
+            ids=F.count("*"),
+            most=F.zeroifnull(F.max("ratings")),
+            ratings=F.zeroifnull(F.sum("ratings")) / len(_KINDS),
+            wildest=F.max("wildest"),
         )
-        self._numbers = _number_entities(rows, block_ratings)
-        self._rows, found = materialize_with(
-            _under_numbers(rows, self._numbers), ratings=F.count("*"), split=F.max("split")
-        )
-        self._is_split = bool(found["split"])
+        if self._sizes["wildest"] == math.inf:
+            raise ValueError("an infinite rating cannot be fitted; filter such ratings out")
+        self._numbers = None
+        if self._sizes["most"] <= block_ratings and self._sizes["ids"] <= _MOST_NUMBERS:
+            names = ["kind", "entity_id"]
+            self._numbers = number_rows(ids.select(*names), names, "number", start=0)
+            rows = _under_numbers(rows, self._numbers)
+        self._rows = materialize(rows)
         self._blocks = max(
-            math.ceil(found["ratings"] / block_ratings),
-            min(math.ceil(found["ratings"] / _LEAST_BLOCK_RATINGS), cores(ratings.sparkSession)),
+            math.ceil(self._sizes["ratings"] / block_ratings),
+            min(math.ceil(self._sizes["ratings"] / _LEAST_BLOCK_RATINGS), cores(rows.sparkSession)),
         )
 
     def fit(self, location: str, settings: Settings = Settings()) -> Recommender:
-        """Fit a model and store it at ``location``."""
-        vectors = self._numbers.join(self._solve(settings), "number")
-        if self._is_split:
-            mean = mean_arrays("factors").cast("array<float>").alias("factors")
-            vectors = vectors.groupBy("kind", "entity_id").agg(mean)
-        users, movies = (
-            vectors.where(F.col("kind") == kind).selectExpr(f"entity_id AS {kind}_id", "factors")
-            for kind in _KINDS
-        )
+        """Fit a model and store it at ``location``.
+
+        Raises ValueError if a rating is so large that the equations cannot be solved.
+        """
+        if self._numbers is None:
+            users, movies = least_squares.alternate(self._rows, **asdict(settings))
+        else:
+            vectors = self._numbers.join(self._solve_in_blocks(settings), "number")
+            users, movies = (
+                vectors.where(F.col("kind") == kind).selectExpr(f"entity_id {kind}_id", "factors")
+                for kind in _KINDS
+            )
         return Recommender(settings, users, movies).save(location)
 
-    def _solve(self, settings: Settings) -> DataFrame:
+    def _solve_in_blocks(self, settings: Settings) -> DataFrame:
         if not self._blocks:
             return self._rows.selectExpr("user_number AS number", "array(rating) AS factors")
-        model = ALS(
+        learner = ALS(
             rank=settings.rank,
             maxIter=settings.iterations,
             regParam=settings.regularisation,
@@ -141,32 +167,32 @@ class TrainingSet:
             itemCol="movie_number",
             numUserBlocks=self._blocks,
             numItemBlocks=self._blocks,
-        ).fit(self._rows)
+        )
+        try:
+            model = learner.fit(self._rows)
+        except Py4JJavaError as error:
+            if "SingularMatrixException" not in str(error):
+                raise
+            raise ValueError(
+                f"ratings as large as {self._sizes['wildest']:g} make the equations singular; "
+                "filter damaged ratings out or raise the regularisation"
+            ) from error
         return model.userFactors.union(model.itemFactors).toDF("number", "factors")
 
 
-def _number_entities(ratings: DataFrame, block_ratings: int) -> DataFrame:
-    """A ``number`` for each ``shard`` of each user and movie; an id's numbers are consecutive."""
-    shards = (
-        ratings.selectExpr("stack(2, 'user', user_id, 'movie', movie_id) AS (kind, entity_id)")
+def _ratings_per_id(ratings: DataFrame) -> DataFrame:
+    both_ids = "stack(2, 'user', user_id, 'movie', movie_id) AS (kind, entity_id)"
+    return (
+        ratings.selectExpr(both_ids, "rating")
         .groupBy("kind", "entity_id")
-        .agg(F.ceil(F.count("*") / block_ratings).alias("shards"))
-        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+        .agg(F.count("*").alias("ratings"), F.max(F.abs("rating")).alias("wildest"))
     )
-    return number_rows(shards, ["kind", "entity_id", "shard"], "number", start=0)
 
 
 def _under_numbers(ratings: DataFrame, numbers: DataFrame) -> DataFrame:
     rows = ratings
     for kind in _KINDS:
-        key, number, shards = f"{kind}_id", f"{kind}_number", f"{kind}_shards"
-        firsts = numbers.where((F.col("kind") == kind) & (F.col("shard") == 0))
-        firsts = firsts.select("entity_id", "number", "shards").toDF(key, number, shards)
-        rows = lookup_join(rows, firsts, [key], counted_on=ratings)
-    # Any shard will do for a rating, so it does not matter that a retried task draws anew.
-    return rows.selectExpr(
-        "user_number + floor(rand(0) * user_shards) AS user_number",
-        "movie_number + floor(rand(1) * movie_shards) AS movie_number",
-        "rating",
-        "user_shards + movie_shards > 2 AS split",
-    )
+        own = numbers.where(F.col("kind") == kind).select("entity_id", "number")
+        key = f"{kind}_id"
+        rows = lookup_join(rows, own.toDF(key, f"{kind}_number"), [key], counted_on=ratings)
+    return rows.select("user_number", "movie_number", F.col("rating").cast("float"))

@@ -1,9 +1,9 @@
 """Exact cosine similarity between movies, each a vector of its ratings over all users.
 
 Joining ratings with themselves on the user would give n * n rows for a user with n ratings.
-Instead the movie-by-movie product is cut into square tiles and the users into shards. A task
-multiplies one shard's ratings for one tile, and Spark adds the shards' results up. What is
-shuffled grows with the ratings and with the size of the result, not with any user's activity.
+Instead the movie-by-movie product is cut into square tiles and the users into shards. A task adds
+up one shard's products for one tile and passes on only the entries that someone rated both movies
+of. So the work follows the co-rated pairs, and not the square of the catalog.
 """
 
 import math
@@ -13,8 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeway.functions.vectors import sum_arrays
-from gaugeway.operators.joins import lookup_join
+from gaugeway.operators.joins import fanout_join, lookup_join
 from gaugeway.operators.ranking import number_rows, top_per_group
 from gaugeway.plans.reuse import materialize
 from gaugeway.plans.sizing import shuffle_partitions
@@ -24,12 +23,12 @@ ship_with_tasks(__name__)
 
 # Similarities that agree to this many decimals are tied.
 _DECIMALS = 9
-# Below this, a cosine is the rounding error of terms that cancel.
-_NOISE = 1e-14
-# Users whose ratings are laid out as a dense matrix at once.
-_CHUNK_USERS = 2048
+# Where terms of both signs cancel, a remainder below this share of them is rounding error.
+_ROUNDING = 1e-13
+_PRODUCTS_AT_ONCE = 1 << 20
 
-_TILE_ROWS = "number bigint, first_other bigint, cosines array<double>, raters array<double>"
+_TOTALS = ("similarity", "cancelled", "common_raters")
+_ENTRIES = "number bigint, other bigint, similarity double, cancelled double, common_raters bigint"
 
 
 def most_similar(
@@ -49,17 +48,22 @@ def most_similar(
     blocks = movies.groupBy("block").agg(F.sum("cells").alias("cells"))
     shards = math.ceil((blocks.agg(F.max("cells")).first()[0] or 1) / shard_cells)
 
-    products = _products(lookup_join(cells, movies, ["movie_id"]), tile_side, shards)
+    both_ways = "stack(2, number, other, other, number) AS (number, other)"
+    alike = (
+        _cosines(lookup_join(cells, movies, ["movie_id"]), tile_side, shards)
+        .where(F.col("similarity") > _ROUNDING * F.col("cancelled"))
+        .selectExpr(both_ways, "similarity", "common_raters")
+    )
     # Numbers ascend with the ids, so they settle ties as the ids would.
-    order = [F.desc(F.round("similarity", _DECIMALS)), "other"]
-    best = top_per_group(_contenders(products, count), ["number"], order, count)
+    rounded = F.floor(F.col("similarity") * 10**_DECIMALS + 0.5)
+    best = top_per_group(alike, ["number"], [rounded.desc(), "other"], count)
     ids = movies.select("number", "movie_id")
     named = lookup_join(best.join(ids, "number"), ids.toDF("other", "similar_id"), ["other"])
     return named.select("movie_id", "place", "similar_id", "similarity", "common_raters")
 
 
-def _products(cells: DataFrame, side: int, shards: int) -> DataFrame:
-    """Each movie's cosines and common raters with the block of movies from ``first_other`` on."""
+def _cosines(cells: DataFrame, side: int, shards: int) -> DataFrame:
+    """A row for each ``number`` and greater ``other`` that have a common rater."""
     task = ["block", "other_block", "shard"]
     return (
         _paired_segments(cells, side)
@@ -67,9 +71,9 @@ def _products(cells: DataFrame, side: int, shards: int) -> DataFrame:
         # A fixed number of partitions, or Spark would merge the tiles by their small input.
         .repartition(shuffle_partitions(cells.sparkSession), *task)
         .groupBy(*task)
-        .applyInArrow(lambda users: _multiply_tile(users, side), _TILE_ROWS)
-        .groupBy("number", "first_other")
-        .agg(sum_arrays("cosines").alias("cosines"), sum_arrays("raters").alias("raters"))
+        .applyInArrow(lambda users: tile_entries(users, side), _ENTRIES)
+        .groupBy("number", "other")
+        .agg(*(F.sum(name).alias(name) for name in _TOTALS))
     )
 
 
@@ -83,62 +87,34 @@ def _paired_segments(cells: DataFrame, side: int) -> DataFrame:
         (F.col("stars") / F.col("length")).alias("value"),
     )
     segments = cells.groupBy("user_id", "block").agg(F.collect_list(entry).alias("segment"))
-    return (
-        segments.join(segments.toDF("user_id", "other_block", "other_segment"), "user_id")
-        .where("block <= other_block")
-        .withColumn("other_segment", F.expr("if(block < other_block, other_segment, NULL)"))
-    )
+    segments = materialize(segments)
+    others = segments.toDF("user_id", "other_block", "other_segment")
+    return fanout_join(segments, others, ["user_id"]).where("block <= other_block")
 
 
-def _contenders(products: DataFrame, count: int) -> DataFrame:
-    """As rows, those entries of a movie's cosines that can be among its best, ties included."""
-    # One more than ``count``, since the movie's cosine with itself may be among them.
-    weakest_winner = F.get(F.sort_array("cosines", asc=False), count)
-    common_raters = F.round(F.get("raters", "position")).cast("bigint").alias("common_raters")
-    return (
-        products.withColumn("bar", F.greatest(weakest_winner - 10**-_DECIMALS, F.lit(_NOISE)))
-        .select("*", F.posexplode("cosines").alias("position", "similarity"))
-        .withColumn("other", F.col("first_other") + F.col("position"))
-        .where("similarity >= bar AND other != number")
-        .select("number", "other", "similarity", common_raters)
+def tile_entries(users: pa.Table, side: int) -> pa.Table:
+    """One shard's share of the co-rated pairs of one tile."""
+    rows, columns = (users[name].combine_chunks() for name in ("segment", "other_segment"))
+    (row_place, row_value), (column_place, column_value) = (
+        [field.to_numpy() for field in segments.flatten().flatten()] for segments in (rows, columns)
     )
-
-
-def _multiply_tile(users: pa.Table, side: int) -> pa.Table:
-    """One shard's share of one tile and of its mirror image."""
-    block, other_block = users["block"][0].as_py(), users["other_block"][0].as_py()
-    cosines, raters = np.zeros((side, side)), np.zeros((side, side))
-    for start in range(0, len(users), _CHUNK_USERS):
-        chunk = users.slice(start, _CHUNK_USERS)
-        values, rated = other_values, other_rated = _dense(chunk["segment"], side)
-        if block != other_block:
-            other_values, other_rated = _dense(chunk["other_segment"], side)
-        cosines += values.T @ other_values
-        raters += rated.T @ other_rated
-    tile = _tile_rows(block, other_block, cosines, raters)
-    if block == other_block:
-        return tile
-    return pa.concat_tables([tile, _tile_rows(other_block, block, cosines.T, raters.T)])
-
-
-def _dense(segments: pa.ChunkedArray, side: int) -> tuple[np.ndarray, np.ndarray]:
-    """Matrices with a row per user: of their values, and of ones where they rated."""
-    segments = segments.combine_chunks()
-    entries = segments.flatten()
-    at = segments.value_parent_indices().to_numpy(), entries.field("place").to_numpy()
-    values = np.zeros((len(segments), side))
-    rated = np.zeros(values.shape, np.float32)
-    values[at], rated[at] = entries.field("value").to_numpy(), 1
-    return values, rated
-
-
-def _tile_rows(block: int, other_block: int, cosines: np.ndarray, raters: np.ndarray) -> pa.Table:
-    side = len(cosines)
-    row_starts = np.arange(side + 1, dtype=np.int32) * side
-    rows = {
-        "number": block * side + np.arange(side),
-        "first_other": np.full(side, other_block * side),
-        "cosines": pa.ListArray.from_arrays(row_starts, cosines.ravel()),
-        "raters": pa.ListArray.from_arrays(row_starts, raters.ravel()),
-    }
-    return pa.table(rows).filter(raters.any(axis=1))
+    rater, lengths = rows.value_parent_indices().to_numpy(), columns.value_lengths().to_numpy()
+    partners, partners_end = lengths[rater], np.cumsum(lengths)[rater]
+
+    similarity, cancelled, raters = (np.zeros(side * side, kind) for kind in (float, float, int))
+    cuts = np.flatnonzero(np.diff(np.cumsum(partners) // _PRODUCTS_AT_ONCE)) + 1
+    for some in np.split(np.arange(len(rater)), cuts):
+        counts = partners[some]
+        one = np.repeat(some, counts)
+        other = np.arange(len(one)) + np.repeat(partners_end[some] - np.cumsum(counts), counts)
+        at = row_place[one].astype(np.intp) * side + column_place[other]
+        products = row_value[one] * column_value[other]
+        np.add.at(similarity, at, products)
+        np.subtract.at(cancelled, at[products < 0], products[products < 0])
+        np.add.at(raters, at, 1)
+
+    at = np.flatnonzero(raters > 0)
+    number = users["block"][0].as_py() * side + at // side
+    other = users["other_block"][0].as_py() * side + at % side
+    entries = [number, other, similarity[at], cancelled[at], raters[at]]
+    return pa.table(entries, ["number", "other", *_TOTALS]).filter(number < other)

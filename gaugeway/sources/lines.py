@@ -1,24 +1,29 @@
 """Raw lines as rows of ``line_id`` and ``line``, from text files or a Parquet table of lines."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeway.operators.sampling import with_identity
 from gaugeway.plans.sizing import spread
 from gaugeway.sources.schemas import LINE
 from gaugeway.sources.tables import is_parquet, read_parquet, stream_files
 
 
-def read_lines(spark: SparkSession, location: str) -> DataFrame:
+def read_lines(spark: SparkSession, location: str, for_draws: bool = False) -> DataFrame:
     """All lines at ``location``.
 
     A table brings its own ids. Lines of text files are numbered by their place in the scan,
-    which is unique and stays the same while the files and the session's settings do.
+    which is free but depends on how the files are split. ``for_draws`` hashes their content and
+    copy number instead, which costs a shuffle and gives the same ids under any layout.
     """
     if is_parquet(spark, location):
         return spread(read_parquet(spark, location, LINE), "line_id")
-    return spark.read.text(location).select(
-        F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line")
-    )
+    lines = spark.read.text(location).select(F.col("value").alias("line"))
+    if for_draws:
+        return with_identity(lines, "line_id").select(*LINE)
+    return lines.select(F.monotonically_increasing_id().alias("line_id"), "line")
 
 
 def stream_lines(
@@ -27,9 +32,17 @@ def stream_lines(
     """Lines as they arrive at ``location``.
 
     A stream cannot number the lines of text files, so their id is a fingerprint of file and
-    content: equal lines of one file all stay, and share it.
+    content. A job that stores it must pass each batch through `line_numbering`.
     """
     if is_parquet(spark, location):
         return stream_files(spark, location, "parquet", LINE, files_per_batch)
     text = stream_files(spark, location, "text", {"line": "string"}, files_per_batch)
     return text.select(F.xxhash64("_metadata.file_path", "line").alias("line_id"), "line")
+
+
+def line_numbering(spark: SparkSession, location: str) -> Callable[[DataFrame], DataFrame]:
+    """A step that gives equal lines of one file ids of their own, by their place in the batch."""
+    if is_parquet(spark, location):
+        return lambda batch: batch
+    unique = F.xxhash64("line_id", F.monotonically_increasing_id())
+    return lambda batch: batch.withColumn("line_id", unique)

@@ -63,6 +63,7 @@ TABLES = {
     "airfields": {"airfield_id": "bigint", "airfield_name": "string"},
     "air_routes": {"src": "bigint", "dst": "bigint", "distance": "int"},
     "ratings": {"user_id": "bigint", "movie_id": "bigint", "rating": "float", "rated_at": "bigint"},
+    "predictions": {"user_id": "bigint", "movie_id": "bigint", "prediction": "double"},
     "movies": {"movie_id": "bigint", "title": "string", "genres": "string"},
     "viewers": {
         "user_id": "bigint",

@@ -3,6 +3,7 @@
 In each large table one key holds about a third of the rows, and one row is repeated often.
 """
 
+import math
 import random
 
 _random = random.Random(7)
@@ -131,6 +132,7 @@ _RATINGS = [_rating() for _ in range(150)] + [(4169, 2, 4.0, 9)] * 40
 _RATINGS += [(1, 20, 0.0, 1), (2, 20, 0.0, 1), (99, 2**35, 3.0, None), (99, 2**35, 2.0, None)]
 _RATINGS += [(3, twin, 2.0, 5) for twin in range(30, 37)]
 
+_SCORES = [None, math.nan, math.inf, -math.inf, -2.0, 0.0, 0.5, 2.0, 2.0, 3.5, 9.0]
 _GENRES = [None, "", "Drama", "drama|Drama", "Drama|Drama||Heist", " Heist|"]
 
 EXPORT = {
@@ -167,4 +169,7 @@ AWKWARD_TABLES = {
         (i, *entry)
         for i, entry in enumerate((name, line) for name in EXPORT for line in EXPORT[name])
     ],
+    "predictions": [(*_rating()[:2], _pick(_SCORES)) for _ in range(120)]
+    + [(4169, 2, 1.0)] * 9
+    + [(8, 1, math.nan), (9, 1, 2.0)],
 }
