@@ -53,8 +53,8 @@ class Tree:
         """Fit a Gini tree to a ``label`` of 0 or 1, on the rows whose features are all finite.
 
         ``categories`` gives the number of values of features that are indexes without an
-        order. Those are split into subsets, unless they have more values than there are bins
-        or examples.
+        order. Those are always split into subsets, with more ``bins`` if need be. Spark takes no
+        more values than examples, so index just those that the examples have.
         """
         examples = examples.where(reduce(operator.and_, map(is_finite, map(F.col, features))))
         if examples.isEmpty():
@@ -62,8 +62,11 @@ class Tree:
         label = F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES)
         training = with_vector(examples, features).select(label, "_vector")
         if categories:
-            most = examples.limit(bins).count()
-            sizes = {features.index(name): n for name, n in categories.items() if 1 < n <= most}
+            most = max(categories.values())
+            if examples.limit(most).count() < most:
+                raise ValueError(f"a feature has {most} categories, more than there are examples")
+            bins = max(bins, most)
+            sizes = {features.index(name): size for name, size in categories.items() if size > 1}
             training = training.withMetadata("_vector", _vector_metadata(len(features), sizes))
         learner = DecisionTreeClassifier(
             featuresCol="_vector", impurity="gini", maxDepth=depth, maxBins=bins, seed=0
