@@ -88,13 +88,14 @@ def _lowest_lot_nearby(links: DataFrame, step: int) -> DataFrame:
 def _one_way_cycles(edges: DataFrame) -> DataFrame:
     """A ``label`` per ``id``, shared within a strong component. Ids left out are on no cycle.
 
-    No cycle leaves its connected piece of the graph. Pieces are measured: those within the
-    edge limit of a task are searched there, and the others are cut up for another pass.
+    No cycle leaves its connected piece of the `_trimmed` graph. Every piece is searched in the
+    way of `_cut_up`: within one task if its edges fit there, and else by joins.
     """
     is_large = F.col("piece_edges") > task_edges(edges.sparkSession)
     settled = []
     for attempt in count():
-        pieces, found = materialize_with(_in_pieces(edges), large=F.count_if(is_large))
+        placed = _in_pieces(_trimmed(materialize(edges)))
+        pieces, found = materialize_with(placed, large=F.count_if(is_large))
         small = pieces.where(~is_large).groupBy("piece")
         settled.append(small.applyInArrow(in_task.label_cycles, in_task.LABELS))
         if not found["large"]:
@@ -117,7 +118,7 @@ def _cut_up(edges: DataFrame, attempt: int) -> tuple[DataFrame, DataFrame]:
     two agree, it is in the component of that lot's owner. An edge whose ends learnt
     different things is on no cycle.
     """
-    links = materialize(_trimmed(edges))
+    links = materialize(edges)
     marks = materialize(_lowest_lots(links, attempt))
     owners = marks.where("upstream = lot").selectExpr("upstream", "id AS label")
     members = lookup_join(marks.where("upstream = downstream"), owners, ["upstream"])

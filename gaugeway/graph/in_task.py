@@ -1,6 +1,5 @@
 """Connectivity among the bounded set of edges that one task holds."""
 
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,17 +31,25 @@ def lowest_connected(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[
 
 
 def label_cycles(edges: pa.Table) -> pa.Table:
-    """Label each id with one member of its strong component, by Kosaraju's two searches."""
-    onward, back = defaultdict(list), defaultdict(list)
-    for src, dst in zip(edges["src"].to_pylist(), edges["dst"].to_pylist()):
-        onward[src].append(dst)
-        back[dst].append(src)
-    visited, claimed = set(), set()
-    finished = [vertex for start in list(onward) for vertex in _postorder(start, onward, visited)]
-    labels = {
-        vertex: root for root in reversed(finished) for vertex in _postorder(root, back, claimed)
-    }
-    return pa.table({"id": list(labels), "label": list(labels.values())})
+    """Label each id with one member of its strong component.
+
+    This is the search that Spark runs on larger graphs, on arrays: a vertex belongs with the
+    lowest lot that reaches it if that is also the lowest that it reaches, and an edge whose ends
+    found different lots is on no cycle.
+    """
+    both = np.concatenate([edges["src"].to_numpy(), edges["dst"].to_numpy()])
+    ids, ends = np.unique(both, return_inverse=True)
+    labels, ends, random = ids.copy(), ends.reshape(2, -1), np.random.default_rng(0)
+    lots = np.empty(len(ids), int)
+    while ends.size:
+        owners = random.permutation(np.unique(ends))
+        lots[owners] = np.arange(len(owners))
+        src, dst = lots[ends]
+        up, down = _lowest_reaching(src, dst, len(owners)), _lowest_reaching(dst, src, len(owners))
+        settled = up == down
+        labels[owners[settled]] = ids[owners[up[settled]]]
+        ends = ends[:, (up[src] == up[dst]) & (down[src] == down[dst]) & ~settled[src]]
+    return pa.table({"id": ids, "label": labels})
 
 
 def _label_connected(edges: pa.Table) -> pa.RecordBatch:
@@ -54,24 +61,22 @@ def _label_connected(edges: pa.Table) -> pa.RecordBatch:
     parent = np.arange(len(ids))
     while ends.size:
         np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
-        while (parent != parent[parent]).any():
-            parent = parent[parent]
+        parent = _roots(parent)
         ends = parent[ends]
         ends = ends[:, ends[0] != ends[1]]
     return pa.record_batch({"id": ids, "label": ids[parent]})
 
 
-def _postorder(start: int, neighbours: dict[int, list[int]], seen: set[int]) -> Iterator[int]:
-    """The vertices not yet ``seen`` that ``start`` reaches, each after those found through it."""
-    if start in seen:
-        return
-    seen.add(start)
-    path = [(start, iter(neighbours[start]))]
-    while path:
-        for vertex in path[-1][1]:
-            if vertex not in seen:
-                seen.add(vertex)
-                path.append((vertex, iter(neighbours[vertex])))
-                break
-        else:
-            yield path.pop()[0]
+def _lowest_reaching(src: np.ndarray, dst: np.ndarray, vertices: int) -> np.ndarray:
+    """For each vertex, the lowest one with a path to it. Long chains take few steps."""
+    lowest = np.arange(vertices)
+    while (lowest[src] < lowest[dst]).any():
+        np.minimum.at(lowest, dst, lowest[src])
+        lowest = _roots(lowest)
+    return lowest
+
+
+def _roots(parent: np.ndarray) -> np.ndarray:
+    while (parent != parent[parent]).any():
+        parent = parent[parent]
+    return parent
