@@ -25,6 +25,7 @@ JOBS: dict[str, Callable] = {
     "load-readings": pumps.load_readings,
     "load-register": pumps.load_register,
     "time-readings": pumps.time_readings,
+    "resample-readings": pumps.resample_readings,
     "check-deliveries": pumps.check_deliveries,
     "merge-deliveries": pumps.merge_deliveries,
     "alert-report": pumps.alert_report,
@@ -33,6 +34,7 @@ JOBS: dict[str, Callable] = {
     "stream-ingest": streams.ingest,
     "stream-monitor": streams.monitor,
     "stream-windows": streams.window_reports,
+    "stream-all": streams.all_reports,
     "stream-archive": streams.archive_windows,
     "stream-alerts": streams.append_alerts,
     "stream-alert-history": streams.append_alert_history,
@@ -54,7 +56,11 @@ JOBS: dict[str, Callable] = {
     "upsert-ratings": ratings.upsert_ratings,
     "baseline-report": ratings.baseline_report,
     "compare-predictions": ratings.compare_predictions,
+    "match-predictions": ratings.match_predictions,
+    "judge-ranking": ratings.judge_ranking,
     "train-recommender": ratings.train_recommender,
+    "refresh-recommender": ratings.refresh_recommender,
+    "compare-held-out": ratings.compare_held_out,
     "score-held-out": ratings.score_held_out,
     "rank-held-out": ratings.rank_held_out,
     "tune-recommender": ratings.tune_recommender,
@@ -71,6 +77,7 @@ JOBS: dict[str, Callable] = {
     "tune-tree": delays.tune_tree,
     "stream-delay-scores": delays.score_stream,
     "query": run_query,
+    "list-tables": catalog.list_tables,
     "sql": catalog.run_sql,
     "stream-sql": catalog.run_stream_sql,
     "snapshot": catalog.snapshot,

@@ -21,7 +21,7 @@ from gaugeway.plans.reuse import materialize
 from gaugeway.sinks.output import JobOutput
 from gaugeway.sinks.quarantine import store_records
 from gaugeway.sources.csv_files import read_list
-from gaugeway.sources.lines import read_lines, stream_lines
+from gaugeway.sources.lines import line_numbering, read_lines, stream_lines
 from gaugeway.sources.records import Layout, parse_delimited
 from gaugeway.sources.schemas import FLIGHT
 from gaugeway.streaming.job import Pace, StreamJob
@@ -32,7 +32,7 @@ CANDIDATE_DEPTHS = (3, 5, 7, 9, 11)
 def load_flights(spark: SparkSession, lines: str, output: str, strict: bool = False) -> JobOutput:
     """Parse raw lines into ``flights``. Bad lines are set aside, or stop a ``strict`` load."""
     out = JobOutput(spark, output)
-    _store_flights(out, lines, FLOWN, strict)
+    _store_flights(out, read_lines(spark, lines), FLOWN, strict)
     return out.report()
 
 
@@ -46,7 +46,7 @@ def delay_report(
 ) -> JobOutput:
     """From raw lines to ``features``, a stored ``model``, and its held-out ``predictions``."""
     out = JobOutput(spark, output)
-    flights = _store_flights(out, lines, EXAMPLE, strict)
+    flights = _store_flights(out, read_lines(spark, lines, for_draws=True), EXAMPLE, strict)
     dictionaries = features.code_dictionaries(flights)
     labelled = features.labelled(flights, "line_id")
     examples = out.write("features", features.numeric(labelled, dictionaries))
@@ -119,10 +119,16 @@ def evaluate_tree(
     """Fit on a part of the balanced flights, and write the ``errors`` on the rest as one row.
 
     With ``as_categories`` the tree may group any carriers or airports, not only those that
-    follow each other in the alphabet.
+    follow each other in the alphabet. It then knows just the codes of the training rows.
     """
-    usable, dictionaries = _usable_flights(spark, flights)
-    split = materialize(features.numeric(features.balanced_split(usable, seed), dictionaries))
+    rows = read_list(spark, flights, FLIGHT)
+    usable = features.usable(rows)
+    split = features.balanced_split(usable, seed)
+    if as_categories:
+        split = materialize(split)
+        rows = split.where("subset = 'train'")
+    dictionaries = features.code_dictionaries(rows)
+    split = materialize(features.numeric(split, dictionaries))
     train = split.where("subset = 'train'")
     categories = dictionary_sizes(dictionaries, features.CODES) if as_categories else None
     scored = fit_tree(train, depth, categories).predict(split.where("subset = 'test'"))
@@ -173,17 +179,23 @@ def score_stream(
 ) -> dict[str, DataFrame]:
     """Append a stored model's ``predictions`` for arriving lines, and ``unscored`` ones apart."""
     parsed = parse_delimited(stream_lines(spark, lines, pace.files_per_batch), SCHEDULED)
-    schedules = parsed.where(F.isnull("reason")).select("line_id", *features.SCHEDULE)
-    unscored = parsed.where(F.isnotnull("reason")).select("line_id", "line", "reason")
+    stored, numbered = DelayModel.load(spark, model), line_numbering(spark, lines)
+
+    def predictions(batch):
+        schedules = numbered(batch.where(F.isnull("reason")))
+        return stored.predict(schedules.select("line_id", *features.SCHEDULE))
+
+    def unscored(batch):
+        return numbered(batch.where(F.isnotnull("reason"))).select("line_id", "line", "reason")
+
     job = StreamJob(spark, output, pace)
-    job.append_table("predictions", DelayModel.load(spark, model).predict(schedules))
-    job.append_table("unscored", unscored)
+    job.append_batches("predictions", parsed, predictions)
+    job.append_batches("unscored", parsed, unscored)
     return job.run()
 
 
-def _store_flights(out: JobOutput, lines: str, layout: Layout, strict: bool) -> DataFrame:
-    parsed = parse_delimited(read_lines(out.spark, lines), layout)
-    return store_records(parsed, layout.columns, out, "flights", strict)
+def _store_flights(out: JobOutput, lines: DataFrame, layout: Layout, strict: bool) -> DataFrame:
+    return store_records(parse_delimited(lines, layout), layout.columns, out, "flights", strict)
 
 
 def _usable_flights(spark: SparkSession, flights: str) -> tuple[DataFrame, DataFrame]:

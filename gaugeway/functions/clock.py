@@ -1,9 +1,11 @@
-"""Days and instants from ``M/d/yy`` and ``H:mm`` texts.
+"""Days and instants from ``M/d/yy`` and ``H:mm`` texts, or from texts in a given format.
 
 Unreadable texts give null. Neither the session's time zone nor its ANSI or date-parser
 settings change a result.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,6 +36,29 @@ def parse_instant(date_column: str, time_column: str) -> Column:
     return F.timestamp_seconds(midnight + since_midnight)
 
 
+def parse_formatted(text: Column, time_format: str) -> Column:
+    """The UTC instant that the whole of ``text`` names in a format such as ``dd.MM.yyyy HHmm``.
+
+    The letters are y, M, d, H, m and s. A single one stands for one or two digits, a repeated
+    one for that many, and ``yy`` for the years from 2000. All else stands for itself.
+    """
+    pattern, groups = "", {}
+    for run in re.finditer(r"([A-Za-z])\1*|.", time_format):
+        letter, width = run[1], len(run[0])
+        if not letter or letter in "TZ":
+            pattern += re.escape(run[0])
+        elif letter in "yMdHms" and letter not in groups:
+            pattern += f"([0-9]{{{width if width > 1 else '1,2'}}})"
+            groups[letter] = "20" * (run[0] == "yy") + f"${len(groups) + 1}"
+        else:
+            raise ValueError(f"cannot read {run[0]!r} in the time format {time_format!r}")
+    if not groups.keys() >= set("yMd"):
+        raise ValueError(f"the time format {time_format!r} lacks the year, the month or the day")
+    standard = "{y}-{M}-{d} {H}:{m}:{s}Z".format_map(dict.fromkeys("Hms", 0) | groups)
+    rewritten = F.regexp_replace(text, rf"\A{pattern}\z", standard)
+    return F.when(matches(text, pattern), rewritten.try_cast("timestamp_ltz"))
+
+
 def utc_day(instant: str | Column) -> Column:
     """The UTC calendar day of an instant."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / DAY_SECONDS).cast("int"))

@@ -10,7 +10,7 @@ and it measures a join's input, not how far the output fans out.
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from gaugeway.plans.reuse import cached, materialize_with
@@ -51,10 +51,12 @@ def lookup_join(
 def fanout_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join in which a key may have many rows on both sides.
 
-    A hot key's output is cut into a grid, with more shards along its larger side.
+    A hot key's output is cut into a grid, with more shards along its larger side. A small
+    ``right`` is simply broadcast, unless one of its keys would multiply a task's rows too much.
     """
     keys = list(keys)
-    if left.isStreaming or fits_broadcast(right):
+    harmless = shard_rows(left.sparkSession) ** 0.5
+    if left.isStreaming or (fits_broadcast(right) and rows_per_key(right, keys).most <= harmless):
         return left.join(right, keys)
     sizes = _key_counts(left, keys, "_left").join(_key_counts(right, keys, "_right"), keys)
     hot, any_hot = _hot_keys(sizes.withColumn("_load", F.col("_left") * F.col("_right")), keys)
@@ -71,6 +73,15 @@ def fanout_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     return joined.drop("_across", "_down")
 
 
+def rows_per_key(rows: DataFrame, keys: Sequence[str]) -> Row:
+    """The ``mean`` and the ``most`` rows that a key without nulls has, as whole numbers."""
+    # In one partition, a small table is counted without any shuffle.
+    rows = rows.coalesce(1) if fits_broadcast(rows) else rows
+    counts = rows.dropna(subset=list(keys)).groupBy(*keys).count()
+    mean, most = F.zeroifnull(F.ceil(F.avg("count"))), F.zeroifnull(F.max("count"))
+    return counts.agg(mean.alias("mean"), most.alias("most")).first()
+
+
 @contextmanager
 def prepared_join(
     rows: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -96,13 +107,6 @@ def prepared_join(
         yield lambda lookup: _copy(lookup, hot, keys, "_shard").join(shards, on, how).drop("_shard")
 
 
-def without_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key is not in ``other``, null being equal to null. For unique keys."""
-    theirs = other.select(*(F.col(key).alias(f"_other_{key}") for key in keys))
-    same = [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys]
-    return rows.join(theirs, same, "left_anti")
-
-
 def _check_kind(how: str) -> None:
     if how not in ("inner", "left"):
         raise ValueError(f"a sharded join is 'inner' or 'left', not {how!r}")

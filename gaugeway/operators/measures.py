@@ -1,6 +1,6 @@
 """Statistics of several measures by key and by event-time window, for tables and streams."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 
 _GUARD_DIGITS = 7
 
-# Columns of partial results, each with the aggregate that combines two of its values.
-Totals = Mapping[str, Callable[[str], Column]]
-
 
 class Windows(NamedTuple):
     """Event-time windows, aligned with midnight UTC. Without a slide they do not overlap."""
@@ -31,9 +28,44 @@ class Summary(NamedTuple):
     finish: Callable[[DataFrame], DataFrame]
 
 
-def combine_totals(partials: DataFrame, keys: Sequence[str], totals: Totals) -> DataFrame:
-    """One row of ``totals`` per key, out of any number of them."""
-    return partials.groupBy(*keys).agg(*(fold(name).alias(name) for name, fold in totals.items()))
+class Fold(NamedTuple):
+    """How partial results with the same ``keys`` combine, as SQL such as ``sum(n) AS n``.
+
+    Being text, it can be stored with a table for any reader to apply.
+    """
+
+    keys: Sequence[str]
+    aggregates: Sequence[str]
+
+    @classmethod
+    def by(cls, keys: Sequence[str], **functions: str) -> "Fold":
+        """Combine each named column by one aggregate function, such as ``n="sum"``."""
+        return cls(keys, [f"{function}({name}) AS {name}" for name, function in functions.items()])
+
+    def __call__(self, partials: DataFrame) -> DataFrame:
+        return partials.groupBy(*self.keys).agg(*map(F.expr, self.aggregates))
+
+
+def measure_summary(
+    aggregate: Callable[[DataFrame, list[Column]], DataFrame],
+    keys: Sequence[str],
+    measures: Sequence[str],
+) -> Summary:
+    """`extremes_and_mean` by the ``keys`` that ``aggregate`` groups by, batch by batch.
+
+    Means do not combine, so their sums and counts are kept beside them.
+    """
+    terms, combined = {}, []
+    for name in measures:
+        terms |= {f"{name}_sum": F.sum(name), f"{name}_values": F.count(name)}
+        combined += [
+            f"max(max_{name}) AS max_{name}",
+            f"min(min_{name}) AS min_{name}",
+            f"try_divide(sum({name}_sum), sum({name}_values)) AS avg_{name}",
+        ]
+    partial = [*extremes_and_mean(measures), *(term.alias(name) for name, term in terms.items())]
+    fold = Fold(keys, [*combined, *(f"sum({name}) AS {name}" for name in terms)])
+    return Summary(lambda rows: aggregate(rows, partial), fold, lambda stats: stats.drop(*terms))
 
 
 def extremes_and_mean(measures: Sequence[str], decimals: int | None = None) -> list[Column]:

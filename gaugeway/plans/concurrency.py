@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,8 +14,10 @@ T = TypeVar("T")
 def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run the actions at once, so that one's last tasks do not leave the cluster idle.
 
-    Results come in the order of ``actions``. Job groups and tags pass on to the threads.
+    Results come in the order of ``actions``. Job groups, tags and the scratch scope pass on to
+    the threads.
     """
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = map(inheritable_thread_target(spark), actions)
+        running = [pool.submit(copy_context().run, action) for action in inheriting]
         return [future.result() for future in running]

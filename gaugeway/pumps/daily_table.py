@@ -1,56 +1,47 @@
 """A stored table of daily pressure statistics that takes in one delivery after another."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeway.functions.clock import parse_day
-from gaugeway.operators.measures import combine_totals
+from gaugeway.operators.measures import Fold
 from gaugeway.sinks.versioned import VersionedTable, by_day
-
-_KEYS = ["resid", "read_date"]
+from gaugeway.sources.schemas import READING, ddl
 
 # What is stored per pump and day, and how two such summaries combine. Means do not
 # combine, so their sum and count are kept.
-_TOTALS = {
-    "readings": F.sum,
-    "psi_values": F.sum,
-    "psi_sum": F.sum,
-    "max_psi": F.max,
-    "min_psi": F.min,
-    "first_merge": F.min,
-    "last_merge": F.max,
-}
+_TOTALS = Fold.by(
+    ["resid", "read_date"],
+    readings="sum",
+    psi_values="sum",
+    psi_sum="sum",
+    max_psi="max",
+    min_psi="min",
+    first_merge="min",
+    last_merge="max",
+)
 
 
 class DailyPressureTable:
     """Statistics per pump and date text, stored by day. Its version is the last delivery in it."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._table = VersionedTable(spark, location, by_day(parse_day("read_date")))
+        self._spark = spark
+        days = by_day(parse_day("read_date"))
+        self._table = VersionedTable(spark, location, days, combine=_TOTALS)
 
     def merge(self, readings: DataFrame, through_delivery: int) -> None:
         """Add the deliveries that follow the last merged one, up to ``through_delivery``.
 
-        Earlier deliveries are filtered out at the scan, and only the days that the new rows
-        belong to are rewritten. Merging a delivery again does nothing.
+        Earlier deliveries are filtered out at the scan, so merging one again does nothing. One
+        that has not arrived yet does not count as merged.
         """
         new = readings.where(F.col("delivery") <= through_delivery)
         if self._table.version is not None:
             new = new.where(F.col("delivery") > self._table.version)
-        singles = new.select(
-            *_KEYS,
-            F.lit(1).alias("readings"),
-            F.isnotnull("psi").cast("int").alias("psi_values"),
-            *(F.col("psi").alias(name) for name in ("psi_sum", "max_psi", "min_psi")),
-            *(
-                F.lit(through_delivery).cast("bigint").alias(name)
-                for name in ("first_merge", "last_merge")
-            ),
-        )
-        combine = partial(combine_totals, keys=_KEYS, totals=_TOTALS)
-        self._table.accumulate(through_delivery, combine(singles), combine)
+        newest = new.agg(F.max("delivery")).first()[0]
+        if newest is not None:
+            self._table.append(newest, _summaries(new, newest))
 
     def read(self) -> DataFrame:
         """The statistics, and whether the last merge inserted, updated or kept each row."""
@@ -59,8 +50,9 @@ class DailyPressureTable:
             .when(F.col("last_merge") == self._table.version, "updated")
             .otherwise("kept")
         )
-        return self._table.read().select(
-            *_KEYS,
+        schema = _summaries(self._spark.createDataFrame([], ddl(READING)), 0).schema
+        return self._table.read(schema).select(
+            *_TOTALS.keys,
             "readings",
             "psi_values",
             "max_psi",
@@ -68,3 +60,14 @@ class DailyPressureTable:
             F.try_divide("psi_sum", "psi_values").alias("avg_psi"),
             last_change.alias("last_change"),
         )
+
+
+def _summaries(readings: DataFrame, merge: int) -> DataFrame:
+    singles = readings.select(
+        *_TOTALS.keys,
+        F.lit(1).alias("readings"),
+        F.isnotnull("psi").cast("int").alias("psi_values"),
+        *(F.col("psi").alias(name) for name in ("psi_sum", "max_psi", "min_psi")),
+        *(F.lit(merge).cast("bigint").alias(name) for name in ("first_merge", "last_merge")),
+    )
+    return _TOTALS(singles)

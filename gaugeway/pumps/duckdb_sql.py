@@ -255,3 +255,37 @@ WITH days AS (
 SELECT today.resid, today.day AS stats_date, tomorrow.alerted::INT AS label
 FROM days today JOIN days tomorrow ON today.resid = tomorrow.resid AND today.day + 1 = tomorrow.day
 QUALIFY today.day = max(today.day) OVER ()"""
+
+
+def _interpolated(measure):
+    measured_at = f"CASE WHEN {measure} NOT NULL THEN epoch(slot_start) END"
+    t0, v0 = (f"lag({x} IGNORE NULLS) OVER pump" for x in (measured_at, measure))
+    t1, v1 = (f"lead({x} IGNORE NULLS) OVER pump" for x in (measured_at, measure))
+    line = f"{v0} + ({v1} - {v0}) * (epoch(slot_start) - {t0}) / ({t1} - {t0})"
+    return f"coalesce({measure}, CASE WHEN {t1} - {t0} <= 600 THEN {line} END) AS {measure}"
+
+
+REGULAR_SERIES = rf"""
+WITH written AS (
+    SELECT *, read_date || ' ' || read_time AS text FROM sensor_readings WHERE resid NOT NULL
+), timed AS (
+    SELECT *, CASE WHEN regexp_full_match(text, '\d{{4}}-\d\d-\d\d ([01]?\d|2[0-3]):[0-5]\d')
+                   THEN try_strptime(text, '%Y-%m-%d %H:%M')
+                   WHEN regexp_full_match(read_time, '\d{{4}}')
+                   THEN {instant("read_date", "(read_time[:2] || ':' || read_time[3:])")}
+                   ELSE {_EVENT_TIME} END AS event_time
+    FROM written
+), slots AS (
+    SELECT resid, time_bucket(INTERVAL 2 MINUTE, event_time) AS slot_start, count(*) AS readings,
+           {", ".join(f"avg({m}) AS {m}" for m in MEASURES)}
+    FROM timed WHERE event_time NOT NULL GROUP BY ALL
+), grid AS (
+    SELECT DISTINCT a.resid, unnest(generate_series(a.slot_start, b.slot_start, INTERVAL 2 MINUTE))
+                                 AS slot_start
+    FROM slots a JOIN slots b ON a.resid = b.resid
+    WHERE b.slot_start BETWEEN a.slot_start AND a.slot_start + INTERVAL 10 MINUTE
+)
+SELECT resid, slot_start, coalesce(readings, 0) AS readings,
+       {", ".join(map(_interpolated, MEASURES))}
+FROM grid LEFT JOIN slots USING (resid, slot_start)
+WINDOW pump AS (PARTITION BY resid ORDER BY slot_start)"""

@@ -5,21 +5,25 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeway.operators.joins import rows_per_key
 from gaugeway.plans.concurrency import side_by_side
-from gaugeway.plans.reuse import materialize_with
+from gaugeway.plans.reuse import materialize, materialize_with
 from gaugeway.plans.sizing import spread
-from gaugeway.pumps import alerts, fleet, forecast, statistics, timeline
+from gaugeway.pumps import alerts, fleet, forecast, resampling, statistics, timeline
 from gaugeway.pumps.daily_table import DailyPressureTable
-from gaugeway.pumps.readings import event_time, parse_readings, quality_by_delivery
+from gaugeway.pumps.readings import (
+    TIME_FORMAT,
+    event_time,
+    parse_readings,
+    quality_by_delivery,
+    with_time_formats,
+)
 from gaugeway.sinks.output import JobOutput, preview
 from gaugeway.sources.csv_files import read_list
 from gaugeway.sources.lines import read_lines
 from gaugeway.sources.schemas import READING, TABLES, VENDOR, VISIT
 from gaugeway.sources.tables import read_parquet
 
-# About how many visits a pump has had, which sizes the tasks that join them to its alerts.
-_USUAL_VISITS = 10
-
 
 def load_readings(spark: SparkSession, lines: str, output: str) -> JobOutput:
     """Load raw pump lines into the typed table ``readings``, marking malformed records."""
@@ -42,16 +46,39 @@ def load_register(spark: SparkSession, vendors: str, output: str) -> JobOutput:
     return out.report()
 
 
-def time_readings(spark: SparkSession, readings: str, output: str) -> JobOutput:
+def time_readings(
+    spark: SparkSession, readings: str, output: str, time_formats: str = TIME_FORMAT
+) -> JobOutput:
     """Write each reading's time to ``event_times``, and report how many readings have none."""
     times = read_list(spark, readings, READING).select(
-        "resid", "read_date", "read_time", event_time().alias("event_time")
+        "resid", "read_date", "read_time", event_time(time_formats).alias("event_time")
     )
     out = JobOutput(spark, output)
     out.write("event_times", times, without_event_time=F.count_if(F.isnull("event_time")))
     return out.report()
 
 
+def resample_readings(
+    spark: SparkSession,
+    readings: str,
+    output: str,
+    time_formats: str = resampling.GATEWAY_FORMATS,
+    slot_minutes: int = resampling.SLOT_MINUTES,
+    gap_minutes: int = resampling.LONGEST_GAP_MINUTES,
+) -> JobOutput:
+    """Write each pump's regular ``series``, with gaps of up to ``gap_minutes`` filled.
+
+    ``time_formats`` has semicolons between the formats. Reports how many rows fit none of them.
+    """
+    rows, out = read_list(spark, readings, READING), JobOutput(spark, output)
+    series = resampling.resample(with_time_formats(rows, time_formats), slot_minutes, gap_minutes)
+    # The same few clock texts recur all over the table, so each is parsed just once for this.
+    clocks = rows.groupBy("read_date", "read_time").count()
+    unreadable = F.sum(F.when(event_time(time_formats).isNull(), F.col("count")))
+    actions = [partial(out.write, "series", series), clocks.agg(F.zeroifnull(unreadable)).first]
+    return out.report(without_event_time=side_by_side(spark, actions)[1][0])
+
+
 def check_deliveries(spark: SparkSession, deliveries: str, vendors: str, output: str) -> JobOutput:
     """Write each delivery's ``quality``: missing values, bad times, unknown pumps, resent rows."""
     register = read_list(spark, vendors, VENDOR)
@@ -88,34 +115,32 @@ def alert_report(
 ) -> JobOutput:
     """From raw pump lines to statistics, alerts, and alerts with their maintenance history.
 
-    The lines are read for ``alerts`` and for ``daily_stats``, and are never copied.
-    ``alerts_with_history`` and ``mean_psi`` are made from those two.
+    The lines are parsed once, into a scratch table from which ``alerts`` and ``daily_stats`` are
+    made. ``alerts_with_history`` and ``mean_psi`` are made from those two.
     """
     out = JobOutput(spark, output)
-    readings = parse_readings(read_lines(spark, lines))
+    register, visits = read_list(spark, vendors, VENDOR), read_list(spark, maintenance, VISIT)
+    parsed = parse_readings(read_lines(spark, lines))
+    counts = {"records": F.count("*"), "malformed": F.count_if("malformed")}
+    (readings, found), visits_per_pump = side_by_side(
+        spark,
+        [partial(materialize_with, parsed, **counts), partial(rows_per_key, visits, ["resid"])],
+    )
 
     def write_alerts():
         low = out.write("alerts", alerts.low_pressure(readings, threshold), alerts=F.count("*"))
-        lists = read_list(spark, vendors, VENDOR), read_list(spark, maintenance, VISIT)
-        enriched = alerts.with_history(spread(low, growth=_USUAL_VISITS), *lists)
+        enriched = alerts.with_history(spread(low, growth=visits_per_pump.mean), register, visits)
         out.write("alerts_with_history", enriched)
         out.figures.update(alert_schema=dict(low.dtypes), alert_preview=preview(low))
 
     def write_statistics():
-        totals = {
-            "records": F.count("*"),
-            "malformed": F.count_if("malformed"),
-            "psi_values": F.count("psi"),
-            "psi_sum": F.sum("psi"),
-        }
-        counts = {name: F.zeroifnull(F.sum(name)) for name in ("records", "malformed")}
-        days, found = materialize_with(statistics.daily_stats(readings, 3, **totals), **counts)
+        totals = {"psi_values": F.count("psi"), "psi_sum": F.sum("psi")}
+        days = materialize(statistics.daily_stats(readings, 3, **totals))
         mean = F.try_divide(F.sum("psi_sum"), F.sum("psi_values")).alias("avg_psi")
         out.write_all(daily_stats=days.drop(*totals), mean_psi=days.groupBy("resid").agg(mean))
-        out.figures.update(found)
 
     shown, _, _ = side_by_side(spark, [partial(preview, readings), write_alerts, write_statistics])
-    return out.report(reading_preview=shown)
+    return out.report(**found, reading_preview=shown)
 
 
 def fleet_report(

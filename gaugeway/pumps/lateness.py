@@ -7,12 +7,13 @@ than the allowance before the newest reading of all earlier deliveries.
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gaugeway.functions.clock import utc_day
 from gaugeway.operators.joins import lookup_join
-from gaugeway.operators.measures import by_window, combine_totals
+from gaugeway.operators.measures import Fold, Windows, by_window
 from gaugeway.plans.concurrency import side_by_side
-from gaugeway.pumps.readings import timed
+from gaugeway.pumps.readings import MEASURES, timed
 from gaugeway.pumps.statistics import HALF_DAYS
 from gaugeway.sinks.batches import BatchTable
 from gaugeway.sinks.versioned import VersionedTable, by_day
@@ -25,27 +26,36 @@ LATENESS_SECONDS = 30
 _DELIVERED = TABLES["sensor_readings"]
 _WINDOW = {"resid": "string", "window_start": "timestamp", "window_end": "timestamp"}
 _COUNTS = {"on_time_events": "bigint", "late_events": "bigint"}
+_NEWEST = Fold.by(["delivery"], newest="max")
+_ADDED = Fold.by(list(_WINDOW), on_time_events="sum", late_events="sum")
 
 
 class LateReadingLedger:
     """Three tables in ``folder``: each delivery's newest time, the late rows, the window counts."""
 
-    def __init__(self, spark: SparkSession, folder: str, lateness_seconds: int = LATENESS_SECONDS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        lateness_seconds: int = LATENESS_SECONDS,
+        windows: Windows = HALF_DAYS,
+    ):
         self._spark = spark
         self._lateness = lateness_seconds
-        self._newest = VersionedTable(spark, child(folder, "newest_by_delivery"))
+        self._windows = windows
+        self._newest = VersionedTable(spark, child(folder, "newest_by_delivery"), combine=_NEWEST)
         self._late = BatchTable(spark, child(folder, "late_readings"))
         self._counts = VersionedTable(
-            spark, child(folder, "window_counts"), by_day(utc_day("window_start"))
+            spark, child(folder, "window_counts"), by_day(utc_day("window_start")), combine=_ADDED
         )
 
     def add(self, readings: DataFrame, batch_id: int) -> None:
         """Take in a batch. Repeating it after a failure completes the tables that lack it."""
         rows = timed(readings).withColumn("second", F.unix_seconds("event_time"))
         # The same few clock texts recur all over a batch, so each is parsed just once for this.
-        clocks = timed(readings.select("delivery", "read_date", "read_time").distinct())
+        clocks = timed(readings.drop("resid", *MEASURES).distinct())
         newest = clocks.groupBy("delivery").agg(F.max(F.unix_seconds("event_time")).alias("newest"))
-        self._newest.accumulate(batch_id, newest, _keep_newest)
+        self._newest.append(batch_id, newest)
 
         # One row per delivery, so a window over all of them stays small.
         earlier = Window.orderBy("delivery").rowsBetween(Window.unboundedPreceding, -1)
@@ -56,12 +66,12 @@ class LateReadingLedger:
             F.count_if(~is_late).alias("on_time_events"),
             F.count_if(is_late).alias("late_events"),
         ]
-        counts = by_window(judged, ["resid"], HALF_DAYS, tallies)
+        counts = by_window(judged, ["resid"], self._windows, tallies)
         side_by_side(
             self._spark,
             [
                 lambda: self._late.write(batch_id, judged.where(is_late).select(*_DELIVERED)),
-                lambda: self._counts.accumulate(batch_id, counts, _add_counts),
+                lambda: self._counts.append(batch_id, counts),
             ],
         )
 
@@ -71,12 +81,4 @@ class LateReadingLedger:
 
     def late_readings(self) -> DataFrame:
         """The late readings as they were delivered."""
-        return self._late.read(ddl(_DELIVERED))
-
-
-def _keep_newest(partials: DataFrame) -> DataFrame:
-    return combine_totals(partials, ["delivery"], {"newest": F.max})
-
-
-def _add_counts(partials: DataFrame) -> DataFrame:
-    return combine_totals(partials, list(_WINDOW), dict.fromkeys(_COUNTS, F.sum))
+        return self._late.read(StructType.fromDDL(ddl(_DELIVERED)))

@@ -146,6 +146,11 @@ def daily_stats_incremental_merge(spark: SparkSession, data_dir: str) -> DataFra
     return jobs.merge_deliveries(spark, deliveries, table, newest)
 
 
+def pump_resample_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pump's measures every two minutes, with gaps of up to ten minutes filled."""
+    return run_on_tables(jobs.resample_readings, spark, data_dir, "sensor_readings")["series"]
+
+
 def pump_monitor_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the three-output monitor on raw lines; return its overview per pump and day."""
     inputs = ("sensor_lines", "pump_vendors", "pump_maintenance")

@@ -1,9 +1,11 @@
 """Readings: from CSV lines to typed rows with an event time, and checks of their quality."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeway.functions.clock import parse_instant
+from gaugeway.functions.clock import parse_formatted, parse_instant
 from gaugeway.plans.reuse import with_column_once
 from gaugeway.sources.csv_files import stream_csv
 from gaugeway.sources.records import parse_csv
@@ -12,6 +14,20 @@ from gaugeway.sources.tables import is_parquet, stream_files
 
 MEASURES = ["hz", "disp", "flow", "sedppm", "psi", "chlppm"]
 
+TIME_FORMAT = "M/d/yy H:mm"
+
+
+@dataclass(frozen=True)
+class Feed:
+    """How a source writes its readings.
+
+    ``time_formats`` lists, with semicolons between them, the formats of the date, a space and
+    the time; the first that fits counts. ``multiline`` CSV files may have line breaks in values.
+    """
+
+    time_formats: str = TIME_FORMAT
+    multiline: bool = False
+
 
 def parse_readings(lines: DataFrame) -> DataFrame:
     """A reading, with ``line_id`` and ``malformed``, for every line that is not blank."""
@@ -20,24 +36,33 @@ def parse_readings(lines: DataFrame) -> DataFrame:
 
 
 def stream_readings(
-    spark: SparkSession, location: str, files_per_batch: int | None = None
+    spark: SparkSession, location: str, files_per_batch: int | None = None, feed: Feed = Feed()
 ) -> DataFrame:
     """Readings as they arrive, as typed Parquet files or as CSV files."""
     if is_parquet(spark, location):
-        return stream_files(spark, location, "parquet", READING, files_per_batch)
-    return stream_csv(spark, location, READING, files_per_batch)
+        readings = stream_files(spark, location, "parquet", READING, files_per_batch)
+    else:
+        readings = stream_csv(spark, location, READING, files_per_batch, feed.multiline)
+    return with_time_formats(readings, feed.time_formats)
 
 
-def event_time() -> Column:
-    """When a reading was taken; null if its date or time is unreadable."""
-    return parse_instant("read_date", "read_time")
+def event_time(time_formats: str = TIME_FORMAT) -> Column:
+    """When a reading was taken; null if its date and time fit none of the `Feed`'s formats."""
+    written = F.concat("read_date", F.lit(" "), "read_time")
+    usual = parse_instant("read_date", "read_time")
+    formats = time_formats.split(";")
+    return F.coalesce(*(usual if f == TIME_FORMAT else parse_formatted(written, f) for f in formats))
 
 
-def timed(readings: DataFrame) -> DataFrame:
-    """The readings that have an event time, with it as ``event_time``.
+def with_time_formats(readings: DataFrame, time_formats: str) -> DataFrame:
+    """Have `timed`, and so all window and timeline functions, read times in these formats."""
+    if time_formats == TIME_FORMAT:
+        return readings
+    return with_column_once(readings, "event_time", event_time(time_formats))
 
-    For a feed that writes times in another way, add that column yourself and it is used as given.
-    """
+
+def timed(readings: DataFrame) -> DataFrame:
+    """The readings that have an event time, as ``event_time``. If they bring one, it is used."""
     if "event_time" not in readings.columns:
         readings = with_column_once(readings, "event_time", event_time())
     return readings.where(F.isnotnull("event_time"))

@@ -1,14 +1,17 @@
 """Aggregates of readings. The same functions serve stored tables and streams."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeway.operators.measures import (
+    Fold,
     Summary,
     Windows,
     by_window,
-    combine_totals,
     extremes_and_mean,
+    measure_summary,
 )
 from gaugeway.pumps.alerts import LOW_PSI, is_low
 from gaugeway.pumps.readings import MEASURES, pressure_timeline, timed
@@ -17,6 +20,8 @@ from gaugeway.pumps.readings import MEASURES, pressure_timeline, timed
 HALF_DAYS = Windows("12 hours", "6 hours")
 TEN_MINUTES = Windows("10 minutes", "5 minutes")
 
+_PUMP_DAY = ["resid", "read_date"]
+_WINDOW = ["window_start", "window_end"]
 _QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
 
@@ -29,7 +34,12 @@ def daily_stats(readings: DataFrame, decimals: int | None = None, **further: Col
     """Maximum, minimum and mean of every measure, and ``further`` aggregates, per pump and date."""
     aggregates = extremes_and_mean(MEASURES, decimals)
     aggregates += [aggregate.alias(name) for name, aggregate in further.items()]
-    return readings.groupBy("resid", "read_date").agg(*aggregates)
+    return readings.groupBy(*_PUMP_DAY).agg(*aggregates)
+
+
+def daily_summary() -> Summary:
+    """`daily_stats` in a form that further readings can be added to."""
+    return measure_summary(lambda rows, by: rows.groupBy(*_PUMP_DAY).agg(*by), _PUMP_DAY, MEASURES)
 
 
 def psi_quantiles(readings: DataFrame, accuracy: int = 1000) -> DataFrame:
@@ -58,26 +68,24 @@ def window_event_counts(
     return by_window(rows, ["resid"], windows, [F.count("resid").alias("total_events")])
 
 
+def window_event_summary(windows: Windows = HALF_DAYS) -> Summary:
+    """`window_event_counts` in a form that further readings can be added to."""
+    add_up = Fold.by(["resid", *_WINDOW], total_events="sum")
+    return Summary(partial(window_event_counts, windows=windows), add_up, lambda counts: counts)
+
+
 def window_psi_stats(readings: DataFrame, windows: Windows = TEN_MINUTES) -> DataFrame:
     """Pressure statistics per pump, date text and window; one across midnight gives two rows."""
-    return by_window(timed(readings), ["resid", "read_date"], windows, extremes_and_mean(["psi"]))
+    return by_window(timed(readings), _PUMP_DAY, windows, extremes_and_mean(["psi"]))
 
 
 def window_psi_summary(windows: Windows = TEN_MINUTES) -> Summary:
     """`window_psi_stats` in a form that further readings can be added to."""
-    pump_day = ["resid", "read_date"]
-    keys = [*pump_day, "window_start", "window_end"]
-    totals = {"max_psi": F.max, "min_psi": F.min, "psi_sum": F.sum, "psi_values": F.sum}
-
-    def summarise(readings):
-        terms = [F.sum("psi").alias("psi_sum"), F.count("psi").alias("psi_values")]
-        return by_window(timed(readings), pump_day, windows, extremes_and_mean(["psi"]) + terms)
 
-    def combine(partials):
-        mean = F.try_divide("psi_sum", "psi_values")
-        return combine_totals(partials, keys, totals).withColumn("avg_psi", mean)
+    def aggregate(readings, aggregates):
+        return by_window(timed(readings), _PUMP_DAY, windows, aggregates)
 
-    return Summary(summarise, combine, lambda stats: stats.drop("psi_sum", "psi_values"))
+    return measure_summary(aggregate, [*_PUMP_DAY, *_WINDOW], ["psi"])
 
 
 def window_measure_stats(readings: DataFrame, windows: Windows = TEN_MINUTES) -> DataFrame:

@@ -5,20 +5,30 @@ where it stopped when it is run again on the same folder. A ``lines`` location h
 files or a Parquet table of raw lines; a ``readings`` location CSV files or typed Parquet.
 """
 
-from functools import partial
+from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeway.functions.clock import parse_day, utc_day
+from gaugeway.operators.measures import Windows
 from gaugeway.plans.reuse import with_column_once
-from gaugeway.plans.sizing import fits_broadcast
 from gaugeway.pumps import alerts, statistics, timeline
 from gaugeway.pumps.lateness import LATENESS_SECONDS, LateReadingLedger
-from gaugeway.pumps.readings import MEASURES, event_time, parse_readings, stream_readings
+from gaugeway.pumps.readings import (
+    MEASURES,
+    TIME_FORMAT,
+    Feed,
+    event_time,
+    parse_readings,
+    stream_readings,
+    timed,
+    with_time_formats,
+)
 from gaugeway.sinks.versioned import BUCKETS, by_bucket, by_day
 from gaugeway.sources.csv_files import read_list
-from gaugeway.sources.lines import stream_lines
+from gaugeway.sources.lines import line_numbering, stream_lines
 from gaugeway.sources.records import parse_csv
 from gaugeway.sources.schemas import READING, TABLES, VENDOR, VISIT
 from gaugeway.sources.tables import stream_files
@@ -27,19 +37,62 @@ from gaugeway.streaming.job import Pace, StreamJob
 Tables = dict[str, DataFrame]
 
 
-def ingest(spark: SparkSession, lines: str, output: str, pace: Pace = Pace()) -> Tables:
+@dataclass(frozen=True)
+class EventWindows:
+    """The windows in which readings are counted."""
+
+    event_window: str = statistics.HALF_DAYS.length
+    event_slide: str = statistics.HALF_DAYS.slide
+
+    @property
+    def windows(self) -> Windows:
+        return Windows(self.event_window, self.event_slide)
+
+
+@dataclass(frozen=True)
+class PsiWindows:
+    """The windows of the pressure statistics."""
+
+    psi_window: str = statistics.TEN_MINUTES.length
+    psi_slide: str = statistics.TEN_MINUTES.slide
+
+    @property
+    def windows(self) -> Windows:
+        return Windows(self.psi_window, self.psi_slide)
+
+
+def ingest(
+    spark: SparkSession,
+    lines: str,
+    output: str,
+    pace: Pace = Pace(),
+    time_formats: str = TIME_FORMAT,
+) -> Tables:
     """Append good lines to ``readings``, stored by day, and all others to ``quarantine``.
 
     A good line has nine fields, readable measures and a valid date and time.
     """
     records = parse_csv(stream_lines(spark, lines, pace.files_per_batch), READING)
-    checked = with_column_once(records, "event_time", F.when(~F.col("malformed"), event_time()))
-    good = checked.where(F.isnotnull("event_time")).select(
-        "line_id", "resid", utc_day("event_time").alias("event_date"), "event_time", *MEASURES
+    when_taken = F.when(~F.col("malformed"), event_time(time_formats))
+    is_bad, numbered = F.isnull("event_time"), line_numbering(spark, lines)
+    checked = with_column_once(records, "event_time", when_taken).select(
+        "line_id",
+        "resid",
+        utc_day("event_time").alias("event_date"),
+        "event_time",
+        *MEASURES,
+        F.when(is_bad, F.col("line")).alias("line"),
     )
+
+    def good(batch):
+        return numbered(batch.where(~is_bad)).drop("line")
+
+    def bad(batch):
+        return numbered(batch.where(is_bad)).select("line_id", "line")
+
     job = StreamJob(spark, output, pace)
-    job.append_table("readings", good, partition_by=["event_date"])
-    job.append_table("quarantine", checked.where(F.isnull("event_time")).select("line_id", "line"))
+    job.append_batches("readings", checked, good, partition_by=["event_date"])
+    job.append_batches("quarantine", checked, bad)
     return job.run()
 
 
@@ -53,12 +106,9 @@ def monitor(
     pace: Pace = Pace(),
 ) -> Tables:
     """Keep ``daily_stats``, the CSV folder ``alerts`` and ``alerts_with_history`` up to date."""
-    readings = parse_readings(stream_lines(spark, lines, pace.files_per_batch))
-    low = alerts.low_pressure(readings, threshold)
+    readings = parse_readings(stream_lines(spark, lines, pace.files_per_batch)).select(*READING)
     job = StreamJob(spark, output, pace)
-    _add_daily_stats(job, readings)
-    job.append_csv("alerts", low)
-    _add_alert_history(job, low, vendors, maintenance)
+    _add_monitor(job, readings, vendors, maintenance, threshold)
     return job.run()
 
 
@@ -75,31 +125,85 @@ def monitor_overview(tables: Tables) -> DataFrame:
     )
 
 
-def window_reports(spark: SparkSession, lines: str, output: str, pace: Pace = Pace()) -> Tables:
+def window_reports(
+    spark: SparkSession,
+    lines: str,
+    output: str,
+    pace: Pace = Pace(),
+    time_formats: str = TIME_FORMAT,
+    events: EventWindows = EventWindows(),
+    psi: PsiWindows = PsiWindows(),
+) -> Tables:
     """Keep both sliding-window reports, ``event_counts`` and ``psi_stats``, up to date."""
-    readings = parse_readings(stream_lines(spark, lines, pace.files_per_batch))
+    parsed = parse_readings(stream_lines(spark, lines, pace.files_per_batch))
+    readings = timed(with_time_formats(parsed, time_formats))
+    readings = readings.select("resid", "read_date", "event_time", "psi")
     job = StreamJob(spark, output, pace)
-    _add_event_counts(job, readings)
-    _add_psi_stats(job, readings)
+    _add_event_counts(job, readings, events)
+    _add_psi_stats(job, readings, psi)
     return job.run()
 
 
+def all_reports(
+    spark: SparkSession,
+    readings: str,
+    vendors: str,
+    maintenance: str,
+    output: str,
+    threshold: float = alerts.LOW_PSI,
+    lateness_seconds: int = LATENESS_SECONDS,
+    pace: Pace = Pace(),
+    feed: Feed = Feed(),
+    events: EventWindows = EventWindows(),
+    psi: PsiWindows = PsiWindows(),
+) -> Tables:
+    """Keep the monitor's three outputs, both window reports and the window archive up to date."""
+    stream = stream_readings(spark, readings, pace.files_per_batch, feed)
+    job = StreamJob(spark, output, pace)
+    _add_monitor(job, stream, vendors, maintenance, threshold)
+    _add_event_counts(job, stream, events)
+    _add_psi_stats(job, stream, psi)
+    _add_archive(job, stream, events, lateness_seconds)
+    return job.run()
+
+
+def pump_overview(tables: Tables) -> DataFrame:
+    """Per pump, how much each output of `all_reports` holds, and the means of its mean pressures."""
+    shown = {
+        "daily_stats": ["1L AS day_rows", "avg_psi AS day_psi"],
+        "alerts": ["1L AS alert_rows"],
+        "alerts_with_history": ["1L AS enriched_rows"],
+        "psi_stats": ["1L AS psi_windows", "avg_psi AS window_psi"],
+        "event_counts": ["total_events"],
+        "closed_windows": ["total_events AS archived_events"],
+    }
+    parts = [tables[name].selectExpr("resid", *columns) for name, columns in shown.items()]
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return rows.groupBy("resid").agg(
+        *(
+            (F.avg(name) if name.endswith("_psi") else F.zeroifnull(F.sum(name))).alias(name)
+            for name in rows.columns[1:]
+        )
+    )
+
+
 def archive_windows(
     spark: SparkSession,
     readings: str,
     output: str,
     lateness_seconds: int = LATENESS_SECONDS,
     pace: Pace = Pace(),
+    feed: Feed = Feed(),
+    events: EventWindows = EventWindows(),
 ) -> Tables:
-    """Append each 12-hour window's event counts to the CSV folder ``closed_windows``, once.
+    """Append each window's event counts to the CSV folder ``closed_windows``, once.
 
     A window closes when the newest reading is ``lateness_seconds`` past its end. Open windows
     wait in the checkpoint, and readings for closed ones are dropped; `separate_late` keeps them.
     """
-    stream = stream_readings(spark, readings, pace.files_per_batch)
-    counts = statistics.window_event_counts(stream, lateness=f"{lateness_seconds} seconds")
+    stream = stream_readings(spark, readings, pace.files_per_batch, feed)
     job = StreamJob(spark, output, pace)
-    job.append_csv("closed_windows", counts)
+    _add_archive(job, stream, events, lateness_seconds)
     return job.run()
 
 
@@ -109,9 +213,10 @@ def append_alerts(
     output: str,
     threshold: float = alerts.LOW_PSI,
     pace: Pace = Pace(),
+    feed: Feed = Feed(),
 ) -> Tables:
     """Append low-pressure readings to the CSV folder ``alerts``."""
-    stream = stream_readings(spark, readings, pace.files_per_batch)
+    stream = stream_readings(spark, readings, pace.files_per_batch, feed)
     job = StreamJob(spark, output, pace)
     job.append_csv("alerts", alerts.low_pressure(stream, threshold))
     return job.run()
@@ -125,36 +230,51 @@ def append_alert_history(
     output: str,
     threshold: float = alerts.LOW_PSI,
     pace: Pace = Pace(),
+    feed: Feed = Feed(),
 ) -> Tables:
     """Append alerts, with their pump's vendor and visits, to ``alerts_with_history``."""
-    low = alerts.low_pressure(stream_readings(spark, readings, pace.files_per_batch), threshold)
+    stream = stream_readings(spark, readings, pace.files_per_batch, feed)
     job = StreamJob(spark, output, pace)
-    _add_alert_history(job, low, vendors, maintenance)
+    _add_alert_history(job, alerts.low_pressure(stream, threshold), vendors, maintenance, threshold)
     return job.run()
 
 
 def keep_daily_stats(
-    spark: SparkSession, readings: str, output: str, pace: Pace = Pace()
+    spark: SparkSession, readings: str, output: str, pace: Pace = Pace(), feed: Feed = Feed()
 ) -> Tables:
     """Keep ``daily_stats`` of all measures current. Readings count however late they come."""
     job = StreamJob(spark, output, pace)
-    _add_daily_stats(job, stream_readings(spark, readings, pace.files_per_batch))
+    _add_daily_stats(job, stream_readings(spark, readings, pace.files_per_batch, feed))
     return job.run()
 
 
 def keep_event_counts(
-    spark: SparkSession, readings: str, output: str, pace: Pace = Pace()
+    spark: SparkSession,
+    readings: str,
+    output: str,
+    pace: Pace = Pace(),
+    feed: Feed = Feed(),
+    events: EventWindows = EventWindows(),
 ) -> Tables:
-    """Keep ``event_counts`` per pump and sliding 12-hour window current, in window order."""
+    """Keep ``event_counts`` per pump and sliding window current, in window order."""
+    stream = timed(stream_readings(spark, readings, pace.files_per_batch, feed))
     job = StreamJob(spark, output, pace)
-    _add_event_counts(job, stream_readings(spark, readings, pace.files_per_batch))
+    _add_event_counts(job, stream.select("resid", "event_time"), events)
     return job.run()
 
 
-def keep_psi_stats(spark: SparkSession, readings: str, output: str, pace: Pace = Pace()) -> Tables:
-    """Keep ``psi_stats`` per pump and sliding 10-minute window current, in window order."""
+def keep_psi_stats(
+    spark: SparkSession,
+    readings: str,
+    output: str,
+    pace: Pace = Pace(),
+    feed: Feed = Feed(),
+    psi: PsiWindows = PsiWindows(),
+) -> Tables:
+    """Keep ``psi_stats`` per pump and sliding window current, in window order."""
+    stream = timed(stream_readings(spark, readings, pace.files_per_batch, feed))
     job = StreamJob(spark, output, pace)
-    _add_psi_stats(job, stream_readings(spark, readings, pace.files_per_batch))
+    _add_psi_stats(job, stream.select("resid", "read_date", "event_time", "psi"), psi)
     return job.run()
 
 
@@ -165,9 +285,10 @@ def keep_latest_state(
     threshold: float = alerts.LOW_PSI,
     buckets: int = BUCKETS,
     pace: Pace = Pace(),
+    feed: Feed = Feed(),
 ) -> Tables:
     """Keep each pump's newest pressure and alert state in ``latest_state``."""
-    stream = stream_readings(spark, readings, pace.files_per_batch)
+    stream = stream_readings(spark, readings, pace.files_per_batch, feed)
     state = statistics.latest_state(stream, threshold)
     job = StreamJob(spark, output, pace)
     job.upsert("latest_state", state, ["resid"], by_bucket(["resid"], buckets))
@@ -180,11 +301,13 @@ def keep_active_pumps(
     output: str,
     threshold: float = alerts.LOW_PSI,
     pace: Pace = Pace(),
+    feed: Feed = Feed(),
+    events: EventWindows = EventWindows(),
 ) -> Tables:
-    """Keep estimates of reporting and alerting pumps per 12-hour window in ``active_pumps``."""
-    stream = stream_readings(spark, readings, pace.files_per_batch)
+    """Keep estimates of reporting and alerting pumps per window in ``active_pumps``."""
+    stream = stream_readings(spark, readings, pace.files_per_batch, feed)
     job = StreamJob(spark, output, pace)
-    job.republish("active_pumps", statistics.active_pumps(stream, threshold))
+    job.republish("active_pumps", statistics.active_pumps(stream, threshold, events.windows))
     return job.run()
 
 
@@ -194,24 +317,27 @@ def keep_runs(
     output: str,
     threshold: float = alerts.LOW_PSI,
     pace: Pace = Pace(),
+    feed: Feed = Feed(),
 ) -> Tables:
     """Group readings into each pump's working ``runs``; a late reading can unite two.
 
     Session windows without a watermark would keep every run in state and rewrite them all
-    for each batch. Here runs are stored by day, a batch merges into just the days it has
-    readings for, and runs are joined across midnight on reading.
+    for each batch. Here each batch stores its own runs by day, and they are joined on reading.
     """
-    stream = stream_readings(spark, readings, pace.files_per_batch)
+    stream = stream_readings(spark, readings, pace.files_per_batch, feed)
     job = StreamJob(spark, output, pace)
     job.accumulate("runs", stream, timeline.run_summary(threshold), by_day(utc_day("first_time")))
     return job.run()
 
 
-def drop_resent(spark: SparkSession, readings: str, output: str, pace: Pace = Pace()) -> Tables:
+def drop_resent(
+    spark: SparkSession, readings: str, output: str, pace: Pace = Pace(), feed: Feed = Feed()
+) -> Tables:
     """Append each reading to ``distinct_readings`` once, however late a copy of it comes."""
-    stream = stream_readings(spark, readings, pace.files_per_batch)
+    stream = stream_readings(spark, readings, pace.files_per_batch, feed).select(*READING)
+    days = by_day(utc_day(event_time(feed.time_formats)))
     job = StreamJob(spark, output, pace)
-    job.append_unseen("distinct_readings", stream, by_day(parse_day("read_date")))
+    job.append_unseen("distinct_readings", stream, days, ["read_date", "read_time"])
     return job.run()
 
 
@@ -221,6 +347,8 @@ def separate_late(
     output: str,
     lateness_seconds: int = LATENESS_SECONDS,
     pace: Pace = Pace(),
+    time_formats: str = TIME_FORMAT,
+    events: EventWindows = EventWindows(),
 ) -> Tables:
     """Count on-time and late readings per window, and keep the late ones in ``late_readings``.
 
@@ -229,35 +357,51 @@ def separate_late(
     """
     columns = TABLES["sensor_readings"]
     stream = stream_files(spark, deliveries, "parquet", columns, pace.files_per_batch)
-    ledger = LateReadingLedger(spark, output, lateness_seconds)
+    ledger = LateReadingLedger(spark, output, lateness_seconds, events.windows)
     job = StreamJob(spark, output, pace)
-    job.each_batch("window_counts", stream, ledger.add)
+    job.each_batch("window_counts", with_time_formats(stream, time_formats), ledger.add)
     job.run()
     return {"window_counts": ledger.window_counts(), "late_readings": ledger.late_readings()}
 
 
-def _add_alert_history(job: StreamJob, low: DataFrame, vendors: str, maintenance: str) -> None:
-    """Join small lists to the stream itself, and large ones to each batch with its hot pumps."""
-    makes = read_list(low.sparkSession, vendors, VENDOR)
-    visits = read_list(low.sparkSession, maintenance, VISIT)
-    enrich = partial(alerts.with_history, vendors=makes, visits=visits)
-    if fits_broadcast(makes) and fits_broadcast(visits):
-        job.append_batches("alerts_with_history", enrich(low), lambda enriched: enriched)
-    else:
-        job.append_batches("alerts_with_history", low, enrich)
+def _add_monitor(
+    job: StreamJob, readings: DataFrame, vendors: str, maintenance: str, threshold: float
+) -> None:
+    _add_daily_stats(job, readings)
+    low = partial(alerts.low_pressure, threshold=threshold)
+    job.append_batches("alerts", readings, low, as_csv=True)
+    _add_alert_history(job, readings, vendors, maintenance, threshold)
+
+
+def _add_alert_history(
+    job: StreamJob, readings: DataFrame, vendors: str, maintenance: str, threshold: float
+) -> None:
+    """The lists are joined batch by batch, so that each batch's hot pumps can be split."""
+    makes = read_list(readings.sparkSession, vendors, VENDOR)
+    visits = read_list(readings.sparkSession, maintenance, VISIT)
+
+    def enriched(batch):
+        return alerts.with_history(alerts.low_pressure(batch, threshold), makes, visits)
+
+    job.append_batches("alerts_with_history", readings, enriched)
 
 
 def _add_daily_stats(job: StreamJob, readings: DataFrame) -> None:
-    stats = statistics.daily_stats(readings)
-    job.upsert("daily_stats", stats, ["resid", "read_date"], by_day(parse_day("read_date")))
+    days = by_day(parse_day("read_date"))
+    job.accumulate("daily_stats", readings, statistics.daily_summary(), days)
 
 
-def _add_event_counts(job: StreamJob, readings: DataFrame) -> None:
-    keys = ["window_start", "resid"]
-    counts = statistics.window_event_counts(readings)
-    job.upsert("event_counts", counts, keys, by_day(utc_day("window_start")), order=keys)
+def _add_event_counts(job: StreamJob, readings: DataFrame, events: EventWindows) -> None:
+    summary, order = statistics.window_event_summary(events.windows), ["window_start", "resid"]
+    job.accumulate("event_counts", readings, summary, by_day(utc_day("window_start")), order)
 
 
-def _add_psi_stats(job: StreamJob, readings: DataFrame) -> None:
-    summary, order = statistics.window_psi_summary(), ["window_start", "resid", "read_date"]
+def _add_psi_stats(job: StreamJob, readings: DataFrame, psi: PsiWindows) -> None:
+    summary = statistics.window_psi_summary(psi.windows)
+    order = ["window_start", "resid", "read_date"]
     job.accumulate("psi_stats", readings, summary, by_day(utc_day("window_start")), order)
+
+
+def _add_archive(job: StreamJob, readings: DataFrame, events: EventWindows, seconds: int) -> None:
+    counts = statistics.window_event_counts(readings, events.windows, f"{seconds} seconds")
+    job.append_csv("closed_windows", counts)

@@ -1,47 +1,31 @@
 """A stored table of each user's current rating of each movie."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from gaugeway.plans.sizing import estimated_bytes
+from gaugeway.operators.measures import Fold
 from gaugeway.sinks.versioned import BUCKETS, VersionedTable, by_bucket
 
 _PAIR = ["user_id", "movie_id"]
 
-# A batch is small if the table is this many times its size, and at most this many layers
-# pile up before they are merged.
-MOST_LAYERS = 16
-
-
-def latest_ratings(ratings: DataFrame) -> DataFrame:
-    """Per user and movie the newest rating, or the highest of several; no time is oldest."""
-    winner = F.max(F.struct("rated_at", "rating")).alias("winner")
-    return ratings.groupBy(*_PAIR).agg(winner).select(*_PAIR, "winner.rating", "winner.rated_at")
+# Per user and movie the newest rating, or the highest of several; no time is oldest.
+_WINNER = "max(struct(rated_at, rating))"
+_LATEST = Fold(_PAIR, [f"{_WINNER}.rating AS rating", f"{_WINNER}.rated_at AS rated_at"])
 
 
 class CurrentRatings:
     """The table at ``location``. The number of ``buckets`` must stay the same for its lifetime."""
 
     def __init__(self, spark: SparkSession, location: str, buckets: int = BUCKETS):
-        self._table = VersionedTable(spark, location, by_bucket(_PAIR, buckets))
+        self._table = VersionedTable(spark, location, by_bucket(_PAIR, buckets), combine=_LATEST)
 
     def upsert(self, ratings: DataFrame) -> None:
         """Merge a batch of new, changed and resent ratings.
 
         Stored and new rows compete by one rule, so neither the order of batches nor merging
-        one twice matters. Changed pairs lie all over the table, so a small batch does not
-        rewrite it: the batch is laid on top, and `read` picks the winners until the next merge.
+        one twice matters. A small batch is laid on top of the table and does not rewrite it.
         """
-        version, winners = (self._table.version or 0) + 1, latest_ratings(ratings)
-        if 0 < self._table.layers < MOST_LAYERS and self._is_small(ratings):
-            self._table.append(version, winners)
-        else:
-            self._table.accumulate(version, winners, latest_ratings)
+        self._table.append((self._table.version or 0) + 1, _LATEST(ratings))
 
     def read(self) -> DataFrame:
         """One row per user and movie."""
-        rows = self._table.read()
-        return latest_ratings(rows) if self._table.layers > 1 else rows
-
-    def _is_small(self, batch: DataFrame) -> bool:
-        return estimated_bytes(batch) * MOST_LAYERS < estimated_bytes(self._table.read())
+        return self._table.read()

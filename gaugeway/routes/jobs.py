@@ -92,13 +92,15 @@ def flight_network_report(
     """From raw flight CSV to the route graph, its long routes, hubs and greatest distances.
 
     A line is rejected only if it lacks the origin's code, an airport id or the distance.
-    All reports are made from the stored ``airports`` and ``routes``, not from the flights.
+    Of the ``flights``, only their airports and distance are stored. All reports are made from
+    the stored ``airports`` and ``routes``.
     """
     out = JobOutput(spark, output)
     is_incomplete = F.greatest(*map(F.isnull, network.ROUTE_FIELDS))
     parsed = parse_csv(read_lines(spark, lines), FLIGHT)
     checked = parsed.withColumn("reason", F.when(is_incomplete, "incomplete_route"))
-    derived = network.flight_graph(store_records(checked, list(FLIGHT), out, "flights", strict))
+    stored = store_records(checked, [*network.ROUTE_FIELDS, "dest"], out, "flights", strict)
+    derived = network.flight_graph(stored)
     out.write_all(airports=derived.vertices, routes=derived.edges)
 
     graph = PropertyGraph(out["airports"], out["routes"])

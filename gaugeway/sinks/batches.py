@@ -1,22 +1,42 @@
-"""A Parquet table that only grows, by one folder per numbered batch."""
+"""A table that only grows, by one folder per numbered batch."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gaugeway.sources.csv_files import EXPORT_OPTIONS, read_export
 from gaugeway.storage import child, has_match
 
 
+@dataclass(frozen=True)
 class BatchTable:
-    """The table at ``location``. Writing a batch again replaces it, so a replay doubles nothing."""
+    """The table at ``location``. Writing a batch again replaces it, so a replay doubles nothing.
+
+    It is Parquet, or headerless CSV with ``as_csv``. With ``partition_by``, the batches' folders
+    lie inside those of these columns' values.
+    """
 
-    def __init__(self, spark: SparkSession, location: str):
-        self._spark = spark
-        self._location = location
+    spark: SparkSession
+    location: str
+    partition_by: Sequence[str] = ()
+    as_csv: bool = False
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").parquet(child(self._location, f"batch={batch_id}"))
+        folder, writer = child(self.location, f"batch={batch_id}"), rows.write
+        if self.partition_by:
+            folder, writer = self.location, rows.withColumn("batch", F.lit(batch_id)).write
+            writer.partitionBy(*self.partition_by, "batch").option("partitionOverwriteMode", "dynamic")
+        if self.as_csv:
+            writer.options(**EXPORT_OPTIONS).csv(folder, "overwrite")
+        else:
+            writer.parquet(folder, "overwrite")
 
-    def read(self, schema: StructType | str) -> DataFrame:
+    def read(self, schema: StructType) -> DataFrame:
         """The rows of all batches; none before the first."""
-        folders = [self._location] if has_match(self._spark, self._location) else []
-        return self._spark.read.schema(schema).parquet(*folders).drop("batch")
+        folders = [self.location] if has_match(self.spark, self.location) else []
+        if self.as_csv and folders:
+            return read_export(self.spark, self.location, schema).select(*schema.names)
+        return self.spark.read.schema(schema).parquet(*folders).select(*schema.names)

@@ -1,28 +1,37 @@
 """A Parquet table that takes numbered changes, each wholly or not at all.
 
 Plain Parquet cannot be overwritten from its own content, and an interrupted overwrite loses
-rows. So a change writes the partitions it touches to a folder ``version=N`` and then
-publishes a small file that lists the current folders of every partition. Until that file
-exists readers see the table as it was; once it does, repeating the change does nothing.
-One writer at a time is assumed.
+rows. So a change writes its rows to a new folder, as one more layer of the partitions that they
+fall in, and then publishes a small file that lists all current layers. Until that file exists
+readers see the table as it was; once it does, repeating the change does nothing.
+
+Layers of similar size are merged now and then. So a row is rewritten, and a partition has
+layers, only logarithmically often in the number of changes. One writer at a time is assumed.
 """
 
 import json
-from collections.abc import Callable, Sequence
-from contextlib import nullcontext
+import time
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gaugeway.operators.joins import without_keys
-from gaugeway.plans.reuse import cached
-from gaugeway.storage import child, list_names, publish_text, read_text
+from gaugeway.operators.measures import Fold
+from gaugeway.plans.reuse import materialize
+from gaugeway.plans.sizing import fits_broadcast
+from gaugeway.storage import NewFolder, child, folder_bytes, list_names, publish_text, read_text
 
 BUCKETS = 8
+MERGED_LAYERS = 4
+RETENTION_SECONDS = 3600.0
 
 _PART = "part"
+_VERSION = "_version"
+
+# For each partition, the names and sizes of its layers, oldest first.
+Layers = dict[str, list[tuple[str, int]]]
 
 
 class Partitioning(NamedTuple):
@@ -46,9 +55,12 @@ def by_bucket(keys: Sequence[str], buckets: int = BUCKETS) -> Partitioning:
 class VersionedTable:
     """The table at ``location``.
 
-    Writers give its ``partitioning``, so that a change costs as much as the partitions it
-    touches, not as the whole table. With ``order``, rows are stored in that order, and every
-    reader gets them in it.
+    Writers give its ``partitioning``. If its rows are partial results, ``combine`` merges those
+    of one key, both when layers are merged and when they are read. A `Fold` is stored with the
+    table, and so is the ``order`` in which every reader gets the rows.
+
+    Folders that this object wrote are removed once they have been out of use for
+    ``retention_seconds``, which is how long a reader may take.
     """
 
     def __init__(
@@ -57,27 +69,33 @@ class VersionedTable:
         location: str,
         partitioning: Partitioning | None = None,
         order: Sequence[str] = (),
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+        retention_seconds: float = RETENTION_SECONDS,
     ):
         self._spark = spark
         self._location = str(location)
         self._layout, self._partition = partitioning or Partitioning("one piece", F.lit("all"))
-        self._order = order
+        self._order, self._combine, self._retention = order, combine, retention_seconds
+        self._last_used: dict[NewFolder, float] = {}
         names = list_names(spark, child(location, "_commits"))
         versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
         self.version: int | None = max(versions, default=None)
         self._schema: StructType | None = None
-        self._parts: dict[str, list[int]] = {}
+        self._layers: Layers = {}
         if self.version is not None:
             commit = json.loads(read_text(spark, self._commit_file(self.version)))
             if partitioning and commit["layout"] != self._layout:
                 raise ValueError(f"{location} is stored in {commit['layout']}, not {self._layout}")
-            self._schema, self._parts = StructType.fromJson(commit["schema"]), commit["parts"]
+            self._schema, self._layers = StructType.fromJson(commit["schema"]), commit["layers"]
             self._order = order or commit["order"]
+            self._combine = combine or (commit["fold"] and Fold(*commit["fold"]))
+            if commit["partial"] and not self._combine:
+                raise ValueError(f"{location} holds partial results that only its job can combine")
 
     @property
     def layers(self) -> int:
-        """The most folders that any partition consists of. Appends add one; merges leave one."""
-        return max(map(len, self._parts.values()), default=0)
+        """The most layers that any partition has."""
+        return max(map(len, self._layers.values()), default=0)
 
     def has(self, version: int) -> bool:
         """Whether this change is in the table already. Changes come in ascending order."""
@@ -85,101 +103,120 @@ class VersionedTable:
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The current rows. ``schema`` gives the columns of a table that has no version yet."""
-        if self._schema is None and schema is None:
+        schema = self._schema or schema
+        if schema is None:
             raise FileNotFoundError(f"no table has been committed at {self._location}")
-        rows = self._read_parts(sorted(self._parts), self._schema or schema)
+        layered = {part for part, own in self._layers.items() if self._combine and len(own) > 1}
+        rows = self._read(self._layers_of(self._layers.keys() - layered), schema)
+        if layered:
+            rows = rows.unionByName(self._combine(self._read(self._layers_of(layered), schema)))
+        rows = rows.drop(_VERSION)
         return rows.orderBy(*self._order) if self._order else rows
 
-    def merge(
-        self, version: int, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> None:
-        """Replace the partitions that ``rows`` touch by ``combine(their stored rows, rows)``."""
+    def append(self, version: int, rows: DataFrame) -> None:
+        """Add ``rows``, at about the cost of writing them."""
         if self.has(version):
             return
-        if not self._parts:
-            self.replace(version, rows)
-            return
-        with cached(rows.withColumn(_PART, self._partition)) as placed:
-            new = placed.drop(_PART)
-            written = self._write(version, combine(self._stored_beside(new), new))
-        self._commit(version, rows.schema, self._parts | {part: [version] for part in written})
-
-    def accumulate(
-        self, version: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """`merge` by an aggregate that treats stored and new rows alike."""
-        self.merge(version, rows, lambda stored, new: combine(stored.unionByName(new)))
+        layers = _stacked(self._layers, self._write(version, rows))
+        if due := {part: own[n:] for part, own in layers.items() if (n := _staying(own)) < len(own)}:
+            stored = self._read(due, rows.schema)
+            merged = self._write(version, self._combine(stored) if self._combine else stored)
+            layers = _stacked({part: own[: _staying(own)] for part, own in layers.items()}, merged)
+        self._commit(version, rows.schema, layers)
 
     def upsert(self, version: int, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert ``rows``, one per key, in place of stored rows with the same key."""
-        self.merge(
-            version, rows, lambda stored, new: without_keys(stored, new, keys).unionByName(new)
-        )
+        values = [f"`{name}`" for name in (*rows.columns, _VERSION) if name not in keys]
+        self._combine = Fold(keys, [f"max_by({name}, {_VERSION}) AS {name}" for name in values])
+        self.append(version, rows.withColumn(_VERSION, F.lit(version).cast("bigint")))
 
     def replace(self, version: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole content."""
-        if self.has(version):
-            return
-        # A sort samples its input first, and a stream's batch must be computed only once.
-        with cached(rows) if self._order else nullcontext(rows) as new:
-            written = self._write(version, new)
-        self._commit(version, rows.schema, {part: [version] for part in written})
-
-    def append(self, version: int, rows: DataFrame) -> None:
-        """Add ``rows`` without rewriting anything."""
         if not self.has(version):
-            written = self._write(version, rows)
-            grown = {part: [*self._parts.get(part, []), version] for part in written}
-            self._commit(version, rows.schema, self._parts | grown)
+            self._commit(version, rows.schema, self._write(version, rows))
+
+    def append_unseen(self, version: int, rows: DataFrame, times: Sequence[str]) -> None:
+        """Add one copy of each of ``rows`` that the table does not hold yet.
 
-    def append_unseen(self, version: int, rows: DataFrame) -> None:
-        """Add one copy of each of ``rows`` that the table does not hold yet."""
+        ``times`` names columns of which a change has few values. Stored rows with other values
+        are dropped as they are read, before the comparison shuffles anything.
+        """
         if self.has(version):
             return
-        stored = self._stored_beside(rows).withColumn("_is_new", F.lit(False))
-        sightings = rows.withColumn("_is_new", F.lit(True)).unionByName(stored)
+        stored = self._read({}, rows.schema)
+        if self._layers:
+            time_hash = F.xxhash64(*times)
+            new = rows.select(self._partition.alias(_PART), time_hash.alias("_time")).distinct()
+            new = materialize(new)
+            touched = [part for (part,) in new.select(_PART).distinct().collect()]
+            stored = self._read(self._layers_of(touched), rows.schema)
+            if fits_broadcast(new):
+                stored = stored.join(F.broadcast(new), time_hash == F.col("_time"), "semi")
+        sightings = rows.withColumn("_is_new", F.lit(True))
+        sightings = sightings.unionByName(stored.withColumn("_is_new", F.lit(False)))
         distinct = sightings.groupBy(*rows.columns).agg(F.bool_and("_is_new").alias("_is_new"))
         self.append(version, distinct.where("_is_new").drop("_is_new"))
 
     def superseded(self) -> list[str]:
-        """Version folders that the current rows no longer use, for a retention job to expire."""
-        used = {version for versions in self._parts.values() for version in versions}
-        present = map(int, self._values_of("version", self._location))
-        return [self._folder(old) for old in sorted(present) if self.has(old) and old not in used]
-
-    def _stored_beside(self, rows: DataFrame) -> DataFrame:
-        """Stored rows of the partitions that ``rows`` fall in: calendar days or buckets."""
-        if not self._parts:
-            return self._read_parts([], rows.schema)
-        touched = [part for (part,) in rows.select(self._partition).distinct().collect()]
-        return self._read_parts(touched, self._schema)
-
-    def _read_parts(self, parts: Sequence[str], schema: StructType | str) -> DataFrame:
-        folders = [
-            child(self._folder(version), f"{_PART}={part}")
-            for part in parts
-            for version in self._parts.get(part, [])
-        ]
-        return self._spark.read.schema(schema).parquet(*folders)
-
-    def _write(self, version: int, rows: DataFrame) -> list[str]:
-        rows = rows.withColumn(_PART, self._partition)
-        rows = rows.orderBy(_PART, *self._order) if self._order else rows.hint("rebalance", _PART)
-        writer = rows.write.partitionBy(_PART).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(self._folder(version))
-        return self._values_of(_PART, self._folder(version))
-
-    def _commit(self, version: int, schema: StructType, parts: dict[str, list[int]]) -> None:
-        shape = {"schema": schema.jsonValue(), "layout": self._layout, "order": self._order}
-        publish_text(self._spark, self._commit_file(version), json.dumps({**shape, "parts": parts}))
-        self.version, self._schema, self._parts = version, schema, parts
-
-    def _values_of(self, column: str, folder: str) -> list[str]:
-        names = list_names(self._spark, folder)
-        return [name.partition("=")[2] for name in names if name.startswith(f"{column}=")]
-
-    def _folder(self, version: int) -> str:
-        return child(self._location, f"version={version}")
+        """Folders that are out of use. Those of earlier runs are for a retention job to remove."""
+        names = {n for n in list_names(self._spark, self._location) if n.startswith("version=")}
+        old = (name for name in names - self._in_use() if self.has(_version_of(name)))
+        return [child(self._location, name) for name in sorted(old, key=_version_of)]
+
+    def _layers_of(self, parts: Iterable[str]) -> Layers:
+        return {part: self._layers.get(part, []) for part in sorted(parts)}
+
+    def _in_use(self) -> set[str]:
+        return {name for own in self._layers.values() for name, _ in own}
+
+    def _read(self, layers: Layers, schema: StructType | str) -> DataFrame:
+        names = [(name, f"{_PART}={part}") for part, own in layers.items() for name, _ in own]
+        return self._spark.read.schema(schema).parquet(*(child(self._location, *n) for n in names))
+
+    def _write(self, version: int, rows: DataFrame) -> Layers:
+        folder = NewFolder(self._spark, self._location, f"version={version}")
+        self._last_used[folder] = time.monotonic()
+        placed = rows.withColumn(_PART, self._partition).hint("rebalance", _PART)
+        placed.sortWithinPartitions(_PART, *self._order).write.parquet(folder.location, None, _PART)
+        return {
+            name.partition("=")[2]: [(folder.name, folder_bytes(self._spark, child(folder.location, name)))]
+            for name in list_names(self._spark, folder.location)
+            if name.startswith(f"{_PART}=")
+        }
+
+    def _commit(self, version: int, schema: StructType, layers: Layers) -> None:
+        commit = {
+            "schema": schema.jsonValue(),
+            "layout": self._layout,
+            "order": self._order,
+            "partial": bool(self._combine),
+            "fold": self._combine if isinstance(self._combine, Fold) else None,
+            "layers": layers,
+        }
+        publish_text(self._spark, self._commit_file(version), json.dumps(commit))
+        used_until_now, now = self._in_use(), time.monotonic()
+        self.version, self._schema, self._layers = version, schema, layers
+        self._last_used |= {made: now for made in self._last_used if made.name in used_until_now}
+        in_use = self._in_use()
+        for made, last_used in list(self._last_used.items()):
+            if made.name not in in_use and now - last_used >= self._retention:
+                made.discard()
+                del self._last_used[made]
 
     def _commit_file(self, version: int) -> str:
         return child(self._location, "_commits", f"{version}.json")
+
+
+def _stacked(below: Layers, above: Layers) -> Layers:
+    return below | {part: [*below.get(part, []), *own] for part, own in above.items()}
+
+
+def _staying(layers: list[tuple[str, int]]) -> int:
+    """How many old layers stay as they are. One is merged once later ones weigh twice as much."""
+    sizes = [size for _, size in layers]
+    candidates = range(len(sizes) - MERGED_LAYERS + 1)
+    return next((n for n in candidates if 2 * sizes[n] <= sum(sizes[n + 1 :])), len(sizes))
+
+
+def _version_of(folder_name: str) -> int:
+    return int(folder_name.removeprefix("version=").rpartition("-")[0])

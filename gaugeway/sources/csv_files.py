@@ -1,11 +1,15 @@
-"""Headerless CSV files through Spark's own reader, with columns named by position."""
+"""Headerless CSV files, with columns named by position.
 
-from collections.abc import Sequence
+Whichever way a file is read, the same texts count as numbers: those that `parse_number` takes.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gaugeway.sources.schemas import Columns, ddl
+from gaugeway.functions.numbers import parse_value
+from gaugeway.sources.records import parse_csv
+from gaugeway.sources.schemas import Columns, bind, ddl
 from gaugeway.sources.tables import is_parquet, read_parquet, stream_files
 
 DIALECT = {"sep": ",", "header": "false", "escape": '"'}
@@ -21,21 +25,55 @@ EXPORT_OPTIONS = {
 _IMPORT_OPTIONS = {**EXPORT_OPTIONS, "multiLine": "true", "nullValue": "\0null\0"}
 
 
-def read_csv(spark: SparkSession, location: str, columns: Columns) -> DataFrame:
-    """Read with a fixed schema. Absent and unreadable fields are null; extra ones are ignored."""
-    return spark.read.schema(ddl(columns)).options(**DIALECT).csv(location)
-
+def read_csv(
+    spark: SparkSession, location: str, columns: Columns, multiline: bool = False
+) -> DataFrame:
+    """Read with a fixed schema. Absent and unreadable fields are null; extra ones are ignored.
 
-def read_csv_inferred(spark: SparkSession, location: str, names: Sequence[str]) -> DataFrame:
-    """Read with inferred types, which costs one more pass over the files."""
-    return spark.read.options(**DIALECT, inferSchema="true").csv(location).toDF(*names)
+    Each line that is not blank is a record, and an empty field is null. ``multiline`` is for
+    exports, whose quoted values may be empty or hold line breaks; such a file cannot be split.
+    """
+    if multiline:
+        return _typed(read_export(spark, location, ddl(_as_texts(columns))), columns)
+    return _records(spark.read.text(location).select("value"), columns)
 
 
 def stream_csv(
-    spark: SparkSession, location: str, columns: Columns, files_per_batch: int | None = None
+    spark: SparkSession,
+    location: str,
+    columns: Columns,
+    files_per_batch: int | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
     """`read_csv` for files that keep arriving in a folder."""
-    return stream_files(spark, location, "csv", columns, files_per_batch, **DIALECT)
+    if multiline:
+        fields = _as_texts(columns)
+        texts = stream_files(spark, location, "csv", fields, files_per_batch, **_IMPORT_OPTIONS)
+        return _typed(texts, columns)
+    lines = stream_files(spark, location, "text", {"value": "string"}, files_per_batch)
+    return _records(lines.select("value"), columns)
+
+
+def read_csv_inferred(
+    spark: SparkSession, location: str, columns: Columns, multiline: bool = False
+) -> DataFrame:
+    """`read_csv`, once the types that Spark infers from the files are known to fit ``columns``.
+
+    Inference only checks, so a text such as ``007`` stays as written. Another number of fields
+    raises ValueError, and a type that does not fit raises as in `bind`. Empty files, and columns
+    without any value, fit every type.
+    """
+    reader = spark.read.options(**DIALECT, inferSchema=True, multiLine=multiline)
+    rows = read_csv(spark, location, columns, multiline)
+    if rows.isEmpty():
+        return rows
+    inferred = reader.csv(location)
+    if len(inferred.columns) != len(columns):
+        raise ValueError(f"{location} has {len(inferred.columns)} fields, not {len(columns)}")
+    named = inferred.toDF(*columns)
+    values = named.agg(*map(F.count, columns)).first()
+    bind(named, {n: kind for (n, kind), count in zip(columns.items(), values) if count})
+    return rows
 
 
 def read_export(spark: SparkSession, location: str, schema: StructType | str) -> DataFrame:
@@ -47,3 +85,15 @@ def read_list(spark: SparkSession, location: str, columns: Columns) -> DataFrame
     """A list that is kept either as a Parquet table or as headerless CSV."""
     read = read_parquet if is_parquet(spark, location) else read_csv
     return read(spark, location, columns)
+
+
+def _records(lines: DataFrame, columns: Columns) -> DataFrame:
+    return parse_csv(lines.toDF("line").where(F.trim("line") != ""), columns).select(*columns)
+
+
+def _as_texts(columns: Columns) -> Columns:
+    return dict.fromkeys(columns, "string")
+
+
+def _typed(texts: DataFrame, columns: Columns) -> DataFrame:
+    return texts.select(*(parse_value(F.col(n), kind).alias(n) for n, kind in columns.items()))

@@ -7,6 +7,7 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -16,7 +17,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _RUN_FOLDER = f"gaugeway-{uuid.uuid4().hex}"
 _setup_lock = threading.Lock()
-_open_scopes: list[set["ScratchFolder"]] = []
+_open_scope: ContextVar[set["ScratchFolder"]] = ContextVar("scratch scope")
 
 
 def child(folder: str, *names: str) -> str:
@@ -55,6 +56,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in files.listStatus(path)]
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below ``folder``."""
+    files, path = _locate(spark, folder)
+    return files.getContentSummary(path).getLength()
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
     files, path = _locate(spark, location)
@@ -108,25 +115,39 @@ def _temporary_folder() -> str:
     return made
 
 
-class ScratchFolder:
-    """A folder with a new random name under the shared checkpoint folder.
+class NewFolder:
+    """A folder below ``parent`` with a new random name.
 
     Nothing else can have written there, so it is the only kind of folder the library deletes.
     """
 
-    def __init__(self, spark: SparkSession, label: str):
+    def __init__(self, spark: SparkSession, parent: str, label: str):
         self._spark = spark
-        self._location = child(checkpoint_root(spark), _RUN_FOLDER, f"{label}-{uuid.uuid4().hex}")
-        self._scope = _open_scopes[-1] if _open_scopes else set()
-        self._scope.add(self)
+        self._location = child(parent, f"{label}-{uuid.uuid4().hex}")
 
     @property
     def location(self) -> str:
         return self._location
 
+    @property
+    def name(self) -> str:
+        return self._location.rpartition("/")[2]
+
     def discard(self) -> None:
         files, path = _locate(self._spark, self._location)
         files.delete(path, True)
+
+
+class ScratchFolder(NewFolder):
+    """A new folder under the shared checkpoint folder, which ends with its `scratch_scope`."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        super().__init__(spark, child(checkpoint_root(spark), _RUN_FOLDER), label)
+        self._scope = _open_scope.get(set())
+        self._scope.add(self)
+
+    def discard(self) -> None:
+        super().discard()
         self._scope.discard(self)
 
 
@@ -137,13 +158,16 @@ def scratch(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Discard the scratch folders that this process makes during the block, when it ends.
+    """Discard the scratch folders that are made during the block, when it ends.
 
-    Results that still read from them must be written elsewhere before then.
+    Results that still read from them must be written elsewhere before then. Blocks in different
+    threads do not affect each other.
     """
-    _open_scopes.append(set())
+    made: set[ScratchFolder] = set()
+    token = _open_scope.set(made)
     try:
         yield
     finally:
-        for folder in list(_open_scopes.pop()):
+        _open_scope.reset(token)
+        for folder in list(made):
             folder.discard()

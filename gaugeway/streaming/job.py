@@ -2,6 +2,8 @@
 
 import logging
 import time
+import uuid
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
@@ -11,13 +13,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gaugeway.operators.measures import Summary
+from gaugeway.plans.concurrency import side_by_side
+from gaugeway.plans.reuse import cached
 from gaugeway.plans.sizing import cores
 from gaugeway.session import configured, is_local
 from gaugeway.sinks.batches import BatchTable
 from gaugeway.sinks.output import log
-from gaugeway.sinks.versioned import Partitioning, VersionedTable
+from gaugeway.sinks.versioned import RETENTION_SECONDS, Partitioning, VersionedTable
 from gaugeway.sources.csv_files import EXPORT_OPTIONS, read_export
-from gaugeway.storage import child
+from gaugeway.storage import (
+    child,
+    is_file,
+    list_names,
+    publish_text,
+    read_text,
+    scratch_scope,
+    write_text,
+)
+
+BatchHandler = Callable[[DataFrame, int], None]
 
 # State that never expires must not live on the heap. A session's own choice takes precedence.
 _STATE_SETTINGS = {
@@ -29,6 +43,9 @@ _STATE_SETTINGS = {
 }
 _POLL_SECONDS = 1
 
+# A file with the same random text in a checkpoint and in each output that belongs to it.
+_MARK = "_stream_id"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -36,12 +53,14 @@ class Pace:
 
     By default it works off the files that are there and ends. With ``interval``, such as
     '1 minute', it keeps looking for more. ``run_seconds`` stops it after that long, and
-    ``files_per_batch`` cuts a backlog into batches.
+    ``files_per_batch`` cuts a backlog into batches. Files that the run wrote and has since
+    replaced are removed after ``retention_seconds``.
     """
 
     files_per_batch: int | None = None
     interval: str | None = None
     run_seconds: float | None = None
+    retention_seconds: float = RETENTION_SECONDS
 
 
 class StreamJob:
@@ -51,40 +70,48 @@ class StreamJob:
         self._spark = spark
         self._folder = folder
         self._pace = pace
-        self._writers: dict[str, DataStreamWriter] = {}
+        self._writers: dict[tuple[str, ...], DataStreamWriter] = {}
+        self._handlers: dict[DataFrame, dict[str, BatchHandler]] = defaultdict(dict)
         self._readers: dict[str, Callable[[], DataFrame]] = {}
 
     def append_csv(self, name: str, stream: DataFrame) -> None:
         """Append the stream's rows to a folder of headerless CSV files."""
         location = child(self._folder, name)
         writer = stream.writeStream.outputMode("append").format("csv")
-        self._writers[name] = writer.options(**EXPORT_OPTIONS, path=location)
+        self._writers[name,] = writer.options(**EXPORT_OPTIONS, path=location)
         self._readers[name] = lambda: read_export(self._spark, location, stream.schema)
 
     def append_table(self, name: str, stream: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Append the stream's rows to a Parquet table."""
         location = child(self._folder, name)
         writer = stream.writeStream.outputMode("append").format("parquet")
-        self._writers[name] = writer.partitionBy(*partition_by).option("path", location)
+        self._writers[name,] = writer.partitionBy(*partition_by).option("path", location)
         reader = self._spark.read.schema(stream.schema)
         self._readers[name] = lambda: reader.parquet(location).select(*stream.columns)
 
     def append_batches(
-        self, name: str, stream: DataFrame, transform: Callable[[DataFrame], DataFrame]
+        self,
+        name: str,
+        stream: DataFrame,
+        transform: Callable[[DataFrame], DataFrame],
+        partition_by: Sequence[str] = (),
+        as_csv: bool = False,
     ) -> None:
-        """Append what ``transform`` makes of each batch; for work that must measure its input."""
-        table = BatchTable(self._spark, child(self._folder, name))
+        """Append what ``transform`` makes of each batch to a `BatchTable`."""
+        table = BatchTable(self._spark, child(self._folder, name), partition_by, as_csv)
         self.each_batch(name, stream, lambda rows, batch_id: table.write(batch_id, transform(rows)))
         self._readers[name] = partial(table.read, transform(stream).schema)
 
-    def append_unseen(self, name: str, stream: DataFrame, partitioning: Partitioning) -> None:
+    def append_unseen(
+        self, name: str, stream: DataFrame, partitioning: Partitioning, times: Sequence[str]
+    ) -> None:
         """Append each distinct row once, however late a copy of it comes.
 
         Remembering every row in streaming state would duplicate the whole table there. The
-        table itself is the memory: a batch is checked against the partitions it has rows for.
+        table itself is the memory: a batch is compared with the stored rows of its ``times``.
         """
         table = self._table(name, partitioning)
-        self.each_batch(name, stream, lambda rows, batch_id: table.append_unseen(batch_id, rows))
+        self.each_batch(name, stream, lambda rows, number: table.append_unseen(number, rows, times))
         self._readers[name] = partial(table.read, stream.schema)
 
     def accumulate(
@@ -97,13 +124,13 @@ class StreamJob:
     ) -> None:
         """Keep a table complete and current by adding each batch's partial results to it.
 
-        For groups that never expire and are nearly as many as the rows. They need no streaming
-        state, and a batch costs as much as the partitions it has rows for.
+        For groups that never expire. They need no streaming state, and a batch costs about as
+        much as its own rows.
         """
-        table = self._table(name, partitioning, order)
+        table = self._table(name, partitioning, order, summary.combine)
 
         def handle(rows, batch_id):
-            table.accumulate(batch_id, summary.summarise(rows), summary.combine)
+            table.append(batch_id, summary.summarise(rows))
 
         self.each_batch(name, stream, handle)
         self._readers[name] = lambda: summary.finish(table.read(summary.summarise(stream).schema))
@@ -125,34 +152,64 @@ class StreamJob:
         table = self._table(name, order=order)
         self._keep(name, aggregate, "complete", table, table.replace)
 
-    def each_batch(
-        self, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], None]
-    ) -> None:
-        """Call ``handle(rows, batch_id)`` per batch. After a failure it gets that batch again."""
-        self._writers[name] = stream.writeStream.foreachBatch(handle)
+    def each_batch(self, name: str, stream: DataFrame, handle: BatchHandler) -> None:
+        """Call ``handle(rows, batch_id)`` per batch. After a failure it gets that batch again.
+
+        Outputs that are given the same ``stream`` object share one query, so each batch is read
+        and parsed once for them all. Scratch tables made for a batch end with it.
+        """
+        self._handlers[stream][name] = handle
 
     def run(self) -> dict[str, DataFrame]:
-        """Run all outputs and return their content by name. If one fails, all stop."""
+        """Run all outputs and return their content by name. If one fails, all stop.
+
+        An output that does not belong to its checkpoint would skip or repeat batches, and raises
+        ValueError before anything runs.
+        """
+        writers = dict(self._writers)
+        for stream, handlers in self._handlers.items():
+            share = partial(_handle_batch, list(handlers.values()))
+            writers[tuple(handlers)] = stream.writeStream.foreachBatch(share)
+        checkpoints = [self._checkpoint_of(names) for names in writers]
         interval = self._pace.interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         with ExitStack() as running:
             queries = []
             # A query keeps the settings that it was started with.
             with configured(self._spark, _missing_settings(self._spark)):
-                for name, writer in self._writers.items():
-                    checkpoint = child(self._folder, "_checkpoints", name)
+                for writer, checkpoint in zip(writers.values(), checkpoints):
                     queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
                     running.callback(queries[-1].stop)
             _await_all(queries, self._pace.run_seconds)
-        for name, query in zip(self._writers, queries):
-            _log_progress(name, query)
+        for names, query in zip(writers, queries):
+            _log_progress(", ".join(names), query)
         return {name: read() for name, read in self._readers.items()}
 
+    def _checkpoint_of(self, names: Sequence[str]) -> str:
+        """The checkpoint of these outputs, once it is certain that they began together."""
+        spark, checkpoint = self._spark, child(self._folder, "_checkpoints", "-".join(names))
+        if not is_file(spark, child(checkpoint, _MARK)):
+            publish_text(spark, child(checkpoint, _MARK), uuid.uuid4().hex)
+        identity = read_text(spark, child(checkpoint, _MARK))
+        has_run = list_names(spark, child(checkpoint, "offsets"))
+        for output in (child(self._folder, name) for name in names):
+            mark = child(output, _MARK)
+            if not has_run and all(name.startswith(_MARK) for name in list_names(spark, output)):
+                write_text(spark, mark, identity)
+            elif not is_file(spark, mark) or read_text(spark, mark) != identity:
+                raise ValueError(f"{output} does not belong to the checkpoint {checkpoint}")
+        return checkpoint
+
     def _table(
-        self, name: str, partitioning: Partitioning | None = None, order: Sequence[str] = ()
+        self,
+        name: str,
+        partitioning: Partitioning | None = None,
+        order: Sequence[str] = (),
+        combine: Callable[[DataFrame], DataFrame] | None = None,
     ) -> VersionedTable:
         """A table in the job's folder whose versions are the numbers of the batches."""
-        return VersionedTable(self._spark, child(self._folder, name), partitioning, order)
+        location, retention = child(self._folder, name), self._pace.retention_seconds
+        return VersionedTable(self._spark, location, partitioning, order, combine, retention)
 
     def _keep(
         self,
@@ -173,10 +230,21 @@ class StreamJob:
             with configured(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
                 change(batch_id, rows)
 
-        self._writers[name] = aggregate.writeStream.outputMode(mode).foreachBatch(handle)
+        self._writers[name,] = aggregate.writeStream.outputMode(mode).foreachBatch(handle)
         self._readers[name] = partial(table.read, aggregate.schema)
 
 
+def _handle_batch(handlers: list[BatchHandler], rows: DataFrame, batch_id: int) -> None:
+    with scratch_scope():
+        if len(handlers) == 1:
+            handlers[0](rows, batch_id)
+            return
+        with cached(rows) as batch:
+            # Filled first, or each output would compute the batch for itself.
+            batch.count()
+            side_by_side(rows.sparkSession, [partial(h, batch, batch_id) for h in handlers])
+
+
 def _missing_settings(spark: SparkSession) -> dict[str, str]:
     settings = dict(_STATE_SETTINGS)
     if is_local(spark):

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeway.functions.clock import utc_day
+from gaugeway.operators.measures import Fold, Summary
 from gaugeway.pumps.alerts import is_low
-from gaugeway.pumps.readings import event_time
+from gaugeway.pumps.readings import TIME_FORMAT, event_time
 from gaugeway.sinks.output import JobOutput, preview
 from gaugeway.sinks.versioned import VersionedTable, by_bucket, by_day
 from gaugeway.sources.schemas import TABLES
 from gaugeway.sources.tables import read_table, stream_files, table_location
+from gaugeway.storage import list_names
 from gaugeway.streaming.job import Pace, StreamJob
 
 _SHORT_NAMES = {
@@ -21,26 +23,39 @@ _SHORT_NAMES = {
     "maintenance": "pump_maintenance",
     "routes": "air_routes",
 }
+_DESCRIBE = re.compile(r"desc(?:ribe)?\s+(?:table\s+)?(\w+)")
 
 
 class Catalog:
-    """The tables of a data folder by name.
+    """The tables that a data folder has, by name.
 
     Besides the stored names there are ``vendors``, ``maintenance`` and ``routes`` for short,
-    ``readings`` with an ``event_time``, and the ``alerts`` among them. With a ``pace``, these
-    last two are streams.
+    ``readings`` with an ``event_time``, and the ``alerts`` among them. Give ``readings`` to have
+    these last two stand for a stream, or one batch of it, instead of the stored table.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, pace: Pace | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        readings: DataFrame | None = None,
+        time_formats: str = TIME_FORMAT,
+    ):
         self._spark = spark
-        self._data_dir = data_dir
-        self._pace = pace
-        stored = {name: name for name in TABLES} | _SHORT_NAMES
+        present = {name.removesuffix(".parquet") for name in list_names(spark, data_dir)}
         self._tables: dict[str, Callable[[], DataFrame]] = {
-            **{name: partial(read_table, spark, data_dir, table) for name, table in stored.items()},
-            "readings": self._readings,
-            "alerts": lambda: self._readings().where(is_low()),
+            name: partial(read_table, spark, data_dir, table)
+            for name, table in ({name: name for name in TABLES} | _SHORT_NAMES).items()
+            if table in present
         }
+        if source := self._tables.get("sensor_readings") if readings is None else lambda: readings:
+            with_time = {"event_time": event_time(time_formats)}
+            self._tables["readings"] = lambda: source().withColumns(with_time)
+            self._tables["alerts"] = lambda: source().where(is_low()).withColumns(with_time)
+
+    def columns(self) -> dict[str, dict[str, str]]:
+        """Every table's columns with their types."""
+        return {name: dict(read().dtypes) for name, read in sorted(self._tables.items())}
 
     def add(self, name: str, rows: DataFrame) -> None:
         """Make a DataFrame of your own available under ``name``."""
@@ -49,7 +64,7 @@ class Catalog:
         self._tables[name.lower()] = lambda: rows
 
     def sql(self, statement: str, **parameters) -> DataFrame:
-        """Run one query. ``:name`` in it stands for the value of that parameter.
+        """Run one query, or ``DESCRIBE name``. ``:name`` stands for the value of that parameter.
 
         The tables it names are bound as common table expressions, so they neither clash with
         the session's views nor with another catalog's. Only those are opened.
@@ -57,20 +72,18 @@ class Catalog:
         words = set(re.findall(r"\w+", statement.lower()))
         tables = {name: read() for name, read in self._tables.items() if name in words}
         query = statement.strip().rstrip(";")
-        if tables:
+        if (described := _DESCRIBE.fullmatch(query.lower())) and described[1] in tables:
+            query = f"DESCRIBE QUERY SELECT * FROM {{_{described[1]}}}"
+        elif tables:
             bindings = ", ".join(f"{name} AS (SELECT * FROM {{_{name}}})" for name in tables)
             query = f"WITH {bindings} (\n{query.replace('{', '{{').replace('}', '}}')}\n)"
         bound = {f"_{name}": rows for name, rows in tables.items()}
         return self._spark.sql(query, parameters or None, **bound)
 
-    def _readings(self) -> DataFrame:
-        name = "sensor_readings"
-        if self._pace is None:
-            rows = read_table(self._spark, self._data_dir, name)
-        else:
-            location, limit = table_location(self._data_dir, name), self._pace.files_per_batch
-            rows = stream_files(self._spark, location, "parquet", TABLES[name], limit)
-        return rows.withColumn("event_time", event_time())
+
+def list_tables(spark: SparkSession, data_dir: str, output: str) -> JobOutput:
+    """Report the names that SQL can use on a data folder, with their columns and types."""
+    return JobOutput(spark, output).report(**Catalog(spark, data_dir).columns())
 
 
 def run_sql(spark: SparkSession, data_dir: str, statement: str, output: str) -> JobOutput:
@@ -87,21 +100,37 @@ def run_stream_sql(
     output: str,
     aggregates: bool = False,
     keys: str | None = None,
+    combine: str | None = None,
     pace: Pace = Pace(),
+    time_formats: str = TIME_FORMAT,
 ) -> dict[str, DataFrame]:
     """Run a query on the reading stream, appending to ``result``.
 
     If the query ``aggregates``, its whole result is published after every batch instead. For
-    a large one, name its ``keys`` with commas between them, a time first if there is one: the
-    result is then stored by day, and only the days that a batch changes are rewritten.
+    a large one, name its ``keys`` with commas between them, a time first if there is one: only
+    the groups that a batch changes are then written.
+
+    Either way Spark keeps state for every group. To avoid that, also say how two results for a
+    key ``combine``, such as 'sum(n) AS n; max(psi) AS psi'. The query then runs on each batch alone.
     """
-    result = Catalog(spark, data_dir, pace).sql(statement)
-    job = StreamJob(spark, output, pace)
+    location = table_location(data_dir, "sensor_readings")
+    stream = stream_files(spark, location, "parquet", TABLES["sensor_readings"], pace.files_per_batch)
+
+    def query(readings):
+        return Catalog(readings.sparkSession, data_dir, readings, time_formats).sql(statement)
+
+    result, job = query(stream), StreamJob(spark, output, pace)
     if keys:
         names = [name.strip() for name in keys.split(",")]
         is_timed = dict(result.dtypes)[names[0]] == "timestamp"
         partition = by_day(utc_day(names[0])) if is_timed else by_bucket(names)
-        job.upsert("result", result, names, partition)
+        if combine:
+            summary = Summary(query, Fold(names, combine.split(";")), lambda rows: rows)
+            job.accumulate("result", stream, summary, partition)
+        else:
+            job.upsert("result", result, names, partition)
+    elif combine:
+        raise ValueError("results can be combined only by their keys")
     elif aggregates:
         job.republish("result", result)
     else:

@@ -42,13 +42,20 @@ SELECT resid, window.start AS window_start, window.end AS window_end,
 FROM alerts
 GROUP BY resid, window(event_time, '10 minutes', '5 minutes')
 """
+ALERT_WINDOWS_COMBINED = """
+sum(alerts) AS alerts; min(min_psi) AS min_psi; sum(avg_psi * alerts) / sum(alerts) AS avg_psi
+"""
 
 PSI_WINDOWS = """
 SELECT resid, read_date, window.start AS window_start, window.end AS window_end,
-       max(psi) AS max_psi, min(psi) AS min_psi, avg(psi) AS avg_psi
+       max(psi) AS max_psi, min(psi) AS min_psi, avg(psi) AS avg_psi, count(psi) AS psi_values
 FROM readings
 GROUP BY resid, read_date, window(event_time, '10 minutes', '5 minutes')
 """
+PSI_WINDOWS_COMBINED = """
+max(max_psi) AS max_psi; min(min_psi) AS min_psi; sum(psi_values) AS psi_values;
+try_divide(sum(avg_psi * psi_values), sum(psi_values)) AS avg_psi
+"""
 
 
 def sql_over_named_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,11 +65,14 @@ def sql_over_named_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sql_alert_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pump's alerts per sliding 10-minute window, by SQL on the reading stream."""
-    output, keys = scratch(spark, "alert_windows"), "window_start, resid"
-    return run_stream_sql(spark, data_dir, ALERT_WINDOWS, output, keys=keys)["result"]
+    output, keys = scratch(spark, "alert_windows"), "window_start, window_end, resid"
+    merging = {"keys": keys, "combine": ALERT_WINDOWS_COMBINED}
+    return run_stream_sql(spark, data_dir, ALERT_WINDOWS, output, **merging)["result"]
 
 
 def stream_sql_psi_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pump's pressure per date and sliding 10-minute window, by SQL on the reading stream."""
-    output, keys = scratch(spark, "psi_windows"), "window_start, resid, read_date"
-    return run_stream_sql(spark, data_dir, PSI_WINDOWS, output, keys=keys)["result"]
+    output, keys = scratch(spark, "psi_windows"), "window_start, window_end, resid, read_date"
+    merging = {"keys": keys, "combine": PSI_WINDOWS_COMBINED}
+    tables = run_stream_sql(spark, data_dir, PSI_WINDOWS, output, **merging)
+    return tables["result"].drop("psi_values")

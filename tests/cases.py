@@ -32,6 +32,7 @@ QUERIES_WITH_SQL = [
     (pumps.pump_run_backfill, pumps_sql.WORKING_RUNS),
     (pumps.psi_rolling_anomalies, pumps_sql.PRESSURE_ANOMALIES),
     (pumps.daily_stats_incremental_merge, pumps_sql.MERGED_DAILY_PRESSURE),
+    (pumps.pump_resample_job, pumps_sql.REGULAR_SERIES),
     (pumps.pump_monitor_stream_job, pumps_sql.MONITOR_OVERVIEW),
     (pumps.pump_window_stream_job, pumps_sql.WINDOW_REPORTS),
     (pumps.pump_window_archive_job, pumps_sql.CLOSED_WINDOWS),
@@ -75,6 +76,8 @@ QUERIES_WITH_SQL = [
     (ratings.ratings_latest_upsert, ratings_sql.CURRENT_RATINGS),
     (ratings.similar_movies, ratings_sql.SIMILAR_MOVIES),
     (ratings.baseline_rating_errors, ratings_sql.BASELINE_ERRORS),
+    (ratings.prediction_comparison_job, ratings_sql.MATCHED_PREDICTIONS),
+    (ratings.prediction_ranking_quality, ratings_sql.RANKING_QUALITY),
     (delays.flight_schema_inference, delays_sql.INFERRED_TYPES),
     (delays.flight_lines_parse, delays_sql.PARSED_FLIGHTS),
     (delays.flight_category_dictionaries, delays_sql.DICTIONARIES),

@@ -20,7 +20,14 @@ from gaugeway.sinks.quarantine import BadLineError
 from gaugeway.sources.tables import run_on_tables
 from gaugeway.workbench.catalog import snapshot
 from tests.awkward import EXPORT
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_duckdb, write_lines
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    rows_of,
+    run_duckdb,
+    write_lines,
+    write_tables,
+)
 
 SENSOR_LINES = [
     "A,1/1/24,0:00,1,1,1,1,4.5,1",
@@ -175,6 +182,25 @@ def test_deliveries_are_checked_merged_one_by_one_and_copied_out(spark, awkward_
     assert copy.figures["version"] == 3
 
 
+def test_merging_ahead_of_a_delivery_does_not_lose_it(spark, tmp_path):
+    readings = [("A", "1/1/24", "0:00", *[1.0] * 6, delivery) for delivery in (1, 2, 3)]
+    for arrived, through in ((0, 1), (1, 2), (3, 3)):
+        folder = write_tables(tmp_path / str(arrived), sensor_readings=readings[:arrived])
+        deliveries = f"{folder}/sensor_readings.parquet"
+        merged = pumps.merge_deliveries(spark, deliveries, str(tmp_path / "daily"), through)
+        assert sum(row.readings for row in merged.collect()) == arrived
+
+
+def test_resampling_fills_short_gaps_across_midnight_in_any_format(spark, tmp_path):
+    pressures = {"1/1/24,23:50": 1, "2024-01-02,0:05": "", "1/2/24,0011": 9, "1/2/24,0:35": 2}
+    lines = [f"A,{time},,,,,{psi}," for time, psi in {**pressures, "1/2/24,24:00": 3}.items()]
+    readings, output = write_lines(tmp_path / "a.csv", lines), str(tmp_path / "out")
+    out = pumps.resample_readings(spark, readings, output, slot_minutes=5, gap_minutes=20)
+    series = [(start.minute, count, psi) for _, start, count, *_, psi, _ in sorted(rows_of(out["series"]))]
+    assert series == [(50, 1, 1), (55, 0, 3), (0, 0, 5), (5, 1, 7), (10, 1, 9), (35, 1, 2)]
+    assert out.figures == {"without_event_time": 1}
+
+
 def test_a_forecast_under_an_unreachable_threshold_sees_no_risk(spark, awkward_dir):
     out = run_on_tables(pumps.forecast_alerts, spark, awkward_dir, "sensor_readings", threshold=-9)
     assert out.figures["pumps"] > 0

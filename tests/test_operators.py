@@ -11,6 +11,7 @@ from gaugeway.operators.measures import Windows, by_window, extremes_and_mean
 from gaugeway.operators.ranking import number_rows, top, top_per_group
 from gaugeway.operators.sampling import assign, train_test_split, with_identity
 from gaugeway.plans.reuse import materialize
+from gaugeway.plans.sizing import SHARD_ROWS_SETTING
 from gaugeway.session import configured
 from tests.support import assert_same_rows, executed_plan, rows_of
 
@@ -55,6 +56,12 @@ def test_fanout_is_whole_and_spread_whichever_side_is_hot(
     assert largest_share(joined) < 0.35
 
 
+def test_a_small_side_with_a_hot_key_does_not_multiply_inside_one_task(spark, no_coalescing):
+    one, other = (materialize(keyed(spark, [1] * 60, name).coalesce(1)) for name in "ab")
+    with configured(spark, {SHARD_ROWS_SETTING: "100"}):
+        assert largest_share(fanout_join(one, other, ["key"])) < 0.35
+
+
 def test_a_prepared_table_is_not_shuffled_again(spark, as_if_large):
     rows, lookup = materialize(keyed(spark, [1] * 50 + [2, 3], "a")), keyed(spark, [1, 2], "b")
     with prepared_join(rows, ["key"]) as join:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from gaugeway.functions.clock import parse_day, parse_instant, utc_day
+from gaugeway.functions.clock import parse_day, parse_formatted, parse_instant, utc_day
 from gaugeway.functions.numbers import parse_number
 from gaugeway.pumps.readings import parse_readings
 from gaugeway.pumps.statistics import window_psi_stats
@@ -73,6 +73,26 @@ def test_the_clock_has_24_hours_in_utc(spark, zone):
     assert {day for _, _, day in found} == {date(2024, 3, 10), None}
 
 
+@pytest.mark.parametrize(
+    ("time_format", "fitting", "unfitting"),
+    [
+        ("dd.MM.yyyy HHmm", "10.03.2024 0205", ["10x03.2024 0205", "10.3.2024 0205", None]),
+        ("yy-M-dTH:mm:ss", "24-3-10T2:05:00", ["24-2-30T2:05:00", "24-3-10T24:00:00", ""]),
+    ],
+)
+def test_times_in_a_given_format(spark, time_format, fitting, unfitting):
+    texts = [fitting, f"{fitting} ", *unfitting]
+    with configured(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
+        found = evaluate(spark, texts, parse_formatted(F.col("line"), time_format))
+    assert found == [datetime(2024, 3, 10, 2, 5), None, None, None, None]
+
+
+@pytest.mark.parametrize("time_format", ["M/d/yy hh:mm", "H:mm", "d/d/yy"])
+def test_a_format_that_names_no_instant_is_refused(spark, time_format):
+    with pytest.raises(ValueError, match="time format"):
+        parse_formatted(F.col("line"), time_format)
+
+
 def test_an_event_time_of_the_callers_own_is_used_as_given(spark):
     readings = spark.range(2).selectExpr(
         "'A' AS resid",
@@ -143,13 +163,35 @@ def test_csv_files_with_fixed_and_inferred_types(spark, tmp_path):
     job.append_table("rows", stream_csv(spark, folder, columns))
     for rows in (
         read_csv(spark, folder, columns),
-        read_csv_inferred(spark, folder, list(columns)),
+        read_csv_inferred(spark, folder, columns),
+        read_csv(spark, folder, columns, multiline=True),
         job.run()["rows"],
     ):
         assert dict(rows.dtypes) == columns
         assert rows_of(rows) == expected
 
 
+def test_inference_checks_types_but_alters_no_text(spark, tmp_path):
+    def read(name, *lines):
+        location = write_lines(tmp_path / name, list(lines))
+        return rows_of(read_csv_inferred(spark, location, {"pump": "string", "depth": "double"}))
+
+    assert read("valueless", "007,", "7,") == [("007", None), ("7", None)]
+    assert read("empty") == []
+    with pytest.raises(ValueError, match="3 fields, not 2"):
+        read("wide", "A,1,2")
+    with pytest.raises(AnalysisException):
+        read("wordy", "A,deep")
+
+
+def test_ids_for_draws_do_not_depend_on_how_files_are_split(spark, tmp_path):
+    location = write_lines(tmp_path / "lines", [f"line {n % 150}" for n in range(400)])
+    whole = rows_of(read_lines(spark, location, for_draws=True))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        assert rows_of(read_lines(spark, location, for_draws=True)) == whole
+    assert len(dict(whole)) == 400
+
+
 def test_lines_of_text_files_get_distinct_ids(spark, tmp_path):
     for name in "ab":
         write_lines(tmp_path / name, ["same", "same", ""])

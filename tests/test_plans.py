@@ -109,3 +109,8 @@ def test_parsing_generates_code_that_the_jvm_compiles(spark, sample_dir, capsys,
     parse(read_table(spark, sample_dir, "flight_lines")).explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD
+
+
+def test_splitting_the_ratings_shuffles_nothing(plan_of):
+    steps = operators(plan_of(ratings.ratings_train_test_split))
+    assert (steps.count("Scan"), steps.count("Exchange")) == (1, 0)

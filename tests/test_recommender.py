@@ -4,14 +4,17 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from gaugeway.ratings import current, duckdb_sql, jobs, queries, raters
+from gaugeway.ratings import duckdb_sql, jobs, queries, raters
 from gaugeway.ratings.current import CurrentRatings
+from gaugeway.ratings.least_squares import best_factors
 from gaugeway.ratings.recommender import Recommender, Settings, TrainingSet
-from gaugeway.ratings.similarity import most_similar
+from gaugeway.ratings.similarity import most_similar, tile_entries
 from gaugeway.ratings.unseen import recommend_unseen
+from gaugeway.session import configured
 from gaugeway.sinks.versioned import VersionedTable
 from gaugeway.sources.tables import read_table, run_on_tables
 from tests.awkward import AWKWARD_TABLES
@@ -54,22 +57,73 @@ def test_factors_are_least_squares_solutions_for_64_bit_ids(awkward_model):
         assert loss == pytest.approx(least, rel=1e-3, abs=1e-4)
 
 
-def test_a_user_too_large_for_one_block_is_still_fitted_well(spark, sample_dir, tmp_path):
-    ratings = rows_of(run_duckdb(sample_dir, "FROM ratings"))
-    ratings += [(1, *rating[1:]) for rating in ratings]
+@pytest.mark.parametrize("block_ratings", [10**6, 6000], ids=["in_blocks", "split"])
+def test_a_wild_rating_and_hot_ids_are_fitted_exactly(spark, sample_dir, tmp_path, block_ratings):
+    sample = rows_of(run_duckdb(sample_dir, "FROM ratings"))
+    ratings = [*sample, *((1, *r[1:]) for r in sample), *((r[0], 1, *r[2:]) for r in sample)]
+    ratings.append((*sample[-1][:2], 20_000.0, 0))
     rows = read_table(spark, write_tables(tmp_path, ratings=ratings), "ratings")
-    model = TrainingSet(rows, block_ratings=6000).fit(str(tmp_path / "model"), Settings(rank=5))
+    model = TrainingSet(rows, block_ratings).fit(str(tmp_path / "model"), Settings(iterations=3))
     for loss, least in user_losses(model, ratings):
-        assert loss == pytest.approx(least, rel=0.01, abs=1e-3)
+        assert loss == pytest.approx(least, rel=1e-4, abs=1e-4)
+
+
+def test_a_hot_movie_is_summed_over_several_tasks_and_solved_once(spark, as_if_large):
+    users = spark.range(30_000).selectExpr("id AS user_id", "array(1f, float(id % 7)) AS factors")
+    ratings = users.selectExpr("user_id", "5L AS movie_id", "float(2 + user_id % 7 / 4) AS rating")
+    with configured(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}):
+        found = best_factors(ratings, "movie_id", users, regularisation=0.0)
+        assert_same_rows(found, [(5, (2.0, 0.25))], tolerance=1e-6)
+
 
+def test_ratings_that_cannot_be_fitted_are_refused_and_never_altered(spark, tmp_path):
+    def fit(name, rating):
+        folder = write_tables(tmp_path / name, ratings=[*RATINGS, rating])
+        return run_on_tables(jobs.train_recommender, spark, folder, "ratings")
 
-def test_damaged_ratings_do_not_stop_the_fit(spark, tmp_path):
-    # Made-up damage: a time in the rating's field, an overflow, and no number at all.
-    damaged = [(1, 1, 1.7e9, 0), (500, 2, -math.inf, 0), (501, 2, math.nan, 0)]
-    folder = write_tables(tmp_path, ratings=RATINGS + damaged)
-    users = vectors(run_on_tables(jobs.train_recommender, spark, folder, "ratings").users)
-    assert 500 in users and 501 not in users
-    assert np.isfinite(list(users.values())).all()
+    # Made-up damage: no number at all, an overflow, and a time in the rating's field.
+    assert 501 not in vectors(fit("missing", (501, 2, math.nan, 0)).users)
+    with pytest.raises(ValueError, match="infinite rating"):
+        fit("overflow", (500, 2, -math.inf, 0))
+    with pytest.raises(ValueError, match="as large as 1.7e.12"):
+        fit("time", (1, 1, 1.7e12, 0))
+
+
+def test_the_stored_factors_fit_the_sample(spark, sample_dir):
+    factors = {row[:2]: row[2] for row in rows_of(queries.rating_model_factors(spark, sample_dir))}
+    ratings = rows_of(run_duckdb(sample_dir, "FROM ratings"))
+    errors = [np.dot(factors["user", u], factors["movie", m]) - stars for u, m, stars, _ in ratings]
+    assert np.sqrt(np.mean(np.square(errors))) < 0.7 * np.std([rating[2] for rating in ratings])
+
+
+def test_every_user_of_the_sample_gets_four_unrated_movies(spark, sample_dir):
+    rated = set(rows_of(run_duckdb(sample_dir, "SELECT user_id, movie_id FROM ratings")))
+    found = rows_of(queries.recommend_unseen_movies(spark, sample_dir))
+    assert [row[:2] for row in found] == sorted({(u, n) for u, _ in rated for n in (1, 2, 3, 4)})
+    assert not rated & {(row[0], row[2]) for row in found}
+
+
+def test_a_refresh_refits_just_the_users_with_newer_ratings(spark, tmp_path):
+    newer = [(1, 3, 5.0, 50), (800, 1, 4.0, 10), (2, 999, 1.0, 10), (801, 999, 2.0, 11)]
+    ratings = write_tables(tmp_path, ratings=RATINGS + newer) + "/ratings.parquet"
+    old = jobs.train_recommender(spark, ratings, str(tmp_path / "old"), cut_off=10)
+    out = jobs.refresh_recommender(spark, ratings, str(tmp_path / "old"), str(tmp_path / "new"), 10)
+    fresh = Recommender.load(spark, out.location("model"))
+    changes = {user: change for user, _, change in rows_of(out["users"]) if change != "kept"}
+    assert changes == {1: "updated", 800: "inserted"}
+    assert rows_of(out["set_aside"]) == newer[2:] and rows_of(fresh.movies) == rows_of(old.movies)
+    assert {user for user, _ in set(rows_of(fresh.users)) - set(rows_of(old.users))} == {1, 800}
+    for loss, least in user_losses(fresh, RATINGS + newer[:2]):
+        assert loss == pytest.approx(least, rel=1e-3, abs=1e-4)
+
+
+def test_held_out_ratings_meet_their_stored_predictions(spark, sample_dir):
+    errors = queries.held_out_prediction_errors(spark, sample_dir)
+    held_out = queries.ratings_train_test_split(spark, sample_dir).where("subset = 'test'")
+    assert [row[:3] for row in sorted(rows_of(errors), key=lambda row: row[:3])] == sorted(
+        row[:3] for row in rows_of(held_out)
+    )
+    assert errors.dropna().corr("rating", "prediction") > 0.4
 
 
 def test_a_reloaded_model_predicts_dot_products(spark, awkward_model, as_if_large, tmp_path):
@@ -101,6 +155,22 @@ def test_similarity_is_the_same_over_many_tiles_and_shards(spark, awkward_dir):
     assert_matches_sql(found, awkward_dir, duckdb_sql.SIMILAR_MOVIES)
 
 
+def test_a_tile_passes_on_only_its_co_rated_pairs():
+    def segments(*users):
+        return [[{"place": place, "value": 0.5} for place in places] for places in users]
+
+    users = {"segment": segments([0], [0, 7]), "other_segment": segments([1, 2], [2])}
+    entries = tile_entries(pa.table({**users, "block": [0, 0], "other_block": [3, 3]}), side=500)
+    assert rows_of(entries) == [(0, 1501, 0.25, 0, 1), (0, 1502, 0.5, 0, 2), (7, 1502, 0.25, 0, 1)]
+
+
+def test_a_tiny_cosine_counts_unless_it_is_what_cancelling_leaves(spark, tmp_path):
+    tiny = [(1, 1, 1e-10), (1, 2, 1e-10), (2, 1, 5.0), (3, 2, 5.0)]
+    cancelling = [(4, 3, 1.0), (5, 3, 2.0), (6, 3, -3.0), (4, 4, 1.0), (5, 4, 1.0), (6, 4, 1.0)]
+    folder = write_tables(tmp_path, ratings=[(*rating, 0) for rating in tiny + cancelling])
+    assert [row[:3] for row in rows_of(queries.similar_movies(spark, folder))] == [(1, 1, 2), (2, 1, 1)]
+
+
 def test_exactly_the_cold_rows_lack_a_prediction(spark, awkward_dir):
     out = run_on_tables(jobs.score_held_out, spark, awkward_dir, "ratings")
     rows = out["predictions"].collect()
@@ -171,6 +241,8 @@ def test_the_split_is_fair_to_every_rating_value(spark, sample_dir):
         (queries.movie_recommender_job, 0),
         (queries.rating_model_factors, 0),
         (queries.user_top_predictions, 0),
+        (queries.recommender_refresh_job, 0),
+        (queries.held_out_prediction_errors, 0),
         (queries.recommend_unseen_movies, 0),
         (queries.rating_model_tuning, 6),
     ],
@@ -187,21 +259,19 @@ def test_upserts_in_any_order_and_repeated(spark, awkward_dir, tmp_path):
     assert_matches_sql(stored, awkward_dir, duckdb_sql.CURRENT_RATINGS)
 
 
-def test_small_batches_wait_in_layers_until_they_are_merged(
-    spark, sample_dir, tmp_path, monkeypatch
-):
-    monkeypatch.setattr(current, "MOST_LAYERS", 3)
+def test_small_batches_are_merged_without_rewriting_the_table(spark, sample_dir, tmp_path):
     ratings, table = rows_of(run_duckdb(sample_dir, "FROM ratings")), str(tmp_path / "table")
     jobs.upsert_ratings(spark, f"{sample_dir}/ratings.parquet", table)
     pair, layers = ratings[0][:2], []
-    for number, rating in enumerate([(*pair, 1.5, 2**40), (*pair, 5.0, None), (*pair, 2.0, 2**40)]):
+    for number, change in enumerate([(1.5, 2**40), (5.0, None), (2.0, 2**40), (1.0, 7)]):
+        rating = (*pair, *change)
         batch = write_tables(tmp_path / f"batch{number}", ratings=[rating])
         stored = jobs.upsert_ratings(spark, f"{batch}/ratings.parquet", table)
         ratings.append(rating)
         so_far = write_tables(tmp_path / f"all{number}", ratings=ratings)
         assert_matches_sql(stored, so_far, duckdb_sql.CURRENT_RATINGS)
         layers.append(VersionedTable(spark, table).layers)
-    assert layers == [2, 3, 1]
+    assert layers == [2, 3, 4, 2]
 
 
 def test_outside_predictions_never_multiply_ratings(spark, tmp_path):
@@ -217,10 +287,15 @@ def test_outside_predictions_never_multiply_ratings(spark, tmp_path):
 
 
 def test_rater_summaries_can_be_added_to(spark, large_dir, tmp_path):
-    ratings = f"{large_dir}/ratings.parquet"
-    first = jobs.summarise_raters(spark, ratings, str(tmp_path / "a"))
-    again = jobs.summarise_raters(spark, ratings, str(tmp_path / "b"), first.location("summaries"))
-    statement = "SELECT movie_id, 2 * count(*), count(DISTINCT user_id) FROM ratings GROUP BY 1"
+    ratings, overlapping = read_table(spark, large_dir, "ratings"), ("< 2", "> 0")
+    for name, condition in zip("ab", overlapping):
+        ratings.where(f"user_id % 3 {condition}").write.parquet(str(tmp_path / name))
+    first = jobs.summarise_raters(spark, str(tmp_path / "a"), str(tmp_path / "first"))
+    earlier = first.location("summaries")
+    again = jobs.summarise_raters(spark, str(tmp_path / "b"), str(tmp_path / "again"), earlier)
+    statement = """
+        SELECT movie_id, count(*) + count(*) FILTER (user_id % 3 = 1), count(DISTINCT user_id)
+        FROM ratings GROUP BY movie_id"""
     exact = rows_of(run_duckdb(large_dir, statement))
     for found, true in zip(rows_of(raters.estimates(again["summaries"])), exact, strict=True):
         assert found[:2] == true[:2]

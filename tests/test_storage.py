@@ -1,4 +1,6 @@
+from functools import partial
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 from unittest.mock import Mock
 
@@ -6,11 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugeway import storage
+from gaugeway.operators.measures import Fold
+from gaugeway.plans.concurrency import side_by_side
 from gaugeway.plans.reuse import StateTrail, cached, materialize
 from gaugeway.sinks import versioned
 from gaugeway.sinks.versioned import VersionedTable, by_bucket, by_day
 from tests.support import rows_of
 
+ADD_UP = Fold.by(["day", "key"], n="sum")
+
 
 def session_like(master, configured):
     context = Mock(master=master, **{"getCheckpointDir.return_value": None})
@@ -53,6 +59,27 @@ def test_a_scope_discards_only_the_scratch_made_in_it(spark):
     assert [storage.is_file(spark, name) for name in (before, inside)] == [True, False]
 
 
+def test_scopes_in_two_threads_leave_each_others_scratch_alone(spark):
+    in_step = Barrier(2, timeout=60)
+
+    def early():
+        with storage.scratch_scope():
+            in_step.wait()
+            in_step.wait()
+        in_step.wait()
+
+    def late():
+        in_step.wait()
+        with storage.scratch_scope():
+            (rows,) = side_by_side(spark, [partial(materialize, spark.range(3))])
+            in_step.wait()
+            in_step.wait()
+            assert rows.count() == 3
+        return rows.inputFiles()[0]
+
+    assert not storage.is_file(spark, side_by_side(spark, [early, late])[1])
+
+
 def test_a_cache_ends_with_its_block(spark):
     with pytest.raises(ZeroDivisionError), cached(spark.range(3)) as rows:
         assert rows.storageLevel.useDisk
@@ -63,45 +90,52 @@ def test_a_cache_ends_with_its_block(spark):
 class TestVersionedTable:
     @pytest.fixture
     def open_table(self, spark, tmp_path):
-        return lambda: VersionedTable(spark, str(tmp_path), by_day(F.col("day")))
+        return partial(VersionedTable, spark, str(tmp_path), by_day(F.col("day")))
 
     @pytest.fixture
     def rows(self, spark):
         return lambda *values: spark.createDataFrame(list(values), "day string, key int, n bigint")
 
-    @staticmethod
-    def add_up(stored, new):
-        return stored.union(new).groupBy("day", "key").agg(F.sum("n").alias("n"))
-
-    def test_an_upsert_rewrites_only_what_it_touches(self, open_table, rows, tmp_path):
+    def test_an_upsert_writes_only_its_own_rows(self, open_table, rows, spark, tmp_path):
         open_table().upsert(0, rows(("a", 1, 1), ("b", None, 1), ("b", 2, 1)), ["day", "key"])
-        open_table().upsert(1, rows(("b", None, 5), ("c", 1, 5)), ["day", "key"])
-        expected = [("a", 1, 1), ("b", None, 5), ("b", 2, 1), ("c", 1, 5)]
+        open_table().upsert(1, rows(("b", None, None), ("c", 1, 5)), ["day", "key"])
+        expected = [("a", 1, 1), ("b", None, None), ("b", 2, 1), ("c", 1, 5)]
         assert rows_of(open_table().read()) == rows_of(expected)
-        assert {path.name for path in tmp_path.glob("version=1/part=*")} == {"part=b", "part=c"}
+        assert spark.read.parquet(f"{tmp_path}/version=1-*").count() == 2
 
     def test_a_repeated_change_does_nothing(self, open_table, rows):
         for version in (0, 1, 1, 0):
-            open_table().merge(version, rows(("a", 1, 1)), self.add_up)
+            open_table(combine=ADD_UP).append(version, rows(("a", 1, 1)))
         assert rows_of(open_table().read()) == [("a", 1, 2)]
 
     def test_an_interrupted_change_is_invisible_and_can_be_redone(
         self, open_table, rows, monkeypatch
     ):
-        open_table().merge(0, rows(("a", 1, 1)), self.add_up)
+        open_table(combine=ADD_UP).append(0, rows(("a", 1, 1)))
         with monkeypatch.context() as patch, pytest.raises(OSError):
             patch.setattr(versioned, "publish_text", Mock(side_effect=OSError))
-            open_table().merge(1, rows(("a", 1, 10), ("b", 1, 10)), self.add_up)
+            open_table().append(1, rows(("a", 1, 10), ("b", 1, 10)))
         assert rows_of(open_table().read()) == [("a", 1, 1)]
-        open_table().merge(1, rows(("a", 1, 10), ("b", 1, 10)), self.add_up)
+        open_table().append(1, rows(("a", 1, 10), ("b", 1, 10)))
         assert rows_of(open_table().read()) == [("a", 1, 11), ("b", 1, 10)]
 
-    def test_replaced_versions_are_listed_for_expiry(self, open_table, rows, tmp_path):
-        open_table().append(0, rows(("a", 1, 1)))
-        open_table().replace(1, rows(("b", 1, 1)))
-        open_table().append(2, rows(("b", 1, 1)))
+    def test_a_run_expires_its_own_old_versions_and_only_lists_others(self, open_table, rows):
+        open_table().append(-1, rows(("a", 1, 1)))
+        patient = open_table()
+        patient.replace(0, rows(("a", 1, 1)))
+        patient.replace(1, rows(("a", 1, 1)))
+        hasty = open_table(retention_seconds=0)
+        hasty.replace(2, rows(("a", 1, 1)))
+        hasty.replace(3, rows(("b", 1, 1)))
+        hasty.append(4, rows(("b", 1, 1)))
         assert rows_of(open_table().read()) == [("b", 1, 1)] * 2
-        assert open_table().superseded() == [str(tmp_path / "version=0")]
+        left = [Path(folder).name.rpartition("-")[0] for folder in open_table().superseded()]
+        assert left == ["version=-1", "version=0", "version=1"]
+
+    def test_partial_results_are_not_shown_uncombined(self, open_table, rows):
+        open_table(combine=lambda partials: partials.distinct()).append(0, rows(("a", 1, 1)))
+        with pytest.raises(ValueError, match="only its job can combine"):
+            open_table()
 
     def test_another_number_of_buckets_is_refused(self, spark, rows, tmp_path):
         VersionedTable(spark, str(tmp_path), by_bucket(["key"], 2)).append(0, rows(("a", 1, 1)))

@@ -1,18 +1,26 @@
 """Streams fed file by file, stopped, and made to repeat a batch, must end as one batch does."""
 
 import os
+import random
+import shutil
 from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from gaugeway.pumps import duckdb_sql as sql
 from gaugeway.pumps import queries, streams
-from gaugeway.pumps.readings import stream_readings
+from gaugeway.pumps.alerts import low_pressure
+from gaugeway.pumps.readings import Feed, stream_readings
+from gaugeway.pumps.statistics import daily_stats
 from gaugeway.session import configured
 from gaugeway.sinks.versioned import VersionedTable
+from gaugeway.sources.csv_files import read_list
+from gaugeway.sources.schemas import READING
+from gaugeway.storage import NewFolder, checkpoint_root
 from gaugeway.streaming.job import Pace, StreamJob
 from tests.awkward import AWKWARD_TABLES
 from tests.support import (
@@ -90,8 +98,11 @@ def test_reading_streams_resume(spark, tmp_path, awkward_dir, job, table, statem
 @pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["small_lists", "large_lists"])
 def test_alert_history_resumes(spark, tmp_path, awkward_dir, lists, settings):
     job = streams.append_alert_history
+    scratch = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(scratch.glob("*/*"))
     with configured(spark, settings):
         tables = run_interrupted(spark, tmp_path, deliver_readings, job, *lists)
+    assert set(scratch.glob("*/*")) <= before
     assert_matches_sql(tables["alerts_with_history"], awkward_dir, sql.ALERT_HISTORY)
 
 
@@ -111,6 +122,80 @@ def test_ingestion_puts_every_line_in_exactly_one_place(spark, tmp_path, awkward
     assert (tmp_path / "out" / "readings" / "event_date=2024-01-02").is_dir()
 
 
+def test_equal_lines_of_one_file_get_ids_of_their_own(spark, tmp_path):
+    write_lines(tmp_path / "inbox" / "a.csv", ["A,1/1/24,0:00,1,1,1,1,1,1", "junk"] * 3)
+    tables = streams.ingest(spark, str(tmp_path / "inbox"), str(tmp_path / "out"))
+    assert len({row.line_id for rows in tables.values() for row in rows.collect()}) == 6
+
+
+def test_all_commands_read_dirty_numbers_alike(spark, tmp_path, lists):
+    # Made-up damage that a plain cast would take for numbers.
+    pressures = ["1d", "2f", "-Inf", "NaN", "4.0", "80", "3"]
+    inbox = write_lines(tmp_path / "a.csv", [f"A,1/1/24,0:00,1,1,1,1,{psi},1" for psi in pressures])
+    watched = streams.monitor(spark, inbox, *lists, str(tmp_path / "all"))
+    alone = streams.append_alerts(spark, inbox, str(tmp_path / "alerts"))
+    alone |= streams.keep_daily_stats(spark, inbox, str(tmp_path / "stats"), feed=Feed(multiline=True))
+    listed = read_list(spark, inbox, READING)
+    stored = {"alerts": low_pressure(listed), "daily_stats": daily_stats(listed)}
+    for tables in (watched, alone, stored):
+        assert (tables["alerts"].count(), tables["daily_stats"].first().avg_psi) == (2, 29.0)
+
+
+def test_outputs_of_one_stream_compute_each_batch_once(spark, tmp_path):
+    inbox = write_lines(tmp_path / "a.csv", LINES[:50])
+    # Computed twice, a row would get another token the second time.
+    token = F.expr("reflect('java.util.UUID', 'randomUUID')").alias("token")
+    stream, job = stream_readings(spark, inbox).select(token), StreamJob(spark, str(tmp_path / "out"))
+    for name in "abc":
+        job.append_batches(name, stream, lambda batch: batch)
+    first, *others = map(rows_of, job.run().values())
+    assert len(first) == 50 and others == [first, first]
+
+
+@pytest.mark.parametrize("job", [streams.keep_daily_stats, streams.append_alerts])
+def test_an_output_and_a_checkpoint_that_do_not_belong_together_are_refused(spark, tmp_path, job):
+    inbox, output = str(deliver_lines(tmp_path, 0).parent), tmp_path / "out"
+    (name,) = job(spark, inbox, str(output))
+    for kept in (name, "_checkpoints"):
+        shutil.copytree(output / kept, tmp_path / f"only{kept}" / kept)
+        with pytest.raises(ValueError, match="does not belong"):
+            job(spark, inbox, str(tmp_path / f"only{kept}"))
+
+
+def test_many_batches_rewrite_few_rows_and_keep_few_folders(spark, tmp_path, monkeypatch):
+    rng, discarded, discard = random.Random(0), [], NewFolder.discard
+    for batch in range(16):
+        lines = [f"P{n},1/1/24,{batch}:30,1,1,1,1,{rng.random()},1" for n in range(400)]
+        write_lines(tmp_path / "inbox" / f"{batch}.csv", lines)
+
+    def stored_rows(folder):
+        return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("*.parquet"))
+
+    def count_and_discard(folder):
+        discarded.append(stored_rows(folder.location))
+        discard(folder)
+
+    monkeypatch.setattr(NewFolder, "discard", count_and_discard)
+    pace, table = Pace(files_per_batch=1, retention_seconds=0), tmp_path / "out" / "psi_stats"
+    tables = streams.keep_psi_stats(spark, str(tmp_path / "inbox"), str(table.parent), pace)
+    assert tables["psi_stats"].count() == stored_rows(table) == 16 * 800
+    assert sum(discarded) <= 2 * stored_rows(table)
+    assert len(list(table.glob("version=*"))) <= 4
+
+
+def test_times_and_windows_are_options(spark, tmp_path, lists):
+    times = ["02.01.2024,0010", "02.01.2024,0050", "1/2/24,1:01", "2024-01-02,1:02"]
+    inbox = write_lines(tmp_path / "a.csv", [f"A,{time},1,1,1,1,9,1" for time in times])
+    options = {
+        "feed": Feed("dd.MM.yyyy HHmm;M/d/yy H:mm"),
+        "events": streams.EventWindows("1 hour", "1 hour"),
+        "psi": streams.PsiWindows("30 minutes", "10 minutes"),
+    }
+    for _ in range(2):
+        tables = streams.all_reports(spark, inbox, *lists, str(tmp_path / "out"), **options)
+        assert rows_of(streams.pump_overview(tables)) == [("A", 3, 9.0, 0, 0, 9, 9.0, 3, 2)]
+
+
 def test_the_monitor_resumes_all_three_outputs(spark, tmp_path, awkward_dir, lists):
     tables = run_interrupted(spark, tmp_path, deliver_lines, streams.monitor, *lists)
     assert_matches_sql(streams.monitor_overview(tables), awkward_dir, sql.MONITOR_OVERVIEW)

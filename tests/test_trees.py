@@ -167,8 +167,38 @@ def test_one_split_separates_categories_that_no_threshold_does(spark):
     assert tree.predict(rows).where("label != prediction").isEmpty()
     with pytest.raises(ValueError, match="no thresholds"):
         tree.nodes()
-    too_many = Tree.fit(rows, ["code"], depth=1, bins=4, categories={"code": 6})
-    assert not too_many.predict(rows).where("label != prediction").isEmpty()
+
+
+def test_categories_stay_unordered_however_many_there_are(spark):
+    rows = spark.range(60).selectExpr("id % 20 AS code", "id % 2 AS label")
+    tree = Tree.fit(rows, ["code"], depth=1, bins=4, categories={"code": 20})
+    assert tree.predict(rows).where("label != prediction").isEmpty()
+    with pytest.raises(ValueError, match="more than there are examples"):
+        Tree.fit(rows, ["code"], depth=1, bins=4, categories={"code": 61})
+
+
+def test_more_airports_than_training_rows_are_still_categories(spark, tmp_path):
+    def flight(n):
+        late = 99.0 * (n % 4 == 0)
+        route = (1, f"A{n}" if n % 2 else f"HUB{n % 8}", 2, "B")
+        return ("1", "1", "Q", "T", 1, *route, 600.0, 600.0, late, 700.0, 700.0, 0.0, 60.0, 9)
+
+    folder = write_tables(tmp_path, flights=[flight(n) for n in range(800)])
+    out = run_on_tables(jobs.evaluate_tree, spark, folder, "flights", depth=1, as_categories=True)
+    assert out.figures["train_rows"] < 400 and out.figures["missed_delays"] == 0
+
+
+def test_flights_predicted_late_by_the_stored_tree_are_late_twice_as_often(spark, sample_dir):
+    leaves = queries.delay_tree_model(spark, sample_dir).dropna(subset="prediction")
+    share = F.sum("delayed_count") / F.sum("flight_count")
+    rates = dict(leaves.groupBy("prediction").agg(share).collect())
+    assert rates[1] >= 2 * rates[0]
+
+
+def test_encoding_reports_the_unusable_flights(spark, awkward_dir):
+    usable, every = (len(run_duckdb(awkward_dir, s)) for s in (duckdb_sql.FEATURES, "FROM flights"))
+    out = run_on_tables(jobs.encode_flights, spark, awkward_dir, "flights")
+    assert out.figures == {"usable_rows": usable, "unusable_rows": every - usable} and usable < every
 
 
 def test_a_shared_dictionary_numbers_an_airport_alike_at_both_ends(spark):

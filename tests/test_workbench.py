@@ -1,6 +1,9 @@
 from gaugeway.pumps import duckdb_sql
-from gaugeway.workbench.catalog import Catalog, run_sql, run_stream_sql
-from tests.support import assert_matches_sql, rows_of
+from gaugeway.sources.tables import read_table
+from gaugeway.streaming.job import Pace
+from gaugeway.workbench import queries
+from gaugeway.workbench.catalog import Catalog, list_tables, run_sql, run_stream_sql
+from tests.support import assert_matches_sql, rows_of, write_tables
 
 PSI_WINDOWS = """
 SELECT resid, read_date, window.start AS window_start, window.end AS window_end,
@@ -38,3 +41,23 @@ def test_the_sessions_own_views_are_left_alone(spark, awkward_dir):
     assert [table.name for table in spark.catalog.listTables()] == ["movies"]
     assert spark.table("movies").columns == ["id"]
     spark.catalog.dropTempView("movies")
+
+
+def test_combined_batches_need_no_state(spark, awkward_dir, tmp_path):
+    readings = read_table(spark, awkward_dir, "sensor_readings")
+    readings.repartition(3).write.parquet(str(tmp_path / "sensor_readings.parquet"))
+    keys = "window_start, window_end, resid, read_date"
+    merging = {"keys": keys, "combine": queries.PSI_WINDOWS_COMBINED}
+    output, pace = tmp_path / "out", Pace(files_per_batch=1)
+    tables = run_stream_sql(spark, str(tmp_path), queries.PSI_WINDOWS, str(output), pace=pace, **merging)
+    assert_matches_sql(tables["result"].drop("psi_values"), awkward_dir, duckdb_sql.WINDOW_PSI_STATS)
+    assert (output / "_checkpoints/result/commits/2").exists() and not list(output.rglob("state"))
+
+
+def test_only_the_folders_own_tables_have_names(spark, tmp_path):
+    folder = write_tables(tmp_path / "data", ratings=[(1, 2, 3.0, 4)])
+    catalog = Catalog(spark, folder)
+    assert rows_of(catalog.sql("SELECT count(DISTINCT movie_id) AS movies FROM ratings")) == [(1,)]
+    described = {row[0]: row[1] for row in catalog.sql("DESCRIBE Ratings;").collect()}
+    assert list_tables(spark, folder, str(tmp_path / "out")).figures == {"ratings": described}
+    assert described["rating"] == "float"
