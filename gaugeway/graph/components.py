@@ -4,6 +4,7 @@ While they are searched, a group of ids goes by a ``label``, which is one of its
 lots to be that one, anew in every step, so no numbering of the vertices makes a search slow.
 """
 
+import math
 from functools import partial, reduce
 from itertools import count
 
@@ -64,7 +65,9 @@ def _contract(edges: DataFrame) -> DataFrame:
     trail, renamings = StateTrail(), []
     links, found = trail.advance(undirected(edges), links=F.count("*"))
     while found["links"]:
-        renamings.append(materialize(_lowest_lot_nearby(links, len(renamings))))
+        # The more edges a task holds at once, the fewer steps it takes.
+        gathered = links.coalesce(math.ceil(found["links"] / task_edges(links.sparkSession)))
+        renamings.append(materialize(_lowest_lot_nearby(gathered, len(renamings))))
         renamed = undirected(_relabel_edges(links, renamings[-1]))
         links, found = trail.advance(renamed, links=F.count("*"))
     labels = renamings.pop() if renamings else links.toDF("id", "label")
