@@ -1,23 +1,25 @@
 """Classes of near-duplicate documents, by Order MinHash and banded alignment.
 
 Texts with equal words are sketched alike and go on as one. Texts that share a sketch key are
-candidates. Each key's bucket elects a *pivot*, and all buckets of one pivot form its *circle*.
+candidates. Each key's bucket elects a *pivot*, and the buckets of one pivot form its *circle*.
 A circle is compared in blocks of bounded size, each of which gets the pivot too. A block passes
 on one link per text at most, never its pairs.
 
-That settles a circle with one block, and all members of a larger one that reach its pivot. What
-is left of large circles is finished exactly, without a cap:
+That settles a circle with one block, and all members of a larger one that reach its pivot. The
+others are *strays*, and their circles are finished exactly, without a cap:
 
-1. Their members are keyed again by their rarest k-mers, one of which near duplicates must share
+1. The members are keyed again by their rarest k-mers, one of which near duplicates must share
    (the prefix filter), and go through the same steps. Texts with just a common passage part here.
-2. Any text that still misses the pivot of a large circle meets all its members, tile by tile.
+2. Any text that is still a stray meets all members of its circle, tile by tile.
 """
 
 import hashlib
+import math
 from collections.abc import Iterator
 from functools import partial, reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
@@ -34,8 +36,13 @@ from gaugeway.plans.sizing import shuffle_partitions, spread
 BLOCK_TEXTS = 256
 _USUAL_KMERS = 2048
 
-_FACTS = ("id", "kmers", "private")
-_COMPARED = "pivot long, id long, kmers long, private long, label long, stray boolean, text string"
+# A k-mer is frequent if this many texts of one slice have it. Tasks receive a list of bounded
+# length; it decides how well the prefix filter prunes, never what is found.
+_FREQUENT_IN_SLICE = 8
+_LISTED_KMERS = 1_000_000
+
+_KEYED = "id long, kmers long, unusual long, keys array<long>"
+_COMPARED = "pivot long, id long, kmers long, label long, stray boolean, text string"
 
 
 def near_duplicate_classes(
@@ -50,19 +57,17 @@ def near_duplicate_classes(
     """
     links = near_duplicate_links(docs, method, block_texts)
     classes = connected_components(links).toDF("doc_id", "class_id", "class_size")
-    return docs.select("doc_id").join(classes, "doc_id", "left").withColumns(
-        {"class_id": F.coalesce("class_id", "doc_id"), "class_size": F.coalesce("class_size", F.lit(1))}
-    )
+    found = docs.select("doc_id").join(classes, "doc_id", "left").fillna(1, "class_size")
+    return found.withColumn("class_id", F.coalesce("class_id", "doc_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
     """One unchanged row of each class, that with the least id, and all rows without an id."""
-    classes = near_duplicate_classes(docs, method)
-    firsts = classes.where("doc_id <=> class_id").select(F.col("doc_id").alias("first"))
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text")))
-    kept = rows.join(firsts, F.col("doc_id") == F.col("first"), "semi").withColumn("copy", copy)
-    return kept.where("copy = 1").select("row.*").union(docs.where(F.col("doc_id").isNull()))
+    copies = connected_components(near_duplicate_links(docs, method)).where("id != component_id")
+    rows = docs.select(F.col("doc_id").alias("id"), F.struct("*").alias("row")).dropna(subset="id")
+    repeat = F.row_number().over(Window.partitionBy("id").orderBy(F.xxhash64("row.text")))
+    kept = rows.join(copies, "id", "anti").withColumn("repeat", repeat).where("repeat = 1")
+    return kept.select("row.*").union(docs.where(F.col("doc_id").isNull()))
 
 
 def near_duplicate_links(
@@ -70,124 +75,118 @@ def near_duplicate_links(
 ) -> DataFrame:
     """Pairs of ids, ``src`` and ``dst``, that connect each class; a few per document."""
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), whole_text()).dropna(subset="id")
-    sketched = "id long, digest binary, kmers long, keys array<long>"
-    sketches = materialize(spread(texts, "id").mapInArrow(partial(_sketch, method), sketched))
-    distinct = materialize(
-        sketches.groupBy("digest").agg(
-            F.min("id").alias("id"),
-            F.count("*").alias("copies"),
-            *(F.first(name).alias(name) for name in ("kmers", "keys")),
-        )
-    )
+    sketches = spread(texts, "id").mapInArrow(partial(_sketch, method), f"{_KEYED}, digest binary")
+    sketches = materialize(sketches)
+    firsts = (F.min(name).alias(name) for name in ("id", "kmers", "unusual", "keys"))
+    distinct = materialize(sketches.groupBy("digest").agg(F.count("*").alias("copies"), *firsts))
     originals = distinct.where("copies > 1").selectExpr("digest", "id AS label")
     found = [lookup_join(sketches.select("digest", "id"), originals, ["digest"])]
-
-    keyed = distinct.selectExpr("id", "kmers", "0L AS private", "explode(keys) AS key")
-    compared, crowd = _compare_in_circles(keyed, texts, method, block_texts)
-    found.append(compared)
-    if crowd is not None:
-        crowd_texts = materialize(crowd.select("id", "text").distinct())
-        keyed = _rarest_kmers(crowd_texts, method)
-        compared, crowd = _compare_in_circles(keyed, crowd_texts, method, block_texts)
-        found.append(compared)
-    if crowd is not None:
-        found.append(_compare_strays(crowd, method, block_texts))
-    links = reduce(DataFrame.union, (rows.selectExpr("id AS src", "label AS dst") for rows in found))
+    found += _link_candidates(distinct, texts, method, block_texts)
+    links = reduce(DataFrame.union, (rows.selectExpr("id src", "label dst") for rows in found))
     return materialize(links.where("src != dst"))
 
 
-def _compare_in_circles(
+def _link_candidates(
     keyed: DataFrame, texts: DataFrame, method: OrderMinHash, block_texts: int
-) -> tuple[DataFrame, DataFrame | None]:
-    """The compared members of all circles, and those of the unfinished ones if there are any."""
-    circles = materialize(_circles(keyed))
-    sizes = circles.groupBy("pivot").agg(_blocks(F.lit(True), block_texts).alias("blocks"))
-    own = F.when(F.col("id") == F.col("pivot"), _all_of("blocks")).otherwise(_one_of("blocks"))
-    placed = lookup_join(circles, sizes, ["pivot"]).withColumn("block", F.explode(own))
-    blocks = lookup_join(materialize(placed), texts, ["id"]).withColumn("label", F.col("id"))
-    compared, found = materialize_with(_compare(blocks, method), strays=F.count_if("stray"))
-    if not found["strays"]:
-        return compared, None
-    unfinished = compared.where("stray").select("pivot").distinct()
-    return compared, lookup_join(compared.dropna(subset="text"), materialize(unfinished), ["pivot"])
-
-
-def _circles(keyed: DataFrame) -> DataFrame:
-    """Each text with the ``pivot`` of each bucket that it shares.
-
-    That is the member with the most company in all its buckets, the likeliest to be the original
-    of a group of copies.
+) -> Iterator[DataFrame]:
+    """Tables in which each ``id`` has the ``label`` of a text that it is linked to."""
+    room = F.least(F.greatest("kmers", F.lit(_USUAL_KMERS)) / _USUAL_KMERS / block_texts, F.lit(1))
+    can_match, worth_rekeying = F.lit(True), math.inf
+    while True:
+        blocks = _in_blocks(_circles(keyed, room, can_match), room).join(texts, "id")
+        compared = _compare(blocks.withColumn("label", F.col("id")), method)
+        compared, found = materialize_with(compared, strays=F.count_if("stray"))
+        yield compared
+        if not found["strays"]:
+            return
+        crowd = _unfinished(compared.dropna(subset="text"), room)
+        if found["strays"] >= worth_rekeying:
+            yield _compare_strays(crowd, method)
+            return
+        frequent = _frequent_kmers(crowd, method)
+        # A full list left some out, and they get their turn as long as the strays become fewer.
+        worth_rekeying = found["strays"] if len(frequent) == _LISTED_KMERS else 0
+        texts = materialize(crowd.select("id", "text").distinct())
+        keyed = materialize(texts.mapInArrow(partial(_rarest_kmers, method, frequent), _KEYED))
+        # Two texts need meet only under the first key that they share. They lack those before.
+        union = F.col("place") + F.col("least_kmers")
+        can_match = F.col("kmers") - F.col("place") >= (method.similarity - TOLERANCE) * union
+
+
+def _circles(keyed: DataFrame, room: Column, can_match: Column) -> DataFrame:
+    """Each text with the ``pivot`` of each bucket that it shares, and that bucket's ``shards``.
+
+    The pivot has the fewest unusual k-mers, as the original of a group of copies would.
     """
-    company = keyed.groupBy("key").count().where("count > 1")
-    members = lookup_join(keyed, company, ["key"])
-    members = materialize(members.withColumn("count", F.sum("count").over(Window.partitionBy("id"))))
-    elected = F.min_by("id", F.struct(-F.col("count"), "kmers", "id"))
-    pivots = members.groupBy("key").agg(elected.alias("pivot"))
-    return lookup_join(members, pivots, ["key"]).select("pivot", *_FACTS).distinct()
+    members = keyed.select("id", "kmers", "unusual", F.posexplode("keys").alias("place", "key"))
+    buckets = members.groupBy("key").agg(
+        F.count("*").alias("members"),
+        F.min_by("id", F.struct("unusual", "kmers", "id")).alias("pivot"),
+        F.min("kmers").alias("least_kmers"),
+        # Rounded coarsely, so that a pivot's buckets of about the same texts are cut alike.
+        F.pow(8, F.greatest(F.floor(F.log(8.0, F.sum(room))), F.lit(0))).cast("long").alias("shards"),
+    )
+    shared = lookup_join(members, buckets.where("members > 1"), ["key"])
+    return shared.where(can_match).select("pivot", "shards", "id", "kmers")
 
 
-def _rarest_kmers(texts: DataFrame, method: OrderMinHash) -> DataFrame:
-    """As ``key``, so many of each text's rarest k-mers that a near duplicate cannot lack all.
+def _in_blocks(circles: DataFrame, room: Column) -> DataFrame:
+    """Cut each shard of a circle into as many blocks as it turns out to need."""
 
-    The ``private`` ones, which no other of these texts has, are only counted.
-    """
-    listed = texts.mapInArrow(partial(_list_kmers, method), "id long, hashes array<long>")
-    kmers = materialize(listed).selectExpr("id", "bigint(size(hashes)) kmers", "explode(hashes) key")
-    shared = lookup_join(kmers, kmers.groupBy("key").count().where("count > 1"), ["key"])
-    by_rarity = F.sort_array(F.collect_list(F.struct("count", "key")))["key"]
-    needed = F.ceil((method.similarity - TOLERANCE) * F.col("kmers"))
-    prefix = F.slice("keys", 1, (F.size("keys") - needed + 1).cast("int"))
-    rarest = (
-        shared.groupBy("id", "kmers")
-        .agg(by_rarity.alias("keys"))
-        .where(F.size("keys") >= needed)
-        .withColumns({"private": F.col("kmers") - F.size("keys"), "keys": prefix})
+    def places(count: str) -> Column:
+        is_pivot = F.col("id") == F.col("pivot")
+        return F.explode(F.when(is_pivot, _all_of(count)).otherwise(_one_of(count)))
+
+    shard = ["pivot", "shards", "shard"]
+    return (
+        circles.withColumn("shard", places("shards"))
+        .repartition(*shard)
+        .distinct()
+        .withColumn("blocks", F.ceil(F.sum(room).over(Window.partitionBy(*shard))))
+        .withColumn("block", places("blocks"))
+        .withColumns({"block": F.struct(*shard, "block"), "divided": F.expr("shards * blocks > 1")})
     )
-    return materialize(rarest).select(*_FACTS, F.explode("keys").alias("key"))
 
 
-def _compare_strays(crowd: DataFrame, method: OrderMinHash, block_texts: int) -> DataFrame:
-    """Compare each stray with its whole circle, unless its private k-mers rule out any match."""
-    least = crowd.groupBy("pivot").agg(F.min("kmers").alias("least"))
-    union = F.col("private") + F.col("least")
-    hopeful = F.col("kmers") - F.col("private") >= (method.similarity - TOLERANCE) * union
-    marked = lookup_join(crowd, materialize(least), ["pivot"]).withColumns(
-        {"seeks": F.col("stray") & hopeful, "label": F.expr("if(stray, label, pivot)")}
-    )
-    grids = marked.groupBy("pivot").agg(
-        _blocks(F.col("seeks"), block_texts).alias("down"),
-        _blocks(F.lit(True), block_texts).alias("across"),
+def _unfinished(divided: DataFrame, room: Column) -> DataFrame:
+    """The members of circles with strays, and how many blocks the strays and all of them need."""
+    grids = divided.groupBy("pivot").agg(
+        F.ceil(F.sum(F.when(F.col("stray"), room))).alias("down"), F.ceil(F.sum(room)).alias("across")
     )
-    members = lookup_join(marked, materialize(grids.where("down > 0")), ["pivot"], counted_on=crowd)
-    seeking = _in_tiles(members.where("seeks"), _one_of("down"), _all_of("across"))
-    sought = _in_tiles(members, _all_of("down"), _one_of("across"))
-    return _compare(seeking.union(sought).withColumn("blocks", F.lit(1)), method)
+    return materialize(lookup_join(divided, materialize(grids.where("down > 0")), ["pivot"]))
 
 
-def _in_tiles(members: DataFrame, rows: Column, columns: Column) -> DataFrame:
-    placed = members.withColumn("row", F.explode(rows)).withColumn("column", F.explode(columns))
-    return placed.withColumn("block", F.col("row") * F.col("across") + F.col("column"))
+def _frequent_kmers(crowd: DataFrame, method: OrderMinHash) -> pd.Index:
+    """K-mers that many members of a circle have, the most frequent last."""
+    tallies = crowd.select("text").mapInArrow(partial(_tally, method), "kmer long, texts long")
+    totals = tallies.groupBy("kmer").agg(F.sum("texts").alias("texts"))
+    listed = totals.orderBy(F.desc("texts"), "kmer").limit(_LISTED_KMERS).toArrow()
+    return pd.Index(listed["kmer"].to_numpy()[::-1])
 
 
-def _blocks(counts: Column, block_texts: int) -> Column:
-    """An aggregate: how many blocks the texts need for which ``counts`` holds."""
-    room = F.sum(F.when(counts, F.greatest("kmers", F.lit(_USUAL_KMERS))))
-    return F.least(F.ceil(room / (_USUAL_KMERS * block_texts)), F.count_if(counts))
+def _compare_strays(crowd: DataFrame, method: OrderMinHash) -> DataFrame:
+    def in_tiles(members: DataFrame, rows: Column, columns: Column) -> DataFrame:
+        return members.withColumn("row", F.explode(rows)).withColumn("column", F.explode(columns))
 
+    seeking = in_tiles(crowd.where("stray"), _one_of("down"), _all_of("across"))
+    tiles = seeking.union(in_tiles(crowd, _all_of("down"), _one_of("across")))
+    block, label = F.struct("pivot", "row", "column"), F.expr("if(stray, label, pivot)")
+    return _compare(tiles.withColumns({"block": block, "label": label, "divided": F.lit(False)}), method)
 
-def _one_of(blocks: str) -> Column:
-    return F.array(F.pmod(F.xxhash64("id", "pivot"), blocks))
 
+def _one_of(count: str) -> Column:
+    return F.array(F.pmod(F.xxhash64("id", "pivot", F.lit(count)), count))
 
-def _all_of(blocks: str) -> Column:
-    return F.sequence(F.lit(0), F.col(blocks) - 1)
+
+def _all_of(count: str) -> Column:
+    return F.sequence(F.lit(0), F.col(count) - 1)
 
 
 def _compare(blocks: DataFrame, method: OrderMinHash) -> DataFrame:
     return (
-        blocks.select("pivot", "block", "blocks", *_FACTS, "label", "text")
-        .repartition(shuffle_partitions(blocks.sparkSession), "pivot", "block")
-        .groupBy("pivot", "block")
+        blocks.select("block", "divided", "pivot", "id", "kmers", "label", "text")
+        .repartition(shuffle_partitions(blocks.sparkSession), "block")
+        .groupBy("block")
         .applyInArrow(lambda block: _compare_block(method, block), _COMPARED)
     )
 
@@ -197,12 +196,12 @@ def _compare_block(method: OrderMinHash, block: pa.Table) -> pa.Table:
     texts = block["text"].combine_chunks()
     labels = method.link(texts, block["label"].to_numpy())
     is_pivot = block["id"].to_numpy() == block["pivot"].to_numpy()
-    goes_on = ~is_pivot & (block["blocks"].to_numpy() > 1)
+    goes_on = ~is_pivot & np.asarray(block["divided"])
     return pa.table(
         {
-            **{name: block[name] for name in ("pivot", *_FACTS)},
+            **{name: block[name] for name in ("pivot", "id", "kmers")},
             "label": labels,
-            "stray": goes_on & (labels != labels[is_pivot.argmax()]),
+            "stray": goes_on & ~np.isin(labels, labels[is_pivot]),
             "text": pc.if_else(goes_on, texts, None),
         }
     )
@@ -210,17 +209,37 @@ def _compare_block(method: OrderMinHash, block: pa.Table) -> pa.Table:
 
 def _sketch(method: OrderMinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in text_slices(batches):
-        digests, sizes, keys = [], [], []
+        entries, digests = [], []
         for words in hashed_words(rows["text"]):
             kmers = method.kmers(words)
+            entries.append((len(kmers), 0, method.sketch(kmers)))
             digests.append(hashlib.blake2b(words, digest_size=16).digest())
-            sizes.append(len(kmers))
-            keys.append(method.sketch(kmers))
-        keys = pa.array(keys, pa.list_(pa.int64()))
-        yield pa.record_batch({"id": rows["id"], "digest": digests, "kmers": sizes, "keys": keys})
+        yield _keyed(rows["id"], entries).append_column("digest", pa.array(digests))
 
 
-def _list_kmers(method: OrderMinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tally(method: OrderMinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in text_slices(batches):
-        hashes = [method.kmers(words).view(np.int64) for words in hashed_words(rows["text"])]
-        yield pa.record_batch({"id": rows["id"], "hashes": pa.array(hashes, pa.list_(pa.int64()))})
+        every = np.concatenate([method.kmers(own) for own in hashed_words(rows["text"].unique())])
+        kmers, counts = np.unique(every.view(np.int64), return_counts=True)
+        yield pa.record_batch({"kmer": kmers, "texts": counts}).filter(counts >= _FREQUENT_IN_SLICE)
+
+
+def _rarest_kmers(
+    method: OrderMinHash, frequent: pd.Index, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """As keys, so many of each text's rarest k-mers that a near duplicate cannot lack them all."""
+    for rows in text_slices(batches):
+        entries = []
+        for words in hashed_words(rows["text"]):
+            kmers = method.kmers(words).view(np.int64)
+            ranks = frequent.get_indexer(kmers)
+            may_lack = int((1 - method.similarity + TOLERANCE) * len(kmers))
+            rarest = kmers[np.lexsort((kmers, ranks))[: may_lack + 1]]
+            entries.append((len(kmers), np.count_nonzero(ranks < 0), rarest))
+        yield _keyed(rows["id"], entries)
+
+
+def _keyed(ids: pa.Array, entries: list[tuple[int, int, np.ndarray]]) -> pa.RecordBatch:
+    kmers, unusual, keys = zip(*entries)
+    keys = pa.array(keys, pa.list_(pa.int64()))
+    return pa.record_batch({"id": ids, "kmers": kmers, "unusual": unusual, "keys": keys})
