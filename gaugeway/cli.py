@@ -8,7 +8,7 @@ import argparse
 import dataclasses
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import get_args
 
 from gaugeway.delays import jobs as delays
@@ -114,21 +114,21 @@ def _arguments(target: Callable, given: argparse.Namespace) -> dict:
     return arguments
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gaugeway", description="Run one of the library's jobs.")
     parser.add_argument("--master", help="such as local[8]; leave out under spark-submit")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job).replace("`", "")
         _declare(commands.add_parser(name, help=about.splitlines()[0], description=about), job)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    given = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+    given = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("gaugeway").setLevel(logging.INFO)
-    job = JOBS[given.job]
+    job = jobs[given.job]
     spark = build_session(f"gaugeway {given.job}", given.master)
     with scratch_scope():
         job(spark, **_arguments(job, given))

@@ -51,7 +51,8 @@ def event_time(time_formats: str = TIME_FORMAT) -> Column:
     written = F.concat("read_date", F.lit(" "), "read_time")
     usual = parse_instant("read_date", "read_time")
     formats = time_formats.split(";")
-    return F.coalesce(*(usual if f == TIME_FORMAT else parse_formatted(written, f) for f in formats))
+    attempts = [usual if one == TIME_FORMAT else parse_formatted(written, one) for one in formats]
+    return F.coalesce(*attempts)
 
 
 def with_time_formats(readings: DataFrame, time_formats: str) -> DataFrame:

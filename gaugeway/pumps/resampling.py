@@ -37,11 +37,13 @@ def resample(
         return F.floor(place / stretch_slots)
 
     # Slots near the end of a stretch are copied into the next, where they serve as context only.
+    stretches = F.sequence(stretch_of(slot - reach), stretch_of(slot + reach))
+    means = [F.avg(name).alias(name) for name in MEASURES]
     slots = (
         timed(readings.where(F.isnotnull("resid")))
         .groupBy("resid", F.floor(F.unix_seconds("event_time") / seconds).alias("slot"))
-        .agg(F.struct(F.count("*").alias("readings"), *(F.avg(m).alias(m) for m in MEASURES)).alias("own"))
-        .withColumn("stretch", F.explode(F.sequence(stretch_of(slot - reach), stretch_of(slot + reach))))
+        .agg(F.struct(F.count("*").alias("readings"), *means).alias("own"))
+        .withColumn("stretch", F.explode(stretches))
     )
     in_order = Window.partitionBy("resid", "stretch").orderBy("slot")
     to_next = F.lead("slot").over(in_order) - slot

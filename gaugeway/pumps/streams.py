@@ -168,7 +168,7 @@ def all_reports(
 
 
 def pump_overview(tables: Tables) -> DataFrame:
-    """Per pump, how much each output of `all_reports` holds, and the means of its mean pressures."""
+    """Per pump, how much each output of `all_reports` holds, and the means of its means."""
     shown = {
         "daily_stats": ["1L AS day_rows", "avg_psi AS day_psi"],
         "alerts": ["1L AS alert_rows"],

@@ -180,7 +180,9 @@ def train_recommender(
     With ``cut_off``, in seconds since 1970, ratings from then on are left out.
     """
     rows = _read_ratings(spark, ratings)
-    return TrainingSet(rows if cut_off is None else rows.where(~_since(cut_off))).fit(model, settings)
+    if cut_off is not None:
+        rows = rows.where(~_since(cut_off))
+    return TrainingSet(rows).fit(model, settings)
 
 
 def refresh_recommender(

@@ -33,7 +33,9 @@ def alternate(
     return users, movies
 
 
-def best_factors(ratings: DataFrame, key: str, given: DataFrame, regularisation: float) -> DataFrame:
+def best_factors(
+    ratings: DataFrame, key: str, given: DataFrame, regularisation: float
+) -> DataFrame:
     """For each ``key``, the ``factors`` with the least loss, ``given`` the other kind's.
 
     The loss is the squared errors plus ``regularisation`` x ratings x the squared length.

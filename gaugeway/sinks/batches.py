@@ -28,7 +28,8 @@ class BatchTable:
         folder, writer = child(self.location, f"batch={batch_id}"), rows.write
         if self.partition_by:
             folder, writer = self.location, rows.withColumn("batch", F.lit(batch_id)).write
-            writer.partitionBy(*self.partition_by, "batch").option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy(*self.partition_by, "batch")
+            writer.option("partitionOverwriteMode", "dynamic")
         if self.as_csv:
             writer.options(**EXPORT_OPTIONS).csv(folder, "overwrite")
         else:

@@ -118,7 +118,7 @@ class VersionedTable:
         if self.has(version):
             return
         layers = _stacked(self._layers, self._write(version, rows))
-        if due := {part: own[n:] for part, own in layers.items() if (n := _staying(own)) < len(own)}:
+        if due := {part: rest for part, own in layers.items() if (rest := own[_staying(own) :])}:
             stored = self._read(due, rows.schema)
             merged = self._write(version, self._combine(stored) if self._combine else stored)
             layers = _stacked({part: own[: _staying(own)] for part, own in layers.items()}, merged)
@@ -178,11 +178,12 @@ class VersionedTable:
         self._last_used[folder] = time.monotonic()
         placed = rows.withColumn(_PART, self._partition).hint("rebalance", _PART)
         placed.sortWithinPartitions(_PART, *self._order).write.parquet(folder.location, None, _PART)
-        return {
-            name.partition("=")[2]: [(folder.name, folder_bytes(self._spark, child(folder.location, name)))]
-            for name in list_names(self._spark, folder.location)
-            if name.startswith(f"{_PART}=")
-        }
+        written = {}
+        for name in list_names(self._spark, folder.location):
+            if name.startswith(f"{_PART}="):
+                size = folder_bytes(self._spark, child(folder.location, name))
+                written[name.partition("=")[2]] = [(folder.name, size)]
+        return written
 
     def _commit(self, version: int, schema: StructType, layers: Layers) -> None:
         commit = {

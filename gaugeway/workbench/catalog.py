@@ -111,10 +111,10 @@ def run_stream_sql(
     the groups that a batch changes are then written.
 
     Either way Spark keeps state for every group. To avoid that, also say how two results for a
-    key ``combine``, such as 'sum(n) AS n; max(psi) AS psi'. The query then runs on each batch alone.
+    key ``combine``, such as 'sum(n) AS n; max(psi) AS psi'. The query then runs batch by batch.
     """
-    location = table_location(data_dir, "sensor_readings")
-    stream = stream_files(spark, location, "parquet", TABLES["sensor_readings"], pace.files_per_batch)
+    location, columns = table_location(data_dir, "sensor_readings"), TABLES["sensor_readings"]
+    stream = stream_files(spark, location, "parquet", columns, pace.files_per_batch)
 
     def query(readings):
         return Catalog(readings.sparkSession, data_dir, readings, time_formats).sql(statement)

@@ -196,7 +196,9 @@ def test_resampling_fills_short_gaps_across_midnight_in_any_format(spark, tmp_pa
     lines = [f"A,{time},,,,,{psi}," for time, psi in {**pressures, "1/2/24,24:00": 3}.items()]
     readings, output = write_lines(tmp_path / "a.csv", lines), str(tmp_path / "out")
     out = pumps.resample_readings(spark, readings, output, slot_minutes=5, gap_minutes=20)
-    series = [(start.minute, count, psi) for _, start, count, *_, psi, _ in sorted(rows_of(out["series"]))]
+    series = [
+        (start.minute, count, psi) for _, start, count, *_, psi, _ in sorted(rows_of(out["series"]))
+    ]
     assert series == [(50, 1, 1), (55, 0, 3), (0, 0, 5), (5, 1, 7), (10, 1, 9), (35, 1, 2)]
     assert out.figures == {"without_event_time": 1}
 

@@ -168,7 +168,9 @@ def test_a_tiny_cosine_counts_unless_it_is_what_cancelling_leaves(spark, tmp_pat
     tiny = [(1, 1, 1e-10), (1, 2, 1e-10), (2, 1, 5.0), (3, 2, 5.0)]
     cancelling = [(4, 3, 1.0), (5, 3, 2.0), (6, 3, -3.0), (4, 4, 1.0), (5, 4, 1.0), (6, 4, 1.0)]
     folder = write_tables(tmp_path, ratings=[(*rating, 0) for rating in tiny + cancelling])
-    assert [row[:3] for row in rows_of(queries.similar_movies(spark, folder))] == [(1, 1, 2), (2, 1, 1)]
+    assert [row[:3] for row in rows_of(queries.similar_movies(spark, folder))] == [
+        (1, 1, 2), (2, 1, 1)
+    ]
 
 
 def test_exactly_the_cold_rows_lack_a_prediction(spark, awkward_dir):

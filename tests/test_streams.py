@@ -134,7 +134,9 @@ def test_all_commands_read_dirty_numbers_alike(spark, tmp_path, lists):
     inbox = write_lines(tmp_path / "a.csv", [f"A,1/1/24,0:00,1,1,1,1,{psi},1" for psi in pressures])
     watched = streams.monitor(spark, inbox, *lists, str(tmp_path / "all"))
     alone = streams.append_alerts(spark, inbox, str(tmp_path / "alerts"))
-    alone |= streams.keep_daily_stats(spark, inbox, str(tmp_path / "stats"), feed=Feed(multiline=True))
+    alone |= streams.keep_daily_stats(
+        spark, inbox, str(tmp_path / "stats"), feed=Feed(multiline=True)
+    )
     listed = read_list(spark, inbox, READING)
     stored = {"alerts": low_pressure(listed), "daily_stats": daily_stats(listed)}
     for tables in (watched, alone, stored):
@@ -145,7 +147,9 @@ def test_outputs_of_one_stream_compute_each_batch_once(spark, tmp_path):
     inbox = write_lines(tmp_path / "a.csv", LINES[:50])
     # Computed twice, a row would get another token the second time.
     token = F.expr("reflect('java.util.UUID', 'randomUUID')").alias("token")
-    stream, job = stream_readings(spark, inbox).select(token), StreamJob(spark, str(tmp_path / "out"))
+    stream, job = stream_readings(spark, inbox).select(token), StreamJob(
+        spark, str(tmp_path / "out")
+    )
     for name in "abc":
         job.append_batches(name, stream, lambda batch: batch)
     first, *others = map(rows_of, job.run().values())

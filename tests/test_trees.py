@@ -198,7 +198,9 @@ def test_flights_predicted_late_by_the_stored_tree_are_late_twice_as_often(spark
 def test_encoding_reports_the_unusable_flights(spark, awkward_dir):
     usable, every = (len(run_duckdb(awkward_dir, s)) for s in (duckdb_sql.FEATURES, "FROM flights"))
     out = run_on_tables(jobs.encode_flights, spark, awkward_dir, "flights")
-    assert out.figures == {"usable_rows": usable, "unusable_rows": every - usable} and usable < every
+    assert out.figures == {
+        "usable_rows": usable, "unusable_rows": every - usable
+    } and usable < every
 
 
 def test_a_shared_dictionary_numbers_an_airport_alike_at_both_ends(spark):

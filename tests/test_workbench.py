@@ -49,8 +49,12 @@ def test_combined_batches_need_no_state(spark, awkward_dir, tmp_path):
     keys = "window_start, window_end, resid, read_date"
     merging = {"keys": keys, "combine": queries.PSI_WINDOWS_COMBINED}
     output, pace = tmp_path / "out", Pace(files_per_batch=1)
-    tables = run_stream_sql(spark, str(tmp_path), queries.PSI_WINDOWS, str(output), pace=pace, **merging)
-    assert_matches_sql(tables["result"].drop("psi_values"), awkward_dir, duckdb_sql.WINDOW_PSI_STATS)
+    tables = run_stream_sql(
+        spark, str(tmp_path), queries.PSI_WINDOWS, str(output), pace=pace, **merging
+    )
+    assert_matches_sql(
+        tables["result"].drop("psi_values"), awkward_dir, duckdb_sql.WINDOW_PSI_STATS
+    )
     assert (output / "_checkpoints/result/commits/2").exists() and not list(output.rglob("state"))
 
 
