@@ -1,4 +1,4 @@
-"""Banded alignment of two sequences (Ukkonen, "Algorithms for approximate string matching", 1985)."""
+"""Banded alignment, after Ukkonen, "Algorithms for approximate string matching" (1985)."""
 
 import numpy as np
 
@@ -25,8 +25,8 @@ def within_edits(first: np.ndarray, second: np.ndarray, limit: int) -> bool:
         left = limit - edits
         band = np.arange(max(-edits, goal - left, -rows), min(edits, goal + left, columns) + 1)
         row = np.maximum(np.maximum(furthest[band], furthest[band + 1]) + 1, furthest[band - 1])
-        row = _follow_matches(first, second, np.minimum(row, np.minimum(rows, columns - band)), band)
-        furthest[band] = row
+        row = np.minimum(row, np.minimum(rows, columns - band))
+        furthest[band] = row = _follow_matches(first, second, row, band)
         if (np.maximum(rows, columns - band) - row).min() <= left:
             return True
     return False

@@ -21,8 +21,14 @@ from gaugeway.llm.automaton import TokenAutomaton
 from gaugeway.llm.chunks import Encoder, by_chunks
 from gaugeway.llm.inputs import WORD_BPE_FILE, tokenizer_file
 from gaugeway.llm.lattice import LATTICE_SYMBOLS
-from gaugeway.llm.texts import SLICE_BYTES, bounded_ranges, offsets_of, text_ranges, text_slices
-from gaugeway.llm.texts import whole_text
+from gaugeway.llm.texts import (
+    SLICE_BYTES,
+    bounded_ranges,
+    offsets_of,
+    text_ranges,
+    text_slices,
+    whole_text,
+)
 from gaugeway.plans.sizing import spread
 
 # Byte-level vocabularies show visible Latin-1 bytes as themselves, the others from U+0100 on.
@@ -118,7 +124,8 @@ def encode_documents(docs: DataFrame, codec: BpeCodec, with_decoded: bool = Fals
             yield pa.record_batch({"doc_id": rows["doc_id"], "ids": ids, **decoded})
 
     texts = spread(docs.select(F.col("doc_id").cast("long"), whole_text()), "doc_id")
-    return texts.mapInArrow(encode, "doc_id long, ids array<int>" + ", decoded string" * with_decoded)
+    columns = "doc_id long, ids array<int>"
+    return texts.mapInArrow(encode, f"{columns}, decoded string" if with_decoded else columns)
 
 
 def decode_ids(ids: str | Column, codec: BpeCodec) -> Column:

@@ -13,8 +13,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeway.llm.texts import SLICE_BYTES, Memo, letter_words, segment_sums, text_ranges
-from gaugeway.llm.texts import text_slices, whole_text
+from gaugeway.llm.texts import (
+    SLICE_BYTES,
+    Memo,
+    letter_words,
+    segment_sums,
+    text_ranges,
+    text_slices,
+    whole_text,
+)
 from gaugeway.llm.unigrams import PieceVocabulary, fit_piece_weights
 from gaugeway.plans.reuse import materialize
 from gaugeway.plans.sizing import spread

@@ -3,7 +3,7 @@
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugeway.plans.sizing import shuffle_partitions
@@ -33,8 +33,8 @@ def with_total_before(
 
 
 def range_ends(rows: DataFrame, column: str, ranges: int) -> list[int]:
-    """Values of an integer column that end ranges with about equally many rows; the greatest last."""
-    shares = F.from_json(F.lit(json.dumps([n / ranges for n in range(1, ranges + 1)])), "array<double>")
+    """Values of an integer column, up to its greatest, that end ranges of about equal size."""
+    shares = _array([n / ranges for n in range(1, ranges + 1)], "double")
     quantiles = F.percentile_approx(column, shares, max(10_000, 10 * ranges))
     inner, greatest = rows.agg(quantiles, F.max(column)).first()
     return [] if greatest is None else sorted({min(end, greatest) for end in inner} | {greatest})
@@ -42,7 +42,7 @@ def range_ends(rows: DataFrame, column: str, ranges: int) -> list[int]:
 
 def range_number(column: str, ends: Sequence[int]) -> Column:
     """How many of the sorted ``ends`` lie below the value, by binary search. Null gives 0."""
-    known = F.from_json(F.lit(json.dumps(list(ends))), "array<bigint>")
+    known = _array(ends, "bigint")
     strides = F.lit([1 << bit for bit in range(len(ends).bit_length(), -1, -1)])
 
     def advance(below: Column, stride: Column) -> Column:
@@ -52,5 +52,10 @@ def range_number(column: str, ends: Sequence[int]) -> Column:
     return F.aggregate(strides, F.lit(0), advance)
 
 
-def _sum_before(weight: Column, window) -> Column:
+def _array(values: Sequence[float], kind: str) -> Column:
+    """A constant array, made with one call into the JVM however long it is."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{kind}>")
+
+
+def _sum_before(weight: Column, window: WindowSpec) -> Column:
     return F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, 0)) - weight

@@ -16,8 +16,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeway.llm.texts import SLICE_BYTES, Words, raw_bytes, segment_sums, spaced_words
-from gaugeway.llm.texts import strings_from, text_slices, whole_text
+from gaugeway.llm.texts import (
+    SLICE_BYTES,
+    Words,
+    raw_bytes,
+    segment_sums,
+    spaced_words,
+    strings_from,
+    text_slices,
+    whole_text,
+)
 from gaugeway.llm.unigrams import PieceVocabulary, fit_piece_weights
 from gaugeway.operators.joins import lookup_join
 from gaugeway.plans.reuse import materialize, materialize_with
@@ -29,6 +37,10 @@ _FREQUENT_WORD_BYTES = 40
 
 # What a word adds to its document's sums.
 _MEASURES = ("known", "log_count", "score", "vocabulary_score")
+_BEGUN = (
+    "key struct<doc_id: long, text_hash: long>, held_out boolean, n_tokens long, "
+    "rare array<string>, known double, log_count double, score double, vocabulary_score double"
+)
 
 
 def score_documents(
@@ -51,7 +63,8 @@ def score_documents(
     """
     vocabulary = vocabulary or PieceVocabulary.load()
     is_held_out = F.lit(False) if held_out is None else held_out.eqNullSafe(True)
-    texts = spread(docs.select("doc_id", is_held_out.alias("held_out"), whole_text()), "doc_id")
+    texts = docs.select(F.col("doc_id").cast("long"), is_held_out.alias("held_out"), whole_text())
+    texts = spread(texts, "doc_id")
     tallies = texts.mapInArrow(_count_words, "word string, count long")
     counts, training = materialize_with(
         tallies.groupBy("word").agg(F.sum("count").alias("count")),
@@ -119,28 +132,22 @@ def _most_frequent(words: DataFrame, limit: int) -> pa.Table:
 
 
 def _sum_over_words(texts: DataFrame, words: DataFrame, frequent_words: int) -> DataFrame:
-    sums = ", ".join(f"{name} double" for name in _MEASURES)
-    # Rows with the same key have the same text, so their rare words are simply shared out.
-    begun = materialize(
-        texts.withColumn("key", F.struct("doc_id", F.xxhash64("text").alias("text_hash"))).mapInArrow(
-            partial(_sum_frequent, frequent=_most_frequent(words, frequent_words)),
-            f"key struct<doc_id: {dict(texts.dtypes)['doc_id']}, text_hash: long>, held_out boolean, "
-            f"n_tokens long, rare array<string>, {sums}",
-        )
-    )
+    # Rows with the same key have the same text, so the mean over their rare words fits each.
+    key = F.struct("doc_id", "text_hash").alias("key")
+    keyed = texts.withColumn("text_hash", F.xxhash64("text")).select(key, "held_out", "text")
+    add_up = partial(_sum_frequent, frequent=_most_frequent(words, frequent_words))
+    begun = materialize(keyed.mapInArrow(add_up, _BEGUN))
     rare = lookup_join(begun.select("key.*", F.explode("rare").alias("word")), words, ["word"])
-    means = rare.groupBy("doc_id", "text_hash").agg(
-        F.struct(*(F.avg(name).alias(name) for name in _MEASURES)).alias("mean")
-    )
-    means = means.select(F.struct("doc_id", "text_hash").alias("key"), "mean")
-    totals = [
-        (F.col(name) + F.col("rare") * F.zeroifnull(f"mean.{name}")).alias(name) for name in _MEASURES
-    ]
-    counted = begun.withColumn("rare", F.size("rare"))
-    return counted.join(means, "key", "left").select("key.doc_id", "held_out", "n_tokens", *totals)
+    mean = F.struct(*(F.avg(name).alias(name) for name in _MEASURES)).alias("mean")
+    means = rare.groupBy("doc_id", "text_hash").agg(mean).select(key, "mean")
+    totals = {m: F.col(m) + F.col("rare") * F.zeroifnull(f"mean.{m}") for m in _MEASURES}
+    joined = begun.withColumn("rare", F.size("rare")).join(means, "key", "left")
+    return joined.withColumns(totals).select("key.doc_id", "held_out", "n_tokens", *totals)
 
 
-def _sum_frequent(batches: Iterator[pa.RecordBatch], frequent: pa.Table) -> Iterator[pa.RecordBatch]:
+def _sum_frequent(
+    batches: Iterator[pa.RecordBatch], frequent: pa.Table
+) -> Iterator[pa.RecordBatch]:
     """Each document's sums over its ``frequent`` words, and the list of its ``rare`` ones."""
     listed = frequent["word"].combine_chunks().cast(pa.large_string())
     measures = {name: np.append(frequent[name].to_numpy(), 0.0) for name in _MEASURES}

@@ -78,8 +78,8 @@ def plan_mixture(
     """
     if tokens is None:
         tokens = F.regexp_count("text", F.lit(r"\S+")) + 1
-    counted = docs.select("doc_id", "source", _source_key(), F.greatest(tokens, F.lit(1)).alias("n"))
-    units = materialize(counted.groupBy("doc_id", "source", "key").agg(F.sum("n").alias("n_tokens")))
+    n_tokens = F.sum(F.greatest(tokens, F.lit(1))).alias("n_tokens")
+    units = materialize(docs.groupBy("doc_id", "source", _source_key()).agg(n_tokens))
     totals = materialize(units.groupBy("source", "key").agg(F.sum("n_tokens").alias("tokens")))
     # However many sources there are, n tokens allow only sqrt(2n) different sizes.
     sizes, counts = (c.to_numpy() for c in totals.groupBy("tokens").count().toArrow().columns)
@@ -92,7 +92,8 @@ def plan_mixture(
             "blocks": F.ceil(F.col("tokens") / target.block_tokens),
         }
     )
-    return Mixture(exponent, target.seed, sources.drop("key"), _schedule(units, sources, target.seed))
+    schedule = _schedule(units, sources, target.seed)
+    return Mixture(exponent, target.seed, sources.drop("key"), schedule)
 
 
 def choose_exponent(sizes: np.ndarray, counts: np.ndarray, target: MixTarget) -> float:
@@ -103,7 +104,7 @@ def choose_exponent(sizes: np.ndarray, counts: np.ndarray, target: MixTarget) ->
     """
     budget = _budget(sizes, counts, target)
     if len(sizes) and budget > target.max_epochs * (counts @ sizes):
-        raise ValueError(f"{budget} tokens take more than {target.max_epochs} passes over the corpus")
+        raise ValueError(f"{budget} tokens take more than {target.max_epochs} passes over all")
     if len(sizes) < 2:
         return 1.0
 

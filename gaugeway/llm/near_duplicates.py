@@ -119,12 +119,13 @@ def _circles(keyed: DataFrame, room: Column, can_match: Column) -> DataFrame:
     The pivot has the fewest unusual k-mers, as the original of a group of copies would.
     """
     members = keyed.select("id", "kmers", "unusual", F.posexplode("keys").alias("place", "key"))
+    # Rounded coarsely, so that a pivot's buckets of about the same texts are cut alike.
+    shards = F.pow(8, F.greatest(F.floor(F.log(8.0, F.sum(room))), F.lit(0)))
     buckets = members.groupBy("key").agg(
         F.count("*").alias("members"),
         F.min_by("id", F.struct("unusual", "kmers", "id")).alias("pivot"),
         F.min("kmers").alias("least_kmers"),
-        # Rounded coarsely, so that a pivot's buckets of about the same texts are cut alike.
-        F.pow(8, F.greatest(F.floor(F.log(8.0, F.sum(room))), F.lit(0))).cast("long").alias("shards"),
+        shards.cast("long").alias("shards"),
     )
     shared = lookup_join(members, buckets.where("members > 1"), ["key"])
     return shared.where(can_match).select("pivot", "shards", "id", "kmers")
@@ -151,7 +152,8 @@ def _in_blocks(circles: DataFrame, room: Column) -> DataFrame:
 def _unfinished(divided: DataFrame, room: Column) -> DataFrame:
     """The members of circles with strays, and how many blocks the strays and all of them need."""
     grids = divided.groupBy("pivot").agg(
-        F.ceil(F.sum(F.when(F.col("stray"), room))).alias("down"), F.ceil(F.sum(room)).alias("across")
+        F.ceil(F.sum(F.when(F.col("stray"), room))).alias("down"),
+        F.ceil(F.sum(room)).alias("across"),
     )
     return materialize(lookup_join(divided, materialize(grids.where("down > 0")), ["pivot"]))
 
@@ -171,7 +173,8 @@ def _compare_strays(crowd: DataFrame, method: OrderMinHash) -> DataFrame:
     seeking = in_tiles(crowd.where("stray"), _one_of("down"), _all_of("across"))
     tiles = seeking.union(in_tiles(crowd, _all_of("down"), _one_of("across")))
     block, label = F.struct("pivot", "row", "column"), F.expr("if(stray, label, pivot)")
-    return _compare(tiles.withColumns({"block": block, "label": label, "divided": F.lit(False)}), method)
+    tiles = tiles.withColumns({"block": block, "label": label, "divided": F.lit(False)})
+    return _compare(tiles, method)
 
 
 def _one_of(count: str) -> Column:

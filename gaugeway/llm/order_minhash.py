@@ -42,7 +42,7 @@ class OrderMinHash:
         ordered = np.sort(hashes)
         if (ordered[1:] == ordered[:-1]).any():
             earlier = np.arange(len(ordered)) - np.searchsorted(ordered, ordered)
-            hashes[np.argsort(hashes, kind="stable")] += scramble(ordered * earlier.astype(np.uint64))
+            hashes[np.argsort(hashes, kind="stable")] += scramble(ordered * np.uint64(earlier))
         return hashes
 
     def sketch(self, kmers: np.ndarray) -> np.ndarray:

@@ -47,8 +47,9 @@ def lattice_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, with the labels of a fifth of them held out of the learning."""
     docs, held_out = _documents(spark, data_dir), in_fold(0, 5)
-    model = toxicity.fit_toxicity(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
-    predicted = (F.col("score") >= 0.5).cast("int")
+    labels = read_corpus_table(spark, data_dir, "labels")
+    model = toxicity.fit_toxicity(docs, labels.where(~held_out))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
     )

@@ -80,7 +80,7 @@ def shard_documents(
     links = _equal_text_links(facts) if links is None else links
     placed = balanced_partition(vertices, links, shards, slack, rounds)
     located = facts.join(placed, F.col("doc_id").eqNullSafe(F.col("id")))
-    located = located.select("doc_id", "size", "text_crc32", "shard", lot("doc_id", -2).alias("lot"))
+    located = located.drop("id", "digest").withColumn("lot", lot("doc_id", -2))
     return with_total_before(materialize(located), F.lit(1), "slot", ["shard"]).drop("lot")
 
 
@@ -106,7 +106,8 @@ def balanced_partition(
     # The small ones go last, to make up for the coarse steps of the large ones.
     is_large = F.col("size") > sizes["mean"]
     for batch in (is_large, ~is_large):
-        placed = placed.union(materialize(_pour(marked.where(free & batch), _loads(placed, shards))))
+        poured = _pour(marked.where(free & batch), _loads(placed, shards))
+        placed = placed.union(materialize(poured))
     return placed.select("id", "shard")
 
 
@@ -128,7 +129,8 @@ def _propagate(
                 break
             movers, _ = requests.advance(_unopposed(wishes, with_neighbours, number))
             moves = _admitted(movers, capacity, _loads(state, shards)).select("id", "target")
-            moved = state.join(moves, "id", "left").withColumn("shard", F.coalesce("target", "shard"))
+            moved = state.join(moves, "id", "left")
+            moved = moved.withColumn("shard", F.coalesce("target", "shard"))
             state, found = states.advance(moved, moves=F.count("target"))
             state = state.drop("target")
             if not found["moves"]:

@@ -168,7 +168,7 @@ def hashed_words(texts: pa.Array) -> Iterator[np.ndarray]:
 
 
 def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
-    """A hash for each run of ``width`` word hashes. Fewer words make one run, and none make none."""
+    """A hash for each run of ``width`` word hashes. Fewer words, if any, make one run."""
     count = max(len(words) - width + 1, min(len(words), 1))
     hashes = np.ones(count, np.uint64)
     for place in range(min(width, len(words))):

@@ -34,8 +34,11 @@ from gaugeway.llm.texts import offsets_of, text_slices, whole_text
 from gaugeway.plans.sizing import shuffle_partitions, spread
 from gaugeway.storage import child, qualified
 
+SEQUENCE_LENGTH = 2048
+
 _BATCH_TOKENS = 1 << 19
 _MANIFEST = "part int, file string, documents long, tokens long"
+_INDEX = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
 Document = tuple[int | None, np.ndarray]
 
@@ -48,8 +51,8 @@ class TokenFile:
 
     def __init__(self, location: str):
         files, path = _locate(location)
-        is_local = isinstance(files, fs.LocalFileSystem)
-        self._reader = pa.ipc.open_file((pa.memory_map if is_local else files.open_input_file)(path))
+        opener = pa.memory_map if isinstance(files, fs.LocalFileSystem) else files.open_input_file
+        self._reader = pa.ipc.open_file(opener(path))
         last = self._reader.num_record_batches - 1
         self._batch_rows = len(self._reader.get_batch(0))
         self._rows = last * self._batch_rows + len(self._reader.get_batch(last))
@@ -84,7 +87,7 @@ def write_token_files(
     folder: str,
     end_id: int,
     tokenizer_path: str | None = None,
-    sequence_length: int = 2048,
+    sequence_length: int = SEQUENCE_LENGTH,
     pad_id: int = 0,
     parts: int | None = None,
 ) -> DataFrame:
@@ -134,7 +137,7 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) ->
     ``start`` counts the ids of all documents before it. The checksum is over its ids as
     little-endian 32-bit integers, so that a dataset can be audited without returning them.
     """
-    columns = "doc_id long, start long, n_tokens long, ids_crc32 long" + ", ids array<long>" * with_ids
+    columns = f"{_INDEX}, ids array<long>" if with_ids else _INDEX
     files = read_manifest(spark, folder).repartitionById(shuffle_partitions(spark), "part")
     return files.mapInArrow(partial(_read_parts, with_ids), columns)
 
@@ -222,7 +225,7 @@ def _read_parts(with_ids: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[p
                 "ids_crc32": [zlib.crc32(own.astype("<u4")) for own in ids],
             }
             if with_ids:
-                columns["ids"] = pa.ListArray.from_arrays(bounds, np.concatenate(ids, dtype=np.int64))
+                columns["ids"] = pa.ListArray.from_arrays(bounds, np.concatenate(ids, dtype=int))
             yield pa.record_batch(columns)
             start += bounds[-1]
 

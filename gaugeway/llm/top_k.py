@@ -86,7 +86,9 @@ def quantize(embeddings: DataFrame, scale: int = 64) -> DataFrame:
     return embeddings.where(finite).select("vec_id", vector.alias("vector"))
 
 
-def top_k(vectors: DataFrame, queries: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def top_k(
+    vectors: DataFrame, queries: DataFrame, k: int, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """Each query's ``k`` greatest inner products: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both tables have ``vec_id`` and an integer ``vector``. Ties go to the smaller id, and a query
@@ -159,7 +161,7 @@ def _matrix(rows: pa.Table, width: int) -> np.ndarray:
 
 def _exact_type(queries: np.ndarray, vectors: np.ndarray) -> type:
     """The quickest number type that holds every component, bound and score exactly."""
-    asked, held = (np.abs(rows.astype(float)).max(axis=0).clip(min=1) for rows in (queries, vectors))
+    asked, held = (np.abs(rows, dtype=float).max(axis=0, initial=1) for rows in (queries, vectors))
     for bits, kind in ((24, np.float32), (53, np.float64), (63, np.int64)):
         if asked @ held < 2.0**bits:
             return kind

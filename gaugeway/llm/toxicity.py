@@ -7,12 +7,14 @@ Labels say only whether a document is toxic, not where. Training therefore alter
 finding each labelled document's worst window and fitting the network to those windows.
 """
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugeway.llm import recurrent, word_inputs
@@ -20,9 +22,11 @@ from gaugeway.llm.texts import Words, offsets_of, places_within, text_ranges, wh
 from gaugeway.llm.word_inputs import WordInputs
 from gaugeway.operators.ranking import top_per_group
 from gaugeway.plans.sizing import spread
+from gaugeway.storage import read_text, write_text
 
 WINDOW_WORDS = 32
 STRIDE_WORDS = 24
+THRESHOLD = 0.5
 
 _WINDOWS_AT_ONCE = 512
 
@@ -57,6 +61,22 @@ class ToxicityModel:
     weights: recurrent.Weights | None = None
     constant: float = 0.0
 
+    def save(self, spark: SparkSession, location: str) -> None:
+        """Store the model as one JSON file."""
+        content = {"constant": self.constant}
+        if self.weights:
+            content["inputs"] = self.inputs.known.tolist()
+            content["weights"] = {name: values.tolist() for name, values in self.weights.items()}
+        write_text(spark, location, json.dumps(content))
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> "ToxicityModel":
+        content = json.loads(read_text(spark, location))
+        if "weights" not in content:
+            return cls(constant=content["constant"])
+        weights = {name: np.float32(values) for name, values in content["weights"].items()}
+        return cls(WordInputs(pd.Index(np.uint64(content["inputs"]))), weights)
+
     def score(self, text: str | Column = "text") -> Column:
         """How likely the text is toxic, from 0 to 1. Null and texts without letters score 0."""
 
@@ -112,17 +132,20 @@ class _Windows:
         return self.bounds[:-1] + [own.argmax() for own in np.split(scores, self.bounds[1:-1])]
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, training: Training = Training()
+) -> ToxicityModel:
     """Fit the network on a bounded sample of the documents for which ``labels`` has ``toxic``.
 
     Null labels, and labels without a document, are ignored. Of several labels for one id, the
     highest counts. The same rows give the same model, whatever their order or layout.
     """
     verdicts = labels.groupBy("doc_id").agg((F.max(F.col("toxic").cast("int")) > 0).alias("toxic"))
-    texts = docs.select("doc_id", whole_text()).withColumn("lot", F.xxhash64("text", F.lit(training.seed)))
+    lot = F.xxhash64("text", F.lit(training.seed))
+    texts = docs.select("doc_id", whole_text()).withColumn("lot", lot)
     measured = texts.select("doc_id", "lot", F.octet_length("text").alias("bytes"))
     drawn = _draw(measured.join(verdicts.dropna(), "doc_id"), training)
-    wanted = F.broadcast(docs.sparkSession.createDataFrame(drawn.select(["doc_id", "lot", "toxic"])))
+    wanted = F.broadcast(docs.sparkSession.createDataFrame(drawn))
     sample = texts.join(wanted, ["doc_id", "lot"]).distinct().toArrow()
     sample = sample.sort_by([("toxic", "ascending"), ("lot", "ascending")])
     return train(sample["text"].combine_chunks(), np.asarray(sample["toxic"], bool), training)
@@ -130,10 +153,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """For each row, repeated or not, its ``doc_id`` and its `ToxicityModel.score`."""
-    return spread(docs.select("doc_id", "text"), "doc_id").select("doc_id", model.score().alias("score"))
+    texts = spread(docs.select("doc_id", "text"), "doc_id")
+    return texts.select("doc_id", model.score().alias("score"))
 
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows, unchanged, that score below ``threshold``."""
     return spread(docs, "doc_id").where(model.score() < threshold)
 
@@ -174,7 +198,9 @@ def train(texts: pa.Array, toxic: np.ndarray, training: Training) -> ToxicityMod
     return ToxicityModel(inputs, weights)
 
 
-def _gradients(weights: recurrent.Weights, rows: np.ndarray, targets: np.ndarray) -> recurrent.Weights:
+def _gradients(
+    weights: recurrent.Weights, rows: np.ndarray, targets: np.ndarray
+) -> recurrent.Weights:
     """Of the mean cross-entropy of windows, given as step x window x input rows."""
     flat = rows.reshape(-1, rows.shape[2])
     vectors = word_inputs.embed(weights["table"], flat)
@@ -196,4 +222,5 @@ def _draw(labelled: DataFrame, training: Training) -> pa.Table:
     different = fitting.groupBy("toxic", "lot", "bytes").agg(F.min("doc_id").alias("doc_id"))
     first = top_per_group(different, ["toxic"], ["lot"], training.sample_documents)
     used = F.sum("bytes").over(Window.partitionBy("toxic").orderBy("lot"))
-    return first.withColumn("used", used).where(F.col("used") <= training.sample_bytes).toArrow()
+    taken = first.withColumn("used", used).where(F.col("used") <= training.sample_bytes)
+    return taken.select("doc_id", "lot", "toxic").toArrow()

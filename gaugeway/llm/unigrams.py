@@ -105,7 +105,7 @@ def _expected_uses(
         cells = np.flatnonzero(uses)
         yield pa.record_batch({"cell": cells, "uses": uses.ravel()[cells]})
 
-    tallies = word_counts.select("model", "word", "count").mapInArrow(tally, "cell long, uses double")
+    tallies = word_counts.mapInArrow(tally, "cell long, uses double")
     sums = tallies.groupBy("cell").agg(F.sum("uses").alias("uses")).toArrow()
     totals = np.zeros_like(weights)
     totals.flat[sums["cell"].to_numpy()] = sums["uses"].to_numpy()

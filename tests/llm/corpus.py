@@ -27,7 +27,9 @@ CLASHING_COLUMNS = (
 
 def prose(seed: int, words: int, lang: str = "north") -> str:
     rng = random.Random(seed)
-    return " ".join("".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 4))) for _ in range(words))
+    return " ".join(
+        "".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 4))) for _ in range(words)
+    )
 
 
 def edited(text: str, edits: int, seed: int) -> str:
@@ -60,7 +62,10 @@ ODD_ROWS += [(99, prose(6, 30), "north", "web")] * 2
 
 def document_table(rows: list[tuple]) -> pa.Table:
     """From ``(doc_id, text)`` or ``(doc_id, text, lang, source)``."""
-    listed = [{"n_chars": row[1] and len(row[1]) or None, **dict(zip(DOCUMENTS.names, row))} for row in rows]
+    listed = [
+        {"n_chars": row[1] and len(row[1]) or None, **dict(zip(DOCUMENTS.names, row))}
+        for row in rows
+    ]
     return pa.Table.from_pylist(listed, DOCUMENTS)
 
 

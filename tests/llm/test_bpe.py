@@ -20,14 +20,16 @@ from gaugeway.llm.texts import offsets_of
 from tests.llm.corpus import ODD_ROWS, documents, stored_rows
 from tests.support import rows_of
 
-FRAGMENTS = [*" \n\t\r  .,'!1aAsté́̌JΣİß×霧😀", "'ll", "the", "</w>", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r  .,'!$1aAst÷é́̌JΣİß×霧😀", "'ll", "the", "</w>", "<|endoftext|>"]
 TEXTS = st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), max_size=8)
 
 
 @pytest.fixture(scope="module", params=[WORD_BPE_FILE, "byte_bpe_50k.json"])
 def tokenizers(request):
     path = tokenizer_file(request.param)
-    return bpe.BpeCodec.load(path), Tokenizer.from_file(path), library_encoder(Path(path).read_text())
+    return bpe.BpeCodec.load(path), Tokenizer.from_file(path), library_encoder(
+        Path(path).read_text()
+    )
 
 
 def library_ids(library, text):
@@ -62,13 +64,17 @@ def test_any_text_is_encoded_and_decoded_as_the_library_does(tokenizers, texts):
     expected = [library_ids(library, text) for text in texts]
     ids = codec.encoder()(pa.array(texts, pa.string()))
     assert ids.to_pylist() == expected == chunked(pa.array(texts, pa.string())).to_pylist()
-    assert codec.decode(ids).to_pylist() == library.decode_batch(expected, skip_special_tokens=False)
+    assert codec.decode(ids).to_pylist() == library.decode_batch(
+        expected, skip_special_tokens=False
+    )
 
 
 def test_odd_rows_and_odd_ids(spark, tokenizers):
     codec, library, _ = tokenizers
     encoded = bpe.encode_documents(documents(spark, ODD_ROWS), codec)
-    odd_ids = spark.createDataFrame([(1000, None), (1001, [5, None, 10**6, -1, 160])], encoded.schema)
+    odd_ids = spark.createDataFrame(
+        [(1000, None), (1001, [5, None, 10**6, -1, 160])], encoded.schema
+    )
     found = encoded.union(odd_ids.coalesce(1)).select("doc_id", bpe.decode_ids("ids", codec))
     ids = [(doc_id, library_ids(library, text)) for doc_id, text, *_ in ODD_ROWS]
     ids += [(1000, []), (1001, [5, 160])]
@@ -81,7 +87,9 @@ def test_the_sample_has_the_librarys_digests(spark, sample_dir):
     for doc in stored_rows(sample_dir):
         ids = library_ids(library, doc["text"])
         texts = " ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False)
-        expected.append((doc["doc_id"], len(ids), *(hashlib.sha256(t.encode()).hexdigest() for t in texts)))
+        expected.append(
+            (doc["doc_id"], len(ids), *(hashlib.sha256(t.encode()).hexdigest() for t in texts))
+        )
     assert rows_of(queries.bpe_round_trip(spark, sample_dir)) == rows_of(expected)
 
 

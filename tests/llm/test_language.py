@@ -30,7 +30,9 @@ def test_held_out_documents_get_their_language(spark, sample_dir):
 
 
 def test_the_whole_text_decides_and_the_given_language_does_not(spark, model):
-    rows = [(n, prose(500 + n, 4, lang).upper(), "north", "web") for n, lang in enumerate(SYLLABLES)]
+    rows = [
+        (n, prose(500 + n, 4, lang).upper(), "north", "web") for n, lang in enumerate(SYLLABLES)
+    ]
     rows.append((3, prose(1, 3000, "north") + " " + prose(2, 9000, "south"), "north", "web"))
     found = sorted(language.identify_languages(documents(spark, rows), model).collect())
     assert [row.lang_pred for row in found] == [*SYLLABLES, "south"]
@@ -41,13 +43,19 @@ def test_exactly_the_texts_without_letters_are_undetermined(spark, model):
     rows = documents(spark, ODD_ROWS).select("text", model.predict()).collect()
     assert len(rows) == len(ODD_ROWS)
     for text, (lang, score) in rows:
-        assert lang in SYLLABLES and score > 0.33 if has_letter(text) else (lang, score) == ("und", 0)
+        assert lang in SYLLABLES and score > 0.33 if has_letter(text) else (lang, score) == (
+            "und", 0
+        )
 
 
 def test_filtering_keeps_the_wanted_rows_unchanged(spark, model):
-    docs = documents(spark, [(n, prose(n, 9, lang)) for n, lang in enumerate(SYLLABLES)] + [(3, "1")])
+    docs = documents(
+        spark, [(n, prose(n, 9, lang)) for n, lang in enumerate(SYLLABLES)] + [(3, "1")]
+    )
     assert language.keep_identified(docs, model).collect() == docs.collect()[:3]
-    assert language.keep_identified(docs, model, languages=["east"]).collect() == docs.collect()[2:3]
+    assert language.keep_identified(
+        docs, model, languages=["east"]
+    ).collect() == docs.collect()[2:3]
     assert language.keep_identified(documents(spark, []), model).collect() == []
 
 

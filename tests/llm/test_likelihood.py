@@ -18,9 +18,13 @@ from gaugeway.llm.unigrams import END_WORD, PieceVocabulary
 from tests.llm.corpus import ODD_ROWS, documents, stored_rows
 from tests.support import assert_same_rows
 
-SCORES = {"a": -1.0, "b": -2.0, " ": -1.5, "ab": -2.5, " a": -3.0, "aba": -3.5, "é": -4.0, "bé": -9.0}
+SCORES = {
+    "a": -1.0, "b": -2.0, " ": -1.5, "ab": -2.5, " a": -3.0, "aba": -3.5, "é": -4.0, "bé": -9.0
+}
 SMALL = PieceVocabulary.from_scores(SCORES)
-PIECES = [bytes([n]) for n in range(256)] + [None] + [p.encode() for p in SCORES if len(p.encode()) > 1]
+PIECES = [bytes([n]) for n in range(256)] + [None] + [
+    p.encode() for p in SCORES if len(p.encode()) > 1
+]
 
 
 def segmentations(data):
@@ -28,15 +32,21 @@ def segmentations(data):
         yield []
     for length in range(1, len(data) + 1):
         if data[:length] in PIECES:
-            yield from ([PIECES.index(data[:length]), *rest] for rest in segmentations(data[length:]))
+            yield from (
+                [PIECES.index(data[:length]), *rest] for rest in segmentations(data[length:])
+            )
 
 
 def tokens(text):
-    return [word.decode() for word in re.findall(rb"[^ \t-\r]+", (text or "").encode().lower())] + [END_WORD]
+    return [word.decode() for word in re.findall(rb"[^ \t-\r]+", (text or "").encode().lower())] + [
+        END_WORD
+    ]
 
 
 def plain_scores(rows, is_held_out, vocabulary):
-    counts = Counter(t for doc_id, text, *_ in rows if not is_held_out(doc_id) for t in tokens(text))
+    counts = Counter(
+        t for doc_id, text, *_ in rows if not is_held_out(doc_id) for t in tokens(text)
+    )
     words = list({token for row in rows for token in tokens(row[1])})
     logs = vocabulary.log_probabilities(pa.array(words), vocabulary.log_prior[None])
     log_of, total = dict(zip(words, logs[:, 0] / math.log(10))), counts.total()

@@ -54,7 +54,9 @@ def test_budgets_are_spent_on_permutations_of_blocks(spark, as_if_large):
         runs = [key for key, _ in itertools.groupby((row.epoch, row.block) for row in own)]
         assert len(runs) == len(set(runs))
 
-    first, second = ([r.doc_id for r in schedule if r.source is None and r.epoch == n] for n in (0, 1))
+    first, second = (
+        [r.doc_id for r in schedule if r.source is None and r.epoch == n] for n in (0, 1)
+    )
     assert first != second and sorted(first) == sorted(second)
     mixed = mixture.apply(docs.repartition(3))
     assert Counter(row.doc_id for row in mixed.collect()) == Counter(row.doc_id for row in schedule)

@@ -57,7 +57,9 @@ def test_keys_agree_by_shared_kmers_their_number_and_their_order():
     method, text = OrderMinHash(keys=2000), prose(1, 600)
     parts = [" ".join(part) for part in np.array_split(text.split(), 6)]
     others = [edited(text, 15, 1), f"{text} {text}", " ".join(reversed(parts))]
-    own, *sketches = (method.sketch(method.kmers(w)) for w in hashed_words(pa.array([text, *others])))
+    own, *sketches = (
+        method.sketch(method.kmers(w)) for w in hashed_words(pa.array([text, *others]))
+    )
     a, b = labelled_kmers(text.split()), labelled_kmers(others[0].split())
     copy, doubled, reordered = ((own == sketch).mean() for sketch in sketches)
     assert copy == pytest.approx((len(a & b) / len(a | b)) ** 3, abs=0.04)
@@ -77,12 +79,18 @@ def test_crowded_buckets_lose_no_link(spark, monkeypatch):
     texts = [original] * 60 + [edited(original, 1 + n % 9, n) for n in range(90)]
     texts += [f"{prose(100 + n, 3 + n)} {passage}" for n in range(60)]
     texts += [edited(text, 1, 500 + n) for n, text in enumerate(texts[60::4])]
-    texts += itertools.accumulate(range(15), lambda text, n: edited(text, 3, 900 + n), initial=original)
+    texts += itertools.accumulate(
+        range(15), lambda text, n: edited(text, 3, 900 + n), initial=original
+    )
     tiled, compare_strays = [], near_duplicates._compare_strays
-    monkeypatch.setattr(near_duplicates, "_compare_strays", lambda *a: tiled.append(1) or compare_strays(*a))
+    monkeypatch.setattr(
+        near_duplicates, "_compare_strays", lambda *a: tiled.append(1) or compare_strays(*a)
+    )
     docs = documents(spark, list(enumerate(texts)))
     found = near_duplicates.near_duplicate_classes(docs, block_texts=4).collect()
-    assert {row.doc_id: row.class_id for row in found} == classes_of_all_pairs(dict(enumerate(texts)))
+    assert {row.doc_id: row.class_id for row in found} == classes_of_all_pairs(
+        dict(enumerate(texts))
+    )
     assert tiled
 
 

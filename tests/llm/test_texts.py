@@ -36,7 +36,9 @@ def test_words_are_those_of_a_regular_expression(given_texts):
 
 
 def test_every_byte_of_a_word_counts_in_its_hash():
-    words = {"a" * n + end + "a" * m for n in range(20) for m in range(20) for end in ("", "b", "\0")}
+    words = {
+        "a" * n + end + "a" * m for n in range(20) for m in range(20) for end in ("", "b", "\0")
+    }
     hashes = texts.hash_strings(pa.array([*words, *words]))
     assert len(set(hashes)) == len(words)
     assert (hashes[: len(words)] == hashes[len(words) :]).all()
@@ -66,7 +68,9 @@ def test_bytes_that_are_no_utf8_are_replaced(spark):
 
 
 def test_totals_run_through_a_hot_group_in_order(spark):
-    rows = spark.range(600).selectExpr("id", "id < 500 AS hot", "id % 3 AS tier", "xxhash64(id) AS lot")
+    rows = spark.range(600).selectExpr(
+        "id", "id < 500 AS hot", "id % 3 AS tier", "xxhash64(id) AS lot"
+    )
     found = with_total_before(rows, F.col("id"), "before", ["hot"], ["tier"]).collect()
     for hot in (True, False):
         own = sorted((row.tier, row.lot, row.id, row.before) for row in found if row.hot == hot)

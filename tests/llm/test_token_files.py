@@ -32,7 +32,9 @@ def test_the_sample_is_stored_in_order(spark, sample_dir, encode):
 
 
 @pytest.mark.parametrize(("end_id", "id_type"), [(1, np.uint16), (70_000, np.uint32)])
-def test_odd_rows_come_back_from_equal_sequences(spark, tmp_path, monkeypatch, encode, end_id, id_type):
+def test_odd_rows_come_back_from_equal_sequences(
+    spark, tmp_path, monkeypatch, encode, end_id, id_type
+):
     monkeypatch.setattr(token_files, "_BATCH_TOKENS", 4096)
     folder = str(tmp_path / "my tokens")
     docs = documents(spark, ODD_ROWS)
@@ -59,7 +61,9 @@ def test_files_of_lost_attempts_do_not_count_and_a_dataset_is_not_replaced(spark
     write_token_files(docs, str(tmp_path), 1, sequence_length=2, parts=1)
     (written,) = Path(tmp_path).glob("*.arrow")
     (tmp_path / "000000-lost.arrow").write_bytes(written.read_bytes()[:100])
-    assert [row[:3] for row in rows_of(read_token_files(spark, str(tmp_path)))] == [(1, 0, 2), (2, 2, 2)]
+    assert [row[:3] for row in rows_of(read_token_files(spark, str(tmp_path)))] == [
+        (1, 0, 2), (2, 2, 2)
+    ]
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         write_token_files(docs, str(tmp_path), 1)
 

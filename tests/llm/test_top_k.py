@@ -14,7 +14,9 @@ from tests.support import assert_matches_sql, rows_of
 
 
 def vector_frame(spark, rows):
-    return spark.createDataFrame(rows, "vec_id long, vector array<long>").selectExpr("*", "0 AS score")
+    return spark.createDataFrame(rows, "vec_id long, vector array<long>").selectExpr(
+        "*", "0 AS score"
+    )
 
 
 @settings(deadline=None, database=None)
@@ -42,12 +44,19 @@ def test_the_sample_equals_its_sql(spark, sample_dir):
 def test_many_blocks_with_a_hot_vector_and_odd_rows(spark):
     rng = np.random.default_rng(0)
     rows = [(n, rng.integers(-9, 9, 3).tolist() if n % 3 else [8, 8, 8]) for n in range(-20, 130)]
-    rows += [(200, []), (201, [2**30 + 1]), (202, [1, None, 1, 5]), (203, [9, 9, 9]), (203, [9, 9, 9])]
+    rows += [
+        (200, []), (201, [2**30 + 1]), (202, [1, None, 1, 5]), (203, [9, 9, 9]), (203, [9, 9, 9])
+    ]
     frame = vector_frame(spark, rows + [(None, [1]), (300, None)])
     expected = []
     for query_id, query in dict(rows).items():
-        scored = [(-sum((a or 0) * (b or 0) for a, b in zip(query, v)), n) for n, v in rows if n != query_id]
-        expected += [(query_id, rank, n, -low) for rank, (low, n) in enumerate(sorted(scored)[:5], 1)]
+        scored = [
+            (-sum((a or 0) * (b or 0) for a, b in zip(query, v)), n)
+            for n, v in rows if n != query_id
+        ]
+        expected += [
+            (query_id, rank, n, -low) for rank, (low, n) in enumerate(sorted(scored)[:5], 1)
+        ]
     assert rows_of(top_k(frame, frame, 5, block_rows=40)) == rows_of(expected)
 
 
@@ -56,7 +65,9 @@ def test_unusable_embeddings_take_no_part(spark):
     frame = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<float>")
     vectors = quantize(frame)
     assert rows_of(vectors) == [(0, (32, -1))]
-    assert top_k(vectors, vectors, 3).collect() == top_k(vectors.limit(0), vectors, 3).collect() == []
+    assert top_k(vectors, vectors, 3).collect() == top_k(
+        vectors.limit(0), vectors, 3
+    ).collect() == []
 
 
 def test_scores_beyond_64_bits_are_refused(spark):

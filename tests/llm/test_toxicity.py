@@ -14,9 +14,14 @@ QUICK = toxicity.Training(rounds=2, steps_per_round=60)
 
 
 def labelled(spark):
-    rows = [(n, f"{prose(n, n % 70)} {'' if n % 5 else INSULTS[n % 3]} {prose(-n, 20)}") for n in range(100, 400)]
+    rows = [
+        (n, f"{prose(n, n % 70)} {'' if n % 5 else INSULTS[n % 3]} {prose(-n, 20)}")
+        for n in range(100, 400)
+    ]
     verdicts = [(n, int(n % 5 == 0)) for n, _ in rows] + [(100, 0), (99, None), (None, 1), (777, 1)]
-    return documents(spark, rows + ODD_ROWS), spark.createDataFrame(verdicts, "doc_id long, toxic int")
+    return documents(spark, rows + ODD_ROWS), spark.createDataFrame(
+        verdicts, "doc_id long, toxic int"
+    )
 
 
 @pytest.fixture(scope="module")
@@ -26,12 +31,16 @@ def model(spark):
 
 def test_gradients_equal_finite_differences():
     rng = np.random.default_rng(0)
-    weights = {name: rng.normal(size=w.shape) for name, w in recurrent.initial_weights(3, 2, rng).items()}
+    weights = {
+        name: rng.normal(size=w.shape) for name, w in recurrent.initial_weights(3, 2, rng).items()
+    }
     weights["table"] = np.vstack([np.zeros(3), rng.normal(0, 0.2, (4, 3))])
     rows, pull = rng.integers(0, 5, (8, len(word_inputs.INPUT_WEIGHTS))), rng.normal(size=2)
 
     def run():
-        return recurrent.forward(weights, word_inputs.embed(weights["table"], rows).reshape(4, 2, 3))
+        return recurrent.forward(
+            weights, word_inputs.embed(weights["table"], rows).reshape(4, 2, 3)
+        )
 
     gradients, at_inputs = run()[1](pull)
     gradients["table"] = word_inputs.table_gradient(weights["table"], rows, at_inputs.reshape(8, 3))
@@ -39,7 +48,9 @@ def test_gradients_equal_finite_differences():
         for place in list(np.ndindex(values.shape))[3 * (name == "table") :]:
             before = run()[0] @ pull
             values[place] += 1e-7
-            assert (run()[0] @ pull - before) / 1e-7 == pytest.approx(gradients[name][place], abs=1e-4)
+            assert (run()[0] @ pull - before) / 1e-7 == pytest.approx(
+                gradients[name][place], abs=1e-4
+            )
             values[place] -= 1e-7
 
 
