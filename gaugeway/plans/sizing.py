@@ -28,12 +28,13 @@ def spread(rows: DataFrame, *key: str, growth: int = 1) -> DataFrame:
     """Deal a small Parquet table out over the cores before costly work on each row.
 
     A scan cannot split a row group, so such a table would keep all cores but one idle.
-    Larger tables are returned as they are. Dealing by a unique ``key`` spares Spark a sort.
-    ``growth`` is about how many rows the work makes of each.
+    Tables that are larger, or have a file for each task, are returned as they are. Dealing by a
+    unique ``key`` spares Spark a sort. ``growth`` is about how many rows the work makes of each.
     """
     size = estimated_bytes(rows)
     tasks = min(size * growth // _LEAST_TASK_BYTES, cores(rows.sparkSession))
-    return rows.repartition(tasks, *key) if tasks > 1 and size <= _ROW_GROUP_BYTES else rows
+    is_cramped = tasks > 1 and size <= _ROW_GROUP_BYTES and len(rows.inputFiles()) < tasks
+    return rows.repartition(tasks, *key) if is_cramped else rows
 
 
 def cores(spark: SparkSession) -> int:
