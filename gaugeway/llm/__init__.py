@@ -7,4 +7,5 @@ processed whole. Nothing else in the library depends on this package.
 
 from gaugeway.plans.tasks import ship_with_tasks
 
-ship_with_tasks(__name__)
+# Tasks also reach a few general helpers, so whatever they use of the library travels with them.
+ship_with_tasks("gaugeway")
