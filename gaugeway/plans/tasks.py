@@ -6,9 +6,9 @@ from pyspark import cloudpickle
 
 
 def ship_with_tasks(module_name: str) -> None:
-    """Send a module's functions along with the tasks that call them.
+    """Send the functions of a module or package along with the tasks that call them.
 
-    Executors then need no copy of this package, provided that those functions use nothing
-    from its other modules.
+    Executors then need no copy of this library, provided that those functions use nothing
+    from the rest of it.
     """
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

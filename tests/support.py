@@ -36,6 +36,8 @@ def start_spark() -> SparkSession:
         "spark.driver.extraJavaOptions": (
             "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
         ),
+        # Like executors on a cluster, tasks cannot import the library from the working folder.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
