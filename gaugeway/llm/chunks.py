@@ -33,8 +33,14 @@ _LOCAL_STEPS = (
 )
 
 _PLAIN_WORD = r"^[ \n][A-Za-zÀ-ÖØ-öø-ÿ]+$"
-_VISIBLE = np.array([ord(" ") < byte < 127 for byte in range(256)])
+_STOPS = ".,;:!?#$%&*)"
+
+# UTF-8 writes the characters from À to ÿ as this byte and one more. All but × and ÷ are letters.
+_LATIN_LEAD = 0xC3
+_ENDS_LATIN_LETTER = np.array([byte > 127 and chr(byte + 64).isalpha() for byte in range(256)])
+_VISIBLE = np.array([ord(" ") < byte < 127 or byte == _LATIN_LEAD for byte in range(256)])
 _LETTER = np.array([byte < 127 and chr(byte).isalpha() for byte in range(256)])
+_MAY_BEGIN = np.array([chr(byte) in f" \n{_STOPS}" for byte in range(256)])
 
 
 def by_chunks(encode: Encoder, definition: dict) -> Encoder:
@@ -93,13 +99,14 @@ def library_encoder(source: str) -> Encoder:
 
 def _cut(texts: pa.Array) -> Words:
     data, offsets = raw_bytes(texts)
+    at = np.flatnonzero(_MAY_BEGIN[data[2:-1]]) + 2
+    last, own = data[at - 1], data[at]
+    after_letter = _LETTER[last] | ((data[at - 2] == _LATIN_LEAD) & _ENDS_LATIN_LETTER[last])
+    # A run of white space may be cut at its start, and before a last space that a word follows.
+    at_run_edge = (own <= ord(" ")) & _VISIBLE[last]
+    at_run_edge |= (own == ord(" ")) & _VISIBLE[data[at + 1]]
     begins = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero(data[1:-1] == ord(" ")) + 1
-    begins[spaces] = _VISIBLE[data[spaces - 1]] | _VISIBLE[data[spaces + 1]]
-    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
-    begins[stops] = _LETTER[data[stops - 1]]
-    breaks = np.flatnonzero(data[1:] == ord("\n")) + 1
-    begins[breaks] = _VISIBLE[data[breaks - 1]]
+    begins[at] = after_letter | at_run_edge
     begins[offsets] = True
     cuts = np.flatnonzero(begins)
     return Words(strings_from(data, cuts), np.searchsorted(cuts, offsets))
@@ -112,7 +119,8 @@ def _can_cut(definition: dict) -> bool:
             steps += step.get(listed, [step])
     bracketed = all(
         token["content"].startswith("<")
-        and not (set(token["content"]) & set(" .,") or token["lstrip"] or token["rstrip"])
+        and not _MAY_BEGIN[list(token["content"].encode())].any()
+        and not (token["lstrip"] or token["rstrip"])
         for token in definition["added_tokens"]
     )
     local = all(_is_one_of(step, _LOCAL_STEPS) for step in steps)
