@@ -35,8 +35,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, its BPE ``ids`` and their number."""
-    return bpe.encode_documents(docs, bpe.BpeCodec.load()).withColumn("n_tokens", F.size("ids"))
+    """Each row's ``doc_id``, its BPE ``ids``, their number and a digest of what they decode to."""
+    return bpe.encode_documents(docs, bpe.BpeCodec.load(), with_decoded=True).select(
+        "doc_id",
+        "ids",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 STAGES = [
