@@ -49,11 +49,11 @@ def mix_sources(
 
 
 def score_likelihood(
-    spark: SparkSession, documents: str, output: str, pieces: str | None = None, rounds: int = 2
+    spark: SparkSession, documents: str, output: str, pieces: str | None = None, iterations: int = 2
 ) -> JobOutput:
     """Write every document's log10 probability as ``scores``, over the SentencePiece ``pieces``."""
     docs, out = spark.read.parquet(documents), JobOutput(spark, output)
-    scores = likelihood.score_documents(docs, None, PieceVocabulary.load(pieces), rounds)
+    scores = likelihood.score_documents(docs, None, PieceVocabulary.load(pieces), iterations)
     out.write("scores", scores, score_per_token=F.try_divide(F.sum("score"), F.sum("n_tokens")))
     return out.report()
 

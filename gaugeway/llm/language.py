@@ -83,7 +83,7 @@ def fit_languages(
     docs: DataFrame,
     vocabulary: PieceVocabulary | None = None,
     sample_per_language: int = 10_000,
-    rounds: int = 2,
+    iterations: int = 2,
 ) -> LanguageModel:
     """Learn from the ``text`` of the rows that have a ``lang``.
 
@@ -103,7 +103,7 @@ def fit_languages(
     sample = spread(labelled.where(drawn).select(model.alias("model"), whole_text()))
     tallies = sample.mapInArrow(_count_words, "model int, word string, count long")
     counts = materialize(tallies.groupBy("model", "word").agg(F.sum("count").alias("count")))
-    log_weights = fit_piece_weights(spread(counts, "word"), vocabulary, len(sizes), rounds)
+    log_weights = fit_piece_weights(spread(counts, "word"), vocabulary, len(sizes), iterations)
     shares = np.array(list(sizes.values())) / sum(sizes.values())
     return LanguageModel(vocabulary, list(sizes), np.log(shares), log_weights)
 

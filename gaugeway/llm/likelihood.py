@@ -47,14 +47,14 @@ def score_documents(
     docs: DataFrame,
     held_out: Column | None = None,
     vocabulary: PieceVocabulary | None = None,
-    rounds: int = 2,
+    iterations: int = 2,
     frequent_words: int = FREQUENT_WORDS,
 ) -> DataFrame:
     """Each document's log10 probability, summed over all segmentations of its words.
 
     Tokens are the words between ASCII white space, with A to Z in lower case, and one end.
     ``vocabulary_score`` weighs pieces by the vocabulary's own scores. ``score`` uses those
-    scores after ``rounds`` of adapting them to all documents for which ``held_out`` is not true.
+    scores after ``iterations`` of adapting them to all documents that are not ``held_out``.
     ``base_score`` is the yardstick of whole words with add-one smoothing; ``n_known`` counts the
     tokens seen in training, and ``train_tokens`` all tokens there.
 
@@ -71,7 +71,7 @@ def score_documents(
         tokens=F.zeroifnull(F.sum("count")),
         words=F.count_if(F.col("count") > 0),
     )
-    words = materialize(_measured_words(counts, vocabulary, rounds))
+    words = materialize(_measured_words(counts, vocabulary, iterations))
     log_mass = math.log10(training["tokens"] + training["words"] + 1)
     return _sum_over_words(texts, words, frequent_words).select(
         "doc_id",
@@ -101,9 +101,9 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": words.cast(pa.string()), "count": counts})
 
 
-def _measured_words(counts: DataFrame, vocabulary: PieceVocabulary, rounds: int) -> DataFrame:
+def _measured_words(counts: DataFrame, vocabulary: PieceVocabulary, iterations: int) -> DataFrame:
     seen = counts.where("count > 0").withColumn("model", F.lit(0))
-    models = np.vstack([fit_piece_weights(seen, vocabulary, 1, rounds), vocabulary.log_prior])
+    models = np.vstack([fit_piece_weights(seen, vocabulary, 1, iterations), vocabulary.log_prior])
 
     @F.arrow_udf("score double, vocabulary_score double")
     def lattice_scores(words: pa.Array) -> pa.Array:

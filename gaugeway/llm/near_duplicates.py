@@ -93,6 +93,7 @@ def _link_candidates(
     room = F.least(F.greatest("kmers", F.lit(_USUAL_KMERS)) / _USUAL_KMERS / block_texts, F.lit(1))
     can_match, worth_rekeying = F.lit(True), math.inf
     while True:
+        # Only a pivot has many rows here, one per block, and adaptive execution splits those.
         blocks = _in_blocks(_circles(keyed, room, can_match), room).join(texts, "id")
         compared = _compare(blocks.withColumn("label", F.col("id")), method)
         compared, found = materialize_with(compared, strays=F.count_if("stray"))

@@ -1,9 +1,9 @@
 """Shards of nearly equal size that keep linked documents together.
 
 This is balanced label propagation (Ugander and Backstrom, 2013). Linked documents start evenly
-spread. In each round they ask for the shard that holds most of their neighbours, and a quota for
-each pair of shards admits as many as the capacities allow. Unlinked documents cut no edge
-wherever they go, so they stay out of the rounds and level the shards at the end.
+spread. In each iteration they ask for the shard that holds most of their neighbours, and a quota
+for each pair of shards admits as many as the capacities allow. Unlinked documents cut no edge
+wherever they go, so they stay out of the iterations and level the shards at the end.
 
 Only sums per shard and per pair of shards leave the executors.
 """
@@ -55,7 +55,7 @@ def shard_documents(
     shards: int,
     links: DataFrame | None = None,
     slack: float = 0.01,
-    rounds: int = 12,
+    iterations: int = 12,
 ) -> DataFrame:
     """Each row's ``shard``, and its ``slot`` there, which counts from 0 in a pseudo-random order.
 
@@ -78,16 +78,16 @@ def shard_documents(
     )
     vertices = facts.groupBy(F.col("doc_id").alias("id")).agg(F.sum("size").alias("size"))
     links = _equal_text_links(facts) if links is None else links
-    placed = balanced_partition(vertices, links, shards, slack, rounds)
+    placed = balanced_partition(vertices, links, shards, slack, iterations)
     located = facts.join(placed, F.col("doc_id").eqNullSafe(F.col("id")))
     located = located.drop("id", "digest").withColumn("lot", lot("doc_id", -2))
     return with_total_before(materialize(located), F.lit(1), "slot", ["shard"]).drop("lot")
 
 
 def balanced_partition(
-    vertices: DataFrame, links: DataFrame, shards: int, slack: float, rounds: int
+    vertices: DataFrame, links: DataFrame, shards: int, slack: float, iterations: int
 ) -> DataFrame:
-    """The ``shard`` of each distinct ``id`` with a ``size``, after at most ``rounds`` of moves."""
+    """The ``shard`` of each distinct ``id`` with a ``size``, after ``iterations`` at most."""
     if shards < 1:
         raise ValueError("there must be at least one shard")
     arcs = materialize(pairs_of(undirected(links), ("src", "dst"), ("dst", "src")))
@@ -102,7 +102,7 @@ def balanced_partition(
     even = sizes["total"] / shards
     capacity = _Capacity((1 - slack) * even, (1 + slack) * even, sizes["free"])
     start = _pour(marked.where(~free), np.zeros(shards))
-    placed = _propagate(start, arcs, shards, capacity, rounds)
+    placed = _propagate(start, arcs, shards, capacity, iterations)
     # The small ones go last, to make up for the coarse steps of the large ones.
     is_large = F.col("size") > sizes["mean"]
     for batch in (is_large, ~is_large):
@@ -118,12 +118,12 @@ def _equal_text_links(facts: DataFrame) -> DataFrame:
 
 
 def _propagate(
-    start: DataFrame, arcs: DataFrame, shards: int, capacity: _Capacity, rounds: int
+    start: DataFrame, arcs: DataFrame, shards: int, capacity: _Capacity, iterations: int
 ) -> DataFrame:
     states, requests = StateTrail(), StateTrail()
     state, _ = states.advance(start)
     with prepared_join(arcs, ["dst"]) as with_neighbours:
-        for number in range(rounds):
+        for number in range(iterations):
             wishes, found = requests.advance(_wishes(state, with_neighbours), rows=F.count("*"))
             if not found["rows"]:
                 break

@@ -12,6 +12,7 @@ sequence is found from the footer and read without a copy. Executors reach the f
 PyArrow, which knows shared POSIX paths, HDFS, S3, GCS and Azure.
 """
 
+import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -233,4 +234,4 @@ def _read_parts(with_ids: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 def _locate(location: str) -> tuple[fs.FileSystem, str]:
     if location.startswith("file:"):
         return fs.LocalFileSystem(), "/" + location.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(location)
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", location))

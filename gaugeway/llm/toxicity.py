@@ -43,8 +43,8 @@ class Training:
     sample_bytes: int = 8 << 20
     dimensions: int = 12
     units: int = 8
-    rounds: int = 4
-    steps_per_round: int = 120
+    iterations: int = 4
+    steps: int = 120
     batch_windows: int = 96
     learning_rate: float = 0.02
     weight_decay: float = 0.05
@@ -140,11 +140,11 @@ def fit_toxicity(
     Null labels, and labels without a document, are ignored. Of several labels for one id, the
     highest counts. The same rows give the same model, whatever their order or layout.
     """
-    verdicts = labels.groupBy("doc_id").agg((F.max(F.col("toxic").cast("int")) > 0).alias("toxic"))
+    marks = labels.groupBy("doc_id").agg((F.max(F.col("toxic").cast("int")) > 0).alias("toxic"))
     lot = F.xxhash64("text", F.lit(training.seed))
     texts = docs.select("doc_id", whole_text()).withColumn("lot", lot)
     measured = texts.select("doc_id", "lot", F.octet_length("text").alias("bytes"))
-    drawn = _draw(measured.join(verdicts.dropna(), "doc_id"), training)
+    drawn = _draw(measured.join(marks.dropna(), "doc_id"), training)
     wanted = F.broadcast(docs.sparkSession.createDataFrame(drawn))
     sample = texts.join(wanted, ["doc_id", "lot"]).distinct().toArrow()
     sample = sample.sort_by([("toxic", "ascending"), ("lot", "ascending")])
@@ -171,7 +171,7 @@ def train(texts: pa.Array, toxic: np.ndarray, training: Training) -> ToxicityMod
     inputs, evidence = WordInputs.select(words, toxic)
     windows, random = _Windows(words, inputs), np.random.default_rng(training.seed)
 
-    # Telling inputs start out alike, and point to the windows for the first round.
+    # Telling inputs start out alike, and point to the windows for the first iteration.
     weights = recurrent.initial_weights(training.dimensions, training.units, random)
     weights["table"] = np.zeros((inputs.table_rows, training.dimensions), np.float32)
     weights["table"][:, 0] = np.sqrt(evidence / max(evidence.max(), 1))
@@ -182,16 +182,16 @@ def train(texts: pa.Array, toxic: np.ndarray, training: Training) -> ToxicityMod
     penalties = training.sparsity / np.sqrt(1 + evidence[:, None])
     clean = np.flatnonzero(~np.repeat(toxic, np.diff(windows.bounds)))
     hardest = np.empty(0, int)
-    for number in range(training.rounds):
+    for number in range(training.iterations):
         worst = windows.worst(windows.logits(weights) if number else scores)
         hardest = np.union1d(hardest, worst[~toxic])
-        for step in range(training.steps_per_round):
+        for step in range(training.steps):
             pools = worst[toxic], hardest, clean
             batch = np.concatenate([random.choice(p, training.batch_windows // 3) for p in pools])
             targets = np.arange(len(batch)) < len(batch) // 3
             rows = windows.rows[windows.words(batch)]
             rows *= random.random(rows.shape, np.float32) >= training.dropout
-            progress = (number + step / training.steps_per_round) / training.rounds
+            progress = (number + step / training.steps) / training.iterations
             rate = training.learning_rate * (1 - progress)
             optimiser.step(_gradients(weights, rows, targets), rate)
             _shrink_rows(weights["table"], rate * penalties)

@@ -76,15 +76,15 @@ class PieceVocabulary:
 
 
 def fit_piece_weights(
-    word_counts: DataFrame, vocabulary: PieceVocabulary, models: int, rounds: int
+    word_counts: DataFrame, vocabulary: PieceVocabulary, models: int, iterations: int
 ) -> np.ndarray:
     """Piece log probabilities for each ``model`` number in a stored table of ``word``, ``count``.
 
-    Each round of expectation maximisation is one pass over that table. It starts from the
+    Each iteration of expectation maximisation is one pass over that table. It starts from the
     vocabulary's scores, which also smooth the result. Only models x pieces sums are collected.
     """
     weights = np.tile(vocabulary.log_prior, (models, 1))
-    for _ in range(rounds):
+    for _ in range(iterations):
         totals = _expected_uses(word_counts, vocabulary, weights)
         totals += PRIOR_PIECES * np.exp(vocabulary.log_prior)
         weights = np.log(totals / totals.sum(axis=1, keepdims=True))

@@ -21,12 +21,12 @@ def test_every_command_runs_and_reports(spark, tmp_path):
     docs, labels, vectors = (f"{folder}/{name}.parquet" for name in ("documents", "labels", "v"))
     pq.write_table(pa.table({"vec_id": [1, 2, 3], "embedding": [[0.5], [1.0], [-1.0]]}), vectors)
     model = f"{folder}/toxicity.json"
-    cli.main(["train-toxicity", docs, labels, model, "--rounds", "1"], JOBS)
+    cli.main(["train-toxicity", docs, labels, model, "--iterations", "1"], JOBS)
     commands = {
         "fingerprint": ([docs], ["--size", "2000"]),
         "shard": ([docs], ["1"]),
         "mix-sources": ([docs], ["--budget", "100"]),
-        "score-likelihood": ([docs], ["--rounds", "0"]),
+        "score-likelihood": ([docs], ["--iterations", "0"]),
         "score-toxicity": ([docs, model], []),
         "identify-languages": ([docs, docs], []),
         "find-near-duplicates": ([docs], ["--similarity", "0.9"]),

@@ -37,7 +37,7 @@ def test_the_sample_is_even_and_no_group_is_cut(spark, sample_dir):
 
 def test_a_group_larger_than_a_shard_fills_one_and_spills_over(spark):
     texts = [(n, prose(n if n % 3 else 0, 100)[:300]) for n in range(1200)]
-    rows = shard_documents(documents(spark, texts), 6, rounds=3).collect()
+    rows = shard_documents(documents(spark, texts), 6, iterations=3).collect()
     sizes = loads(rows).values()
     assert max(sizes) < 1.03 * min(sizes)
     assert max(Counter(row.shard for row in rows if row.doc_id % 3 == 0).values()) >= 195

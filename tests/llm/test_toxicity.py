@@ -10,7 +10,7 @@ import pytest
 from gaugeway.llm import queries, recurrent, toxicity, word_inputs
 from tests.llm.corpus import INSULTS, ODD_ROWS, documents, prose, stored_rows
 
-QUICK = toxicity.Training(rounds=2, steps_per_round=60)
+QUICK = toxicity.Training(iterations=2, steps=60)
 
 
 def labelled(spark):
@@ -18,9 +18,9 @@ def labelled(spark):
         (n, f"{prose(n, n % 70)} {'' if n % 5 else INSULTS[n % 3]} {prose(-n, 20)}")
         for n in range(100, 400)
     ]
-    verdicts = [(n, int(n % 5 == 0)) for n, _ in rows] + [(100, 0), (99, None), (None, 1), (777, 1)]
+    marks = [(n, int(n % 5 == 0)) for n, _ in rows] + [(100, 0), (99, None), (None, 1), (777, 1)]
     return documents(spark, rows + ODD_ROWS), spark.createDataFrame(
-        verdicts, "doc_id long, toxic int"
+        marks, "doc_id long, toxic int"
     )
 
 
