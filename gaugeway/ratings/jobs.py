@@ -145,8 +145,8 @@ def match_predictions(
 ) -> JobOutput:
     """Write the ``comparison`` of every rating with every prediction for its user and movie.
 
-    Reports the false positives. ``top_predictions`` has the four movies with the highest usable
-    predictions for ``user_id``, rated or not.
+    Reports the false positives. ``top_predictions`` has the four highest usable predictions for
+    ``user_id``, whether or not they rated those movies.
     """
     predicted = read_parquet(spark, predictions, TABLES["predictions"])
     featured = predicted.where((F.col("user_id") == user_id) & is_finite(F.col("prediction")))

@@ -13,9 +13,11 @@ from gaugeway.pumps import duckdb_sql as pumps_sql
 from gaugeway.pumps import jobs as pumps
 from gaugeway.ratings import duckdb_sql as ratings_sql
 from gaugeway.ratings import jobs as ratings
+from gaugeway.ratings.recommender import Settings
 from gaugeway.routes import duckdb_sql as routes_sql
 from gaugeway.routes import jobs as routes
 from gaugeway.routes import network
+from gaugeway.session import configured
 from gaugeway.sinks.quarantine import BadLineError
 from gaugeway.sources.tables import run_on_tables
 from gaugeway.workbench.catalog import snapshot
@@ -141,6 +143,34 @@ def test_the_export_report_and_its_validation_agree(spark, export, tmp_path):
     assert [row[2:] for row in rows_of(out["top_predictions"])] == best
 
 
+def test_the_movie_report_shows_the_first_twenty_places(spark, sample_dir):
+    out = run_on_tables(ratings.movie_report, spark, sample_dir, "ratings", "movies")
+    first = f"FROM ({ratings_sql.MOVIE_STATS}) WHERE place <= 20 ORDER BY place"
+    assert out.figures["most_rated"] == run_duckdb(sample_dir, first).to_pylist()
+
+
+def test_another_recommenders_gross_errors_and_top_list_are_reported(spark, awkward_dir):
+    out = run_on_tables(ratings.match_predictions, spark, awkward_dir, "ratings", "predictions")
+    matched = run_duckdb(awkward_dir, ratings_sql.MATCHED_PREDICTIONS)
+    assert out.figures["false_positives"] == sum(matched["false_positive"].to_pylist()) > 0
+    highest = """
+        SELECT DISTINCT movie_id, prediction FROM predictions
+        WHERE user_id = 4169 AND isfinite(prediction) ORDER BY prediction DESC, movie_id LIMIT 4"""
+    assert_matches_sql(out["top_predictions"].drop("user_id", "place"), awkward_dir, highest)
+    judged = run_on_tables(ratings.judge_ranking, spark, awkward_dir, "predictions", "ratings")
+    assert_matches_sql(judged["quality"], awkward_dir, ratings_sql.RANKING_QUALITY)
+
+
+def test_held_out_lines_are_the_same_however_the_files_are_split(spark, export, tmp_path):
+    def held_out(name):
+        out = ratings.export_report(spark, export, str(tmp_path / name), settings=Settings(2, 1))
+        return rows_of(out["predictions"].select("line_id", "user_id", "movie_id", "rating"))
+
+    whole = held_out("whole")
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        assert held_out("split") == whole != []
+
+
 def test_strict_loads_stop_at_a_bad_line(spark, export, tmp_path):
     with pytest.raises(BadLineError):
         ratings.export_report(spark, export, str(tmp_path / "ratings"), strict=True)

@@ -11,7 +11,7 @@ from gaugeway.operators.measures import Windows, by_window, extremes_and_mean
 from gaugeway.operators.ranking import number_rows, top, top_per_group
 from gaugeway.operators.sampling import assign, train_test_split, with_identity
 from gaugeway.plans.reuse import materialize
-from gaugeway.plans.sizing import SHARD_ROWS_SETTING
+from gaugeway.plans.sizing import SHARD_ROWS_SETTING, spread
 from gaugeway.session import configured
 from tests.support import assert_same_rows, executed_plan, rows_of
 
@@ -77,6 +77,14 @@ def test_a_prepared_table_is_rebuilt_when_its_cache_is_lost(spark, as_if_large):
         assert_same_rows(join(lookup), lookup.join(rows, "key"))
 
 
+def test_only_a_table_with_too_few_files_is_dealt_out(spark):
+    def stored(files):
+        return materialize(spark.range(0, 80_000, 1, files).selectExpr("xxhash64(id) AS id"))
+
+    assert "Exchange" in executed_plan(spread(stored(1), "id"))
+    assert "Exchange" not in executed_plan(spread(stored(2), "id"))
+
+
 def test_numbering_runs_through_all_partitions(spark, no_coalescing):
     values = random.Random(1).sample(range(10_000), 500)
     numbered = number_rows(keyed(spark, values, "a"), [F.desc("key")])

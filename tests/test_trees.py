@@ -139,7 +139,7 @@ def test_a_resumed_stream_scores_as_the_fitted_model_does(spark, sample_dir, tmp
         write_lines(tmp_path / "inbox" / name, [*lines, "", "?" + lines[0]])
         tables = jobs.score_stream(spark, inbox, location, output)
     scored = tables["predictions"]
-    assert scored.count() == 2 * len(lines)
+    assert scored.count() == scored.select("line_id").distinct().count() == 2 * len(lines)
     assert rows_of(scored) == rows_of(model.predict(scored.drop("prediction")))
     assert {row[-1] for row in rows_of(scored)} == {0, 1}
     reasons = Counter(row.reason for row in tables["unscored"].collect())
