@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeway.operators.joins import fanout_join, lookup_join
+from gaugeway.operators.joins import fanout_join, is_small_and_even, lookup_join
 
 
 @dataclass(frozen=True)
@@ -37,10 +37,11 @@ class PropertyGraph:
 
         An edge with an unlisted end gives no row; an id listed twice doubles its edges.
         """
+        join = DataFrame.join if is_small_and_even(self.vertices, ["id"]) else fanout_join
         triplets, ends = self.edges, []
         for end in ("src", "dst"):
             vertices = _as_end(self.vertices, end)
-            triplets = fanout_join(triplets, vertices, [end])
+            triplets = join(triplets, vertices, [end])
             ends += vertices.columns
         return triplets.select(*ends, *(name for name in self.edges.columns if name not in ends))
 

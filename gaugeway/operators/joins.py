@@ -51,12 +51,10 @@ def lookup_join(
 def fanout_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join in which a key may have many rows on both sides.
 
-    A hot key's output is cut into a grid, with more shards along its larger side. A small
-    ``right`` is simply broadcast, unless one of its keys would multiply a task's rows too much.
+    A hot key's output is cut into a grid, with more shards along its larger side.
     """
     keys = list(keys)
-    harmless = shard_rows(left.sparkSession) ** 0.5
-    if left.isStreaming or (fits_broadcast(right) and rows_per_key(right, keys).most <= harmless):
+    if left.isStreaming or is_small_and_even(right, keys):
         return left.join(right, keys)
     sizes = _key_counts(left, keys, "_left").join(_key_counts(right, keys, "_right"), keys)
     hot, any_hot = _hot_keys(sizes.withColumn("_load", F.col("_left") * F.col("_right")), keys)
@@ -73,6 +71,12 @@ def fanout_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     return joined.drop("_across", "_down")
 
 
+def is_small_and_even(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether ``rows`` can be broadcast, and no key would multiply a task's own rows too much."""
+    harmless = shard_rows(rows.sparkSession) ** 0.5
+    return fits_broadcast(rows) and rows_per_key(rows, keys).most <= harmless
+
+
 def rows_per_key(rows: DataFrame, keys: Sequence[str]) -> Row:
     """The ``mean`` and the ``most`` rows that a key without nulls has, as whole numbers."""
     # In one partition, a small table is counted without any shuffle.

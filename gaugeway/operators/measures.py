@@ -72,10 +72,7 @@ def extremes_and_mean(measures: Sequence[str], decimals: int | None = None) -> l
     """Aggregates ``max_x``, ``min_x`` and ``avg_x`` for each measure; nulls are skipped."""
     aggregates = []
     for name in measures:
-        mean = F.avg(name)
-        if decimals is not None:
-            # Summation noise is rounded off first, or it would decide which way a half goes.
-            mean = F.round(F.round(mean, decimals + _GUARD_DIGITS), decimals)
+        mean = F.avg(name) if decimals is None else rounded_mean(F.avg(name), decimals)
         aggregates += [
             F.max(name).alias(f"max_{name}"),
             F.min(name).alias(f"min_{name}"),
@@ -84,6 +81,11 @@ def extremes_and_mean(measures: Sequence[str], decimals: int | None = None) -> l
     return aggregates
 
 
+def rounded_mean(mean: str | Column, decimals: int) -> Column:
+    """Summation noise is rounded off first, or it would decide which way a half goes."""
+    return F.round(F.round(mean, decimals + _GUARD_DIGITS), decimals)
+
+
 def by_window(
     rows: DataFrame, keys: Sequence[str], windows: Windows, aggregates: Sequence[Column]
 ) -> DataFrame:

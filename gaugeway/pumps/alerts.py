@@ -1,12 +1,15 @@
 """Low-pressure alerts and what is known about the pumps that raise them."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeway.functions.clock import parse_day
 from gaugeway.operators.asof import join_latest
-from gaugeway.operators.joins import fanout_join
+from gaugeway.operators.joins import fanout_join, is_small_and_even
 from gaugeway.operators.ranking import top_per_group
+from gaugeway.plans.concurrency import side_by_side
 from gaugeway.plans.reuse import materialize_if_large
 from gaugeway.plans.sizing import fits_broadcast
 from gaugeway.pumps.readings import listed_pumps
@@ -35,6 +38,9 @@ def with_history(alerts: DataFrame, vendors: DataFrame, visits: DataFrame) -> Da
     makes = vendors.select("resid", "pump_type", "vendor")
     history = visits.select("resid", F.col("event_date").alias("maintenance_date"), "technician")
     enriched = alerts.select("resid", "read_date", "psi")
+    checks = [partial(is_small_and_even, details, ["resid"]) for details in (makes, history)]
+    if alerts.isStreaming or all(side_by_side(alerts.sparkSession, checks)):
+        return enriched.join(makes, "resid").join(history, "resid")
     for details in (makes, history):
         # A join with a large list reads its input twice: to find hot pumps, and to join.
         if not fits_broadcast(details):

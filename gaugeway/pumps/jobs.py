@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeway.operators.joins import rows_per_key
+from gaugeway.operators.measures import rounded_mean
 from gaugeway.plans.concurrency import side_by_side
-from gaugeway.plans.reuse import materialize, materialize_with
+from gaugeway.plans.reuse import materialize_with
 from gaugeway.plans.sizing import spread
 from gaugeway.pumps import alerts, fleet, forecast, resampling, statistics, timeline
 from gaugeway.pumps.daily_table import DailyPressureTable
 from gaugeway.pumps.readings import (
+    MEASURES,
     TIME_FORMAT,
     event_time,
     parse_readings,
@@ -115,31 +117,39 @@ def alert_report(
 ) -> JobOutput:
     """From raw pump lines to statistics, alerts, and alerts with their maintenance history.
 
-    The lines are parsed once, into a scratch table from which ``alerts`` and ``daily_stats`` are
-    made. ``alerts_with_history`` and ``mean_psi`` are made from those two.
+    The lines are parsed once and never copied. That pass sums them up by pump and day, but leaves
+    each alert a group of its own, and all outputs are made from its result.
     """
-    out = JobOutput(spark, output)
+    out, readings = JobOutput(spark, output), parse_readings(read_lines(spark, lines))
     register, visits = read_list(spark, vendors, VENDOR), read_list(spark, maintenance, VISIT)
-    parsed = parse_readings(read_lines(spark, lines))
-    counts = {"records": F.count("*"), "malformed": F.count_if("malformed")}
-    (readings, found), visits_per_pump = side_by_side(
+    alert = F.when(alerts.is_low(threshold), F.struct("line_id", *READING)).alias("alert")
+    daily = statistics.daily_summary(alert, records=F.count("*"), malformed=F.count_if("malformed"))
+    counts = {name: F.zeroifnull(F.sum(name)) for name in ("records", "malformed")}
+    (partials, found), visits_per_pump, shown = side_by_side(
         spark,
-        [partial(materialize_with, parsed, **counts), partial(rows_per_key, visits, ["resid"])],
+        [
+            partial(materialize_with, daily.summarise(readings), **counts),
+            partial(rows_per_key, visits, ["resid"]),
+            partial(preview, readings),
+        ],
     )
+    low = partials.where(F.isnotnull("alert")).select("alert.*").drop("line_id")
 
     def write_alerts():
-        low = out.write("alerts", alerts.low_pressure(readings, threshold), alerts=F.count("*"))
-        enriched = alerts.with_history(spread(low, growth=visits_per_pump.mean), register, visits)
-        out.write("alerts_with_history", enriched)
-        out.figures.update(alert_schema=dict(low.dtypes), alert_preview=preview(low))
+        stored = out.write("alerts", low, alerts=F.count("*"))
+        out.figures.update(alert_schema=dict(low.dtypes), alert_preview=preview(stored))
+
+    def write_history():
+        dealt = spread(low, growth=visits_per_pump.mean)
+        out.write("alerts_with_history", alerts.with_history(dealt, register, visits))
 
     def write_statistics():
-        totals = {"psi_values": F.count("psi"), "psi_sum": F.sum("psi")}
-        days = materialize(statistics.daily_stats(readings, 3, **totals))
+        means = {f"avg_{name}": rounded_mean(f"avg_{name}", 3) for name in MEASURES}
+        days = daily.finish(daily.combine(partials)).withColumns(means)
         mean = F.try_divide(F.sum("psi_sum"), F.sum("psi_values")).alias("avg_psi")
-        out.write_all(daily_stats=days.drop(*totals), mean_psi=days.groupBy("resid").agg(mean))
+        out.write_all(daily_stats=days, mean_psi=partials.groupBy("resid").agg(mean))
 
-    shown, _, _ = side_by_side(spark, [partial(preview, readings), write_alerts, write_statistics])
+    side_by_side(spark, [write_alerts, write_history, write_statistics])
     return out.report(**found, reading_preview=shown)
 
 

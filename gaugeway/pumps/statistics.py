@@ -30,16 +30,22 @@ def mean_psi(readings: DataFrame) -> DataFrame:
     return readings.groupBy("resid").agg(F.avg("psi").alias("avg_psi"))
 
 
-def daily_stats(readings: DataFrame, decimals: int | None = None, **further: Column) -> DataFrame:
-    """Maximum, minimum and mean of every measure, and ``further`` aggregates, per pump and date."""
-    aggregates = extremes_and_mean(MEASURES, decimals)
-    aggregates += [aggregate.alias(name) for name, aggregate in further.items()]
-    return readings.groupBy(*_PUMP_DAY).agg(*aggregates)
+def daily_stats(readings: DataFrame, decimals: int | None = None) -> DataFrame:
+    """Maximum, minimum and mean of every measure per pump and date."""
+    return readings.groupBy(*_PUMP_DAY).agg(*extremes_and_mean(MEASURES, decimals))
 
 
-def daily_summary() -> Summary:
-    """`daily_stats` in a form that further readings can be added to."""
-    return measure_summary(lambda rows, by: rows.groupBy(*_PUMP_DAY).agg(*by), _PUMP_DAY, MEASURES)
+def daily_summary(*finer_keys: Column, **further: Column) -> Summary:
+    """`daily_stats` in a form that further readings can be added to.
+
+    The partial results may have ``finer_keys`` and ``further`` aggregates; combining drops them.
+    """
+    extras = [aggregate.alias(name) for name, aggregate in further.items()]
+
+    def aggregate(readings, aggregates):
+        return readings.groupBy(*_PUMP_DAY, *finer_keys).agg(*aggregates, *extras)
+
+    return measure_summary(aggregate, _PUMP_DAY, MEASURES)
 
 
 def psi_quantiles(readings: DataFrame, accuracy: int = 1000) -> DataFrame:
