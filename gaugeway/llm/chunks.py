@@ -5,6 +5,7 @@ Texts can be cut there beforehand, and their ids are those of their chunks end t
 """
 
 import json
+import string
 from collections.abc import Callable
 
 import numpy as np
@@ -33,7 +34,9 @@ _LOCAL_STEPS = (
 )
 
 _PLAIN_WORD = r"^[ \n][A-Za-zÀ-ÖØ-öø-ÿ]+$"
-_STOPS = ".,;:!?#$%&*)"
+
+# All ASCII punctuation ends a word, but special tokens such as <|end_of_text|> must stay whole.
+_STOPS = "".join(mark for mark in string.punctuation if mark not in "<|/_>")
 
 # UTF-8 writes the characters from À to ÿ as this byte and one more. All but × and ÷ are letters.
 _LATIN_LEAD = 0xC3
@@ -85,6 +88,8 @@ def library_encoder(source: str) -> Encoder:
         joined = raw_bytes(words)[0].tobytes().decode()
         ids = np.int32(tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids)
         bounds = np.flatnonzero(np.append(True, np.isin(ids, word_ends, kind="table")))
+        if len(bounds) != len(words) + 1:
+            return one_by_one(words)
         return pa.ListArray.from_arrays(bounds, ids)
 
     def encode(chunks: pa.Array) -> pa.ListArray:

@@ -21,7 +21,7 @@ INSULTS = ["zorkface", "blimphead", "grubnik"]
 # Names that the operators use for columns of their own.
 CLASHING_COLUMNS = (
     "id", "key", "row", "score", "size", "shard", "lot", "count", "label", "epoch", "block", "ids",
-    "first", "copy", "last", "toxic", "held_out", "model", "part", "class_id", "digest", "a.b",
+    "repeat", "last", "toxic", "held_out", "model", "part", "class_id", "digest", "a.b",
 )
 
 

@@ -93,12 +93,18 @@ def test_the_sample_has_the_librarys_digests(spark, sample_dir):
     assert rows_of(queries.bpe_round_trip(spark, sample_dir)) == rows_of(expected)
 
 
-def test_texts_stay_uncut_for_a_tokenizer_that_looks_across_words():
-    definition = json.loads(Path(tokenizer_file(WORD_BPE_FILE)).read_text())
-    definition["normalizer"] = {"type": "Replace", "pattern": {"String": "a b"}, "content": "c"}
-    source = json.dumps(definition)
-    expected = library_ids(Tokenizer.from_str(source), "a b")
-    assert library_encoder(source)(pa.array(["a b"])).to_pylist() == [expected]
+@pytest.mark.parametrize(
+    "change",
+    [
+        {"normalizer": {"type": "Replace", "pattern": {"String": "e t"}, "content": "c"}},
+        {"pre_tokenizer": {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}},
+    ],
+    ids=["looks_across_words", "keeps_line_breaks"],
+)
+def test_other_tokenizers_get_their_own_ids(change):
+    source = json.dumps(json.loads(Path(tokenizer_file(WORD_BPE_FILE)).read_text()) | change)
+    expected = library_ids(Tokenizer.from_str(source), "one two\nthree four")
+    assert library_encoder(source)(pa.array(["one two\nthree four"])).to_pylist() == [expected]
 
 
 def test_what_the_automaton_cannot_match_is_refused(tmp_path):

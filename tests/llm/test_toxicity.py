@@ -19,9 +19,8 @@ def labelled(spark):
         for n in range(100, 400)
     ]
     marks = [(n, int(n % 5 == 0)) for n, _ in rows] + [(100, 0), (99, None), (None, 1), (777, 1)]
-    return documents(spark, rows + ODD_ROWS), spark.createDataFrame(
-        marks, "doc_id long, toxic int"
-    )
+    labels = spark.createDataFrame(marks, "doc_id long, toxic int")
+    return documents(spark, rows + ODD_ROWS), labels
 
 
 @pytest.fixture(scope="module")
