@@ -14,13 +14,13 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeway.llm import recurrent, word_inputs
 from gaugeway.llm.texts import Words, offsets_of, places_within, text_ranges, whole_text
 from gaugeway.llm.word_inputs import WordInputs
-from gaugeway.operators.ranking import top_per_group
+from gaugeway.plans.reuse import materialize
 from gaugeway.plans.sizing import spread
 from gaugeway.storage import read_text, write_text
 
@@ -220,7 +220,10 @@ def _draw(labelled: DataFrame, training: Training) -> pa.Table:
     """The ``doc_id``, ``lot`` and ``toxic`` of the sample. Copies of a text count once."""
     fitting = labelled.where(F.col("bytes") <= training.sample_bytes)
     different = fitting.groupBy("toxic", "lot", "bytes").agg(F.min("doc_id").alias("doc_id"))
-    first = top_per_group(different, ["toxic"], ["lot"], training.sample_documents)
-    used = F.sum("bytes").over(Window.partitionBy("toxic").orderBy("lot"))
-    taken = first.withColumn("used", used).where(F.col("used") <= training.sample_bytes)
-    return taken.select("doc_id", "lot", "toxic").toArrow()
+    different, drawn = materialize(different), []
+    for label in (False, True):
+        # Each task passes on only its own first few.
+        own = different.where(F.col("toxic") == label)
+        first = own.orderBy("lot").limit(training.sample_documents).toArrow()
+        drawn.append(first.filter(np.cumsum(first["bytes"].to_numpy()) <= training.sample_bytes))
+    return pa.concat_tables(drawn).select(["doc_id", "lot", "toxic"]).combine_chunks()
