@@ -21,6 +21,7 @@ from gaugeway.llm.automaton import TokenAutomaton
 from gaugeway.llm.chunks import Encoder, by_chunks
 from gaugeway.llm.inputs import WORD_BPE_FILE, tokenizer_file
 from gaugeway.llm.lattice import LATTICE_SYMBOLS
+from gaugeway.llm.layout import for_text_work
 from gaugeway.llm.texts import (
     SLICE_BYTES,
     bounded_ranges,
@@ -29,7 +30,6 @@ from gaugeway.llm.texts import (
     text_slices,
     whole_text,
 )
-from gaugeway.plans.sizing import spread
 
 # Byte-level vocabularies show visible Latin-1 bytes as themselves, the others from U+0100 on.
 _SHOWN = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -123,7 +123,7 @@ def encode_documents(docs: DataFrame, codec: BpeCodec, with_decoded: bool = Fals
             decoded = {"decoded": codec.decode(ids)} if with_decoded else {}
             yield pa.record_batch({"doc_id": rows["doc_id"], "ids": ids, **decoded})
 
-    texts = spread(docs.select(F.col("doc_id").cast("long"), whole_text()), "doc_id")
+    texts = for_text_work(docs.select(F.col("doc_id").cast("long"), whole_text()), "doc_id")
     columns = "doc_id long, ids array<int>"
     return texts.mapInArrow(encode, f"{columns}, decoded string" if with_decoded else columns)
 

@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeway.llm.layout import for_text_work
 from gaugeway.llm.texts import (
     SLICE_BYTES,
     Memo,
@@ -100,7 +101,7 @@ def fit_languages(
 
     model = (F.array_position(F.lit(list(sizes)), F.col("lang")) - 1).cast("int")
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(list(sizes.values()))[model]) < sample_per_language
-    sample = spread(labelled.where(drawn).select(model.alias("model"), whole_text()))
+    sample = for_text_work(labelled.where(drawn).select(model.alias("model"), whole_text()))
     tallies = sample.mapInArrow(_count_words, "model int, word string, count long")
     counts = materialize(tallies.groupBy("model", "word").agg(F.sum("count").alias("count")))
     log_weights = fit_piece_weights(spread(counts, "word"), vocabulary, len(sizes), iterations)
@@ -110,7 +111,7 @@ def fit_languages(
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """For each row, repeated or not, its ``doc_id`` and what `LanguageModel.predict` finds."""
-    texts = spread(docs.select("doc_id", "text"), "doc_id")
+    texts = for_text_work(docs.select("doc_id", "text"), "doc_id")
     return texts.select("doc_id", model.predict().alias("found")).select("doc_id", "found.*")
 
 
@@ -129,7 +130,7 @@ def keep_identified(
         return docs.where(has_letter())
     found = model.predict()
     wanted = found["lang_pred"].isin(list(model.languages if languages is None else languages))
-    return spread(docs, "doc_id").where(wanted & (found["score"] >= min_score))
+    return for_text_work(docs, "doc_id").where(wanted & (found["score"] >= min_score))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,4 +1,4 @@
-"""Positions in an order over all rows, found without bringing the rows to one task."""
+"""How rows are laid out over tasks, and their positions in an order that spans all tasks."""
 
 import json
 from collections.abc import Sequence
@@ -6,7 +6,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gaugeway.plans.sizing import shuffle_partitions
+from gaugeway.llm.texts import SLICE_BYTES
+from gaugeway.plans.sizing import shuffle_partitions, spread
+
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def for_text_work(rows: DataFrame, *key: str) -> DataFrame:
+    """`spread` rows whose texts are about to go to Python, and have them go in small batches.
+
+    A batch is held several times over on its way, so Spark's usual 64 MB would cost each core
+    hundreds. A session that has chosen no size keeps that of nearly two slices from here on.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, int(1.9 * SLICE_BYTES))
+    return spread(rows, *key)
 
 
 def with_total_before(

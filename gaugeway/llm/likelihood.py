@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeway.llm.layout import for_text_work
 from gaugeway.llm.texts import (
     SLICE_BYTES,
     Words,
@@ -29,7 +30,6 @@ from gaugeway.llm.texts import (
 from gaugeway.llm.unigrams import PieceVocabulary, fit_piece_weights
 from gaugeway.operators.joins import lookup_join
 from gaugeway.plans.reuse import materialize, materialize_with
-from gaugeway.plans.sizing import spread
 
 # Together these two bound the table that every task receives to about 20 MB.
 FREQUENT_WORDS = 250_000
@@ -64,7 +64,7 @@ def score_documents(
     vocabulary = vocabulary or PieceVocabulary.load()
     is_held_out = F.lit(False) if held_out is None else held_out.eqNullSafe(True)
     texts = docs.select(F.col("doc_id").cast("long"), is_held_out.alias("held_out"), whole_text())
-    texts = spread(texts, "doc_id")
+    texts = for_text_work(texts, "doc_id")
     tallies = texts.mapInArrow(_count_words, "word string, count long")
     counts, training = materialize_with(
         tallies.groupBy("word").agg(F.sum("count").alias("count")),

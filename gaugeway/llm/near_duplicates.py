@@ -26,11 +26,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeway.graph.components import connected_components
+from gaugeway.llm.layout import for_text_work
 from gaugeway.llm.order_minhash import TOLERANCE, OrderMinHash
 from gaugeway.llm.texts import hashed_words, text_slices, whole_text
 from gaugeway.operators.joins import lookup_join
 from gaugeway.plans.reuse import materialize, materialize_with
-from gaugeway.plans.sizing import shuffle_partitions, spread
+from gaugeway.plans.sizing import shuffle_partitions
 
 # A block has about this many texts, or fewer if they exceed `_USUAL_KMERS`.
 BLOCK_TEXTS = 256
@@ -75,7 +76,9 @@ def near_duplicate_links(
 ) -> DataFrame:
     """Pairs of ids, ``src`` and ``dst``, that connect each class; a few per document."""
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), whole_text()).dropna(subset="id")
-    sketches = spread(texts, "id").mapInArrow(partial(_sketch, method), f"{_KEYED}, digest binary")
+    sketches = for_text_work(texts, "id").mapInArrow(
+        partial(_sketch, method), f"{_KEYED}, digest binary"
+    )
     sketches = materialize(sketches)
     firsts = (F.min(name).alias(name) for name in ("id", "kmers", "unusual", "keys"))
     distinct = materialize(sketches.groupBy("digest").agg(F.count("*").alias("copies"), *firsts))

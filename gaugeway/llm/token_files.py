@@ -30,9 +30,9 @@ from tokenizers import Tokenizer
 
 from gaugeway.llm.chunks import library_encoder
 from gaugeway.llm.inputs import WORD_BPE_FILE, tokenizer_file
-from gaugeway.llm.layout import range_ends, range_number
+from gaugeway.llm.layout import for_text_work, range_ends, range_number
 from gaugeway.llm.texts import offsets_of, text_slices, whole_text
-from gaugeway.plans.sizing import shuffle_partitions, spread
+from gaugeway.plans.sizing import shuffle_partitions
 from gaugeway.storage import child, qualified
 
 SEQUENCE_LENGTH = 2048
@@ -110,7 +110,7 @@ def write_token_files(
     ends = range_ends(texts, "doc_id", parts or shuffle_partitions(spark))
     padding = np.full(sequence_length, pad_id, id_type)
     (
-        spread(texts, "doc_id")
+        for_text_work(texts, "doc_id")
         .mapInArrow(partial(_encode, source, id_type.type(end_id)), "doc_id long, ids binary")
         .withColumn("part", range_number("doc_id", ends))
         .repartitionById(max(len(ends), 1), "part")

@@ -18,10 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeway.llm import recurrent, word_inputs
+from gaugeway.llm.layout import for_text_work
 from gaugeway.llm.texts import Words, offsets_of, places_within, text_ranges, whole_text
 from gaugeway.llm.word_inputs import WordInputs
 from gaugeway.plans.reuse import materialize
-from gaugeway.plans.sizing import spread
 from gaugeway.storage import read_text, write_text
 
 WINDOW_WORDS = 32
@@ -153,13 +153,13 @@ def fit_toxicity(
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """For each row, repeated or not, its ``doc_id`` and its `ToxicityModel.score`."""
-    texts = spread(docs.select("doc_id", "text"), "doc_id")
+    texts = for_text_work(docs.select("doc_id", "text"), "doc_id")
     return texts.select("doc_id", model.score().alias("score"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows, unchanged, that score below ``threshold``."""
-    return spread(docs, "doc_id").where(model.score() < threshold)
+    return for_text_work(docs, "doc_id").where(model.score() < threshold)
 
 
 def train(texts: pa.Array, toxic: np.ndarray, training: Training) -> ToxicityModel:

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from gaugeway.llm import texts
-from gaugeway.llm.layout import range_ends, range_number, with_total_before
+from gaugeway.llm.layout import for_text_work, range_ends, range_number, with_total_before
 from gaugeway.llm.word_inputs import WORD_BYTES, read_words
 from tests.support import rows_of
 
@@ -67,6 +67,15 @@ def test_bytes_that_are_no_utf8_are_replaced(spark):
     assert rows_of(broken.select(texts.whole_text())) == [("a�",)]
 
 
+def test_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    rows = spark.range(0, 200, 1, 1).selectExpr("repeat(string(id), 50000) AS text")
+    largest = max(for_text_work(rows).mapInArrow(sizes, "size long").collect())
+    assert texts.SLICE_BYTES < largest["size"] < 2 * texts.SLICE_BYTES
+
+
 def test_totals_run_through_a_hot_group_in_order(spark):
     rows = spark.range(600).selectExpr(
         "id", "id < 500 AS hot", "id % 3 AS tier", "xxhash64(id) AS lot"
