@@ -48,7 +48,8 @@ class Catalog:
             for name, table in ({name: name for name in TABLES} | _SHORT_NAMES).items()
             if table in present
         }
-        if source := self._tables.get("sensor_readings") if readings is None else lambda: readings:
+        source = self._tables.get("sensor_readings") if readings is None else lambda: readings
+        if source:
             with_time = {"event_time": event_time(time_formats)}
             self._tables["readings"] = lambda: source().withColumns(with_time)
             self._tables["alerts"] = lambda: source().where(is_low()).withColumns(with_time)
