@@ -36,7 +36,7 @@ class Words(NamedTuple):
 
     def owners(self) -> np.ndarray:
         """For each word, the number of its text."""
-        return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
+        return np.repeat(np.arange(len(self.bounds) - 1, dtype=np.int32), np.diff(self.bounds))
 
 
 class Memo:

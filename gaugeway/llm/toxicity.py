@@ -165,6 +165,9 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 def train(texts: pa.Array, toxic: np.ndarray, training: Training) -> ToxicityModel:
     """Fit the network on texts that are at hand."""
     words = word_inputs.read_words(texts)
+    # Coded by a dictionary, the words take a quarter of the room.
+    words = Words(words.values.dictionary_encode(), words.bounds)
+    pa.default_memory_pool().release_unused()
     informative = toxic[np.diff(words.bounds) > 0]
     if informative.all() or not informative.any():
         return ToxicityModel(constant=float(informative.any()))

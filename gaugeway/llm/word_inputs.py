@@ -42,7 +42,7 @@ class WordInputs:
     def select(cls, words: texts.Words, labels: np.ndarray) -> tuple["WordInputs", np.ndarray]:
         """Choose from labelled texts. Also returns each row's evidence for the label 1."""
         distinct, places = words.distinct()
-        owners, present = np.divmod(_at_most(1, words.owners() << 32 | places), 1 << 32)
+        owners, present = _pairs(words.owners(), places, copies=1)
         # A feature is telling if it at least doubles the odds. Up to two words of a text count.
         usual = max(labels.mean(), labels[owners].mean())
         share = 2 * usual / (1 + usual)
@@ -50,8 +50,9 @@ class WordInputs:
         chosen = dict.fromkeys(texts.hash_strings(distinct.take(common)).tolist(), 0.0)
         for hashes in _feature_hashes(distinct):
             numbers, features = pd.factorize(hashes)
-            holders, held = np.divmod(_at_most(2, owners << 32 | numbers[present]), 1 << 32)
-            evidence = _evidence(np.bincount(held, labels[holders]), np.bincount(held), share)
+            holders, held = _pairs(owners, numbers.astype(np.int32)[present], copies=2)
+            positives = np.bincount(held[labels[holders]], minlength=len(features))
+            evidence = _evidence(positives, np.bincount(held), share)
             best = np.argsort(-evidence, kind="stable")[:_TELLING_PER_KIND]
             best = best[(evidence[best] >= _LEAST_EVIDENCE) & (features[best] != 0)]
             chosen |= zip(features[best].tolist(), evidence[best])
@@ -71,6 +72,13 @@ class WordInputs:
 
 def read_words(documents: pa.Array) -> texts.Words:
     """The documents' runs of letters, in pieces of at most `WORD_BYTES`."""
+    parts = [_read_words(documents[rows]) for rows in texts.text_ranges(documents, 1 << 20)]
+    values = pa.chunked_array([part.values for part in parts], pa.large_string()).combine_chunks()
+    counts = np.concatenate([np.empty(0, int), *(np.diff(part.bounds) for part in parts)])
+    return texts.Words(values, texts.offsets_of(counts))
+
+
+def _read_words(documents: pa.Array) -> texts.Words:
     words = texts.letter_words(documents)
     data, offsets = texts.raw_bytes(words.values)
     long = np.flatnonzero(np.diff(offsets) > WORD_BYTES)
@@ -116,6 +124,10 @@ def _evidence(positives: np.ndarray, totals: np.ndarray, share: float) -> np.nda
     return 2 * totals * (rate * np.log(rate / share) + against)
 
 
-def _at_most(copies: int, values: np.ndarray) -> np.ndarray:
-    values.sort()
-    return np.delete(values, np.flatnonzero(values[copies:] == values[:-copies]))
+def _pairs(owners: np.ndarray, items: np.ndarray, copies: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of an owner and an item, with no more than ``copies`` of each."""
+    packed = np.stack([owners, items], axis=1, dtype=np.int32).view(np.int64).ravel()
+    packed.sort()
+    kept = np.ones(len(packed), bool)
+    kept[copies:] = packed[copies:] != packed[:-copies]
+    return tuple(packed[kept].view(np.int32).reshape(-1, 2).T)
