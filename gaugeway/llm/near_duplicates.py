@@ -10,7 +10,8 @@ others are *strays*, and their circles are finished exactly, without a cap:
 
 1. The members are keyed again by their rarest k-mers, one of which near duplicates must share
    (the prefix filter), and go through the same steps. Texts with just a common passage part here.
-2. Any text that is still a stray meets all members of its circle, tile by tile.
+2. If strays remain, all links so far are joined into classes, which unites a group even if its
+   pivot was ill chosen. Texts outside their circle's largest class meet all its members, in tiles.
 """
 
 import hashlib
@@ -83,30 +84,33 @@ def near_duplicate_links(
     firsts = (F.min(name).alias(name) for name in ("id", "kmers", "unusual", "keys"))
     distinct = materialize(sketches.groupBy("digest").agg(F.count("*").alias("copies"), *firsts))
     originals = distinct.where("copies > 1").selectExpr("digest", "id AS label")
-    found = [lookup_join(sketches.select("digest", "id"), originals, ["digest"])]
-    found += _link_candidates(distinct, texts, method, block_texts)
-    links = reduce(DataFrame.union, (rows.selectExpr("id src", "label dst") for rows in found))
-    return materialize(links.where("src != dst"))
+    copies = _as_links(lookup_join(sketches.select("digest", "id"), originals, ["digest"]))
+    return materialize(copies.union(_link_candidates(distinct, texts, method, block_texts)))
+
+
+def _as_links(labelled: DataFrame) -> DataFrame:
+    return labelled.where("id != label").selectExpr("id AS src", "label AS dst")
 
 
 def _link_candidates(
     keyed: DataFrame, texts: DataFrame, method: OrderMinHash, block_texts: int
-) -> Iterator[DataFrame]:
-    """Tables in which each ``id`` has the ``label`` of a text that it is linked to."""
+) -> DataFrame:
+    # The share of a block that a text takes up.
     room = F.least(F.greatest("kmers", F.lit(_USUAL_KMERS)) / _USUAL_KMERS / block_texts, F.lit(1))
-    can_match, worth_rekeying = F.lit(True), math.inf
+    passes, can_match, worth_rekeying = [], F.lit(True), math.inf
     while True:
         # Only a pivot has many rows here, one per block, and adaptive execution splits those.
-        blocks = _in_blocks(_circles(keyed, room, can_match), room).join(texts, "id")
+        blocks = _in_blocks(_circles(keyed, room, can_match), room, len(passes)).join(texts, "id")
         compared = _compare(blocks.withColumn("label", F.col("id")), method)
         compared, found = materialize_with(compared, strays=F.count_if("stray"))
-        yield compared
+        passes.append(compared)
+        links, divided = _as_links(reduce(DataFrame.union, passes)), compared.dropna(subset="text")
         if not found["strays"]:
-            return
-        crowd = _unfinished(compared.dropna(subset="text"), room)
+            return links
         if found["strays"] >= worth_rekeying:
-            yield _compare_strays(crowd, method)
-            return
+            return links.union(_as_links(_compare_in_tiles(divided, links, room, method)))
+        unfinished = materialize(compared.where("stray").select("pivot").distinct())
+        crowd = materialize(lookup_join(divided, unfinished, ["pivot"]))
         frequent = _frequent_kmers(crowd, method)
         # A full list left some out, and they get their turn as long as the strays become fewer.
         worth_rekeying = found["strays"] if len(frequent) == _LISTED_KMERS else 0
@@ -135,12 +139,12 @@ def _circles(keyed: DataFrame, room: Column, can_match: Column) -> DataFrame:
     return shared.where(can_match).select("pivot", "shards", "id", "kmers")
 
 
-def _in_blocks(circles: DataFrame, room: Column) -> DataFrame:
+def _in_blocks(circles: DataFrame, room: Column, draw: int) -> DataFrame:
     """Cut each shard of a circle into as many blocks as it turns out to need."""
 
     def places(count: str) -> Column:
         is_pivot = F.col("id") == F.col("pivot")
-        return F.explode(F.when(is_pivot, _all_of(count)).otherwise(_one_of(count)))
+        return F.explode(F.when(is_pivot, _all_of(count)).otherwise(_one_of(count, draw)))
 
     shard = ["pivot", "shards", "shard"]
     return (
@@ -153,15 +157,6 @@ def _in_blocks(circles: DataFrame, room: Column) -> DataFrame:
     )
 
 
-def _unfinished(divided: DataFrame, room: Column) -> DataFrame:
-    """The members of circles with strays, and how many blocks the strays and all of them need."""
-    grids = divided.groupBy("pivot").agg(
-        F.ceil(F.sum(F.when(F.col("stray"), room))).alias("down"),
-        F.ceil(F.sum(room)).alias("across"),
-    )
-    return materialize(lookup_join(divided, materialize(grids.where("down > 0")), ["pivot"]))
-
-
 def _frequent_kmers(crowd: DataFrame, method: OrderMinHash) -> pd.Index:
     """K-mers that many members of a circle have, the most frequent last."""
     tallies = crowd.select("text").mapInArrow(partial(_tally, method), "kmer long, texts long")
@@ -170,19 +165,31 @@ def _frequent_kmers(crowd: DataFrame, method: OrderMinHash) -> pd.Index:
     return pd.Index(listed["kmer"].to_numpy()[::-1])
 
 
-def _compare_strays(crowd: DataFrame, method: OrderMinHash) -> DataFrame:
+def _compare_in_tiles(
+    divided: DataFrame, links: DataFrame, room: Column, method: OrderMinHash
+) -> DataFrame:
+    """Compare all members of a circle with those that ``links`` leave outside its largest class."""
+
     def in_tiles(members: DataFrame, rows: Column, columns: Column) -> DataFrame:
         return members.withColumn("row", F.explode(rows)).withColumn("column", F.explode(columns))
 
-    seeking = in_tiles(crowd.where("stray"), _one_of("down"), _all_of("across"))
+    classed = divided.join(connected_components(links), "id", "left")
+    classed = materialize(classed.withColumn("label", F.coalesce("component_id", "id")))
+    classes = classed.groupBy("pivot", "label").agg(F.sum(room).alias("room"))
+    grids = classes.groupBy("pivot").agg(
+        F.max_by("label", F.struct("room", "label")).alias("largest"),
+        F.ceil(F.sum("room") - F.max("room")).alias("down"),
+        F.ceil(F.sum("room")).alias("across"),
+    )
+    crowd = lookup_join(classed, materialize(grids.where("down > 0")), ["pivot"])
+    seeking = in_tiles(crowd.where("label != largest"), _one_of("down"), _all_of("across"))
     tiles = seeking.union(in_tiles(crowd, _all_of("down"), _one_of("across")))
-    block, label = F.struct("pivot", "row", "column"), F.expr("if(stray, label, pivot)")
-    tiles = tiles.withColumns({"block": block, "label": label, "divided": F.lit(False)})
-    return _compare(tiles, method)
+    tile = F.struct("pivot", "row", "column")
+    return _compare(tiles.withColumns({"block": tile, "divided": F.lit(False)}), method)
 
 
-def _one_of(count: str) -> Column:
-    return F.array(F.pmod(F.xxhash64("id", "pivot", F.lit(count)), count))
+def _one_of(count: str, draw: int = 0) -> Column:
+    return F.array(F.pmod(F.xxhash64("id", "pivot", F.lit(f"{count}:{draw}")), count))
 
 
 def _all_of(count: str) -> Column:

@@ -13,6 +13,7 @@ from gaugeway.llm import near_duplicates, queries
 from gaugeway.llm.alignment import within_edits
 from gaugeway.llm.order_minhash import OrderMinHash
 from gaugeway.llm.texts import hashed_words
+from gaugeway.plans.reuse import materialize
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose, stored_rows
 
 SEQUENCES = st.lists(st.integers(0, 2), max_size=14)
@@ -74,7 +75,30 @@ def test_the_sample_has_the_classes_of_all_pairs(spark, sample_dir):
     assert rows == [(n, label, sizes[label], n == label) for n, label in sorted(expected.items())]
 
 
-def test_crowded_buckets_lose_no_link(spark, monkeypatch):
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """How many texts each comparison in tiles was given."""
+    counts, compare = [], near_duplicates._compare_in_tiles
+
+    def counting(*arguments):
+        compared = materialize(compare(*arguments))
+        counts.append(compared.count())
+        return compared
+
+    monkeypatch.setattr(near_duplicates, "_compare_in_tiles", counting)
+    return counts
+
+
+def test_an_excerpt_as_pivot_does_not_make_a_large_group_quadratic(spark, tile_rows):
+    original = prose(1, 200)
+    texts = [" ".join(original.split()[:145]), *(f"{original} tail{n}" for n in range(1200))]
+    docs = documents(spark, list(enumerate(texts)))
+    found = near_duplicates.near_duplicate_classes(docs, block_texts=16).collect()
+    assert Counter(row.class_id for row in found) == {0: 1, 1: 1200}
+    assert sum(tile_rows) < 5 * len(texts)
+
+
+def test_crowded_buckets_lose_no_link(spark, tile_rows):
     original, passage = prose(1, 150), prose(2, 80)
     texts = [original] * 60 + [edited(original, 1 + n % 9, n) for n in range(90)]
     texts += [f"{prose(100 + n, 3 + n)} {passage}" for n in range(60)]
@@ -82,16 +106,12 @@ def test_crowded_buckets_lose_no_link(spark, monkeypatch):
     texts += itertools.accumulate(
         range(15), lambda text, n: edited(text, 3, 900 + n), initial=original
     )
-    tiled, compare_strays = [], near_duplicates._compare_strays
-    monkeypatch.setattr(
-        near_duplicates, "_compare_strays", lambda *a: tiled.append(1) or compare_strays(*a)
-    )
     docs = documents(spark, list(enumerate(texts)))
     found = near_duplicates.near_duplicate_classes(docs, block_texts=4).collect()
     assert {row.doc_id: row.class_id for row in found} == classes_of_all_pairs(
         dict(enumerate(texts))
     )
-    assert tiled
+    assert sum(tile_rows) > 0
 
 
 def test_one_of_each_odd_group_stays_unchanged(spark):
