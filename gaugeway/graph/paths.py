@@ -15,6 +15,9 @@ from gaugeway.plans.sizing import shuffle_partitions
 # A search that is still going after this many stored states is crawling along long chains.
 STATES_BEFORE_SHORTCUTS = 8
 
+# A frontier is thin if it holds less than this share of the known paths.
+THIN_FRONTIER = 0.02
+
 
 def relax(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """The least ``cost``, and then fewest ``legs``, at which each ``origin`` reaches each ``id``.
@@ -32,20 +35,35 @@ def relax(seeds: DataFrame, edges: DataFrame) -> DataFrame:
         "id", "origin", "bigint(cost) AS cost", "0 AS legs", "true AS improved"
     )
     hops = edges.selectExpr("src", "dst", "bigint(weight) AS weight", "1 AS hops")
-    trail = StateTrail()
+    trail, is_thin = StateTrail(), False
     with ExitStack() as prepared:
         follow = prepared.enter_context(prepare(hops))
         for stored_states in count(1):
-            for _ in range(STEPS_PER_STATE):
-                state = _one_hop_further(state, follow)
-            state, found = trail.advance(state, improved=F.count_if("improved"))
+            state = _some_hops_further(state, follow, frontier_only=is_thin)
+            state, found = trail.advance(state, improved=F.count_if("improved"), known=F.count("*"))
             if not found["improved"]:
                 return state.drop("improved")
+            is_thin = found["improved"] < THIN_FRONTIER * found["known"]
             if stored_states == STATES_BEFORE_SHORTCUTS:
                 prepared.close()
                 follow = prepared.enter_context(prepare(with_shortcuts(hops)))
 
 
+def _some_hops_further(
+    state: DataFrame, follow: Callable[[DataFrame], DataFrame], frontier_only: bool
+) -> DataFrame:
+    """The next state to store. With ``frontier_only``, resting paths compete in the last hop alone.
+
+    That spares them a shuffle per hop. In return the frontier may stray over known ground until
+    then, which is cheap only while it is thin. The paths found are the same either way.
+    """
+    rests = ~F.col("improved") if frontier_only else F.lit(False)
+    moving = state.where(~rests)
+    for _ in range(STEPS_PER_STATE - 1):
+        moving = _one_hop_further(moving, follow)
+    return _one_hop_further(moving.unionByName(state.where(rests)), follow)
+
+
 def _one_hop_further(state: DataFrame, follow: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Let each known path compete with the offers of the vertices that just improved.
 

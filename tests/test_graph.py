@@ -107,6 +107,26 @@ def test_shortcuts_change_no_path(spark, monkeypatch):
     assert rows_of(paths.miles_from_hub(edge_frame(spark, edges))) == expected_miles(edges)
 
 
+def test_a_thin_frontier_moves_on_without_the_resting_paths(spark, monkeypatch):
+    regrouped, hop = [], paths._one_hop_further
+
+    def counted(state, follow):
+        regrouped.append(state.count())
+        return hop(state, follow)
+
+    monkeypatch.setattr(paths, "_one_hop_further", counted)
+    edges = [(0, spoke, 1) for spoke in range(1, 501)] + [(n, n + 1, 1) for n in range(500, 509)]
+    assert rows_of(paths.miles_from_hub(edge_frame(spark, edges))) == expected_miles(edges)
+    assert [rows > 500 for rows in regrouped[4:]] == [False, False, False, True] * 2
+
+
+def test_a_frontier_that_strays_over_known_ground_changes_no_path(spark, monkeypatch, as_if_large):
+    monkeypatch.setattr(paths, "THIN_FRONTIER", 2)
+    chance = random.Random(7)
+    edges = [(n, n + step, chance.randrange(6)) for n in range(30) for step in (-2, -1, 1, 3)]
+    assert rows_of(paths.miles_from_hub(edge_frame(spark, edges))) == expected_miles(edges)
+
+
 def test_a_long_ordered_chain_contracts_in_few_steps(spark, steps):
     edges = [(vertex, vertex + 1, 1) for vertex in range(3000)]
     with configured(spark, {TASK_EDGES_SETTING: "1"}):
