@@ -79,14 +79,20 @@ def score_toxicity(spark: SparkSession, documents: str, model: str, output: str)
 
 
 def identify_languages(
-    spark: SparkSession, documents: str, examples: str, output: str, pieces: str | None = None
+    spark: SparkSession,
+    documents: str,
+    examples: str,
+    output: str,
+    pieces: str | None = None,
+    unlearnt_odds: float = language.UNLEARNT_ODDS,
 ) -> JobOutput:
-    """Learn from ``examples`` that have a ``lang``, and write the documents' ``languages``."""
+    """Learn from ``examples`` that have a ``lang``, and write the documents' ``languages``.
+
+    A document in none of the examples' languages scores near 0, unless ``unlearnt_odds`` is 0.
+    """
     model = language.fit_languages(spark.read.parquet(examples), PieceVocabulary.load(pieces))
-    out = JobOutput(spark, output)
-    found = out.write(
-        "languages", language.identify_languages(spark.read.parquet(documents), model)
-    )
+    out, docs = JobOutput(spark, output), spark.read.parquet(documents)
+    found = out.write("languages", language.identify_languages(docs, model, unlearnt_odds))
     return out.report(documents=dict(sorted(found.groupBy("lang_pred").count().collect())))
 
 

@@ -1,9 +1,11 @@
 """Language identification by unigram models that sum over all segmentations.
 
 Each language has its own probabilities for the pieces of one public vocabulary. A text goes to
-the language under which its words are likeliest.
+the language under which its words are likeliest. The vocabulary's own scores stand for all the
+languages that were not learnt, so that a filter can reject a text that fits none of the others.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -32,6 +34,9 @@ UNDETERMINED = "und"
 # Bounds the model that every task receives, which has languages x pieces numbers.
 MAX_LANGUAGES = 256
 
+# The odds that a filter gives a text, before reading it, of being in no learnt language.
+UNLEARNT_ODDS = 1e-3
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -42,11 +47,14 @@ class LanguageModel:
     log_shares: np.ndarray
     log_weights: np.ndarray
 
-    def predict(self, text: str | Column = "text") -> Column:
+    def predict(self, text: str | Column = "text", unlearnt_odds: float = 0.0) -> Column:
         """A struct of the likeliest language, ``lang_pred``, and its probability, ``score``.
 
         Ties go to the first language in code point order. A text that is null or has no letter
         is ``und`` with score 0, and so is any text if no language was learnt.
+
+        A text in another language gets the nearest learnt one. Its score is near 0 if the prior
+        ``unlearnt_odds`` allow for such texts; by default only learnt languages compete.
         """
         unknown = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
         if not self.languages:
@@ -57,22 +65,26 @@ class LanguageModel:
             word_scores = Memo(self._word_scores)
             for texts in batches:
                 for rows in text_ranges(texts, SLICE_BYTES // (1 + len(self.languages) // 16)):
-                    yield self._likeliest(texts[rows], word_scores)
+                    yield self._likeliest(texts[rows], word_scores, unlearnt_odds)
 
         return F.when(has_letter(text), likeliest(whole_text(text))).otherwise(unknown)
 
     def _word_scores(self, words: pa.Array) -> pa.Array:
-        scores = self.vocabulary.log_probabilities(words, self.log_weights)
-        return pa.FixedSizeListArray.from_arrays(pa.array(scores.ravel()), len(self.languages))
+        """Each word's log probability in every language, and last in an unlearnt one."""
+        models = np.vstack([self.log_weights, self.vocabulary.foreign_weights()])
+        scores = self.vocabulary.log_probabilities(words, models)
+        return pa.FixedSizeListArray.from_arrays(pa.array(scores.ravel()), len(models))
 
-    def _likeliest(self, texts: pa.Array, word_scores: Memo) -> pa.Array:
+    def _likeliest(self, texts: pa.Array, word_scores: Memo, unlearnt_odds: float) -> pa.Array:
         words = letter_words(texts)
         distinct, places = words.distinct()
-        by_language = word_scores(distinct).flatten().to_numpy().reshape(-1, len(self.languages)).T
-        sums = [segment_sums(scores[places], words.bounds) for scores in by_language]
-        joint = np.column_stack(sums) + self.log_shares
-        certainty = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-        best = pa.array(self.languages).take(joint.argmax(axis=1))
+        priors = np.append(self.log_shares, math.log(unlearnt_odds) if unlearnt_odds else -math.inf)
+        by_model = word_scores(distinct).flatten().to_numpy().reshape(-1, len(priors)).T
+        sums = [segment_sums(scores[places], words.bounds) for scores in by_model]
+        joint = np.column_stack(sums) + priors
+        learnt = joint[:, :-1]
+        certainty = np.exp(learnt.max(axis=1) - np.logaddexp.reduce(joint, axis=1))
+        best = pa.array(self.languages).take(learnt.argmax(axis=1))
         return pa.StructArray.from_arrays([best, certainty], ["lang_pred", "score"])
 
 
@@ -109,10 +121,13 @@ def fit_languages(
     return LanguageModel(vocabulary, list(sizes), np.log(shares), log_weights)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, unlearnt_odds: float = 0.0
+) -> DataFrame:
     """For each row, repeated or not, its ``doc_id`` and what `LanguageModel.predict` finds."""
     texts = for_text_work(docs.select("doc_id", "text"), "doc_id")
-    return texts.select("doc_id", model.predict().alias("found")).select("doc_id", "found.*")
+    found = model.predict(unlearnt_odds=unlearnt_odds)
+    return texts.select("doc_id", found.alias("found")).select("doc_id", "found.*")
 
 
 def keep_identified(
@@ -120,15 +135,16 @@ def keep_identified(
     model: LanguageModel,
     min_score: float = 0.65,
     languages: Sequence[str] | None = None,
+    unlearnt_odds: float = UNLEARNT_ODDS,
 ) -> DataFrame:
     """The rows, unchanged, that are in one of ``languages`` with at least ``min_score``.
 
-    By default any learnt language will do. A model that learnt none rejects only the texts
-    without a letter.
+    By default any learnt language will do, and texts that fit none of them are rejected. A
+    model that learnt none rejects only the texts without a letter.
     """
     if not model.languages:
         return docs.where(has_letter())
-    found = model.predict()
+    found = model.predict(unlearnt_odds=unlearnt_odds)
     wanted = found["lang_pred"].isin(list(model.languages if languages is None else languages))
     return for_text_work(docs, "doc_id").where(wanted & (found["score"] >= min_score))
 

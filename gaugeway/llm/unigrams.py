@@ -59,6 +59,15 @@ class PieceVocabulary:
         pieces = (model.id_to_piece(n).replace("▁", " ") for n in ids)
         return cls.from_scores(dict(zip(pieces, scores)))
 
+    def foreign_weights(self) -> np.ndarray:
+        """The prior for text in an unknown language: the lone space is as likely as any piece.
+
+        Vocabularies may rank it last, but it begins every word of a script that they hardly cover.
+        """
+        logs = self.log_prior.copy()
+        logs[ord(" ")] = logs.max()
+        return logs - np.logaddexp.reduce(logs)
+
     def lattice(self, words: pa.Array) -> Lattice:
         data, offsets = raw_bytes(words)
         leading = np.where(np.diff(offsets) > 0, ord(" "), _END_SYMBOL)

@@ -39,6 +39,18 @@ def test_the_whole_text_decides_and_the_given_language_does_not(spark, model):
     assert all(0.9 < row.score <= 1 for row in found)
 
 
+def test_other_languages_score_low_and_are_rejected_but_a_quotation_is_not(spark, model):
+    foreign = [
+        "Η ομίχλη σκέπασε το λιμάνι και τα πλοία έμειναν δεμένα",
+        "霧が港を覆い、船はすべて岸につながれたままだった",
+        "Kabut menutupi pelabuhan dan semua kapal tetap ditambatkan",
+    ]
+    docs = documents(spark, list(enumerate([*foreign, f"{prose(9, 200)} {foreign[2]}"])))
+    found = sorted(language.identify_languages(docs, model, language.UNLEARNT_ODDS).collect())
+    assert all(row.lang_pred in SYLLABLES and row.score < 0.01 for row in found[:3])
+    assert [row.doc_id for row in language.keep_identified(docs, model).collect()] == [3]
+
+
 def test_exactly_the_texts_without_letters_are_undetermined(spark, model):
     rows = documents(spark, ODD_ROWS).select("text", model.predict()).collect()
     assert len(rows) == len(ODD_ROWS)
