@@ -1,7 +1,8 @@
 """From uneven readings to a regular series per pump.
 
 Readings are reduced to one row per pump and slot first, and windows cover one pump-day and its
-margins. So no task sorts more than a day's slots of a pump, however much that pump reports.
+margins. So no window holds more than a day's slots of a pump, however much that pump reports.
+The slots are sorted once, before they are widened by their neighbours and the gaps are filled.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -42,30 +43,46 @@ def resample(
     slots = (
         timed(readings.where(F.isnotnull("resid")))
         .groupBy("resid", F.floor(F.unix_seconds("event_time") / seconds).alias("slot"))
-        .agg(F.struct(F.count("*").alias("readings"), *means).alias("own"))
+        .agg(F.count("*").alias("readings"), *means)
         .withColumn("stretch", F.explode(stretches))
     )
     in_order = Window.partitionBy("resid", "stretch").orderBy("slot")
-    to_next = F.lead("slot").over(in_order) - slot
+    neighbours = {"to_next": F.lead("slot").over(in_order) - slot}
+    for name in MEASURES:
+        neighbours |= _nearest_known(name, in_order)
+    step, to_next = F.col("step"), F.col("to_next")
+    empty_after = F.when(to_next <= reach, to_next - 1).otherwise(0)
     regular = (
-        slots.withColumn("empty_after", F.when(to_next <= reach, to_next - 1).otherwise(0))
-        .withColumn("step", F.explode(F.sequence(F.lit(0), "empty_after")))
-        .withColumns({"slot": slot + F.col("step"), "own": F.expr("if(step = 0, own, NULL)")})
-        .select("resid", "stretch", "slot", "own.*")
+        slots.withColumns(neighbours)
+        .withColumn("step", F.explode(F.sequence(F.lit(0), empty_after)))
+        .withColumn("slot", slot + step)
+        .withColumns({name: F.when(step == 0, F.col(name)) for name in ("readings", *MEASURES)})
     )
-    filled = regular.withColumns({name: _interpolated(name, in_order, reach) for name in MEASURES})
-    return filled.where(F.col("stretch") == stretch_of(slot)).select(
+    return regular.where(F.col("stretch") == stretch_of(slot)).select(
         "resid",
         F.timestamp_seconds(slot * seconds).alias("slot_start"),
         F.zeroifnull("readings").alias("readings"),
-        *MEASURES,
+        *(_interpolated(name, reach).alias(name) for name in MEASURES),
     )
 
 
-def _interpolated(measure: str, in_order: WindowSpec, reach: int) -> Column:
-    known = F.when(F.isnotnull(measure), F.struct("slot", F.col(measure).alias("value")))
-    nearest = F.last(known, ignorenulls=True)
-    before, after = nearest.over(in_order), nearest.over(in_order.orderBy(F.desc("slot")))
-    span = after["slot"] - before["slot"]
-    rise = F.try_divide((after["value"] - before["value"]) * (F.col("slot") - before["slot"]), span)
-    return F.coalesce(measure, F.when(span <= reach, before["value"] + rise))
+def _nearest_known(measure: str, in_order: WindowSpec) -> dict[str, Column]:
+    """Value and slot of the measure's last mean up to this slot, and of its first one after it.
+
+    They also hold for the empty slots that follow this one.
+    """
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = {measure: measure, f"{measure}_slot": f"if({measure} IS NULL, NULL, slot)"}
+    nearest = {}
+    for name, value in known.items():
+        nearest[f"{name}_before"] = F.last(F.expr(value), ignorenulls=True).over(so_far)
+        nearest[f"{name}_after"] = F.expr(f"lead({value}) IGNORE NULLS").over(in_order)
+    return nearest
+
+
+def _interpolated(measure: str, reach: int) -> Column:
+    before, after = F.col(f"{measure}_before"), F.col(f"{measure}_after")
+    start = F.col(f"{measure}_slot_before")
+    span = F.col(f"{measure}_slot_after") - start
+    rise = F.try_divide((after - before) * (F.col("slot") - start), span)
+    return F.coalesce(measure, F.when(span <= reach, before + rise))

@@ -9,6 +9,7 @@ from gaugeway.delays import queries as delays
 from gaugeway.delays.lines import EXAMPLE
 from gaugeway.pumps import queries as pumps
 from gaugeway.pumps.readings import parse_readings, timed
+from gaugeway.pumps.resampling import resample
 from gaugeway.ratings import queries as ratings
 from gaugeway.routes import queries as routes
 from gaugeway.sources.records import parse_csv, parse_delimited
@@ -114,3 +115,9 @@ def test_parsing_generates_code_that_the_jvm_compiles(spark, sample_dir, capsys,
 def test_splitting_the_ratings_shuffles_nothing(plan_of):
     steps = operators(plan_of(ratings.ratings_train_test_split))
     assert (steps.count("Scan"), steps.count("Exchange")) == (1, 0)
+
+
+def test_resampling_sorts_the_slots_once_for_all_measures(spark, awkward_dir, plan_of):
+    series = resample(read_table(spark, awkward_dir, "sensor_readings"))
+    steps = operators(plan_of(lambda *_: series))
+    assert (steps.count("Sort"), steps.count("Window")) == (1, 1)
