@@ -16,13 +16,17 @@ DIALECT = {"sep": ",", "header": "false", "escape": '"'}
 
 # Exports keep spaces and line breaks inside values, and write null as nothing and empty
 # text as "". The reader tells the two apart only if its null marker is not the empty text.
-EXPORT_OPTIONS = {
+_EXPORT_DIALECT = {
     **DIALECT,
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_IMPORT_OPTIONS = {**EXPORT_OPTIONS, "multiLine": "true", "nullValue": "\0null\0"}
+_IMPORT_OPTIONS = {**_EXPORT_DIALECT, "multiLine": "true", "nullValue": "\0null\0"}
+
+# A file whose values may hold line breaks is read whole by one task, so an export goes on in a
+# new file after this many records.
+EXPORT_OPTIONS = {**_EXPORT_DIALECT, "maxRecordsPerFile": "250000"}
 
 
 def read_csv(

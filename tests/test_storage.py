@@ -11,7 +11,9 @@ from gaugeway import storage
 from gaugeway.operators.measures import Fold
 from gaugeway.plans.concurrency import side_by_side
 from gaugeway.plans.reuse import StateTrail, cached, materialize
+from gaugeway.session import configured
 from gaugeway.sinks import versioned
+from gaugeway.sinks.batches import BatchTable
 from gaugeway.sinks.versioned import VersionedTable, by_bucket, by_day
 from tests.support import rows_of
 
@@ -87,6 +89,17 @@ def test_a_cache_ends_with_its_block(spark):
     assert not rows.storageLevel.useDisk
 
 
+def test_a_large_csv_export_of_one_task_is_read_back_by_several(spark, tmp_path):
+    rows = spark.range(600_000, numPartitions=1).withColumn("note", F.lit("two\nlines"))
+    table = BatchTable(spark, str(tmp_path), as_csv=True)
+    table.write(0, rows)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        stored = table.read(rows.schema)
+        shares = [count for _, count in stored.groupBy(F.spark_partition_id()).count().collect()]
+    assert sorted(shares) == [100_000, 250_000, 250_000]
+    assert stored.exceptAll(rows).isEmpty()
+
+
 class TestVersionedTable:
     @pytest.fixture
     def open_table(self, spark, tmp_path):
