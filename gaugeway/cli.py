@@ -85,7 +85,9 @@ JOBS: dict[str, Callable] = {
 
 
 def _parameters(target: Callable) -> list[inspect.Parameter]:
-    return [p for p in inspect.signature(target).parameters.values() if p.name != "spark"]
+    """Keyword-only parameters shape what a job returns, which the command line does not show."""
+    parameters = inspect.signature(target).parameters.values()
+    return [p for p in parameters if p.name != "spark" and p.kind is not p.KEYWORD_ONLY]
 
 
 def _declare(parser: argparse.ArgumentParser, target: Callable) -> None:

@@ -62,11 +62,16 @@ def with_time_formats(readings: DataFrame, time_formats: str) -> DataFrame:
     return with_column_once(readings, "event_time", event_time(time_formats))
 
 
+def with_event_time(readings: DataFrame) -> DataFrame:
+    """All readings, with an ``event_time`` that may be null. If they bring one, it is used."""
+    if "event_time" in readings.columns:
+        return readings
+    return with_column_once(readings, "event_time", event_time())
+
+
 def timed(readings: DataFrame) -> DataFrame:
     """The readings that have an event time, as ``event_time``. If they bring one, it is used."""
-    if "event_time" not in readings.columns:
-        readings = with_column_once(readings, "event_time", event_time())
-    return readings.where(F.isnotnull("event_time"))
+    return with_event_time(readings).where(F.isnotnull("event_time"))
 
 
 def pressure_timeline(readings: DataFrame) -> DataFrame:

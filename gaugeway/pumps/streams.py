@@ -24,6 +24,7 @@ from gaugeway.pumps.readings import (
     parse_readings,
     stream_readings,
     timed,
+    with_event_time,
     with_time_formats,
 )
 from gaugeway.sinks.versioned import BUCKETS, by_bucket, by_day
@@ -156,28 +157,34 @@ def all_reports(
     feed: Feed = Feed(),
     events: EventWindows = EventWindows(),
     psi: PsiWindows = PsiWindows(),
+    *,
+    ordered: bool = True,
 ) -> Tables:
-    """Keep the monitor's three outputs, both window reports and the window archive up to date."""
-    stream = stream_readings(spark, readings, pace.files_per_batch, feed)
+    """Keep the monitor's three outputs, both window reports and the window archive up to date.
+
+    A caller that only sums the returned reports up does not need them ``ordered`` by window.
+    """
+    stream = with_event_time(stream_readings(spark, readings, pace.files_per_batch, feed))
     job = StreamJob(spark, output, pace)
     _add_monitor(job, stream, vendors, maintenance, threshold)
     _add_event_counts(job, stream, events)
     _add_psi_stats(job, stream, psi)
     _add_archive(job, stream, events, lateness_seconds)
-    return job.run()
+    return job.run(ordered)
 
 
 def pump_overview(tables: Tables) -> DataFrame:
     """Per pump, how much each output of `all_reports` holds, and the means of its means."""
     shown = {
-        "daily_stats": ["1L AS day_rows", "avg_psi AS day_psi"],
-        "alerts": ["1L AS alert_rows"],
-        "alerts_with_history": ["1L AS enriched_rows"],
-        "psi_stats": ["1L AS psi_windows", "avg_psi AS window_psi"],
-        "event_counts": ["total_events"],
-        "closed_windows": ["total_events AS archived_events"],
+        "daily_stats": ["count(*) AS day_rows", "avg(avg_psi) AS day_psi"],
+        "alerts": ["count(*) AS alert_rows"],
+        "alerts_with_history": ["count(*) AS enriched_rows"],
+        "psi_stats": ["count(*) AS psi_windows", "avg(avg_psi) AS window_psi"],
+        "event_counts": ["sum(total_events) AS total_events"],
+        "closed_windows": ["sum(total_events) AS archived_events"],
     }
-    parts = [tables[name].selectExpr("resid", *columns) for name, columns in shown.items()]
+    # Each output shrinks to a row per pump before it is padded with the others' columns.
+    parts = [tables[name].groupBy("resid").agg(*map(F.expr, own)) for name, own in shown.items()]
     rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
     return rows.groupBy("resid").agg(
         *(
@@ -404,4 +411,4 @@ def _add_psi_stats(job: StreamJob, readings: DataFrame, psi: PsiWindows) -> None
 
 def _add_archive(job: StreamJob, readings: DataFrame, events: EventWindows, seconds: int) -> None:
     counts = statistics.window_event_counts(readings, events.windows, f"{seconds} seconds")
-    job.append_csv("closed_windows", counts)
+    job.append_csv("closed_windows", counts, state_expires=True)

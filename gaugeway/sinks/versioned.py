@@ -12,6 +12,8 @@ layers, only logarithmically often in the number of changes. One writer at a tim
 import json
 import time
 from collections.abc import Callable, Iterable, Sequence
+from functools import partial
+from operator import itemgetter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -101,17 +103,20 @@ class VersionedTable:
         """Whether this change is in the table already. Changes come in ascending order."""
         return self.version is not None and version <= self.version
 
-    def read(self, schema: StructType | str | None = None) -> DataFrame:
-        """The current rows. ``schema`` gives the columns of a table that has no version yet."""
+    def read(self, schema: StructType | str | None = None, ordered: bool = True) -> DataFrame:
+        """The current rows. ``schema`` gives the columns of a table that has no version yet.
+
+        A reader that does not need them ``ordered`` is spared a sort of the whole table.
+        """
         schema = self._schema or schema
         if schema is None:
             raise FileNotFoundError(f"no table has been committed at {self._location}")
         layered = {part for part, own in self._layers.items() if self._combine and len(own) > 1}
         rows = self._read(self._layers_of(self._layers.keys() - layered), schema)
         if layered:
-            rows = rows.unionByName(self._combine(self._read(self._layers_of(layered), schema)))
+            rows = rows.unionByName(self._read_combined(self._layers_of(layered), schema))
         rows = rows.drop(_VERSION)
-        return rows.orderBy(*self._order) if self._order else rows
+        return rows.orderBy(*self._order) if ordered and self._order else rows
 
     def append(self, version: int, rows: DataFrame) -> None:
         """Add ``rows``, at about the cost of writing them."""
@@ -173,6 +178,22 @@ class VersionedTable:
         names = [(name, f"{_PART}={part}") for part, own in layers.items() for name, _ in own]
         return self._spark.read.schema(schema).parquet(*(child(self._location, *n) for n in names))
 
+    def _read_combined(self, layers: Layers, schema: StructType | str) -> DataFrame:
+        """One row per key. A few late rows do not make a reader regroup their whole partition.
+
+        Rows of its largest layer are passed on as stored, unless their key's hash is in another.
+        """
+        if isinstance(self._combine, Fold) and self._combine.keys:
+            by_size = {part: sorted(own, key=itemgetter(1)) for part, own in layers.items()}
+            others = self._read({part: own[:-1] for part, own in by_size.items()}, schema)
+            key_hash = F.xxhash64(*self._combine.keys)
+            hashes = others.select(key_hash.alias("_key"))
+            if fits_broadcast(hashes):
+                largest = self._read({part: own[-1:] for part, own in by_size.items()}, schema)
+                meet = partial(largest.join, F.broadcast(hashes), key_hash == hashes["_key"])
+                return meet("anti").unionByName(self._combine(meet("semi").unionByName(others)))
+        return self._combine(self._read(layers, schema))
+
     def _write(self, version: int, rows: DataFrame) -> Layers:
         folder = NewFolder(self._spark, self._location, f"version={version}")
         self._last_used[folder] = time.monotonic()

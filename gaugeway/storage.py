@@ -133,6 +133,15 @@ class NewFolder:
     def name(self) -> str:
         return self._location.rpartition("/")[2]
 
+    def publish(self, name: str, location: str) -> None:
+        """Move a finished file of this folder to where readers see it whole or not at all."""
+        files, path = _locate(self._spark, child(self._location, name))
+        target = _locate(self._spark, location)[1]
+        if not files.exists(target.getParent()):
+            files.mkdirs(target.getParent())
+        if files.exists(target) or not files.rename(path, target):
+            raise OSError(f"could not publish {location}")
+
     def discard(self) -> None:
         files, path = _locate(self._spark, self._location)
         files.delete(path, True)

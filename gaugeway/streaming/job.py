@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from gaugeway.operators.measures import Summary
 from gaugeway.plans.concurrency import side_by_side
 from gaugeway.plans.reuse import cached
-from gaugeway.plans.sizing import cores
+from gaugeway.plans.sizing import cores, shuffle_partitions
 from gaugeway.session import configured, is_local
 from gaugeway.sinks.batches import BatchTable
 from gaugeway.sinks.output import log
@@ -41,8 +41,17 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_BATCH_SETTINGS = {
+    # Most rows of a batch fall on one day, and Spark's usual 64 MB leave their write to one task.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    # A batch is cached too briefly for its compression to pay.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
 _POLL_SECONDS = 1
 
+# A checkpoint keeps its number of state stores, even if it began before the executors were up.
+_LEAST_STATE_STORES = 8
+
 # A file with the same random text in a checkpoint and in each output that belongs to it.
 _MARK = "_stream_id"
 
@@ -73,9 +82,17 @@ class StreamJob:
         self._writers: dict[tuple[str, ...], DataStreamWriter] = {}
         self._handlers: dict[DataFrame, dict[str, BatchHandler]] = defaultdict(dict)
         self._readers: dict[str, Callable[[], DataFrame]] = {}
+        self._orders: dict[str, Sequence[str]] = {}
+        self._expiring: set[tuple[str, ...]] = set()
+
+    def append_csv(self, name: str, stream: DataFrame, state_expires: bool = False) -> None:
+        """Append the stream's rows to a folder of headerless CSV files.
 
-    def append_csv(self, name: str, stream: DataFrame) -> None:
-        """Append the stream's rows to a folder of headerless CSV files."""
+        If its ``state_expires`` it stays small, and one state store per core is enough. Each
+        store is opened at every start and committed with every batch, however little it holds.
+        """
+        if state_expires:
+            self._expiring.add((name,))
         location = child(self._folder, name)
         writer = stream.writeStream.outputMode("append").format("csv")
         self._writers[name,] = writer.options(**EXPORT_OPTIONS, path=location)
@@ -132,8 +149,11 @@ class StreamJob:
         def handle(rows, batch_id):
             table.append(batch_id, summary.summarise(rows))
 
+        def read():
+            return summary.finish(table.read(summary.summarise(stream).schema, ordered=False))
+
         self.each_batch(name, stream, handle)
-        self._readers[name] = lambda: summary.finish(table.read(summary.summarise(stream).schema))
+        self._readers[name] = read
 
     def upsert(
         self,
@@ -160,11 +180,11 @@ class StreamJob:
         """
         self._handlers[stream][name] = handle
 
-    def run(self) -> dict[str, DataFrame]:
+    def run(self, ordered: bool = True) -> dict[str, DataFrame]:
         """Run all outputs and return their content by name. If one fails, all stop.
 
         An output that does not belong to its checkpoint would skip or repeat batches, and raises
-        ValueError before anything runs.
+        ValueError before anything runs. Without ``ordered``, the rows come in any order.
         """
         writers = dict(self._writers)
         for stream, handlers in self._handlers.items():
@@ -176,14 +196,25 @@ class StreamJob:
         with ExitStack() as running:
             queries = []
             # A query keeps the settings that it was started with.
-            with configured(self._spark, _missing_settings(self._spark)):
-                for writer, checkpoint in zip(writers.values(), checkpoints):
+            for (names, writer), checkpoint in zip(writers.items(), checkpoints):
+                with configured(self._spark, self._settings_of(names)):
                     queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
                     running.callback(queries[-1].stop)
             _await_all(queries, self._pace.run_seconds)
         for names, query in zip(writers, queries):
             _log_progress(", ".join(names), query)
-        return {name: read() for name, read in self._readers.items()}
+        tables = {name: read() for name, read in self._readers.items()}
+        for name, order in self._orders.items():
+            if ordered and order:
+                tables[name] = tables[name].orderBy(*order)
+        return tables
+
+    def _settings_of(self, names: tuple[str, ...]) -> dict[str, str]:
+        spark, settings = self._spark, _missing_settings(self._spark)
+        if names in self._expiring:
+            stores = min(shuffle_partitions(spark), max(cores(spark), _LEAST_STATE_STORES))
+            settings.setdefault("spark.sql.shuffle.partitions", str(stores))
+        return settings
 
     def _checkpoint_of(self, names: Sequence[str]) -> str:
         """The checkpoint of these outputs, once it is certain that they began together."""
@@ -209,6 +240,7 @@ class StreamJob:
     ) -> VersionedTable:
         """A table in the job's folder whose versions are the numbers of the batches."""
         location, retention = child(self._folder, name), self._pace.retention_seconds
+        self._orders[name] = order
         return VersionedTable(self._spark, location, partitioning, order, combine, retention)
 
     def _keep(
@@ -231,7 +263,7 @@ class StreamJob:
                 change(batch_id, rows)
 
         self._writers[name,] = aggregate.writeStream.outputMode(mode).foreachBatch(handle)
-        self._readers[name] = partial(table.read, aggregate.schema)
+        self._readers[name] = partial(table.read, aggregate.schema, ordered=False)
 
 
 def _handle_batch(handlers: list[BatchHandler], rows: DataFrame, batch_id: int) -> None:
@@ -246,7 +278,7 @@ def _handle_batch(handlers: list[BatchHandler], rows: DataFrame, batch_id: int)
 
 
 def _missing_settings(spark: SparkSession) -> dict[str, str]:
-    settings = dict(_STATE_SETTINGS)
+    settings = _STATE_SETTINGS | _BATCH_SETTINGS
     if is_local(spark):
         # Each partition has a state store, and Spark's usual 200 are too many for one machine.
         settings["spark.sql.shuffle.partitions"] = str(cores(spark))

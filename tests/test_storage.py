@@ -15,7 +15,7 @@ from gaugeway.session import configured
 from gaugeway.sinks import versioned
 from gaugeway.sinks.batches import BatchTable
 from gaugeway.sinks.versioned import VersionedTable, by_bucket, by_day
-from tests.support import rows_of
+from tests.support import AS_IF_LARGE, executed_plan, rows_of
 
 ADD_UP = Fold.by(["day", "key"], n="sum")
 
@@ -116,6 +116,18 @@ class TestVersionedTable:
         assert rows_of(open_table().read()) == rows_of(expected)
         assert spark.read.parquet(f"{tmp_path}/version=1-*").count() == 2
 
+    def test_late_rows_are_combined_without_regrouping_their_day(self, open_table, rows, spark):
+        table, early = open_table(combine=ADD_UP), [("a", key, 1) for key in range(1, 500)]
+        table.append(0, rows(*early, ("a", 0, 1), ("a", None, 1)))
+        table.append(1, rows(("a", 0, 2), ("a", None, 3), ("a", 500, 4)))
+        table.append(2, rows(("a", 0, 4), ("a", 500, 5), ("b", 1, 6)))
+        expected = rows_of([*early, ("a", 0, 7), ("a", None, 4), ("a", 500, 9), ("b", 1, 6)])
+        assert "LeftAnti" in executed_plan(table.read())
+        assert rows_of(table.read()) == expected
+        with configured(spark, AS_IF_LARGE):
+            assert "Broadcast" not in executed_plan(table.read())
+            assert rows_of(table.read()) == expected
+
     def test_a_repeated_change_does_nothing(self, open_table, rows):
         for version in (0, 1, 1, 0):
             open_table(combine=ADD_UP).append(version, rows(("a", 1, 1)))

@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from gaugeway.plans.sizing import cores
 from gaugeway.pumps import duckdb_sql as sql
 from gaugeway.pumps import queries, streams
 from gaugeway.pumps.alerts import low_pressure
@@ -27,6 +28,7 @@ from tests.support import (
     AS_IF_LARGE,
     arrow_table,
     assert_matches_sql,
+    executed_plan,
     rows_of,
     run_duckdb,
     write_lines,
@@ -200,6 +202,23 @@ def test_times_and_windows_are_options(spark, tmp_path, lists):
         assert rows_of(streams.pump_overview(tables)) == [("A", 3, 9.0, 0, 0, 9, 9.0, 3, 2)]
 
 
+def test_reports_are_sorted_only_for_a_caller_that_wants_the_order(spark, tmp_path, lists):
+    inbox, output = str(deliver_readings(tmp_path, 0).parent), str(tmp_path / "out")
+    in_order = streams.all_reports(spark, inbox, *lists, output)
+    starts = [row.window_start for row in in_order["psi_stats"].collect()]
+    assert starts and starts == sorted(starts)
+    as_stored = streams.all_reports(spark, inbox, *lists, output, ordered=False)
+    assert rows_of(as_stored["psi_stats"]) == rows_of(in_order["psi_stats"])
+    assert "Sort " not in executed_plan(streams.pump_overview(as_stored))
+
+
+def test_the_archive_keeps_a_state_store_per_core(spark, tmp_path):
+    inbox, stores = str(deliver_readings(tmp_path, 0).parent), max(cores(spark), 8)
+    with configured(spark, {"spark.sql.shuffle.partitions": str(4 * stores)}):
+        streams.archive_windows(spark, inbox, str(tmp_path / "out"))
+    assert len(list(tmp_path.glob("out/_checkpoints/closed_windows/state/0/[0-9]*"))) == stores
+
+
 def test_the_monitor_resumes_all_three_outputs(spark, tmp_path, awkward_dir, lists):
     tables = run_interrupted(spark, tmp_path, deliver_lines, streams.monitor, *lists)
     assert_matches_sql(streams.monitor_overview(tables), awkward_dir, sql.MONITOR_OVERVIEW)
