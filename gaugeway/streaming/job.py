@@ -40,6 +40,8 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Otherwise each store reserves 4 MB of disk at every start, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 _BATCH_SETTINGS = {
     # Most rows of a batch fall on one day, and Spark's usual 64 MB leave their write to one task.

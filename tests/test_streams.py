@@ -219,6 +219,13 @@ def test_the_archive_keeps_a_state_store_per_core(spark, tmp_path):
     assert len(list(tmp_path.glob("out/_checkpoints/closed_windows/state/0/[0-9]*"))) == stores
 
 
+def test_state_stores_reserve_no_disk_ahead(spark, tmp_path):
+    local = Path(spark._jvm.org.apache.spark.util.Utils.getLocalDir(spark._jsc.getConf()))
+    streams.archive_windows(spark, str(deliver_readings(tmp_path, 0).parent), str(tmp_path / "out"))
+    reserved = [512 * path.stat().st_blocks for path in local.rglob("MANIFEST-*")]
+    assert max(reserved, default=0) < 1 << 20
+
+
 def test_the_monitor_resumes_all_three_outputs(spark, tmp_path, awkward_dir, lists):
     tables = run_interrupted(spark, tmp_path, deliver_lines, streams.monitor, *lists)
     assert_matches_sql(streams.monitor_overview(tables), awkward_dir, sql.MONITOR_OVERVIEW)
