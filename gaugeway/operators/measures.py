@@ -6,6 +6,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# True for a partial result that may have others of the same key. Any other row is a whole result.
+SPLIT = "_split"
+
 _GUARD_DIGITS = 7
 
 
@@ -46,6 +49,30 @@ class Fold(NamedTuple):
         return partials.groupBy(*self.keys).agg(*map(F.expr, self.aggregates))
 
 
+def count_and_mean(results: DataFrame, fold: Fold, by: str, column: str) -> DataFrame:
+    """Per ``by``, one of the fold's keys: the number of results and the mean of their ``column``.
+
+    Rows marked as `SPLIT` are combined on the way. Whole ones give up their other keys, so a
+    task adds them up before the shuffle.
+    """
+    if SPLIT not in results.columns:
+        return results.groupBy(by).agg(F.count("*").alias("count"), F.avg(column).alias("mean"))
+    other_keys = {key: F.when(F.col(SPLIT), F.col(key)) for key in fold.keys if key != by}
+    totals = [
+        f"if({SPLIT}, 1, count(*)) AS _results",
+        f"sum({column}) AS _sum",
+        f"count({column}) AS _values",
+    ]
+    fold_or_add_up = Fold([*fold.keys, SPLIT], [*fold.aggregates, *totals])
+    total = F.expr(f"sum(if({SPLIT}, {column}, _sum))")
+    values = F.expr(f"sum(if({SPLIT}, nvl2({column}, 1, 0), _values))")
+    return (
+        fold_or_add_up(results.withColumns(other_keys))
+        .groupBy(by)
+        .agg(F.sum("_results").alias("count"), F.try_divide(total, values).alias("mean"))
+    )
+
+
 def measure_summary(
     aggregate: Callable[[DataFrame, list[Column]], DataFrame],
     keys: Sequence[str],

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeway.functions.clock import parse_day, utc_day
-from gaugeway.operators.measures import Windows
+from gaugeway.operators.measures import Windows, count_and_mean
 from gaugeway.plans.reuse import with_column_once
 from gaugeway.pumps import alerts, statistics, timeline
 from gaugeway.pumps.lateness import LATENESS_SECONDS, LateReadingLedger
@@ -159,13 +159,15 @@ def all_reports(
     psi: PsiWindows = PsiWindows(),
     *,
     ordered: bool = True,
+    one_scan: bool = False,
 ) -> Tables:
     """Keep the monitor's three outputs, both window reports and the window archive up to date.
 
     A caller that only sums the returned reports up does not need them ``ordered`` by window.
+    With ``one_scan`` they may hold partial results, which `pump_overview` combines as it sums.
     """
     stream = with_event_time(stream_readings(spark, readings, pace.files_per_batch, feed))
-    job = StreamJob(spark, output, pace)
+    job = StreamJob(spark, output, pace, one_scan)
     _add_monitor(job, stream, vendors, maintenance, threshold)
     _add_event_counts(job, stream, events)
     _add_psi_stats(job, stream, psi)
@@ -175,16 +177,23 @@ def all_reports(
 
 def pump_overview(tables: Tables) -> DataFrame:
     """Per pump, how much each output of `all_reports` holds, and the means of its means."""
-    shown = {
-        "daily_stats": ["count(*) AS day_rows", "avg(avg_psi) AS day_psi"],
-        "alerts": ["count(*) AS alert_rows"],
-        "alerts_with_history": ["count(*) AS enriched_rows"],
-        "psi_stats": ["count(*) AS psi_windows", "avg(avg_psi) AS window_psi"],
-        "event_counts": ["sum(total_events) AS total_events"],
-        "closed_windows": ["sum(total_events) AS archived_events"],
-    }
+
+    def total(name, aggregate):
+        return tables[name].groupBy("resid").agg(F.expr(aggregate))
+
+    def means(name, summary, *columns):
+        per_pump = count_and_mean(tables[name], summary.combine, "resid", "avg_psi")
+        return per_pump.toDF("resid", *columns)
+
     # Each output shrinks to a row per pump before it is padded with the others' columns.
-    parts = [tables[name].groupBy("resid").agg(*map(F.expr, own)) for name, own in shown.items()]
+    parts = [
+        means("daily_stats", statistics.daily_summary(), "day_rows", "day_psi"),
+        total("alerts", "count(*) AS alert_rows"),
+        total("alerts_with_history", "count(*) AS enriched_rows"),
+        means("psi_stats", statistics.window_psi_summary(), "psi_windows", "window_psi"),
+        total("event_counts", "sum(total_events) AS total_events"),
+        total("closed_windows", "sum(total_events) AS archived_events"),
+    ]
     rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
     return rows.groupBy("resid").agg(
         *(

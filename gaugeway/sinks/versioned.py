@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gaugeway.operators.measures import Fold
+from gaugeway.operators.measures import SPLIT, Fold
 from gaugeway.plans.reuse import materialize
 from gaugeway.plans.sizing import fits_broadcast
 from gaugeway.storage import NewFolder, child, folder_bytes, list_names, publish_text, read_text
@@ -103,10 +103,14 @@ class VersionedTable:
         """Whether this change is in the table already. Changes come in ascending order."""
         return self.version is not None and version <= self.version
 
-    def read(self, schema: StructType | str | None = None, ordered: bool = True) -> DataFrame:
+    def read(
+        self, schema: StructType | str | None = None, ordered: bool = True, one_scan: bool = False
+    ) -> DataFrame:
         """The current rows. ``schema`` gives the columns of a table that has no version yet.
 
-        A reader that does not need them ``ordered`` is spared a sort of the whole table.
+        A reader that does not need them ``ordered`` is spared a sort of the whole table. With
+        ``one_scan``, partial results that it would take a second scan to combine come as stored,
+        marked as `SPLIT`. That suits a reader that aggregates them anyway.
         """
         schema = self._schema or schema
         if schema is None:
@@ -114,7 +118,8 @@ class VersionedTable:
         layered = {part for part, own in self._layers.items() if self._combine and len(own) > 1}
         rows = self._read(self._layers_of(self._layers.keys() - layered), schema)
         if layered:
-            rows = rows.unionByName(self._read_combined(self._layers_of(layered), schema))
+            combined = self._read_combined(self._layers_of(layered), schema, one_scan)
+            rows = rows.unionByName(combined, allowMissingColumns=one_scan)
         rows = rows.drop(_VERSION)
         return rows.orderBy(*self._order) if ordered and self._order else rows
 
@@ -178,10 +183,11 @@ class VersionedTable:
         names = [(name, f"{_PART}={part}") for part, own in layers.items() for name, _ in own]
         return self._spark.read.schema(schema).parquet(*(child(self._location, *n) for n in names))
 
-    def _read_combined(self, layers: Layers, schema: StructType | str) -> DataFrame:
+    def _read_combined(self, layers: Layers, schema: StructType | str, one_scan: bool) -> DataFrame:
         """One row per key. A few late rows do not make a reader regroup their whole partition.
 
         Rows of its largest layer are passed on as stored, unless their key's hash is in another.
+        With ``one_scan`` such rows are only marked, for the reader's own aggregate to combine.
         """
         if isinstance(self._combine, Fold) and self._combine.keys:
             by_size = {part: sorted(own, key=itemgetter(1)) for part, own in layers.items()}
@@ -190,6 +196,9 @@ class VersionedTable:
             hashes = others.select(key_hash.alias("_key"))
             if fits_broadcast(hashes):
                 largest = self._read({part: own[-1:] for part, own in by_size.items()}, schema)
+                if one_scan:
+                    marked = largest.withColumn(SPLIT, key_hash.isin(F.broadcast(hashes)))
+                    return marked.unionByName(others.withColumn(SPLIT, F.lit(True)))
                 meet = partial(largest.join, F.broadcast(hashes), key_hash == hashes["_key"])
                 return meet("anti").unionByName(self._combine(meet("semi").unionByName(others)))
         return self._combine(self._read(layers, schema))

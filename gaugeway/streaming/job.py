@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from gaugeway.operators.measures import Summary
+from gaugeway.operators.measures import SPLIT, Summary
 from gaugeway.plans.concurrency import side_by_side
 from gaugeway.plans.reuse import cached
 from gaugeway.plans.sizing import cores, shuffle_partitions
@@ -75,12 +75,18 @@ class Pace:
 
 
 class StreamJob:
-    """Outputs under one folder, each written exactly once however often the job restarts."""
+    """Outputs under one folder, each written exactly once however often the job restarts.
 
-    def __init__(self, spark: SparkSession, folder: str, pace: Pace = Pace()):
+    ``one_scan`` is how accumulated tables are read back; see `VersionedTable.read`.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, pace: Pace = Pace(), one_scan: bool = False
+    ):
         self._spark = spark
         self._folder = folder
         self._pace = pace
+        self._one_scan = one_scan
         self._writers: dict[tuple[str, ...], DataStreamWriter] = {}
         self._handlers: dict[DataFrame, dict[str, BatchHandler]] = defaultdict(dict)
         self._readers: dict[str, Callable[[], DataFrame]] = {}
@@ -152,7 +158,9 @@ class StreamJob:
             table.append(batch_id, summary.summarise(rows))
 
         def read():
-            return summary.finish(table.read(summary.summarise(stream).schema, ordered=False))
+            schema = summary.summarise(stream).schema
+            rows = table.read(schema, ordered=False, one_scan=self._one_scan)
+            return rows if SPLIT in rows.columns else summary.finish(rows)
 
         self.each_batch(name, stream, handle)
         self._readers[name] = read

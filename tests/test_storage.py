@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugeway import storage
-from gaugeway.operators.measures import Fold
+from gaugeway.operators.measures import Fold, count_and_mean
 from gaugeway.plans.concurrency import side_by_side
 from gaugeway.plans.reuse import StateTrail, cached, materialize
 from gaugeway.session import configured
@@ -128,6 +128,18 @@ class TestVersionedTable:
             assert "Broadcast" not in executed_plan(table.read())
             assert rows_of(table.read()) == expected
 
+    @pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["few_late", "many_late"])
+    def test_a_summing_reader_combines_null_keys_and_values(
+        self, open_table, rows, spark, settings
+    ):
+        table, early = open_table(combine=ADD_UP), [("a", key, None) for key in range(3, 500)]
+        table.append(0, rows(*early, ("a", 0, 1), ("a", 1, 2), ("a", 2, 3), ("a", None, 1)))
+        table.append(1, rows(("a", 0, 2), ("a", None, 3), ("a", 3, None), (None, 1, None)))
+        table.append(2, rows(("a", 4, 4), ("a", 500, 5), ("b", 1, 6), (None, 1, None)))
+        with configured(spark, settings):
+            per_day = rows_of(count_and_mean(table.read(one_scan=True), ADD_UP, "day", "n"))
+        assert per_day == rows_of([("a", 502, 3.5), ("b", 1, 6.0), (None, 1, None)])
+
     def test_a_repeated_change_does_nothing(self, open_table, rows):
         for version in (0, 1, 1, 0):
             open_table(combine=ADD_UP).append(version, rows(("a", 1, 1)))

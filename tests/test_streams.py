@@ -28,6 +28,7 @@ from tests.support import (
     AS_IF_LARGE,
     arrow_table,
     assert_matches_sql,
+    assert_same_rows,
     executed_plan,
     rows_of,
     run_duckdb,
@@ -212,6 +213,18 @@ def test_reports_are_sorted_only_for_a_caller_that_wants_the_order(spark, tmp_pa
     assert "Sort " not in executed_plan(streams.pump_overview(as_stored))
 
 
+def test_the_overview_combines_late_rows_in_one_scan(spark, tmp_path, lists):
+    output = str(tmp_path / "out")
+    for number in range(2):
+        inbox = str(deliver_readings(tmp_path, number).parent)
+        combined = streams.all_reports(spark, inbox, *lists, output, ordered=False)
+    marked = streams.all_reports(spark, inbox, *lists, output, ordered=False, one_scan=True)
+    twice, once = streams.pump_overview(combined), streams.pump_overview(marked)
+    assert executed_plan(once).count("FileScan") < executed_plan(twice).count("FileScan")
+    assert "LeftSemi" not in executed_plan(once)
+    assert_same_rows(once, twice)
+
+
 def test_the_archive_keeps_a_state_store_per_core(spark, tmp_path):
     inbox, stores = str(deliver_readings(tmp_path, 0).parent), max(cores(spark), 8)
     with configured(spark, {"spark.sql.shuffle.partitions": str(4 * stores)}):
