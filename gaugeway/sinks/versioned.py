stream_distinct_readings: shuffle each reading once

Symptom: dropping resent readings shuffled 386 MB for 42 MB of input.
Evidence: whole rows were shuffled to find the copies (190 MB), and again only to arrange them by day for the write (196 MB).
Fix: the first shuffle already spreads the rows evenly, so its tasks write them, with a file open per day instead of a sort; this gives more and smaller files.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 668 -> 559 s, shuffle 4.14 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.26 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 3143 -> 3307 s, shuffle 23.96 -> 11.86 GB, spill 8.23 -> 8.23 GB, read 6.86 -> 6.95 GB, longest task 42 -> 39 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 586 -> 643 s, shuffle 4.04 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.21 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from gaugeway.operators.measures import SPLIT, Fold
 from gaugeway.plans.reuse import materialize
 from gaugeway.plans.sizing import fits_broadcast
+from gaugeway.session import configured
 from gaugeway.storage import NewFolder, child, folder_bytes, list_names, publish_text, read_text
 
 BUCKETS = 8
@@ -32,6 +33,9 @@ RETENTION_SECONDS = 3600.0
 _PART = "part"
 _VERSION = "_version"
 
+# With a file open for each partition, a task need not sort its rows. It does beyond this many.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 # For each partition, the names and sizes of its layers, oldest first.
 Layers = dict[str, list[tuple[str, int]]]
 
@@ -123,11 +127,15 @@ class VersionedTable:
         rows = rows.drop(_VERSION)
         return rows.orderBy(*self._order) if ordered and self._order else rows
 
-    def append(self, version: int, rows: DataFrame) -> None:
-        """Add ``rows``, at about the cost of writing them."""
+    def append(self, version: int, rows: DataFrame, balanced: bool = False) -> None:
+        """Add ``rows``, at about the cost of writing them.
+
+        Rows that a shuffle has just ``balanced`` over the tasks are not shuffled again, unless the
+        table has an order. Each task then writes a file for each partition that it has rows of.
+        """
         if self.has(version):
             return
-        layers = _stacked(self._layers, self._write(version, rows))
+        layers = _stacked(self._layers, self._write(version, rows, balanced))
         if due := {part: rest for part, own in layers.items() if (rest := own[_staying(own) :])}:
             stored = self._read(due, rows.schema)
             merged = self._write(version, self._combine(stored) if self._combine else stored)
@@ -165,7 +173,7 @@ class VersionedTable:
         sightings = rows.withColumn("_is_new", F.lit(True))
         sightings = sightings.unionByName(stored.withColumn("_is_new", F.lit(False)))
         distinct = sightings.groupBy(*rows.columns).agg(F.bool_and("_is_new").alias("_is_new"))
-        self.append(version, distinct.where("_is_new").drop("_is_new"))
+        self.append(version, distinct.where("_is_new").drop("_is_new"), balanced=True)
 
     def superseded(self) -> list[str]:
         """Folders that are out of use. Those of earlier runs are for a retention job to remove."""
@@ -203,11 +211,16 @@ class VersionedTable:
                 return meet("anti").unionByName(self._combine(meet("semi").unionByName(others)))
         return self._combine(self._read(layers, schema))
 
-    def _write(self, version: int, rows: DataFrame) -> Layers:
+    def _write(self, version: int, rows: DataFrame, balanced: bool = False) -> Layers:
         folder = NewFolder(self._spark, self._location, f"version={version}")
         self._last_used[folder] = time.monotonic()
-        placed = rows.withColumn(_PART, self._partition).hint("rebalance", _PART)
-        placed.sortWithinPartitions(_PART, *self._order).write.parquet(folder.location, None, _PART)
+        placed = rows.withColumn(_PART, self._partition)
+        if balanced and not self._order:
+            with configured(rows.sparkSession, _OPEN_FILES):
+                placed.write.parquet(folder.location, None, _PART)
+        else:
+            placed = placed.hint("rebalance", _PART).sortWithinPartitions(_PART, *self._order)
+            placed.write.parquet(folder.location, None, _PART)
         written = {}
         for name in list_names(self._spark, folder.location):
             if name.startswith(f"{_PART}="):

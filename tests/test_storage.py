@@ -140,6 +140,20 @@ class TestVersionedTable:
             per_day = rows_of(count_and_mean(table.read(one_scan=True), ADD_UP, "day", "n"))
         assert per_day == rows_of([("a", 502, 3.5), ("b", 1, 6.0), (None, 1, None)])
 
+    def test_unseen_rows_are_found_and_written_with_one_shuffle(self, open_table, rows, spark):
+        context, first = spark.sparkContext, [("a", 1, 1), ("b", None, 1), (None, None, None)]
+        context.setLocalProperty("spark.jobGroup.id", "unseen rows")
+        try:
+            open_table().append_unseen(0, rows(*first, *first), ["day"])
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        # Adaptive execution runs one job for each shuffle and one for the write.
+        assert len(context.statusTracker().getJobIdsForGroup("unseen rows")) == 2
+        later = [("a", 1, None), (None, 1, None)]
+        open_table().append_unseen(1, rows(*later, *first, *later), ["day"])
+        assert rows_of(open_table().read()) == rows_of(first + later)
+
     def test_a_repeated_change_does_nothing(self, open_table, rows):
         for version in (0, 1, 1, 0):
             open_table(combine=ADD_UP).append(version, rows(("a", 1, 1)))
