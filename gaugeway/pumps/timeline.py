@@ -1,25 +1,38 @@
 """Patterns along a pump's timeline: low-pressure episodes, working runs and sudden departures.
 
-Readings are first reduced to at most one row per pump and minute, and windows cover one
-pump-day. So no task sorts more than about 1,500 rows of a pump, however much that pump reports.
+Windows cover one pump-day, and a busy pump's readings are first reduced to at most one row per
+minute. So no window holds more than 2,000 rows, however much a pump reports.
 """
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeway.operators.joins import lookup_join
+from gaugeway.operators.joins import MAX_HOT_KEYS, lookup_join
 from gaugeway.operators.measures import Summary
+from gaugeway.operators.ranking import top_per_group
 from gaugeway.operators.runs import RunRule
-from gaugeway.plans.reuse import materialize, materialize_if_large
+from gaugeway.plans.reuse import materialize, materialize_if_large, materialize_with
 from gaugeway.pumps.alerts import LOW_PSI, is_low
 from gaugeway.pumps.readings import pressure_timeline, timed
+from gaugeway.session import configured
 
 # A pump that is silent for longer has stopped.
 SILENCE_SECONDS = 600
 
 _DAY_MINUTES = 1440
+_MINUTE_MICROS = 60_000_000
+
+# A pump is busy if a day and its history have this many readings, well over one per minute.
+_BUSY_READINGS = 2000
+
+# Spark bounds groups before their shuffle only up to this size, which is 1,000 by default.
+_BOUND_EARLY = {"spark.sql.optimizer.windowGroupLimitThreshold": str(_BUSY_READINGS)}
+
+_MINUTE = ["resid", "event_time"]
+_HISTORY = ["history_rows", "history_mean", "history_sd"]
 
 _WORKING_RUN = RunRule(
     "resid",
@@ -95,6 +108,20 @@ def run_summary(threshold: float = LOW_PSI) -> Summary:
     return Summary(partial(day_runs, threshold=threshold), _WORKING_RUN.within_days, whole_runs)
 
 
+class _AnomalyRule(NamedTuple):
+    history_minutes: int
+    least_history: int
+    deviations: float
+
+    def applies(self) -> Column:
+        """Whether a row can be judged. Its copy in the next stretch serves as history only."""
+        has_history = (F.col("history_rows") >= self.least_history) & F.col("history_varies")
+        return (F.col("copy") == 0) & has_history
+
+    def departs(self, psi: str) -> Column:
+        return F.abs(F.col(psi) - F.col("history_mean")) > self.deviations * F.col("history_sd")
+
+
 def pressure_anomalies(
     readings: DataFrame, history_minutes: int = 60, least_history: int = 10, deviations: float = 3.0
 ) -> DataFrame:
@@ -102,53 +129,105 @@ def pressure_anomalies(
 
     The history is the ``history_minutes`` before the reading's own minute. It must hold
     ``least_history`` readings that are not all equal, as those of a stuck gauge are.
-    """
-
-    def departs(psi):
-        return F.abs(F.col(psi) - F.col("history_mean")) > deviations * F.col("history_sd")
 
+    Reducing readings to minutes takes a shuffle of its own, which pays only for busy pumps. The
+    others are judged reading by reading, in a pass that also finds out which pumps are busy.
+    Those are then judged anew, by minutes and on all their readings.
+    """
+    rule = _AnomalyRule(history_minutes, least_history, deviations)
     timeline = pressure_timeline(readings)
-    minute = ["resid", "event_time"]
-    history = ["history_rows", "history_mean", "history_sd"]
+    with configured(readings.sparkSession, _BOUND_EARLY):
+        judged = materialize(
+            _reading_histories(timeline, history_minutes)
+            .where((rule.applies() & rule.departs("psi")) | F.col("busy"))
+            .select(*_MINUTE, "psi", *_HISTORY, "busy")
+        )
+    busy_pumps = judged.where("busy").select("resid").distinct()
+    busy_pumps, found = materialize_with(busy_pumps, pumps=F.count("*"))
+    if found["pumps"] > MAX_HOT_KEYS:
+        # Too many to broadcast, so the whole fleet is reduced to minutes.
+        return _anomalies_by_minute(timeline, rule)
+    anomalies = judged.join(F.broadcast(busy_pumps), "resid", "anti").drop("busy")
+    if not found["pumps"]:
+        return anomalies
+    busy = materialize(pressure_timeline(readings.join(F.broadcast(busy_pumps), "resid", "semi")))
+    return anomalies.unionByName(_anomalies_by_minute(busy, rule))
+
+
+def _anomalies_by_minute(timeline: DataFrame, rule: _AnomalyRule) -> DataFrame:
+    """All anomalies of the timeline, however many readings its minutes have."""
     suspects = materialize(
-        _minute_histories(timeline, history_minutes)
-        .where((F.col("history_rows") >= least_history) & F.col("history_varies"))
-        .where(departs("lowest") | departs("highest"))
-        .select(*minute, *history, "rows", "lowest", "highest")
+        _minute_histories(timeline, rule.history_minutes)
+        .where(rule.applies() & (rule.departs("lowest") | rule.departs("highest")))
+        .select(*_MINUTE, *_HISTORY, "rows", "lowest", "highest")
     )
-    # The extremes of a minute with up to two readings are those readings. Only the rare
+    # The extremes of a minute with up to two readings are those readings. Only the
     # crowded minutes have to be looked up in the timeline again.
     extremes = F.explode(F.slice(F.array("lowest", "highest"), 1, F.col("rows").cast("int")))
-    sparse = suspects.where("rows <= 2").select(*minute, extremes.alias("psi"), *history)
-    crowded = materialize_if_large(suspects.where("rows > 2").select(*minute, *history))
-    return sparse.unionByName(lookup_join(timeline, crowded, minute)).where(departs("psi"))
+    sparse = suspects.where("rows <= 2").select(*_MINUTE, extremes.alias("psi"), *_HISTORY)
+    crowded = materialize_if_large(suspects.where("rows > 2").select(*_MINUTE, *_HISTORY))
+    return sparse.unionByName(lookup_join(timeline, crowded, _MINUTE)).where(rule.departs("psi"))
+
+
+def _reading_histories(timeline: DataFrame, length: int) -> DataFrame:
+    """Readings with the size, mean and spread of the ``length`` minutes before their own.
+
+    A reading that fills its stretch is marked as ``busy``. The rows of its pump may be incomplete,
+    and the caller must get that pump's histories from `_minute_histories`.
+    """
+    # The minute is shuffled anyway, so only the rest of the time goes with it.
+    micros = F.pmod(F.unix_micros("event_time"), _MINUTE_MICROS)
+    in_stretches = _in_stretches(timeline, length).withColumn("micros", micros).drop("event_time")
+    stretch, time = ["resid", "stretch"], ["minute", "micros"]
+    placed = top_per_group(in_stretches, stretch, time, _BUSY_READINGS)
+    # The first reading of a minute stands for all of them in later histories.
+    in_order = Window.partitionBy(*stretch).orderBy(*time)
+    same_time = in_order.rangeBetween(Window.currentRow, Window.currentRow)
+    is_first = F.col("place") == F.min("place").over(same_time)
+    summary = {name: F.when(is_first, one.over(same_time)) for name, one in _psi_summary().items()}
+    return _with_history(placed.withColumns(summary), length).withColumns(
+        {
+            "event_time": F.timestamp_micros(F.col("minute") * _MINUTE_MICROS + F.col("micros")),
+            "busy": F.col("place") == _BUSY_READINGS,
+        }
+    )
 
 
 def _minute_histories(timeline: DataFrame, length: int) -> DataFrame:
     """Each reported minute with the size, mean and spread of the ``length`` minutes before it."""
-    stretch = max(length, _DAY_MINUTES)
-    minute, rows = F.col("minute"), F.col("rows")
-    own_stretch = F.floor(minute / stretch)
-    # The last minutes of a stretch are copied into the next, where they serve as history only.
-    minutes = (
-        timeline.groupBy("resid", "event_time")
-        .agg(
-            F.count("*").alias("rows"),
-            F.avg("psi").alias("mean"),
-            F.var_pop("psi").alias("variance"),
-            F.min("psi").alias("lowest"),
-            F.max("psi").alias("highest"),
-        )
-        .withColumn("minute", F.floor(F.unix_seconds("event_time") / 60))
-        .withColumn(
-            "stretch", F.explode(F.sequence(own_stretch, F.floor((minute + length) / stretch)))
-        )
+    summary = [one.alias(name) for name, one in _psi_summary().items()]
+    return _with_history(_in_stretches(timeline.groupBy(*_MINUTE).agg(*summary), length), length)
+
+
+def _psi_summary() -> dict[str, Column]:
+    return {
+        "rows": F.count("*"),
+        "mean": F.avg("psi"),
+        "variance": F.var_pop("psi"),
+        "lowest": F.min("psi"),
+        "highest": F.max("psi"),
+    }
+
+
+def _in_stretches(rows: DataFrame, length: int) -> DataFrame:
+    """Cut time into stretches. The last ``length`` minutes of one are copied into the next."""
+    stretch, minute = max(length, _DAY_MINUTES), F.col("minute")
+    own, last = F.floor(minute / stretch), F.floor((minute + length) / stretch)
+    return rows.withColumn("minute", F.floor(F.unix_seconds("event_time") / 60)).select(
+        "*", F.posexplode(F.sequence(own, last)).alias("copy", "stretch")
     )
-    same_stretch = Window.partitionBy("resid", "stretch")
-    before = same_stretch.orderBy("minute").rangeBetween(-length, -1)
+
+
+def _with_history(summaries: DataFrame, length: int) -> DataFrame:
+    """Add the size, mean and spread of the ``length`` minutes before each row of a stretch."""
+    rows = F.col("rows")
+    in_order = Window.partitionBy("resid", "stretch").orderBy("minute")
+    same_stretch = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = in_order.rangeBetween(-length, -1)
     # Squares are taken around a typical value; around zero they would swamp a small variance.
     offset = F.col("mean") - F.col("typical")
-    summed = minutes.withColumn("typical", F.median("mean").over(same_stretch)).withColumns(
+    median = F.percentile("mean", 0.5).over(same_stretch)
+    summed = summaries.withColumn("typical", median).withColumns(
         {
             "history_rows": F.sum(rows).over(before),
             "offsets": F.sum(rows * offset).over(before),
@@ -158,7 +237,7 @@ def _minute_histories(timeline: DataFrame, length: int) -> DataFrame:
     )
     mean_offset = F.col("offsets") / F.col("history_rows")
     scatter = F.greatest(F.col("squares") - F.col("offsets") * mean_offset, F.lit(0.0))
-    return summed.where(F.col("stretch") == own_stretch).withColumns(
+    return summed.withColumns(
         {
             "history_mean": F.col("typical") + mean_offset,
             "history_sd": F.sqrt(F.try_divide(scatter, F.col("history_rows") - 1)),
