@@ -10,7 +10,7 @@ from gaugeway.operators.asof import join_latest
 from gaugeway.operators.joins import fanout_join, is_small_and_even
 from gaugeway.operators.ranking import top_per_group
 from gaugeway.plans.concurrency import side_by_side
-from gaugeway.plans.reuse import materialize_if_large
+from gaugeway.plans.reuse import materialize, materialize_if_large
 from gaugeway.plans.sizing import fits_broadcast
 from gaugeway.pumps.readings import listed_pumps
 from gaugeway.sources.schemas import READING
@@ -45,10 +45,19 @@ def with_history(alerts: DataFrame, vendors: DataFrame, visits: DataFrame) -> Da
         # A join with a large list reads its input twice: to find hot pumps, and to join.
         if not fits_broadcast(details):
             enriched = materialize_if_large(enriched)
+            details = _of_alerting_pumps(details, enriched)
         enriched = fanout_join(enriched, details, ["resid"])
     return enriched
 
 
+def _of_alerting_pumps(details: DataFrame, alerts: DataFrame) -> DataFrame:
+    """A list's rows for the pumps of few ``alerts``, stored in one scan. Many get all its rows."""
+    pumps = alerts.select("resid")
+    if not fits_broadcast(pumps):
+        return details
+    return materialize(details.join(F.broadcast(pumps), "resid", "semi"))
+
+
 def unmatched(alerts: DataFrame, vendors: DataFrame, visits: DataFrame) -> DataFrame:
     """Pumps that raise alerts but are missing from the register, the visit log or both."""
     return (

@@ -1,5 +1,6 @@
 """What the plans of the queries must look like to hold up on large tables."""
 
+import random
 import re
 from functools import partial
 
@@ -8,13 +9,17 @@ import pytest
 from gaugeway.delays import queries as delays
 from gaugeway.delays.lines import EXAMPLE
 from gaugeway.pumps import queries as pumps
+from gaugeway.pumps.duckdb_sql import ALERT_HISTORY
 from gaugeway.pumps.readings import parse_readings, timed
 from gaugeway.pumps.resampling import resample
 from gaugeway.ratings import queries as ratings
 from gaugeway.routes import queries as routes
+from gaugeway.session import configured
 from gaugeway.sources.records import parse_csv, parse_delimited
 from gaugeway.sources.schemas import FLIGHT
 from gaugeway.sources.tables import read_table
+from tests.awkward import AWKWARD_TABLES
+from tests.support import assert_matches_sql, write_tables
 
 # The JVM interprets methods with more bytecode than this, at a fraction of the speed.
 LONGEST_COMPILED_METHOD = 8000
@@ -112,6 +117,19 @@ def test_parsing_generates_code_that_the_jvm_compiles(spark, sample_dir, capsys,
     assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD
 
 
+def test_few_alerts_are_joined_with_extracts_of_large_lists(spark, tmp_path):
+    rng, tables = random.Random(0), {"sensor_readings": AWKWARD_TABLES["sensor_readings"]}
+    for name in ("pump_vendors", "pump_maintenance"):
+        listed = AWKWARD_TABLES[name]
+        # Made-up pumps that never report.
+        tables[name] = listed + [(rng.randbytes(16).hex(), *listed[0][1:]) for _ in range(20_000)]
+    data_dir = write_tables(tmp_path, **tables)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        enriched = pumps.alerts_with_maintenance(spark, data_dir)
+        assert not re.search("pump_vendors|pump_maintenance", " ".join(enriched.inputFiles()))
+        assert_matches_sql(enriched, data_dir, ALERT_HISTORY)
+
+
 def test_splitting_the_ratings_shuffles_nothing(plan_of):
     steps = operators(plan_of(ratings.ratings_train_test_split))
     assert (steps.count("Scan"), steps.count("Exchange")) == (1, 0)
